@@ -19,14 +19,9 @@ def all_present(*columns: str) -> Column:
     return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
-def month_number(date: str) -> Column:
-    """The months from January 1970 to ``date``, so that consecutive months differ by one."""
-    return F.expr(f"(year({date}) - 1970) * 12 + month({date}) - 1")
-
-
 def month_start(number: str) -> Column:
-    """The first day of the month whose ``month_number`` is the SQL expression ``number``."""
-    return F.expr(f"add_months(DATE '1970-01-01', {number})")
+    """The first day of a month, given as a SQL expression that counts from January of year 0."""
+    return F.expr(f"add_months(DATE '0000-01-01', {number})")
 
 
 def percent_change(old: str, new: str) -> Column:

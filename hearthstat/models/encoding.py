@@ -88,37 +88,38 @@ class Encoding:
         return self.imputed(number) / deviation if deviation else F.lit(0.0)
 
     def one_hot(self, rows: DataFrame) -> DataFrame:
-        """Add sparse ``features`` to distinct rows: a block per label, then the scaled numbers.
+        """Add sparse ``features``: a block for each label, then the scaled numbers.
 
         A null or unseen label leaves its block zero.
         """
         *starts, first_number = self._block_starts()
         slots = [
-            F.expr(f"max(if(feature = '{f}', int({start} + label_index % {MAX_BLOCK_WIDTH}), NULL))")
-            for f, start in zip(self.n_labels, starts, strict=True)
+            f"{start} + _{feature} % {MAX_BLOCK_WIDTH}"
+            for feature, start in zip(self.n_labels, starts, strict=True)
         ]
-        hot = F.array_compact("_found").cast("array<int>")
-        vector = _sparse_vector(
-            self.width,
-            F.concat(hot, F.lit(list(range(first_number, self.width)))),
-            F.concat(F.array_repeat(F.lit(1.0), F.size(hot)), F.array(*map(self.scaled, self.scales))),
-        )
-        return self._look_up(rows, slots).select(*rows.columns, _as_features(vector, self.width))
+        slots += map(str, range(first_number, self.width))
+        indices = F.expr(f"array_compact(CAST(array({', '.join(slots)}) AS array<int>))")
+        ones = F.array_repeat(F.lit(1.0), F.size(indices) - len(self.scales))
+        values = F.concat(ones, F.array(*map(self.scaled, self.scales)))
+        features = _as_features(_sparse_vector(self.width, indices, values), self.width)
+        return self._look_up(rows, "label_index").select(*rows.columns, features)
 
     def label_means(self, rows: DataFrame) -> DataFrame:
-        """Add dense ``features`` to distinct rows, with each label as its mean training value.
+        """Add dense ``features``, with each label as its mean training value.
 
         A regression tree finds its best split of a feature's labels along this order (Breiman et
         al., 1984). With one-hot blocks it could split off only one label at a time, and would
         need memory for every slot of every row.
         """
-        means = [
-            F.expr(f"coalesce(max(if(feature = '{f}', mean_value, NULL)), {self.mean_value!r}D)")
-            for f in self.n_labels
-        ]
-        vector = array_to_vector(F.concat("_found", F.array(*map(self.imputed, self.scales))))
+        means = [F.expr(f"coalesce(_{feature}, {self.mean_value!r}D)") for feature in self.n_labels]
+        vector = array_to_vector(F.array(*means, *map(self.imputed, self.scales)))
         features = _as_features(vector, len(self.predictors))
-        return self._look_up(rows, means).select(*rows.columns, features)
+        return self._look_up(rows, "mean_value").select(*rows.columns, features)
+
+    def flag_unseen(self, rows: DataFrame, feature: str, name: str) -> DataFrame:
+        """Add ``name``, true where the feature is null or has a label that was not learned."""
+        found = self.only([feature])._look_up(rows, "label_index")
+        return found.selectExpr(*rows.columns, f"_{feature} IS NULL AS {name}")
 
     def save(self, path: str) -> None:
         folder = Folder(self.labels.rows.sparkSession, path)
@@ -137,11 +138,17 @@ class Encoding:
     def _block_starts(self) -> list[int]:
         return list(accumulate((min(n, MAX_BLOCK_WIDTH) for n in self.n_labels.values()), initial=0))
 
-    def _look_up(self, rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-        """Add the array ``_found`` of aggregates over the label-table entries that a row has."""
-        labelled = _one_row_per_label(rows, list(self.n_labels))
-        entries = join_lookup(labelled, self.labels, ["feature", "label"], "left")
-        return entries.groupBy(*rows.columns).agg(F.array(*aggregates).alias("_found"))
+    def _look_up(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add that column of the label table for each feature, as ``_<feature>``.
+
+        Every join has the same right side, so Spark builds and sends it only once.
+        """
+        entries = self.labels.rows.selectExpr("concat(feature, '=', label)", column)
+        found = rows.selectExpr("*", *[f"concat('{f}=', {f}) AS _{f}_key" for f in self.n_labels])
+        for feature in self.n_labels:
+            lookup = replace(self.labels, rows=entries.toDF(f"_{feature}_key", f"_{feature}"))
+            found = join_lookup(found, lookup, [f"_{feature}_key"], "left")
+        return found
 
 
 def label_index(encoding: Encoding, tallies: DataFrame) -> DataFrame:
@@ -167,17 +174,12 @@ def vector_entries(encoded: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _one_row_per_label(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    pairs = ", ".join(f"'{feature}', string({feature})" for feature in features)
-    return rows.selectExpr(
-        "*", f"explode_outer(CAST(map({pairs}) AS map<string, string>)) AS (feature, label)"
-    )
-
-
 def _label_counts(tallies: DataFrame, features: Sequence[str]) -> DataFrame:
+    pairs = ", ".join(f"'{feature}', string({feature})" for feature in features)
+    labels = f"explode(CAST(map({pairs}) AS map<string, string>)) AS (feature, label)"
     # Single precision hides the order of summation, which could otherwise tip a tree's splits.
     return (
-        _one_row_per_label(tallies, features)
+        tallies.selectExpr(labels, "n", "total")
         .where("label IS NOT NULL")
         .groupBy("feature", "label")
         .agg(F.expr("sum(n) AS n_rows"), F.expr("float(sum(total) / sum(n)) AS mean_value"))

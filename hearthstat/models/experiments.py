@@ -21,6 +21,8 @@ from hearthstat.models.regression import (
     LINEAR,
     PriceModel,
     Recipe,
+    fit_model,
+    fit_models,
 )
 from hearthstat.models.scoring import split_errors
 from hearthstat.models.tallies import (
@@ -43,6 +45,8 @@ from hearthstat.operators.staging import checkpoint
 from hearthstat.panel.prices import SERIES
 from hearthstat.panel.star import Panel
 
+_COARSE_TO_FINE = ("indicator_id", "state", "county", "city", "zip_code")
+
 PENALTIES = (("none", 0.0), ("ridge", 0.1), ("ridge", 10.0), ("lasso", 0.1), ("lasso", 10.0))
 _LASSO_SHARE = {"none": 0.0, "ridge": 0.0, "lasso": 1.0}
 
@@ -67,7 +71,7 @@ def compare_models(panel: Panel) -> DataFrame:
     encoding = Encoding.learn(training)
 
     def predict(recipe: Recipe) -> DataFrame:
-        return PriceModel.fit(recipe, training, encoding).predict(cells)
+        return fit_model(recipe, training, encoding).predict(cells)
 
     linear, forest = map_concurrently(cells.sparkSession, predict, [LINEAR, FOREST])
     mean = cells.withColumn("prediction", F.lit(encoding.mean_value))
@@ -88,11 +92,12 @@ def compare_feature_sets(panel: Panel) -> DataFrame:
     spark = cells.sparkSession
     trials = {"true": cells, TEST: cells.where(TRAIN)}
     encodings = dict(zip(trials, map_concurrently(spark, Encoding.learn, trials.values())))
-    sets = {name: (*NUMBERS, *LABELS[:n]) for n, name in enumerate(("numeric", *LABELS))}
+    names = ("numeric", *_COARSE_TO_FINE)
+    sets = {name: (*NUMBERS, *_COARSE_TO_FINE[:n]) for n, name in enumerate(names)}
 
     def score(trial: tuple[str, str]) -> Row:
         name, scored = trial
-        model = PriceModel.fit(CONVERGED_LINEAR, trials[scored], encodings[scored].only(sets[name]))
+        model = fit_model(CONVERGED_LINEAR, trials[scored], encodings[scored].only(sets[name]))
         return _score(model, cells.where(scored))
 
     # The widest sets take longest, so they start first.
@@ -125,20 +130,17 @@ def tune_penalty(
     rows = split_rows(split_input(panel), dict.fromkeys(range(n_folds), 1), SEED + 1, "fold")
     cells = checkpoint(pool(tally_split(rows, panel, "fold"), *PREDICTORS, "split", "fold"))
     spark, training = cells.sparkSession, cells.where(TRAIN)
-    others = [training.where(f"fold <> {fold}") for fold in range(n_folds)]
-    *encodings, final_encoding = map_concurrently(spark, Encoding.learn, [*others, training])
 
-    def validate(trial: tuple[tuple[str, float], int]) -> float | None:
-        candidate, fold = trial
-        model = PriceModel.fit(recipes[candidate], others[fold], encodings[fold])
-        return _score(model, training.where(f"fold = {fold}")).rmse
+    def validate(fold: int) -> list[float | None]:
+        models = fit_models(list(recipes.values()), training.where(f"fold <> {fold}"))
+        held_out = checkpoint(models[0].encode(training.where(f"fold = {fold}")))
+        return map_concurrently(spark, lambda model: _score(model, held_out).rmse, models)
 
-    todo = list(product(recipes, range(n_folds)))
-    errors = dict(zip(todo, map_concurrently(spark, validate, todo)))
-    cv_rmse = {c: _mean_error([errors[c, fold] for fold in range(n_folds)]) for c in recipes}
+    errors_by_fold = map_concurrently(spark, validate, range(n_folds))
+    cv_rmse = dict(zip(recipes, map(_mean_error, zip(*errors_by_fold))))
     best = min(recipes, key=lambda c: (cv_rmse[c] or 0.0, c[1], c[0]))
 
-    winner = PriceModel.fit(recipes[best], training, final_encoding)
+    winner = fit_model(recipes[best], training)
     final = _score(winner, cells, rmse("test_rmse", TEST))
     report = _report(
         spark,
@@ -164,7 +166,7 @@ def backtest_by_year(panel: Panel) -> DataFrame:
     rows_by_year = dict(cells.groupBy("year").agg(row_count("n_rows")).collect())
 
     def test(year: int) -> tuple:
-        model = PriceModel.fit(CONVERGED_LINEAR.changed(tol=1e-6), cells.where(f"year < {year}"))
+        model = fit_model(CONVERGED_LINEAR.changed(tol=1e-6), cells.where(f"year < {year}"))
         errors = _score(
             model,
             cells.where(f"year = {year}"),
@@ -199,7 +201,7 @@ def search_alternatives(panel: Panel) -> DataFrame:
 
     def score(name: str) -> Row:
         recipe, predictors = ALTERNATIVES[name]
-        model = PriceModel.fit(recipe, training, encoding.only(predictors))
+        model = fit_model(recipe, training, encoding.only(predictors))
         scored = pool(cells, *predictors, "split", "part")
         validation = rmse("validation", f"{TRAIN} AND part = 'validation'")
         return _score(model, scored, validation, rmse("test", TEST))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.models import density, experiments, scoring, tallies
 from hearthstat.models.encoding import Encoding, label_index, vector_entries
-from hearthstat.models.regression import FOREST, LINEAR, PriceModel
+from hearthstat.models.regression import FOREST, LINEAR, PriceModel, fit_model
 from hearthstat.operators.copies import number_copies
 from hearthstat.operators.staging import checkpoint
 from hearthstat.panel.prices import HOME_VALUES, PRICE_COLUMNS, RENTALS, SERIES
@@ -114,7 +114,7 @@ def rent_model_batch_scoring(
     rentals, workspace = _rentals(spark, data_dir), Workspace(spark, out_dir)
     saved = workspace.folder("rent_scoring_model")
     if refit or not saved.versions:
-        saved.commit(PriceModel.fit(LINEAR, checkpoint(tallies.tally_panel(rentals))).save)
+        saved.commit(fit_model(LINEAR, checkpoint(tallies.tally_panel(rentals))).save)
     model = PriceModel.load(spark, saved.latest().path)
     delivered = Tables(spark, data_dir)["observation_updates"].select(*PRICE_COLUMNS)
     scores = scoring.score_rows(model, rentals.over(delivered).of(RENTALS))

@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Model, regression
+from pyspark.ml import Estimator, Model
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    LinearRegression,
+    LinearRegressionModel,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthstat.models.encoding import Encoding
 from hearthstat.models.tallies import SEED, pool
-from hearthstat.operators.staging import fixed_layout, stage
+from hearthstat.operators.parallel import map_concurrently
+from hearthstat.operators.staging import checkpoint, fixed_layout, stage
 from hearthstat.storage.files import Folder
 
 
@@ -21,20 +29,15 @@ class _Family(NamedTuple):
     estimator: type[Estimator]
     model: type[Model]
     encode: Callable[[Encoding, DataFrame], DataFrame]
+    shares: int = 1
 
 
+# A forest resamples its examples. A tally enters it as several equal shares, so that, as in a
+# bootstrap of the rows themselves, a tree hardly ever misses a whole series.
 _FAMILIES = {
-    "linear": _Family(
-        regression.LinearRegression, regression.LinearRegressionModel, Encoding.one_hot
-    ),
-    "forest": _Family(
-        regression.RandomForestRegressor,
-        regression.RandomForestRegressionModel,
-        Encoding.label_means,
-    ),
-    "boosted": _Family(
-        regression.GBTRegressor, regression.GBTRegressionModel, Encoding.label_means
-    ),
+    "linear": _Family(LinearRegression, LinearRegressionModel, Encoding.one_hot),
+    "forest": _Family(RandomForestRegressor, RandomForestRegressionModel, Encoding.label_means, 8),
+    "boosted": _Family(GBTRegressor, GBTRegressionModel, Encoding.label_means),
 }
 
 
@@ -65,29 +68,18 @@ class PriceModel:
     encoding: Encoding
     regressor: Model | None
 
-    @classmethod
-    def fit(cls, recipe: Recipe, tallies: DataFrame, encoding: Encoding | None = None) -> PriceModel:
-        """Fit to checkpointed tallies. ``encoding``, if given, was learned from the same ones."""
-        encoding = encoding or Encoding.learn(tallies)
-        cells = stage(pool(tallies, *encoding.predictors))
-        if cells.n_rows == 0:
-            return cls(recipe, encoding, None)
-        family = _FAMILIES[recipe.family]
-        target = "ln(greatest(total / n, 1))" if recipe.log_target else "total / n"
-        examples = family.encode(encoding, cells.rows).withColumn("label", F.expr(target))
-        estimator = family.estimator(weightCol="n", **recipe.parameters)
-        fitted = estimator.fit(fixed_layout(examples, cells.n_rows, encoding.predictors))
-        return cls(recipe, encoding, fitted)
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the ``features`` of this model's family to rows that have the predictors."""
+        return _FAMILIES[self.recipe.family].encode(self.encoding, rows)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` to distinct rows that have the predictors, such as tallies."""
+        """Add ``prediction`` to rows that have the predictors, or their ``features`` already."""
+        columns = [column for column in rows.columns if column != "features"]
         if self.regressor is None:
-            return rows.withColumn("prediction", F.lit(0.0))
-        encoded = _FAMILIES[self.recipe.family].encode(self.encoding, rows)
+            return rows.selectExpr(*columns, "0D AS prediction")
+        encoded = rows if "features" in rows.columns else self.encode(rows)
         prediction = "exp(prediction)" if self.recipe.log_target else "prediction"
-        return self.regressor.transform(encoded).selectExpr(
-            *rows.columns, f"{prediction} AS prediction"
-        )
+        return self.regressor.transform(encoded).selectExpr(*columns, f"{prediction} AS prediction")
 
     def save(self, path: str) -> None:
         """Write the encoding and the regressor to a new folder."""
@@ -105,3 +97,41 @@ class PriceModel:
         if folder.has("regressor"):
             regressor = _FAMILIES[recipe.family].model.load(folder.path_of("regressor"))
         return cls(recipe, Encoding.load(spark, path), regressor)
+
+
+def fit_model(recipe: Recipe, tallies: DataFrame, encoding: Encoding | None = None) -> PriceModel:
+    """Fit to checkpointed tallies. ``encoding``, if given, was learned from the same ones."""
+    [model] = fit_models([recipe], tallies, encoding)
+    return model
+
+
+def fit_models(
+    recipes: Sequence[Recipe], tallies: DataFrame, encoding: Encoding | None = None
+) -> list[PriceModel]:
+    """Fit recipes of one family side by side, to examples that are prepared once.
+
+    An example stands for all rows with the same predictors, so their number follows the number of
+    places and indicators rather than that of regions or observations.
+    """
+    encoding = encoding or Encoding.learn(tallies)
+    cells = stage(pool(tallies, *encoding.predictors))
+    if cells.n_rows == 0:
+        return [PriceModel(recipe, encoding, None) for recipe in recipes]
+    [family] = {_FAMILIES[recipe.family] for recipe in recipes}
+    encoded = fixed_layout(family.encode(encoding, cells.rows), cells.n_rows, encoding.predictors)
+    n_shares = f"int(least(n, {family.shares}))"
+    examples = checkpoint(
+        encoded.selectExpr(
+            "features",
+            "total / n AS mean",
+            "ln(greatest(total / n, 1)) AS log_mean",
+            f"explode(array_repeat(n / {n_shares}, {n_shares})) AS weight",
+        )
+    )
+
+    def fit(recipe: Recipe) -> PriceModel:
+        target = "log_mean" if recipe.log_target else "mean"
+        estimator = family.estimator(labelCol=target, weightCol="weight", **recipe.parameters)
+        return PriceModel(recipe, encoding, estimator.fit(examples))
+
+    return map_concurrently(tallies.sparkSession, fit, recipes)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hearthstat.models.regression import PriceModel, Recipe
+from hearthstat.models.regression import PriceModel, Recipe, fit_model
 from hearthstat.models.tallies import (
     PREDICTORS,
     TEST,
@@ -37,7 +37,7 @@ def split_errors(predicted: DataFrame) -> DataFrame:
 def train(recipe: Recipe, tallies: DataFrame, workspace: Workspace, name: str) -> DataFrame:
     """Fit to the training side, store the model and its errors, and predict for all tallies."""
     tallies = checkpoint(tallies)
-    model = PriceModel.fit(recipe, tallies.where(TRAIN))
+    model = fit_model(recipe, tallies.where(TRAIN))
     workspace.folder(name).commit(model.save)
     predicted = checkpoint(model.predict(tallies).drop(*PREDICTORS[1:]))
     workspace.table(f"{name}_errors").replace(split_errors(predicted))
@@ -57,12 +57,8 @@ def train_and_predict_rows(
 
 def score_rows(model: PriceModel, panel: Panel) -> DataFrame:
     """Predict every complete row of a panel, and flag the ZIP codes that the model never saw."""
-    known_zips = model.encoding.labels.rows.where("feature = 'zip_code'")
-    by_series = stage(
-        model.predict(tally_panel(panel))
-        .join(known_zips.selectExpr("label AS zip_code", "true AS known"), "zip_code", "left")
-        .selectExpr(*SERIES, "known IS NULL AS new_zip", "prediction")
-    )
+    series = model.encoding.flag_unseen(tally_panel(panel), "zip_code", "new_zip")
+    by_series = stage(model.predict(series).select(*SERIES, "new_zip", "prediction"))
     rows = panel.complete().counted_rows().select(*PRICE_COLUMNS, COPIES)
     return expand_copies(join_lookup(rows, by_series, SERIES)).selectExpr(
         *PRICE_COLUMNS, "new_zip", "prediction", "value - prediction AS residual"

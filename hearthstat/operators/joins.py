@@ -12,6 +12,8 @@ from hearthstat.session import group_limit, shuffle_partitions
 
 # Beyond the heaviest thousand, a key holds less than a thousandth of the rows and joins as usual.
 _MAX_SALTED_KEYS = 1000
+# Salts are hashed to tasks, so it takes several per task for every task to get a share.
+_SALTS_PER_TASK = 8
 
 
 def join_lookup(
@@ -28,7 +30,7 @@ def join_lookup(
     if not hot_hashes:
         return facts.join(lookup.rows, list(keys), how)
 
-    n_salts = shuffle_partitions(facts.sparkSession)
+    n_salts = _SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
     is_hot = F.xxhash64(*keys).isin(hot_hashes)
     # The partition number parts identical rows. Like the row's content it survives a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(n_salts))

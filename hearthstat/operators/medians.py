@@ -46,7 +46,8 @@ def grouped_median(
         rows = join_lookup(rows.select("*", group), brackets, ["_group"], "left")
         value = _CLAMPED.format(value)
     median = F.expr(f"percentile({value}, 0.5, {frequency}) AS {name}")
-    return rows.groupBy(*keys).agg(median, *also)
+    # This aggregate sorts by its keys, and a leading hash settles most comparisons at once.
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(median, *also).drop("_hash")
 
 
 def _brackets(values: DataFrame) -> Staged | None:

@@ -1,4 +1,4 @@
-"""Keeping an intermediate result, and learning how large it is."""
+"""Keeping an intermediate result, learning how large it is, and laying it out for tasks."""
 
 from __future__ import annotations
 
@@ -48,14 +48,24 @@ def stage(rows: DataFrame) -> Staged:
     return Staged(kept, n_rows, n_bytes or 0)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of an input that arrives in only a few partitions.
+
+    Compressed text makes few file splits for the work that it takes to parse. A large input has
+    splits enough and is not shuffled.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if 2 * rows.rdd.getNumPartitions() <= n_cores else rows
+
+
 def fixed_layout(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
-    """Checkpoint the rows in partitions and an order that depend only on their unique keys.
+    """Put the rows in partitions and an order that depend only on their unique keys.
 
     MLlib draws its random numbers by position, so a seed gives the same model only on the same
     layout. This one does not change with the input files or the size of the cluster.
     """
     n_tasks = min(n_rows // _TRAINING_ROWS_PER_TASK + 1, _MAX_TRAINING_TASKS)
-    return checkpoint(rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys))
+    return rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys)
 
 
 def _size_sql(column: str, data_type: T.DataType) -> str:

@@ -1,7 +1,7 @@
 SELECT nullif(indicator_id, '') AS indicator_id, region_id, date,
-       nullif(value, 'NaN') AS value, zip_code,
+       if(isnan(value), NULL, value) AS value, zip_code,
        nullif(state, '') AS state, nullif(county, '') AS county,
        nullif(city, '') AS city, nullif(metro, '') AS metro,
-       population, nullif(density, 'NaN') AS density, nullif(indicator, '') AS indicator, category
+       population, if(isnan(density), NULL, density) AS density, nullif(indicator, '') AS indicator, category
 FROM price_panel
 WHERE category = 'Rentals'

@@ -15,7 +15,7 @@ from hearthstat.series.grid import SEASON, by_month, whole_series
 DICKEY_FULLER_5_PERCENT = -2.86
 
 _FLAT = 1e-9
-_PERFECT_FIT = 1e-14
+_PRECISION = 1e-14
 
 
 def decompose(grid: DataFrame) -> DataFrame:
@@ -77,10 +77,11 @@ def dickey_fuller(grid: DataFrame) -> DataFrame:
             F.expr("nullif(regr_sxx(level - earlier, earlier), 0) AS sxx"),
             F.expr("regr_sxy(level - earlier, earlier) AS sxy"),
             F.expr("regr_syy(level - earlier, earlier) AS syy"),
+            F.expr(f"sum(pow({_PRECISION} * level, 2)) AS float_noise"),
         )
     )
     standard_error = "sqrt(unexplained / (n_months - 3) / sxx)"
-    testable = f"n_months > 3 AND unexplained > {_PERFECT_FIT} * syy"
+    testable = f"n_months > 3 AND unexplained > {_PRECISION} * syy + float_noise"
     return (
         sums.selectExpr("*", "sxy / sxx AS slope", "syy - sxy / sxx * sxy AS unexplained")
         .selectExpr(

@@ -1,11 +1,11 @@
-"""Putting series on a monthly grid. Months are carried as the running number ``month_no``."""
+"""Putting series on a monthly grid. ``month_no`` counts months from January of year 0."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hearthstat.functions.values import month_number, month_start
+from hearthstat.functions.values import month_start
 from hearthstat.panel.prices import SERIES, usable
 
 SEASON = 12
@@ -20,11 +20,27 @@ def by_month() -> WindowSpec:
 
 
 def monthly_levels(observations: DataFrame) -> DataFrame:
-    """The mean ``level`` and the ``n_values`` of each series in each month with usable rows."""
+    """The mean ``level`` and the ``n_values`` of each series in each month with usable rows.
+
+    The result is partitioned by series. A year travels through the shuffles as one row of twelve
+    months, which takes a fraction of the time that twelve rows would.
+    """
+    in_month = [f"if(month = {month}, value, NULL)" for month in range(1, SEASON + 1)]
+    months = ", ".join(f"struct(sum({v}) AS total, count({v}) AS n)" for v in in_month)
     return (
         usable(observations)
-        .groupBy(*SERIES, month_number("date").alias("month_no"))
-        .agg(F.expr("avg(value) AS level"), F.expr("count(*) AS n_values"))
+        .selectExpr(*SERIES, "year(date) AS year", "month(date) AS month", "value")
+        .groupBy(*SERIES, "year")
+        .agg(F.expr(f"array({months}) AS months"))
+        .repartition(*SERIES)
+        .selectExpr(*SERIES, "year", "posexplode(months) AS (position, month)")
+        .where("month.n > 0")
+        .selectExpr(
+            *SERIES,
+            f"year * {SEASON} + position AS month_no",
+            "month.total / month.n AS level",
+            "month.n AS n_values",
+        )
     )
 
 

@@ -19,25 +19,30 @@ def mark_spikes(levels: DataFrame, factor: float = 2.0) -> DataFrame:
     Adds that median as ``expected``, ``n_neighbours``, and a ``direction`` of "high" or "low"
     where the level is off by more than ``factor``. A month with few neighbours is not judged.
     """
-    ordered, month = by_month(), F.struct("month_no", "level")
+    ordered = by_month()
     offsets = [offset for offset in range(-_REACH, _REACH + 1) if offset]
+    shifted = {
+        f"{column}_{i}": F.lead(column, offset).over(ordered)
+        for i, offset in enumerate(offsets)
+        for column in ("month_no", "level")
+    }
     nearby = [
-        f"if(abs(around[{i}].month_no - month_no) <= {_REACH}, around[{i}].level, NULL)"
-        for i in range(len(offsets))
+        f"if(abs(month_no_{i} - month_no) <= {_REACH}, level_{i}, NULL)" for i in range(len(offsets))
     ]
+    # Coming out of a generator, these are computed once rather than copied into every use.
+    neighbours = f"""inline(array(struct(
+        sort_array(array({", ".join(nearby)}), false) AS ranked,
+        {" + ".join(f"int({level} IS NOT NULL)" for level in nearby)} AS n_neighbours
+    )))"""
+    middle = "(get(ranked, int((n_neighbours - 1) / 2)) + get(ranked, int(n_neighbours / 2))) / 2"
     direction = f"""CASE
         WHEN n_neighbours < {_MIN_NEIGHBOURS} OR expected <= 0 THEN NULL
         WHEN level > expected * {factor!r}D THEN 'high'
         WHEN level < expected / {factor!r}D THEN 'low'
     END"""
-    middle = "(get(ranked, int((n_neighbours - 1) / 2)) + get(ranked, int(n_neighbours / 2))) / 2"
     return (
-        levels.withColumn("around", F.array(*[F.lead(month, n).over(ordered) for n in offsets]))
-        .selectExpr(
-            "* EXCEPT (around)",
-            f"sort_array(array({', '.join(nearby)}), false) AS ranked",
-            " + ".join(f"int({level} IS NOT NULL)" for level in nearby) + " AS n_neighbours",
-        )
+        levels.withColumns(shifted)
+        .selectExpr(*levels.columns, neighbours)
         .selectExpr("* EXCEPT (ranked)", f"{middle} AS expected")
         .withColumn("direction", F.expr(direction))
     )

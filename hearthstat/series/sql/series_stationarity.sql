@@ -12,12 +12,13 @@ WITH pairs AS (
     GROUP BY ALL
 ), errors AS (
     SELECT indicator_id, region_id, n_months, slope, sxx, syy,
-           sum(pow(y - intercept - slope * x, 2)) AS sse
+           sum(pow(y - intercept - slope * x, 2)) AS sse, sum(pow(1e-14 * x, 2)) AS float_noise
     FROM fits
     JOIN pairs USING (indicator_id, region_id)
     GROUP BY ALL
 )
 SELECT indicator_id, region_id, n_months, slope,
-       if(sse > 1e-14 * syy, slope / sqrt(sse / (n_months - 3) / sxx), NULL) AS t_statistic,
+       if(sse > 1e-14 * syy + float_noise, slope / sqrt(sse / (n_months - 3) / sxx), NULL)
+           AS t_statistic,
        t_statistic < -2.86 AS stationary
 FROM errors

@@ -1,6 +1,6 @@
 """Metro names, scraped from the ranking table of stored web pages.
 
-Each page is taken apart within its own row, so nothing is shuffled until names are counted.
+Each page is taken apart within its own row, so its table rows are never shuffled.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.functions import markup
-from hearthstat.operators.staging import checkpoint
+from hearthstat.operators.staging import checkpoint, spread
 from hearthstat.storage.workspace import Workspace
 
 RANKING_CLASS = "wikitable"
@@ -28,7 +28,8 @@ def scrape_pages(pages: DataFrame, css_class: str = RANKING_CLASS) -> DataFrame:
     rows = markup.row_texts(markup.first_table("html", css_class))
     names = F.transform("texts", lambda text: F.regexp_extract(text, _NAME, 1))
     return (
-        pages.withColumn("rows", rows)
+        spread(pages)
+        .withColumn("rows", rows)
         .selectExpr("page_id", "fetched_at", "slice(rows, 2, size(rows)) AS texts")
         .withColumn("names", F.array_remove(names, ""))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.functions import csv_text
+from hearthstat.operators.staging import spread
 from hearthstat.storage.table import StoredTable
 
 FIELDS = ("indicator_id", "region_id", "date", "value")
@@ -69,7 +70,7 @@ def ingest_lines(lines: DataFrame, table: StoredTable) -> DataFrame:
 
     The price table and the quarantine are two partitions of one write, so they always agree.
     """
-    return table.replace(check_lines(lines), partition_by="outcome")
+    return table.replace(check_lines(spread(lines)), partition_by="outcome")
 
 
 def loaded_prices(checked: DataFrame) -> DataFrame:
@@ -95,20 +96,21 @@ def outcomes_by_file(checked: DataFrame) -> DataFrame:
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """For each file and column, the most specific type that fits all of its non-null fields."""
-    records = _split_lines(lines).where(f"NOT is_skipped AND size(fields) = {len(FIELDS)}")
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.bit_and(_fitting_types(F.col(f"{name}_text"))).alias("fits"),
-            F.expr("count(*) AS n_records"),
-            F.expr(f"count_if({name}_text IS NULL) AS n_null"),
-        )
+    # A filter here would be pushed below the split, and split every line again.
+    is_record = F.expr(f"NOT is_skipped AND size(fields) = {len(FIELDS)}")
+    split = _split_lines(spread(lines)).withColumn("is_record", is_record)
+    fits = {f"{name}_fits": _fitting_types(F.col(f"{name}_text")) for name in FIELDS}
+    columns = ", ".join(
+        f"'{name}', bit_and({name}_fits) FILTER (WHERE is_record), "
+        f"count_if(is_record), count_if(is_record AND {name}_text IS NULL)"
         for name in FIELDS
-    ]
+    )
     choices = " ".join(f"WHEN fits & {bit} > 0 THEN '{name}'" for name, bit in _TYPE_BITS.items())
     return (
-        records.groupBy("file_name")
-        .agg(F.inline(F.array(*columns)))
+        split.withColumns(fits)
+        .groupBy("file_name")
+        .agg(F.expr(f"stack({len(FIELDS)}, {columns}) AS (column_name, fits, n_records, n_null)"))
+        .where("n_records > 0")
         .withColumn("inferred_type", F.expr(f"CASE {choices} ELSE 'string' END"))
         .select("file_name", "column_name", "inferred_type", "n_records", "n_null")
     )
@@ -117,10 +119,13 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 def _fitting_types(field: Column) -> Column:
     bits = _TYPE_BITS
     whole = bits["bigint"] | bits["double"]
-    return (
+    as_number = (
         F.when(csv_text.to_integer(field, "int").isNotNull(), bits["int"] | whole)
         .when(csv_text.to_integer(field).isNotNull(), whole)
-        .when(csv_text.to_decimal(field).isNotNull(), bits["double"])
+        .otherwise(bits["double"])
+    )
+    return (
+        F.when(csv_text.to_decimal(field).isNotNull(), as_number)
         .when(csv_text.to_iso_date(field).isNotNull(), bits["date"])
         .when(field.isNotNull(), 0)
     )

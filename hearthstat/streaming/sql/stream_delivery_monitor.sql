@@ -1,5 +1,5 @@
 SELECT delivered_at::DATE AS delivered_on, category, count(*) AS n_rows,
-       count(*) - count(nullif(value, 'NaN')) AS n_missing_value,
+       count(*) - count(if(isnan(value), NULL, value)) AS n_missing_value,
        count(*) - count(u.indicator_id || u.region_id || date) AS n_null_key,
        count(u.region_id) - count(r.region_id) AS n_unknown_region,
        max(delivered_at::DATE - date)::INTEGER AS max_age_days

@@ -67,7 +67,7 @@ def cluster_markets(rentals: Panel, k: int, seed: int) -> DataFrame:
     )
     if regions.n_rows == 0:
         return points.withColumn("cluster", F.lit(0))
-    points = fixed_layout(points, regions.n_rows, ["region_id"])
+    points = checkpoint(fixed_layout(points, regions.n_rows, ["region_id"]))
 
     def fit(start: int) -> KMeansModel:
         return KMeans(k=k, seed=seed + start, maxIter=300, predictionCol="cluster").fit(points)

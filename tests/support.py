@@ -2,29 +2,73 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import itertools
 import os
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthstat.definitions import definition
 from hearthstat.session import BROADCAST_BYTES, GROUP_ROWS
 from hearthstat.sources.tables import SCHEMAS
+from hearthstat.storage.files import Folder
+from hearthstat.storage.versions import MARKER
 
 # Limits so low that small tables take the paths meant for very large ones.
 AS_IF_HUGE = {BROADCAST_BYTES: "0", GROUP_ROWS: "10"}
 
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
 
 def sample_tables(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def write_rows(path: Path, table: str, rows: Sequence[tuple | dict]) -> None:
+    """Write rows of an input table as one Parquet file; a dict may leave columns out."""
+    columns = [column.split() for column in SCHEMAS[table].split(",")]
+    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(named, schema), path)
+
+
+def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple | dict]]) -> str:
+    """Write every input table as a folder with one file; tables that are not given are empty."""
+    for name in SCHEMAS:
+        write_rows(folder / f"{name}.parquet" / "first.parquet", name, tables.get(name, []))
+    return str(folder)
+
+
+def read_csv_folder(path: str) -> list[dict[str, str]]:
+    """The records of a folder's CSV files in name order, as Python's own reader sees them."""
+    records = []
+    for file in sorted(Path(path).glob("*.csv")):
+        with file.open(newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines, strict=True)
+    return records
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
@@ -63,6 +107,37 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(tuple(row) for row in rows.collect())
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that lie in the fullest partition."""
+    sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@contextmanager
+def stopping_at(name: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to stop just before it commits to the output ``name``, as a crash would.
+
+    The first ``after`` commits to that output go through.
+    """
+    write_text, commits = Folder.write_text, itertools.count()
+
+    def write_or_stop(folder: Folder, file: str, text: str) -> None:
+        if file.endswith(MARKER) and folder.path.endswith(f"/{name}") and next(commits) >= after:
+            raise InterruptedError("stopped by the test")
+        write_text(folder, file, text)
+
+    with mock.patch.object(Folder, "write_text", write_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""
