@@ -136,7 +136,8 @@ class Encoding:
         return cls(labels, learned["n_labels"], scales, learned["mean_value"])
 
     def _block_starts(self) -> list[int]:
-        return list(accumulate((min(n, MAX_BLOCK_WIDTH) for n in self.n_labels.values()), initial=0))
+        """Where each label's block starts, and last where the numbers start."""
+        return [0, *accumulate(min(n, MAX_BLOCK_WIDTH) for n in self.n_labels.values())]
 
     def _look_up(self, rows: DataFrame, column: str) -> DataFrame:
         """Add that column of the label table for each feature, as ``_<feature>``.
@@ -187,24 +188,28 @@ def _label_counts(tallies: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _learn_numbers(tallies: DataFrame, numbers: Sequence[str]) -> tuple[float, dict[str, Scale]]:
-    """The mean value, and each number's scale. A whole-number column is filled with a whole one."""
+    """The mean value, and each number's scale. An integer column is filled with an integer."""
     types = dict(tallies.dtypes)
-    means = []
-    for number in numbers:
-        known = f"nanvl(double({number}), NULL)"
-        mean = f"sum(n * {known}) / sum(if({known} IS NULL, NULL, n))"
-        # Held within the extremes, the mean of a constant column is exactly that constant.
-        means.append(f"coalesce(greatest(min({known}), least(max({known}), {mean})), 0D)")
-    fills = [f"CAST({mean} AS {types[name]})" for name, mean in zip(numbers, means, strict=True)]
-    [(mean_value, *fill)] = tallies.selectExpr("coalesce(sum(total) / sum(n), 0D)", *fills).collect()
-
-    deviations = []
-    for number, value in zip(numbers, fill, strict=True):
-        offset = f"({_imputed(number, value)} - {float(value)!r}D)"
-        spread = f"sum(n * pow({offset}, 2)) - pow(sum(n * {offset}), 2) / sum(n)"
-        deviations.append(f"sqrt(greatest(try_divide({spread}, sum(n) - 1), 0D))")
-    [(_, *deviation)] = tallies.selectExpr("count(*)", *deviations).collect()
-    return mean_value, dict(zip(numbers, map(Scale, fill, deviation), strict=True))
+    means = [f"CAST({_mean(name)} AS {types[name]}) AS {name}" for name in numbers]
+    [fills] = tallies.selectExpr("coalesce(sum(total) / sum(n), 0D) AS value", *means).collect()
+    if not numbers:
+        return fills.value, {}
+    spreads = [f"{_deviation(name, fills[name])} AS {name}" for name in numbers]
+    [deviations] = tallies.selectExpr(*spreads).collect()
+    return fills.value, {name: Scale(fills[name], deviations[name]) for name in numbers}
+
+
+def _mean(number: str) -> str:
+    known = f"nanvl(double({number}), NULL)"
+    mean = f"sum(n * {known}) / sum(n) FILTER (WHERE {known} IS NOT NULL)"
+    # Held within the extremes, the mean of a constant column is exactly that constant.
+    return f"coalesce(greatest(min({known}), least(max({known}), {mean})), 0D)"
+
+
+def _deviation(number: str, fill: float) -> str:
+    offset = f"({_imputed(number, fill)} - {float(fill)!r}D)"
+    spread = f"sum(n * pow({offset}, 2)) - pow(sum(n * {offset}), 2) / sum(n)"
+    return f"sqrt(greatest(try_divide({spread}, sum(n) - 1), 0D))"
 
 
 def _imputed(number: str, fill: float) -> str:
@@ -213,9 +218,8 @@ def _imputed(number: str, fill: float) -> str:
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """Build a sparse vector inside the JVM, by parsing the struct in which MLlib stores one."""
-    stored = F.struct(
-        F.expr("0 AS type"), F.expr(f"{size} AS size"), indices.alias("indices"), values.alias("values")
-    )
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*[field.alias(name) for name, field in fields.items()])
     text = F.to_json(F.struct(stored.alias("vector")))
     return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
 

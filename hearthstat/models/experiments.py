@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
-from itertools import product
 from statistics import fmean
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +16,7 @@ from hearthstat.models.encoding import Encoding
 from hearthstat.models.regression import (
     BOOSTED,
     CONVERGED_LINEAR,
+    EXACT_LINEAR,
     FOREST,
     LINEAR,
     PriceModel,
@@ -66,6 +66,26 @@ ALTERNATIVES = {
 
 def compare_models(panel: Panel) -> DataFrame:
     """The errors of the training mean, the linear model and the forest on one shared split."""
+    reports = [
+        split_errors(predicted).selectExpr(f"'{name}' AS model", "*")
+        for name, predicted in _standard_predictions(panel).items()
+    ]
+    return reduce(DataFrame.union, reports)
+
+
+def errors_by_state(panel: Panel) -> DataFrame:
+    """Those three models' error in each state's test rows, and by how much they run high."""
+    bias = F.expr("sum(n * prediction - total) / sum(n) AS bias")
+    reports = [
+        predicted.where(TEST)
+        .groupBy(F.lit(name).alias("model"), "state")
+        .agg(row_count("n_test"), rmse("test_rmse"), bias)
+        for name, predicted in _standard_predictions(panel).items()
+    ]
+    return reduce(DataFrame.union, reports)
+
+
+def _standard_predictions(panel: Panel) -> dict[str, DataFrame]:
     cells = _split_cells(panel)
     training = cells.where(TRAIN)
     encoding = Encoding.learn(training)
@@ -75,11 +95,7 @@ def compare_models(panel: Panel) -> DataFrame:
 
     linear, forest = map_concurrently(cells.sparkSession, predict, [LINEAR, FOREST])
     mean = cells.withColumn("prediction", F.lit(encoding.mean_value))
-    reports = [
-        split_errors(predicted).selectExpr(f"'{name}' AS model", "*")
-        for name, predicted in {"mean": mean, "linear": linear, "forest": forest}.items()
-    ]
-    return reduce(DataFrame.union, reports)
+    return {"mean": mean, "linear": linear, "forest": forest}
 
 
 def compare_feature_sets(panel: Panel) -> DataFrame:
@@ -89,27 +105,24 @@ def compare_feature_sets(panel: Panel) -> DataFrame:
     the same kind of model learned from the training rows.
     """
     cells = _split_cells(panel)
-    spark = cells.sparkSession
-    trials = {"true": cells, TEST: cells.where(TRAIN)}
-    encodings = dict(zip(trials, map_concurrently(spark, Encoding.learn, trials.values())))
-    names = ("numeric", *_COARSE_TO_FINE)
-    sets = {name: (*NUMBERS, *_COARSE_TO_FINE[:n]) for n, name in enumerate(names)}
-
-    def score(trial: tuple[str, str]) -> Row:
-        name, scored = trial
-        model = fit_model(CONVERGED_LINEAR, trials[scored], encodings[scored].only(sets[name]))
-        return _score(model, cells.where(scored))
-
-    # The widest sets take longest, so they start first.
-    todo = list(product(reversed(sets), trials))
-    scores = dict(zip(todo, map_concurrently(spark, score, todo)))
+    spark, training = cells.sparkSession, cells.where(TRAIN)
+    of_all, of_training = map_concurrently(spark, Encoding.learn, [cells, training])
+
+    def try_set(n_labels: int) -> dict:
+        predictors = (*NUMBERS, *_COARSE_TO_FINE[:n_labels])
+        best_fit = fit_model(EXACT_LINEAR, cells, of_all.only(predictors))
+        trained = fit_model(CONVERGED_LINEAR, training, of_training.only(predictors))
+        return {
+            "feature_set": predictors[-1] if n_labels else "numeric",
+            "n_features": best_fit.encoding.width,
+            **_score(best_fit, cells, row_count("n_rows"), rmse("fit_rmse")),
+            **_score(trained, cells.where(TEST), rmse("test_rmse")),
+        }
+
     return _report(
         spark,
         "feature_set string, n_features int, n_rows bigint, fit_rmse double, test_rmse double",
-        [
-            (name, encodings["true"].only(used).width, *scores[name, "true"], scores[name, TEST].rmse)
-            for name, used in sets.items()
-        ],
+        map_concurrently(spark, try_set, range(len(_COARSE_TO_FINE) + 1)),
     )
 
 
@@ -121,39 +134,47 @@ def tune_penalty(
     A candidate is "none", "ridge" or "lasso" with a strength. Returns the report, and the winner
     refitted on all training rows; only the winner meets the test rows.
     """
-    if n_folds < 2 or not candidates or any(name not in _LASSO_SHARE for name, _ in candidates):
-        raise ValueError("Tuning needs two or more folds, and penalties named none, ridge or lasso.")
-    recipes = {
-        (name, float(strength)): LINEAR.changed(regParam=strength, elasticNetParam=_LASSO_SHARE[name])
-        for name, strength in candidates
-    }
+    if n_folds < 2 or not candidates:
+        raise ValueError("Tuning needs at least one candidate and two folds.")
+    recipes = [_penalised(*candidate) for candidate in candidates]
     rows = split_rows(split_input(panel), dict.fromkeys(range(n_folds), 1), SEED + 1, "fold")
     cells = checkpoint(pool(tally_split(rows, panel, "fold"), *PREDICTORS, "split", "fold"))
     spark, training = cells.sparkSession, cells.where(TRAIN)
 
     def validate(fold: int) -> list[float | None]:
-        models = fit_models(list(recipes.values()), training.where(f"fold <> {fold}"))
+        models = fit_models(recipes, training.where(f"fold <> {fold}"))
         held_out = checkpoint(models[0].encode(training.where(f"fold = {fold}")))
-        return map_concurrently(spark, lambda model: _score(model, held_out).rmse, models)
-
-    errors_by_fold = map_concurrently(spark, validate, range(n_folds))
-    cv_rmse = dict(zip(recipes, map(_mean_error, zip(*errors_by_fold))))
-    best = min(recipes, key=lambda c: (cv_rmse[c] or 0.0, c[1], c[0]))
+        return map_concurrently(spark, lambda m: _score(m, held_out, rmse("rmse"))["rmse"], models)
 
-    winner = fit_model(recipes[best], training)
-    final = _score(winner, cells, rmse("test_rmse", TEST))
+    by_fold = map_concurrently(spark, validate, range(n_folds))
+    results = [
+        {"penalty": penalty, "strength": float(strength), "cv_rmse": _mean_error(errors)}
+        for (penalty, strength), *errors in zip(candidates, *by_fold, strict=True)
+    ]
+    best = min(results, key=lambda r: (r["cv_rmse"] or 0.0, r["strength"], r["penalty"]))
+    winner = fit_model(_penalised(best["penalty"], best["strength"]), training)
+    best.update(_score(winner, cells, row_count("n_rows"), rmse("test_rmse", TEST)))
     report = _report(
         spark,
         "penalty string, strength double, n_rows bigint, cv_rmse double, is_best boolean, "
         "test_rmse double",
-        [
-            (*c, final.n_rows, cv_rmse[c], c == best, final.test_rmse if c == best else None)
-            for c in recipes
-        ],
+        [{**result, "n_rows": best["n_rows"], "is_best": result is best} for result in results],
     )
     return report, winner
 
 
+def _penalised(penalty: str, strength: float) -> Recipe:
+    if penalty not in _LASSO_SHARE or (penalty == "none" and strength):
+        raise ValueError(f"{penalty} with strength {strength} is not a penalty.")
+    return LINEAR.changed(regParam=strength, elasticNetParam=_LASSO_SHARE[penalty])
+
+
+def _mean_error(errors: Sequence[float | None]) -> float | None:
+    """The mean over the folds that had rows."""
+    known = [error for error in errors if error is not None]
+    return fmean(known) if known else None
+
+
 def backtest_by_year(panel: Panel) -> DataFrame:
     """For each year but the first, the errors of a converged linear model of the years before.
 
@@ -165,24 +186,25 @@ def backtest_by_year(panel: Panel) -> DataFrame:
     cells = checkpoint(pool(tallies, *PREDICTORS, "year", "seen"))
     rows_by_year = dict(cells.groupBy("year").agg(row_count("n_rows")).collect())
 
-    def test(year: int) -> tuple:
-        model = fit_model(CONVERGED_LINEAR.changed(tol=1e-6), cells.where(f"year < {year}"))
-        errors = _score(
+    def try_year(year: int) -> dict:
+        model = fit_model(CONVERGED_LINEAR, cells.where(f"year < {year}"))
+        scores = _score(
             model,
             cells.where(f"year = {year}"),
+            row_count("n_test"),
             row_count("n_seen", "seen"),
-            rmse("baseline", prediction=f"{model.encoding.mean_value!r}D"),
-            rmse("on_seen", "seen"),
+            rmse("baseline_rmse", prediction=f"{model.encoding.mean_value!r}D"),
+            rmse("model_rmse"),
+            rmse("seen_rmse", "seen"),
         )
         n_train = sum(n for earlier, n in rows_by_year.items() if earlier < year)
-        counts = (n_train, errors.n_rows, errors.n_seen)
-        return year, *counts, errors.baseline, errors.rmse, errors.on_seen
+        return {"year": year, "n_train": n_train, **scores}
 
     return _report(
         cells.sparkSession,
         "year int, n_train bigint, n_test bigint, n_seen bigint, baseline_rmse double, "
         "model_rmse double, seen_rmse double",
-        map_concurrently(cells.sparkSession, test, sorted(rows_by_year)[1:]),
+        map_concurrently(cells.sparkSession, try_year, sorted(rows_by_year)[1:]),
     )
 
 
@@ -193,48 +215,47 @@ def search_alternatives(panel: Panel) -> DataFrame:
     so that its test error is not flattered by the choice.
     """
     rows = split_rows(split_input(panel), {"fit": 3, "validation": 1}, SEED + 1, "part")
-    tallies = tally_split(rows.withColumn("year", F.year("date")), panel, "part", "year")
+    rows = rows.withColumns({"split": F.expr(f"if({TRAIN}, part, split)"), "year": F.year("date")})
     logs = {f"log_{number}": F.log1p(number) for number in NUMBERS}
-    cells = checkpoint(pool(tallies, *PREDICTORS, "year", "split", "part").withColumns(logs))
-    training = cells.where(f"{TRAIN} AND part = 'fit'")
+    cells = checkpoint(
+        pool(tally_split(rows, panel, "year"), *PREDICTORS, "year", "split").withColumns(logs)
+    )
+    training = cells.where("split = 'fit'")
     encoding = Encoding.learn(training, (*LABELS, "year"), (*NUMBERS, *_LOG_NUMBERS))
 
-    def score(name: str) -> Row:
+    def try_model(name: str) -> dict:
         recipe, predictors = ALTERNATIVES[name]
-        model = fit_model(recipe, training, encoding.only(predictors))
-        scored = pool(cells, *predictors, "split", "part")
-        validation = rmse("validation", f"{TRAIN} AND part = 'validation'")
-        return _score(model, scored, validation, rmse("test", TEST))
+        scores = _score(
+            fit_model(recipe, training, encoding.only(predictors)),
+            pool(cells.where("split <> 'fit'"), *predictors, "split"),
+            rmse("validation_rmse", "split = 'validation'"),
+            row_count("n_test", TEST),
+            rmse("test_rmse", TEST),
+        )
+        return {"model": name, "family": recipe.family, **scores}
 
-    scores = dict(zip(ALTERNATIVES, map_concurrently(cells.sparkSession, score, ALTERNATIVES)))
-    best = min(scores, key=lambda name: scores[name].validation or 0.0)
+    results = map_concurrently(cells.sparkSession, try_model, ALTERNATIVES)
+    best = min(results, key=lambda result: result["validation_rmse"] or 0.0)
     return _report(
         cells.sparkSession,
-        "model string, family string, n_rows bigint, validation_rmse double, test_rmse double, "
+        "model string, family string, validation_rmse double, n_test bigint, test_rmse double, "
         "is_best boolean",
-        [
-            (name, ALTERNATIVES[name][0].family, s.n_rows, s.validation, s.test, name == best)
-            for name, s in scores.items()
-        ],
+        [{**result, "is_best": result is best} for result in results],
     )
 
 
 def _split_cells(panel: Panel) -> DataFrame:
+    """Tallies by predictors and side of the standard split."""
     return checkpoint(pool(tally_split(split_input(panel), panel), *PREDICTORS, "split"))
 
 
-def _score(model: PriceModel, tallies: DataFrame, *also: Column) -> Row:
-    [scores] = model.predict(tallies).agg(row_count("n_rows"), rmse("rmse"), *also).collect()
-    return scores
-
-
-def _mean_error(errors: Sequence[float | None]) -> float | None:
-    """The mean over the folds that had rows."""
-    known = [error for error in errors if error is not None]
-    return fmean(known) if known else None
+def _score(model: PriceModel, tallies: DataFrame, *aggregates: Column) -> dict:
+    [scores] = model.predict(tallies).agg(*aggregates).collect()
+    return scores.asDict()
 
 
-def _report(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
-    columns = StructType.fromDDL(schema)
-    table = pa.table({name: [row[i] for row in rows] for i, name in enumerate(columns.names)})
-    return spark.createDataFrame(table, columns)
+def _report(spark: SparkSession, columns: str, results: Sequence[dict]) -> DataFrame:
+    """One row per trial; a figure that a trial lacks is null."""
+    schema = StructType.fromDDL(columns)
+    table = pa.table({name: [result.get(name) for result in results] for name in schema.names})
+    return spark.createDataFrame(table, schema)

@@ -126,6 +126,11 @@ def rent_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.compare_models(_rentals(spark, data_dir))
 
 
+def rent_model_errors_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break the rent models' test error down by state, to show where each goes wrong."""
+    return experiments.errors_by_state(_rentals(spark, data_dir))
+
+
 def rent_feature_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each level of geography improves the linear rent model."""
     return experiments.compare_feature_sets(_rentals(spark, data_dir))

@@ -55,7 +55,8 @@ class Recipe:
 
 # L-BFGS keeps the features sparse; the direct solver needs a dense matrix of all pairs of slots.
 LINEAR = Recipe("linear", {"solver": "l-bfgs", "maxIter": 10})
-CONVERGED_LINEAR = LINEAR.changed(maxIter=100_000, tol=1e-10)
+CONVERGED_LINEAR = LINEAR.changed(maxIter=100_000)
+EXACT_LINEAR = CONVERGED_LINEAR.changed(tol=1e-10)
 FOREST = Recipe("forest", {"numTrees": 20, "maxDepth": 5, "seed": SEED})
 BOOSTED = Recipe("boosted", {"maxIter": 12, "maxDepth": 4, "stepSize": 0.2, "seed": SEED})
 

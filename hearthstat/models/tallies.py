@@ -33,9 +33,8 @@ def split_input(
 def tally_panel(panel: Panel, *keys: str) -> DataFrame:
     """Tally the panel's complete rows by series and further ``keys``, with the predictors."""
     tallies = _tally(panel.complete().observations, "1L", *keys)
-    return _with_predictors(tallies, panel).withColumns(
-        {name: F.expr(f"{name} * {COPIES}") for name in TALLY}
-    ).drop(COPIES)
+    multiplied = {name: F.expr(f"{name} * {COPIES}") for name in TALLY}
+    return _with_predictors(tallies, panel).withColumns(multiplied).drop(COPIES)
 
 
 def tally_split(rows: DataFrame, panel: Panel, *keys: str) -> DataFrame:
@@ -68,6 +67,7 @@ def row_count(name: str, condition: str = "true") -> Column:
 
 def rmse(name: str, condition: str = "true", prediction: str = "prediction") -> Column:
     """The aggregate for the root mean squared error over those rows; null if there are none."""
-    squared_error = f"greatest(squares - total * total / n, 0) + n * pow(total / n - {prediction}, 2)"
+    spread = "greatest(squares - total * total / n, 0)"
+    squared_error = f"{spread} + n * pow(total / n - {prediction}, 2)"
     chosen = f"FILTER (WHERE {condition})"
     return F.expr(f"sqrt(sum({squared_error}) {chosen} / sum(n) {chosen}) AS {name}")

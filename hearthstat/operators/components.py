@@ -25,8 +25,8 @@ def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
         edges = checkpoint(edges.where("a <> b").distinct())
         if edges.isEmpty():
             break
-        leader = f"min(least(struct(xxhash64({seed}, a), a), struct(xxhash64({seed}, b), b AS a))).a"
-        merges = stage(edges.groupBy("a").agg(F.expr(f"{leader} AS _leader")))
+        own, other = (f"struct(xxhash64({seed}, {end}), {end} AS node)" for end in "ab")
+        merges = stage(edges.groupBy("a").agg(F.expr(f"min(least({own}, {other})).node")))
         edges = _relabel(_relabel(edges, "a", merges), "b", merges)
         labelled = _relabel(labelled, "component", merges)
     return labelled

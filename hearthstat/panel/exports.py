@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from hearthstat.operators.copies import COPIES, count_copies, number_copies
 from hearthstat.operators.sampling import sample_distinct
 from hearthstat.operators.staging import checkpoint, stage
-from hearthstat.panel.prices import HOME_VALUES, RENTALS
+from hearthstat.panel.prices import HOME_VALUES
 from hearthstat.panel.star import PANEL_COLUMNS, Panel
 from hearthstat.storage.csv_files import read_csv
 from hearthstat.storage.workspace import Workspace
 
-RENTALS_EXPORT = "rentals"
-
 
 def in_date_order(rows: DataFrame, single_file: bool = False) -> DataFrame:
     """Arrange the rows so that the written files, taken in name order, ascend by date.
@@ -27,19 +25,15 @@ def in_date_order(rows: DataFrame, single_file: bool = False) -> DataFrame:
     return rows.withColumn("_spread", spread).orderBy("date", "_spread").drop("_spread")
 
 
-def export_by_date(
-    rows: DataFrame, workspace: Workspace, name: str, single_file: bool = False
+def export_panel(
+    panel: Panel, workspace: Workspace, name: str, single_file: bool = False
 ) -> DataFrame:
-    """Replace the export ``name`` with the rows in date order, and read them back from it."""
+    """Replace the export ``name`` with the panel's rows in date order, and read them back."""
+    rows = panel.rows()
     path = workspace.export_csv(name, in_date_order(rows, single_file))
     return read_csv(workspace.spark, path, rows.schema)
 
 
-def export_rentals(panel: Panel, workspace: Workspace, single_file: bool = False) -> DataFrame:
-    """Export every rental row of the panel, and read the rows back."""
-    return export_by_date(panel.of(RENTALS).rows(), workspace, RENTALS_EXPORT, single_file)
-
-
 def draw_samples(panel: Panel, fraction: float, seed: int) -> DataFrame:
     """Two independent samples in one pass: "both" of all rows and "house" of the home values.
 

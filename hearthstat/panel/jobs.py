@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.panel import exports, profiles, views
-from hearthstat.panel.prices import RENTALS, usable
+from hearthstat.panel.prices import HOME_VALUES, RENTALS, usable
 from hearthstat.panel.star import Panel, read_panel, store_panel
 from hearthstat.panel.updates import PriceStore
 from hearthstat.sources.tables import Tables
@@ -25,8 +25,14 @@ def rental_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Export the panel's rentals as date-sorted CSV for the dashboard, and read them back."""
-    panel = Panel.load(spark, data_dir)
-    return exports.export_rentals(panel, Workspace(spark, out_dir), single_file)
+    rentals = Panel.load(spark, data_dir).of(RENTALS)
+    return exports.export_panel(rentals, Workspace(spark, out_dir), "rentals", single_file)
+
+
+def home_value_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export all home values, not just a sample, as date-sorted CSV, and read them back."""
+    homes = Panel.load(spark, data_dir).of(HOME_VALUES)
+    return exports.export_panel(homes, Workspace(spark, out_dir), "home_values")
 
 
 def dashboard_sample_export(
@@ -57,6 +63,12 @@ def source_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.missing_values({name: tables[name] for name in SOURCE_TABLES})
 
 
+def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each source column with its type, to show where cells are null, NaN or empty."""
+    tables = Tables(spark, data_dir)
+    return profiles.column_profile({name: tables[name] for name in SOURCE_TABLES})
+
+
 def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the indicators found in the price table, with their volume, regions and dates."""
     tables = Tables(spark, data_dir)

@@ -13,20 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.functions.values import all_present, is_finite
-from hearthstat.operators.copies import COPIES, total_copies
+from hearthstat.operators.copies import COPIES, expand_copies, total_copies
 from hearthstat.operators.joins import join_lookup
 from hearthstat.operators.staging import checkpoint
 from hearthstat.panel.prices import HOME_VALUES, PRICE_COLUMNS, PRICE_KEY, RENTALS, SERIES
 from hearthstat.panel.star import MODEL_COLUMNS, PANEL_COLUMNS, Panel, is_complete_region
 from hearthstat.regions.parsing import ZIP_LEVEL
 
+_FLOATING = ("float", "double")
+
 
 def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each named table, the rows with a null or NaN cell and the rows with a null id."""
     profiles = []
     for name, table in tables.items():
         missing = [f"`{column}` IS NULL" for column in table.columns]
-        missing += [f"isnan(`{c}`)" for c, kind in table.dtypes if kind in ("float", "double")]
+        missing += [f"isnan(`{c}`)" for c, kind in table.dtypes if kind in _FLOATING]
         null_ids = [f"{column} IS NULL" for column in SERIES if column in table.columns]
         incomplete = f"count_if({' OR '.join(missing)})"
         profiles.append(
@@ -41,6 +43,28 @@ def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, profiles)
 
 
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each column of each named table, with its type and its null, NaN and empty cells."""
+    profiles = [
+        table.agg(F.inline(F.array(*[_describe(name, *column) for column in table.dtypes])))
+        for name, table in tables.items()
+    ]
+    return reduce(DataFrame.union, profiles)
+
+
+def _describe(table_name: str, column: str, data_type: str) -> Column:
+    cell, never = F.col(column), F.lit(False)
+    return F.struct(
+        F.lit(table_name).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        F.lit(data_type).alias("data_type"),
+        F.count("*").alias("n_rows"),
+        F.count_if(cell.isNull()).alias("n_null"),
+        F.count_if(cell.isNaN() if data_type in _FLOATING else never).alias("n_nan"),
+        F.count_if(cell == "" if data_type == "string" else never).alias("n_empty"),
+    )
+
+
 def indicator_volumes(observations: DataFrame, indicators: DataFrame) -> DataFrame:
     """Each indicator id in the observations, known or not, with its rows, regions and dates."""
     volumes = observations.groupBy("indicator_id").agg(
@@ -184,7 +208,8 @@ def earliest_rows(panel: Panel, n: int) -> DataFrame:
     """The first ``n`` rows by date, null dates first, numbered from 1 in ``row_no``."""
     order = ("date", *SERIES, "value")
     places = ("zip_code", "state", "county", "city")
-    first = panel.rows().orderBy(*order).limit(n)
+    candidates = expand_copies(panel.counted_rows().orderBy(*order).limit(n))
+    first = candidates.orderBy(*order).limit(n)
     ranked = F.posexplode(F.sort_array(F.collect_list(F.struct(*order, *places))))
     return first.agg(ranked).selectExpr(
         "pos + 1 AS row_no", *[f"col.{name}" for name in (*PRICE_COLUMNS, *places)]

@@ -85,7 +85,7 @@ class RentStudy:
         store_panel(self._panel, self._workspace.table("panel"))
 
     def export_rentals(self) -> None:
-        exports.export_rentals(self._panel, self._workspace)
+        exports.export_panel(self._panel.of(RENTALS), self._workspace, "rentals")
 
     def compute_medians(self) -> None:
         self._store("median_rents", metro_year_medians(self._panel.of(RENTALS)))

@@ -23,7 +23,7 @@ from hearthstat.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A model maps a history to the next twelve levels and their standard errors.
+# A model maps histories, one per row, to their next twelve levels and standard errors.
 Model = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 _FORECASTS = (
@@ -43,7 +43,7 @@ def auto_forecast(levels: DataFrame, coverage: float = 0.8) -> DataFrame:
     return (
         histories(levels)
         .mapInPandas(partial(_forecast_batches, z=z), _FORECASTS)
-        .selectExpr(*SERIES, "last_month", "model", "posexplode(arrays_zip(forecast, lower, upper))")
+        .selectExpr("*", "posexplode(arrays_zip(forecast, lower, upper))")
         .select(
             *SERIES,
             "model",
@@ -64,55 +64,66 @@ def histories(levels: DataFrame) -> DataFrame:
 
 
 def _forecast_batches(batches: Iterator[pd.DataFrame], z: float) -> Iterator[pd.DataFrame]:
+    """Series of equal length are stacked into a matrix and fitted at once, each on its own."""
     for batch in batches:
-        forecasts = [_forecast(history, z) for history in batch.pop("history")]
-        yield batch.join(pd.DataFrame(forecasts, columns=["model", "forecast", "lower", "upper"]))
-
-
-def _forecast(history: np.ndarray, z: float) -> tuple[str, np.ndarray, np.ndarray, np.ndarray]:
-    """Positive series are modelled in logs, where growth compounds and bounds stay positive."""
-    positive = history.min() > 0
-    levels = np.log(history) if positive else history
-    n_held = min(SEASON, len(levels) // 3)
-    known, held = levels[: len(levels) - n_held], levels[len(levels) - n_held :]
-    errors = {
-        name: np.abs(model(known)[0][:n_held] - held).sum()
-        for name, (min_months, model) in _CANDIDATES.items()
-        if len(known) >= min_months
-    }
-    best = min(errors, key=errors.get)
-    centre, error = _CANDIDATES[best][1](levels)
-    bands = np.array([centre, centre - z * error, centre + z * error])
-    return best, *(np.exp(bands) if positive else bands)
+        history = batch.pop("history")
+        models, bands = np.empty(len(batch), object), np.empty((len(batch), 3, SEASON))
+        for rows in history.groupby(history.map(len)).indices.values():
+            models[rows], bands[rows] = _forecast(np.stack(history.to_numpy()[rows]), z)
+        forecast, lower, upper = map(list, bands.swapaxes(0, 1))
+        yield batch.assign(model=models, forecast=forecast, lower=lower, upper=upper)
+
+
+def _forecast(history: np.ndarray, z: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each series' best model, and its forecast with the lower and the upper bound.
+
+    Positive series are modelled in logs, where growth compounds and bounds stay positive.
+    """
+    positive = history.min(axis=1) > 0
+    levels = np.log(history, out=history.copy(), where=positive[:, None])
+    n_held = min(SEASON, levels.shape[1] // 3)
+    known, held = np.hsplit(levels, [levels.shape[1] - n_held])
+    models = {name: model for name, (need, model) in _CANDIDATES.items() if known.shape[1] >= need}
+    misses = [np.abs(model(known)[0][:, :n_held] - held).sum(axis=1) for model in models.values()]
+    best = np.argmin(misses, axis=0)
+
+    bands = np.empty((len(levels), 3, SEASON))
+    for number, model in enumerate(models.values()):
+        centre, error = model(levels[best == number])
+        bands[best == number] = np.stack([centre, centre - z * error, centre + z * error], axis=1)
+    return np.array(list(models))[best], np.exp(bands, out=bands, where=positive[:, None, None])
 
 
 def _random_walk(levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    variance = np.square(np.diff(levels)).sum() / max(len(levels) - 1, 1)
-    return np.full(SEASON, levels[-1]), np.sqrt(variance * _HORIZONS)
+    variance = np.square(np.diff(levels)).sum(axis=1, keepdims=True) / max(levels.shape[1] - 1, 1)
+    return levels[:, -1:].repeat(SEASON, axis=1), np.sqrt(variance * _HORIZONS)
 
 
 def _autoregression(levels: np.ndarray, lags: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Regress each monthly change on a constant and the changes ``lags`` months earlier."""
-    changes, back, depth = np.diff(levels), np.array(lags, dtype=int), max(lags, default=0)
-    months = np.arange(depth, len(changes))
-    design = np.column_stack([np.ones(len(months)), changes[months[:, None] - back]])
-    fitted = np.linalg.lstsq(design, changes[months], rcond=None)[0]
-    variance = np.square(changes[months] - design @ fitted).sum() / (len(months) - len(fitted))
-
-    # Row 0 continues the changes. Row 1 follows one unit shock, which gives the standard errors.
-    paths = np.zeros((2, depth + SEASON))
-    paths[0, :depth], paths[0, depth:] = changes[len(changes) - depth :], fitted[0]
-    paths[1, depth] = 1.0
+    """Regress each monthly change, less the mean change, on those ``lags`` months earlier."""
+    drift = np.diff(levels).mean(axis=1, keepdims=True)
+    changes, back, depth = np.diff(levels) - drift, np.array(lags, int), max(lags, default=0)
+    months = np.arange(depth, changes.shape[1])
+    design, targets = changes[:, months[:, None] - back], changes[:, months, None]
+    across = design.swapaxes(1, 2)
+    weights = np.linalg.pinv(across @ design, rcond=1e-10, hermitian=True) @ (across @ targets)
+    variance = np.square(targets - design @ weights).sum(axis=1) / (len(months) - len(lags) - 1)
+
+    # Path 0 continues the changes. Path 1 follows one unit shock, which gives the standard errors.
+    paths = np.zeros((len(levels), 2, depth + SEASON))
+    paths[:, 0, :depth] = changes[:, len(months) :]
+    paths[:, 1, depth] = 1.0
     for month in range(depth, depth + SEASON):
-        paths[:, month] += paths[:, month - back] @ fitted[1:]
-    rise, response = paths[:, depth:].cumsum(axis=1)
-    drift_doubt = np.square(response.cumsum()) / len(months)
-    return levels[-1] + rise, np.sqrt(variance * (np.square(response).cumsum() + drift_doubt))
+        paths[:, :, month] += (paths[:, :, month - back] @ weights)[:, :, 0]
+    rise, response = paths[:, :, depth:].cumsum(axis=2).swapaxes(0, 1)
+    shocks = np.square(response).cumsum(axis=1)
+    drift_doubt = np.square(response.cumsum(axis=1)) / len(months)
+    return levels[:, -1:] + drift * _HORIZONS + rise, np.sqrt(variance * (shocks + drift_doubt))
 
 
 def _changepoint(levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fit yearly waves around a trend that may bend once a year, with bends penalised."""
-    n = len(levels)
+    n = levels.shape[1]
     years = (np.arange(n + SEASON) - (n - 1)) / SEASON
     angles = 2 * np.pi * years[:, None] * _HARMONICS
     smooth = np.column_stack([np.ones(len(years)), years, np.sin(angles), np.cos(angles)])
@@ -120,12 +131,12 @@ def _changepoint(levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     design, future = np.split(np.hstack([smooth, bends]), [n])
     penalty = np.diag(np.repeat([0.0, _BEND_PENALTY], [smooth.shape[1], bends.shape[1]]))
     inverse = np.linalg.inv(design.T @ design + penalty)
-    fitted = inverse @ (design.T @ levels)
+    weights = levels @ design @ inverse
 
-    noise = np.square(levels - design @ fitted).sum() / (n - len(fitted))
+    noise = np.square(levels - weights @ design.T).sum(axis=1, keepdims=True) / (n - len(inverse))
     leverage = (future @ inverse * future).sum(axis=1)
-    next_bend = np.square(fitted[smooth.shape[1] :]).mean() * np.square(years[n:])
-    return future @ fitted, np.sqrt(noise * (1 + leverage) + next_bend)
+    next_bend = np.square(weights[:, smooth.shape[1] :]).mean(axis=1, keepdims=True)
+    return weights @ future.T, np.sqrt(noise * (1 + leverage) + next_bend * np.square(years[n:]))
 
 
 # Each model with the months of history that it needs; on a tie the simpler, earlier one wins.

@@ -13,6 +13,8 @@ from hearthstat.series.grid import SEASON, by_month, whole_series
 
 # The 5% critical value of the Dickey-Fuller statistic with a constant, for long series.
 DICKEY_FULLER_5_PERCENT = -2.86
+# The two-sided 5% critical value of the normal distribution.
+NORMAL_5_PERCENT = 1.96
 
 _FLAT = 1e-9
 _PRECISION = 1e-14
@@ -41,26 +43,64 @@ def decompose(grid: DataFrame) -> DataFrame:
 
 def autocorrelations(grid: DataFrame, max_lag: int = SEASON) -> DataFrame:
     """The sample autocorrelation at lags 1 to ``max_lag`` of each series that is not flat."""
+    return (
+        _correlograms(grid, max_lag)
+        .selectExpr(*SERIES, "n_months", "posexplode(r) AS (position, autocorrelation)")
+        .selectExpr(
+            *SERIES,
+            "position + 1 AS lag_months",
+            "autocorrelation",
+            "int(greatest(n_months - position - 1, 0)) AS n_pairs",
+        )
+    )
+
+
+def partial_autocorrelations(grid: DataFrame, max_lag: int = SEASON) -> DataFrame:
+    """What each lag adds to the shorter ones, and whether that stands out from noise at 5%.
+
+    The Durbin-Levinson recursion grows an autoregression by one lag at a time. The last
+    coefficient of each is that lag's partial autocorrelation.
+    """
+
+    def weighted(terms: str) -> str:
+        return f"aggregate(transform(fit.ar, (c, i) -> c * {terms}), 0D, (total, x) -> total + x)"
+
+    newest = f"try_divide(r[k] - {weighted('r[k - i - 1]')}, 1 - {weighted('r[i]')})"
+    grown = """struct(
+        array_append(zip_with(fit.ar, reverse(fit.ar), (c, mirror) -> c - p * mirror), p) AS ar,
+        array_append(fit.partials, p) AS partials
+    )"""
+    partials = f"""aggregate(
+        sequence(0, {max_lag - 1}),
+        CAST(struct(array(), array()) AS struct<ar: array<double>, partials: array<double>>),
+        (fit, k) -> transform(array({newest}), p -> {grown})[0]
+    ).partials"""
+    return (
+        _correlograms(grid, max_lag)
+        .selectExpr(*SERIES, "n_months", f"posexplode({partials}) AS (position, partial)")
+        .selectExpr(
+            *SERIES,
+            "position + 1 AS lag_months",
+            "partial AS partial_autocorrelation",
+            f"abs(partial) > {NORMAL_5_PERCENT} / sqrt(n_months) AS significant",
+        )
+    )
+
+
+def _correlograms(grid: DataFrame, max_lag: int) -> DataFrame:
+    """One row per series that is not flat, with its autocorrelations from lag 1 in ``r``."""
     lags, ordered = range(1, max_lag + 1), by_month()
     centred = grid.withColumn("d", F.col("level") - F.avg("level").over(whole_series()))
     shifted = centred.withColumns({f"d{lag}": F.lead("d", lag).over(ordered) for lag in lags})
-    products = ", ".join(f"coalesce(sum(d * d{lag}), 0)" for lag in lags)
+    ratios = ", ".join(f"try_divide(coalesce(sum(d * d{lag}), 0), sum(d * d))" for lag in lags)
     return (
         shifted.groupBy(*SERIES)
         .agg(
-            F.expr(f"array({products}) AS products"),
-            F.expr("sum(d * d) AS squares"),
+            F.expr(f"array({ratios}) AS r"),
             F.expr("count(*) AS n_months"),
             F.expr(f"max(level) - min(level) > {_FLAT} * max(abs(level)) AS varies"),
         )
         .where("varies")
-        .selectExpr(*SERIES, "squares", "n_months", "posexplode(products) AS (position, product)")
-        .selectExpr(
-            *SERIES,
-            "position + 1 AS lag_months",
-            "try_divide(product, squares) AS autocorrelation",
-            "int(greatest(n_months - position - 1, 0)) AS n_pairs",
-        )
     )
 
 

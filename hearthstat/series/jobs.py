@@ -53,6 +53,12 @@ def series_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.autocorrelations(grid.fill_months(_levels(spark, data_dir), 2 * SEASON))
 
 
+def series_partial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what each lag adds to the shorter ones, to choose an autoregression's order."""
+    filled = grid.fill_months(_levels(spark, data_dir), 2 * SEASON)
+    return diagnostics.partial_autocorrelations(filled)
+
+
 def series_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each series for a unit root, to tell which need differencing before a forecast."""
     return diagnostics.dickey_fuller(grid.fill_months(_levels(spark, data_dir), 2 * SEASON))

@@ -91,6 +91,7 @@ def _solve(terms: pd.DataFrame) -> pd.DataFrame:
     free = np.flatnonzero(linked)[1:]
 
     system = np.diag(totals["n_regions"].to_numpy()) - overlap
-    effects = np.where(linked, 0.0, np.nan)
-    effects[free] = np.linalg.solve(system[np.ix_(free, free)], totals["deviation"].to_numpy()[free])
-    return totals[["indicator_id", "month_no", "n_regions"]].assign(rent_index=100 * np.exp(effects))
+    deviations = totals["deviation"].to_numpy()
+    index = np.where(linked, 100.0, np.nan)
+    index[free] *= np.exp(np.linalg.solve(system[np.ix_(free, free)], deviations[free]))
+    return totals[["indicator_id", "month_no", "n_regions"]].assign(rent_index=index)

@@ -27,7 +27,8 @@ def mark_spikes(levels: DataFrame, factor: float = 2.0) -> DataFrame:
         for column in ("month_no", "level")
     }
     nearby = [
-        f"if(abs(month_no_{i} - month_no) <= {_REACH}, level_{i}, NULL)" for i in range(len(offsets))
+        f"if(abs(month_no_{i} - month_no) <= {_REACH}, level_{i}, NULL)"
+        for i in range(len(offsets))
     ]
     # Coming out of a generator, these are computed once rather than copied into every use.
     neighbours = f"""inline(array(struct(

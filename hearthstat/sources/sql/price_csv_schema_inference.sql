@@ -7,7 +7,8 @@ WITH file_cells AS (
 ), shapes AS (
     SELECT *,
            regexp_full_match(cell, '[+-]?[0-9]+') AS whole,
-           regexp_full_match(cell, 'NaN|[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AS number,
+           regexp_full_match(cell, 'NaN|[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+               AS number,
            regexp_full_match(cell, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND cell >= '0001' AS iso
     FROM file_cells
 )

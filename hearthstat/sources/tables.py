@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hearthstat.functions.csv_text import NULL_TOKEN
+from hearthstat.sources import landed
 from hearthstat.storage.csv_files import read_csv_columns
 from hearthstat.storage.files import Folder
 
@@ -34,25 +35,39 @@ SCHEMAS = {
 _PRICE_TABLES = ("observations", "observation_updates")
 _VENDOR_TABLES = (*_PRICE_TABLES, "indicators", "regions")
 
+_LANDED_READERS = {
+    "price_lines": landed.read_lines,
+    "region_pages": landed.read_region_pages,
+    "metro_pages": landed.read_web_pages,
+}
+
 
 class Tables:
-    """The tables in a folder, each a file or folder named ``<table>.parquet`` or ``<table>.csv``."""
+    """The input tables in one folder.
+
+    A table is a file or folder named ``<table>.parquet`` or ``<table>.csv``. The three tables of
+    raw text may instead be a folder ``<table>`` that holds the downloaded files themselves.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self._folder = Folder(spark, data_dir)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if self._folder.has(f"{name}.parquet") or not self._folder.has(f"{name}.csv"):
-            path = self._folder.path_of(f"{name}.parquet")
-            return self.spark.read.schema(SCHEMAS[name]).parquet(path)
-        return read_csv_columns(
-            self.spark,
-            self._folder.path_of(f"{name}.csv"),
-            StructType.fromDDL(SCHEMAS[name]),
-            null_token=NULL_TOKEN if name in _VENDOR_TABLES else "",
-            multiline=name not in _PRICE_TABLES,
-        )
+        path = self._folder.path_of(name)
+        if self._folder.has(f"{name}.parquet"):
+            return self.spark.read.schema(SCHEMAS[name]).parquet(f"{path}.parquet")
+        if self._folder.has(f"{name}.csv"):
+            return read_csv_columns(
+                self.spark,
+                f"{path}.csv",
+                StructType.fromDDL(SCHEMAS[name]),
+                null_token=NULL_TOKEN if name in _VENDOR_TABLES else "",
+                multiline=name not in _PRICE_TABLES,
+            )
+        if name in _LANDED_READERS and self._folder.has(name):
+            return _LANDED_READERS[name](self.spark, path)
+        raise FileNotFoundError(f"{self._folder.path} holds no table {name}.")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files of a table as a stream, including those that land later."""

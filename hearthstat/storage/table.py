@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthstat.operators.joins import join_null_safe
+from hearthstat.operators.joins import join_lookup, join_null_safe
+from hearthstat.operators.staging import checkpoint, stage
 from hearthstat.storage.files import Folder
 from hearthstat.storage.versions import FULL, Version, VersionedFolder
 
@@ -75,10 +76,17 @@ class StoredTable:
         combine: Callable[[DataFrame], DataFrame],
         label: str | None = None,
     ) -> None:
-        """Upsert ``combine`` of ``rows`` and the stored rows with their keys, one row per key."""
+        """Fold ``rows`` into the stored rows with the same keys.
+
+        ``combine`` is an aggregation to one row per key that can be applied to its own results.
+        """
+        merged = combine(rows)
         if self.exists():
-            rows = join_null_safe(self.read(), rows, self.keys, "left_semi").unionByName(rows)
-        self.upsert(combine(rows), label)
+            merged = checkpoint(merged)
+            key = F.struct(*self.keys).alias("_key")
+            stored = join_lookup(self.read().select("*", key), stage(merged.select(key)), ["_key"])
+            merged = combine(stored.drop("_key").unionByName(merged))
+        self.upsert(merged, label)
 
     def _live_versions(self) -> list[Version]:
         latest = self._folder.latest()

@@ -68,7 +68,7 @@ def keep_metro_months(panel: Panel, workspace: Workspace) -> DataFrame:
             "value AS min_rent",
             "value AS max_rent",
         )
-        table.merge(add_up(figures), add_up, label)
+        table.merge(figures, add_up, label)
 
     return run_into(usable(panel.observations), table, write).selectExpr(
         *keys, "n_values", "total / n_values AS mean_rent", "min_rent", "max_rent"
@@ -103,7 +103,7 @@ def monitor_quality(
                 F.expr("datediff(delivered_on, date) AS max_age_days"),
             )
         )
-        table.merge(add_up(figures), add_up, label)
+        table.merge(figures, add_up, label)
 
     return run_into(deliveries.selectExpr(*PRICE_COLUMNS, _DELIVERY_DAY), table, write)
 

@@ -37,7 +37,7 @@ def stream_rental_panel(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append newly delivered rentals, with their places and indicators, to the dashboard's table."""
+    """Append newly delivered rentals, with places and indicators, to the dashboard's table."""
     rentals = _delivered_rentals(Tables(spark, data_dir), files_per_batch)
     return deliveries.append_to_panel(rentals, Workspace(spark, out_dir))
 
@@ -70,7 +70,7 @@ def stream_delivery_monitor(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Watch each day's deliveries for missing values, broken keys, unknown regions and old dates."""
+    """Count each day's missing values, broken keys and unknown regions, and its stalest date."""
     tables = Tables(spark, data_dir)
     stream = tables.stream("observation_updates", files_per_batch)
     workspace = Workspace(spark, out_dir)

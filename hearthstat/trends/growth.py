@@ -13,18 +13,19 @@ from hearthstat.operators.staging import checkpoint
 def yearly_change(medians: DataFrame) -> DataFrame:
     """Each median beside that of the calendar year just before; null if that year has none."""
     year_before = Window.partitionBy("metro").orderBy("year").rangeBetween(-1, -1)
-    return medians.select(
-        "metro", "year", "median_rent", F.max("median_rent").over(year_before).alias("previous_rent")
-    ).withColumns(
-        {
-            "abs_change": F.expr("median_rent - previous_rent"),
-            "pct_change": percent_change("previous_rent", "median_rent"),
-        }
+    return (
+        medians.select("metro", "year", "median_rent")
+        .withColumn("previous_rent", F.max("median_rent").over(year_before))
+        .withColumn("abs_change", F.expr("median_rent - previous_rent"))
+        .withColumn("pct_change", percent_change("previous_rent", "median_rent"))
     )
 
 
 def most_expensive(medians: DataFrame, k: int) -> DataFrame:
-    """The ``k`` dearest metros of each year, ties included, and how many years each is listed."""
+    """The ``k`` dearest metros of each year, ties included, and how many years each is listed.
+
+    Spark applies a limit on rank before the shuffle too, so a year's task sees only contenders.
+    """
     dearest_first = Window.partitionBy("year").orderBy(F.desc("median_rent"))
     return (
         medians.select("year", "metro", "median_rent", "n_values")

@@ -36,6 +36,17 @@ def median_rent_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.state_month_medians(_rentals(spark, data_dir))
 
 
+def median_price_by_place(
+    spark: SparkSession,
+    data_dir: str,
+    category: str = HOME_VALUES,
+    place: str = "state",
+    period: str = "quarter",
+) -> DataFrame:
+    """Drill into one category: each indicator's median by a chosen kind of place and period."""
+    return levels.place_period_medians(Panel.load(spark, data_dir).of(category), place, period)
+
+
 def place_rent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the rental volume and price level of every state, metro, county, city and ZIP code."""
     return levels.place_summary(_rentals(spark, data_dir))

@@ -15,6 +15,15 @@ from hearthstat.panel.star import Panel
 METRO_YEAR = ("metro", "year")
 PERCENTILES = (10, 25, 50, 75, 90)
 
+# The names of counties and cities recur from state to state.
+_PLACE_KEYS = {
+    "state": ["state"],
+    "metro": ["metro"],
+    "county": ["state", "county"],
+    "city": ["state", "city"],
+    "zip_code": ["zip_code"],
+}
+_PERIODS = ["year", "quarter", "month"]
 _YEAR = "year(date) AS year"
 _MEAN = f"sum(value * {COPIES}) / sum({COPIES})"
 _N_REGIONS = "count(DISTINCT region_id) AS n_regions"
@@ -34,6 +43,18 @@ def metro_year_medians(rentals: Panel) -> DataFrame:
     )
 
 
+def place_period_medians(panel: Panel, place: str, period: str) -> DataFrame:
+    """Each indicator's exact median by a kind of place and a period, named by its first day."""
+    if place not in _PLACE_KEYS or period not in _PERIODS:
+        raise ValueError(f"Choose a place from {list(_PLACE_KEYS)} and a period from {_PERIODS}.")
+    keys = ["indicator_id", *_PLACE_KEYS[place]]
+    dated = panel.where("date IS NOT NULL").where_region(f"{place} IS NOT NULL")
+    values = dated.values_by(*keys, f"trunc(date, '{period}') AS period")
+    return grouped_median(
+        values, [*keys, "period"], "value", "median_price", COPIES, [total_copies("n_values")]
+    )
+
+
 def medians_without_fanout(rentals: Panel) -> DataFrame:
     """The metro medians twice: as they stand, and with a region counted once in each metro."""
     merged = rentals.with_distinct_regions()
@@ -81,7 +102,8 @@ def place_summary(rentals: Panel) -> DataFrame:
     volumes = values.groupBy(*keys).agg(
         total_copies("n_values"), F.expr(_N_REGIONS), F.expr(f"{_MEAN} AS mean_rent")
     )
-    return join_null_safe(volumes, grouped_median(values, keys, "value", "median_rent", COPIES), keys)
+    medians = grouped_median(values, keys, "value", "median_rent", COPIES)
+    return join_null_safe(volumes, medians, keys)
 
 
 def yearly_rollup(panel: Panel) -> DataFrame:
@@ -128,7 +150,7 @@ def price_to_rent(panel: Panel) -> DataFrame:
 
 
 def estimated_percentiles(panel: Panel, accuracy: int = 1000) -> DataFrame:
-    """Five percentiles per category, metro and year in one pass, within ``1 / accuracy`` in rank."""
+    """Five percentiles per category, metro and year, each within ``1 / accuracy`` in rank."""
     values = expand_copies(metro_year_values(panel, "category"))
     fractions = [percent / 100 for percent in PERCENTILES]
     return (

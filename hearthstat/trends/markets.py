@@ -56,7 +56,8 @@ def cluster_markets(rentals: Panel, k: int, seed: int) -> DataFrame:
     has each region's scaled point in ``features``.
     """
     values = rentals.complete().values_by("region_id", "density")
-    regions = stage(grouped_median(values, ["region_id", "density"], "value", "median_rent", COPIES))
+    medians = grouped_median(values, ["region_id", "density"], "value", "median_rent", COPIES)
+    regions = stage(medians)
     [deviations] = regions.rows.agg(*[F.stddev_samp(name) for name in _COORDINATES]).collect()
     scaled = [
         F.col(name) / deviation if deviation else F.lit(0.0)

@@ -35,7 +35,6 @@ def peer_outliers(panel: Panel, min_peers: int, threshold: float) -> DataFrame:
     return (
         join_lookup(centred, stage(spreads), _PEERS)
         .where(F.col("deviation") > threshold * F.col("peer_mad"))
-        .selectExpr(
-            *_PRICE, "peer_median", "peer_mad", "n_peers", "(value - peer_median) / peer_mad AS score"
-        )
+        .select(*_PRICE, "peer_median", "peer_mad", "n_peers")
+        .withColumn("score", F.expr("(value - peer_median) / peer_mad"))
     )

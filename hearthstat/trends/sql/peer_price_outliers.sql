@@ -8,7 +8,8 @@ WITH distinct_prices AS (
     WINDOW peers AS (PARTITION BY indicator_id, metro, year)
 ), spread AS (
     SELECT *,
-           median(abs(value - peer_median)) OVER (PARTITION BY indicator_id, metro, year) AS peer_mad
+           median(abs(value - peer_median)) OVER (PARTITION BY indicator_id, metro, year)
+               AS peer_mad
     FROM centred
 )
 SELECT indicator_id, metro, region_id, date, value, peer_median, peer_mad, n_peers,

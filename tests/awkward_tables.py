@@ -54,8 +54,9 @@ REGIONS = [
     (24, "NA", " padded "),
 ]
 
+ZIP_COLUMNS = ("zip", "lat", "lng", "city", "state_id", "county_name", "population", "density")
 ZIP_GEO = [
-    dict(zip(("zip", "lat", "lng", "city", "state_id", "county_name", "population", "density"), row))
+    dict(zip(ZIP_COLUMNS, row, strict=True))
     for row in [
         (501, 40.8, -73.0, "", "NY", "Suffolk", None, 0.0),
         (94501, 37.8, -122.3, "Alameda", "NV", "Alameda", 60_000, 3000.5),
@@ -134,7 +135,9 @@ BROKEN_LINES = [
     '"' + 'ab""' * 5000 + '",2,2020-01-31,1',
 ]
 
-RANKING_ROW = "<tr>\n<td>{}\n</td>\n<td><a href='/x' title=\"a>b\">{}</a>\n</td>\n<td>1,000\n</td></tr>"
+RANKING_ROW = (
+    "<tr>\n<td>{}\n</td>\n<td><a href='/x' title=\"a>b\">{}</a>\n</td>\n<td>1,000\n</td></tr>"
+)
 
 
 def month_end(number: int) -> date:
@@ -209,8 +212,8 @@ def _price_lines(observations: list[tuple]) -> list[tuple]:
 
 def page_body(records: list[tuple]) -> str:
     text = io.StringIO()
-    csv.writer(text, lineterminator="\n").writerows([("region_id", "region_type", "region"), *records])
-    return text.getvalue()
+    csv.writer(text, lineterminator="\n").writerows(records)
+    return "region_id,region_type,region\n" + text.getvalue()
 
 
 def _region_pages() -> list[tuple]:
@@ -272,7 +275,8 @@ def _metro_pages() -> list[tuple]:
         "",
         None,
     ]
-    return [(n, datetime(2022, 1 + n, 28, 23, 59), html) for n, html in enumerate(pages + pages[:1])]
+    pages.append(pages[0])
+    return [(n, datetime(2022, 1 + n, 28, 23, 59), html) for n, html in enumerate(pages)]
 
 
 def build() -> dict[str, list]:

@@ -76,7 +76,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
             path = Path(data_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def defined(name: str, data_dir: str) -> pa.Table:

@@ -17,12 +17,14 @@ def test_a_job_runs_with_its_options_and_saves_its_result(spark, awkward_dir, tm
 
 
 def test_options_follow_the_parameters_of_the_job():
-    options = build_parser().parse_args(["rental_export", "in", "--out-dir", "out", "--single-file"])
+    parser = build_parser()
+    options = parser.parse_args(["rental_export", "in", "--out-dir", "out", "--single-file"])
     assert (options.data_dir, options.out_dir, options.single_file) == ("in", "out", True)
     with pytest.raises(SystemExit):
-        build_parser().parse_args(["region_parse", "in", "--single-file"])
+        parser.parse_args(["region_parse", "in", "--single-file"])
 
 
 def test_every_job_is_described_and_listed_in_the_readme():
     readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
-    assert [name for name, job in jobs().items() if not job.__doc__ or f"`{name}`" not in readme] == []
+    for name, job in jobs().items():
+        assert job.__doc__ and f"`{name}`" in readme, name

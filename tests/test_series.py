@@ -45,7 +45,8 @@ def test_gaps_are_filled_on_a_straight_line(levels_of):
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.series_autocorrelation, jobs.rent_seasonal_decomposition, jobs.series_trend_forecast]
+    "job",
+    [jobs.series_autocorrelation, jobs.rent_seasonal_decomposition, jobs.series_trend_forecast],
 )
 def test_series_work_reuses_one_partitioning(spark, awkward_dir, job):
     assert plan_of(job(spark, awkward_dir)).count("hashpartitioning") == 2
@@ -62,6 +63,21 @@ def test_trend_forecast_equals_direct_least_squares(levels_of):
     assert found[0].month == month_end(31).replace(day=1)
 
 
+def test_partial_autocorrelations_solve_the_yule_walker_equations(spark, awkward_dir):
+    both = (
+        jobs.series_partial_autocorrelation(spark, awkward_dir)
+        .toPandas()
+        .merge(defined("series_autocorrelation", awkward_dir).to_pandas(), how="outer")
+    )
+    distances = np.abs(np.subtract.outer(range(12), range(12)))
+    for _, series in both.sort_values("lag_months").groupby(list(SERIES)):
+        r = np.append(1, series["autocorrelation"])
+        expected = [np.linalg.solve(r[distances[:k, :k]], r[1 : k + 1])[-1] for k in range(1, 13)]
+        np.testing.assert_allclose(series["partial_autocorrelation"], expected, atol=1e-9)
+        noise = 1.96 / math.sqrt(series["n_pairs"].max() + 1)
+        assert list(series["significant"]) == list(np.abs(expected) > noise)
+
+
 def test_unit_root_test_tells_noise_from_a_walk(levels_of):
     noise = np.random.default_rng(2).normal(0, 1, 200)
     series = [noise, (noise + 0.5).cumsum(), [5] * 29 + [9], [1.5**n for n in range(30)]]
@@ -99,8 +115,8 @@ class TestAutoForecast:
         levels = grid.monthly_levels(Tables(spark, sample_dir)["observations"])
         known = levels.where("month_no < 2019 * 12")
         last = known.groupBy(*SERIES).agg(F.expr("max_by(level, month_no) AS last"))
-        held_out = grid.dated(levels, "level").join(last, list(SERIES))
-        scored = auto_forecast(known).join(held_out, [*SERIES, "month"]).where("level > 0").toPandas()
+        held_out = grid.dated(levels, "level").join(last, list(SERIES)).where("level > 0")
+        scored = auto_forecast(known).join(held_out, [*SERIES, "month"]).toPandas()
         miss, naive_miss = ((scored[c] / scored["level"] - 1).abs() for c in ("forecast", "last"))
         assert miss.median() < 0.8 * naive_miss.median() and miss.mean() < naive_miss.mean()
         assert 0.7 < scored["level"].between(scored["lower"], scored["upper"]).mean() < 0.9
@@ -117,7 +133,8 @@ class TestAutoForecast:
 
     def test_every_odd_series_gets_twelve_finite_forecasts(self, levels_of):
         rng = np.random.default_rng(3)
-        odd = [[5], [5, None, 7], [0] * 80, [3] * 80, rng.normal(0, 1, 70), [1] * 75 + [1.9, 1, 1.9]]
+        odd = [[5], [5, None, 7], [0] * 80, [3] * 80, [1] * 75 + [1.9, 1, 1.9]]
+        odd += [rng.normal(0, 1, 70)]
         odd += [rng.lognormal(0, 3, n) for n in range(2, 70)]
         forecasts = auto_forecast(levels_of(*odd)).toPandas()
         assert list(forecasts.groupby("region_id").size()) == [12] * len(odd)
