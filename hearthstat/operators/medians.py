@@ -3,7 +3,7 @@
 Spark's ``percentile`` keeps every distinct value of a group in one task's memory. That is the
 fastest way for ordinary groups and fails for huge ones. A median does not move when the values
 outside a bracket around it are clamped to the bracket's ends, so each oversized group first gets
-a bracket with few rows inside. Histograms, which aggregate on the map side, narrow it by a
+a bracket with few values inside. Histograms, which aggregate on the map side, narrow it by a
 factor of thousands per pass.
 """
 
@@ -21,6 +21,9 @@ from hearthstat.session import group_limit
 _BUCKETS = 4096
 # Both functions skip nulls, so a value without a bracket passes unchanged.
 _CLAMPED = "greatest(_low, least(_high, {}))"
+# No more distinct values than this are among the aggregated rows. Prices in whole dollars have
+# few however many rows there are, and so mostly need no narrowing.
+_SIZE = "least(count(*), if(every(_value = rint(_value)), max(_value) - min(_value) + 1, NULL))"
 
 
 def grouped_median(
@@ -54,7 +57,7 @@ def _brackets(values: DataFrame) -> Staged | None:
     """For each oversized group, a range that holds its middle and few distinct values."""
     too_wide = F.expr(f"_size > {group_limit(values.sparkSession)} AND _low < _high")
     ranges = values.groupBy("_group").agg(
-        F.expr("min(_value) AS _low"), F.expr("max(_value) AS _high"), F.expr("count(*) AS _size")
+        F.expr("min(_value) AS _low"), F.expr("max(_value) AS _high"), F.expr(f"{_SIZE} AS _size")
     )
     wide = checkpoint(ranges.where(too_wide))
     settled = None
@@ -75,7 +78,7 @@ def _narrow(bracketed: DataFrame) -> DataFrame:
         F.min(clamped).alias("least"),
         F.max(clamped).alias("greatest"),
         F.sum("_weight").alias("weight"),
-        F.count("*").alias("size"),
+        F.expr(_SIZE).alias("size"),
     )
     group = Window.partitionBy("_group")
     middle = histogram.withColumns(

@@ -87,15 +87,17 @@ class Panel:
         further = [name for name in self.observations.columns if name not in PRICE_COLUMNS]
         return expand_copies(self.counted_rows()).select(*PANEL_COLUMNS, *further)
 
-    def values_by(self, *expressions: str) -> DataFrame:
+    def values_by(self, *expressions: str, keep: bool = False) -> DataFrame:
         """Counted rows of each finite ``value`` and the SQL expressions, cheap to read repeatedly.
 
-        With broadcast regions, scanning again costs less than keeping a copy. A join that needs
-        a shuffle is done only once.
+        With broadcast regions, a second scan costs less than keeping a copy. A join that needs a
+        shuffle is done once, and its rows are counted and checkpointed, as they are on ``keep``.
         """
         rows = self.where(is_finite("value")).counted_rows()
         values = rows.selectExpr(*expressions, "value", COPIES)
-        return values if self.regions.fits_broadcast else checkpoint(values)
+        if keep or not self.regions.fits_broadcast:
+            return checkpoint(count_copies(values))
+        return values
 
 
 def store_panel(panel: Panel, table: StoredTable) -> None:

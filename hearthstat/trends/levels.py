@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.operators.copies import COPIES, count_copies, expand_copies, total_copies
+from hearthstat.operators.copies import COPIES, expand_copies, total_copies
 from hearthstat.operators.joins import join_null_safe
 from hearthstat.operators.medians import grouped_median
-from hearthstat.operators.staging import checkpoint
 from hearthstat.panel.prices import HOME_VALUES, RENTALS
 from hearthstat.panel.star import Panel
+from hearthstat.regions.parsing import PLACE_COLUMNS
 
 METRO_YEAR = ("metro", "year")
 PERCENTILES = (10, 25, 50, 75, 90)
@@ -93,9 +93,8 @@ def place_summary(rentals: Panel) -> DataFrame:
         'city', state, city,
         'zip_code', NULL, zip_code
     ) AS ({", ".join(keys)})"""
-    by_region = rentals.values_by("region_id", "state", "metro", "county", "city", "zip_code")
     values = (
-        checkpoint(count_copies(by_region))
+        rentals.values_by("region_id", *PLACE_COLUMNS, keep=True)
         .selectExpr(levels, "region_id", "value", COPIES)
         .where("place IS NOT NULL")
     )
