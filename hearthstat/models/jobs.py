@@ -114,7 +114,7 @@ def rent_model_batch_scoring(
     rentals, workspace = _rentals(spark, data_dir), Workspace(spark, out_dir)
     saved = workspace.folder("rent_scoring_model")
     if refit or not saved.versions:
-        saved.commit(fit_model(LINEAR, checkpoint(tallies.tally_panel(rentals))).save)
+        saved.commit(fit_model(LINEAR, tallies.tally_panel(rentals)).save)
     model = PriceModel.load(spark, saved.latest().path)
     delivered = Tables(spark, data_dir)["observation_updates"].select(*PRICE_COLUMNS)
     scores = scoring.score_rows(model, rentals.over(delivered).of(RENTALS))

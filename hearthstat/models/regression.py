@@ -19,7 +19,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.models.encoding import Encoding
-from hearthstat.models.tallies import SEED, pool
+from hearthstat.models.tallies import PREDICTORS, SEED, pool
 from hearthstat.operators.parallel import map_concurrently
 from hearthstat.operators.staging import checkpoint, fixed_layout, stage
 from hearthstat.storage.files import Folder
@@ -101,7 +101,7 @@ class PriceModel:
 
 
 def fit_model(recipe: Recipe, tallies: DataFrame, encoding: Encoding | None = None) -> PriceModel:
-    """Fit to checkpointed tallies. ``encoding``, if given, was learned from the same ones."""
+    """Fit to tallies. An ``encoding`` learned from them may be given, to choose the predictors."""
     [model] = fit_models([recipe], tallies, encoding)
     return model
 
@@ -114,8 +114,8 @@ def fit_models(
     An example stands for all rows with the same predictors, so their number follows the number of
     places and indicators rather than that of regions or observations.
     """
-    encoding = encoding or Encoding.learn(tallies)
-    cells = stage(pool(tallies, *encoding.predictors))
+    cells = stage(pool(tallies, *(encoding.predictors if encoding else PREDICTORS)))
+    encoding = encoding or Encoding.learn(cells.rows)
     if cells.n_rows == 0:
         return [PriceModel(recipe, encoding, None) for recipe in recipes]
     [family] = {_FAMILIES[recipe.family] for recipe in recipes}

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthstat.operators.staging import checkpoint
 from hearthstat.session import group_limit, shuffle_partitions
 
 COPIES = "copies"
@@ -26,6 +27,11 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*columns).agg(total.alias(COPIES))
 
 
+def condense(rows: DataFrame) -> DataFrame:
+    """``count_copies``, checkpointed: the smallest form of rows that will be read repeatedly."""
+    return checkpoint(count_copies(rows))
+
+
 def expand_copies(counted: DataFrame) -> DataFrame:
     """Write each counted row out as often as it stands for, within its task."""
     return counted.selectExpr("*", f"explode(sequence(1L, {COPIES})) AS _copy").drop(

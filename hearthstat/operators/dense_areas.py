@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.operators.components import label_components
 from hearthstat.operators.joins import join_lookup, with_group_aggregates
-from hearthstat.operators.staging import checkpoint, stage
-from hearthstat.session import shuffle_partitions
+from hearthstat.operators.staging import checkpoint, spread, stage
 
 EARTH_RADIUS_KM = 6371.0
 MIN_RADIUS_KM = 0.05
@@ -78,7 +77,7 @@ def _grid_points(places: DataFrame, key: str, radius_km: float) -> DataFrame:
     chord = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
     cube = " + ".join(f"floor({axis} * sqrt(3)) * {stride}" for axis, stride in _STRIDES.items())
     located = checkpoint(
-        places.repartition(shuffle_partitions(places.sparkSession), key)
+        spread(places)
         .selectExpr(
             "*",
             f"cos(radians(lat)) * cos(radians(lng)) / {chord!r}D AS x",

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthstat.operators.copies import COPIES
 from hearthstat.operators.joins import join_lookup
 from hearthstat.operators.staging import Staged, checkpoint, stage
 from hearthstat.session import group_limit
@@ -27,21 +28,16 @@ _SIZE = "least(count(*), if(every(_value = rint(_value)), max(_value) - min(_val
 
 
 def grouped_median(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    name: str,
-    weight: str | None = None,
-    also: Sequence[Column] = (),
+    rows: DataFrame, keys: Sequence[str], name: str, *also: Column, value: str = "value"
 ) -> DataFrame:
     """One row per group: the exact median of ``value`` as ``name``, and the aggregates ``also``.
 
-    Values must be finite. A row counts ``weight`` times, a positive whole number. For an even
-    count the median is the mean of the two middle values. ``rows`` is read more than once, so
+    Values must be finite, and a counted row counts once for each of its copies. For an even count
+    the median is the mean of the two middle values. ``rows`` is read more than once, so
     checkpoint it first if it is costly to compute.
     """
     group = F.struct(*keys).alias("_group")
-    frequency = weight or "1"
+    frequency = COPIES if COPIES in rows.columns else "1"
     brackets = _brackets(
         rows.select(group, F.expr(f"{value} AS _value"), F.expr(f"{frequency} AS _weight"))
     )

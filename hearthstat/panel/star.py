@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hearthstat.functions.values import is_finite
 from hearthstat.operators.copies import COPIES, count_copies, expand_copies
 from hearthstat.operators.joins import join_lookup
-from hearthstat.operators.staging import Staged, checkpoint, stage
+from hearthstat.operators.staging import Staged, stage
 from hearthstat.panel.prices import PRICE_COLUMNS, in_categories
 from hearthstat.regions.enrichment import backfill, load_paired
 from hearthstat.regions.parsing import PLACE_COLUMNS
@@ -87,17 +87,10 @@ class Panel:
         further = [name for name in self.observations.columns if name not in PRICE_COLUMNS]
         return expand_copies(self.counted_rows()).select(*PANEL_COLUMNS, *further)
 
-    def values_by(self, *expressions: str, keep: bool = False) -> DataFrame:
-        """Counted rows of each finite ``value`` and the SQL expressions, cheap to read repeatedly.
-
-        With broadcast regions, a second scan costs less than keeping a copy. A join that needs a
-        shuffle is done once, and its rows are counted and checkpointed, as they are on ``keep``.
-        """
+    def values_by(self, *expressions: str) -> DataFrame:
+        """Counted rows of just the SQL expressions and each finite ``value``."""
         rows = self.where(is_finite("value")).counted_rows()
-        values = rows.selectExpr(*expressions, "value", COPIES)
-        if keep or not self.regions.fits_broadcast:
-            return checkpoint(count_copies(values))
-        return values
+        return rows.selectExpr(*expressions, "value", COPIES)
 
 
 def store_panel(panel: Panel, table: StoredTable) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hearthstat.operators.copies import COPIES, total_copies
+from hearthstat.operators.copies import condense, total_copies
 from hearthstat.operators.joins import join_lookup
 from hearthstat.operators.medians import grouped_median
 from hearthstat.operators.staging import Staged, stage
@@ -58,4 +58,4 @@ def _groups(panel: Panel) -> Staged:
 
 def _medians(values: DataFrame) -> DataFrame:
     counts = [total_copies("n_values"), total_copies("n_delivered", "status <> 'kept'")]
-    return grouped_median(values, METRO_YEAR, "value", "median_rent", COPIES, counts)
+    return grouped_median(condense(values), METRO_YEAR, "median_rent", *counts)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -42,20 +41,11 @@ class RentStudy:
 
     def run(self) -> DataFrame:
         """Run the unfinished stages, independent ones side by side, and return the medians."""
-        waves = [
-            [self.load_prices, self.load_regions, self.scrape_metros],
-            [self.match_regions],
-            [
-                self.fit_models,
-                self.clean_regions,
-                self.build_panel,
-                self.export_rentals,
-                self.compute_medians,
-                self.count_rows,
-            ],
-        ]
-        for wave in waves:
-            map_concurrently(self._workspace.spark, self._run_once, wave)
+        self._run_once([self.load_prices, self.load_regions, self.scrape_metros])
+        self._run_once([self.match_regions])
+        analyses = [self.fit_models, self.compute_medians, self.count_rows]
+        outputs = [self.clean_regions, self.build_panel, self.export_rentals]
+        self._run_once(analyses + outputs, self._panel())
         return self._read("median_rents")
 
     def load_prices(self) -> None:
@@ -74,41 +64,40 @@ class RentStudy:
 
     def match_regions(self) -> None:
         self._store("paired_regions", enrichment.load_paired(self._tables, self._read("regions")))
+        self._store("lookup_agreement", audits.lookup_agreement(self._read("paired_regions")))
 
-    def clean_regions(self) -> None:
-        paired = self._read("paired_regions")
-        self._store("lookup_agreement", audits.lookup_agreement(paired))
-        self._store("clean_regions", expand_copies(enrichment.backfill(paired)))
-        self._store("backfill_effect", audits.backfill_effect(paired))
+    def clean_regions(self, panel: Panel) -> None:
+        self._store("clean_regions", expand_copies(panel.regions.rows))
+        self._store("backfill_effect", audits.backfill_effect(self._read("paired_regions")))
 
-    def build_panel(self) -> None:
-        store_panel(self._panel, self._workspace.table("panel"))
+    def build_panel(self, panel: Panel) -> None:
+        store_panel(panel, self._workspace.table("panel"))
 
-    def export_rentals(self) -> None:
-        exports.export_panel(self._panel.of(RENTALS), self._workspace, "rentals")
+    def export_rentals(self, panel: Panel) -> None:
+        exports.export_panel(panel.of(RENTALS), self._workspace, "rentals")
 
-    def compute_medians(self) -> None:
-        self._store("median_rents", metro_year_medians(self._panel.of(RENTALS)))
+    def compute_medians(self, panel: Panel) -> None:
+        self._store("median_rents", metro_year_medians(panel.of(RENTALS)))
 
-    def fit_models(self) -> None:
-        self._store("model_errors", compare_models(self._panel.of(RENTALS)))
+    def fit_models(self, panel: Panel) -> None:
+        self._store("model_errors", compare_models(panel.of(RENTALS)))
 
-    def count_rows(self) -> None:
-        self._store("row_counts", profiles.row_counts(self._panel, self._read("regions")))
+    def count_rows(self, panel: Panel) -> None:
+        self._store("row_counts", profiles.row_counts(panel, self._read("regions")))
 
-    @cached_property
     def _panel(self) -> Panel:
         prices = price_download.loaded_prices(self._read("price_lines")).select(*PRICE_COLUMNS)
         regions = stage(enrichment.backfill(self._read("paired_regions")))
         return Panel(prices, regions, self._tables["indicators"])
 
-    def _run_once(self, step: Callable[[], None]) -> None:
-        if self._finished.has(step.__name__):
-            log.info("Stage %s is already finished", step.__name__)
-            return
-        step()
-        self._finished.write_text(step.__name__, "")
-        log.info("Finished stage %s", step.__name__)
+    def _run_once(self, steps: Sequence[Callable[..., None]], *arguments: object) -> None:
+        def run(step: Callable[..., None]) -> None:
+            step(*arguments)
+            self._finished.write_text(step.__name__, "")
+            log.info("Finished stage %s", step.__name__)
+
+        unfinished = [step for step in steps if not self._finished.has(step.__name__)]
+        map_concurrently(self._workspace.spark, run, unfinished)
 
     def _store(self, name: str, rows: DataFrame) -> None:
         self._workspace.table(name).replace(rows)

@@ -56,7 +56,7 @@ def deepest_falls(observations: DataFrame) -> DataFrame:
     no row.
     """
     values = usable(observations).where("value > 0").withColumn("year", F.year("date"))
-    yearly = grouped_median(values, [*SERIES, "year"], "value", "level")
+    yearly = grouped_median(values, [*SERIES, "year"], "level")
     earlier = whole_series().orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
     peak = F.expr("max_by(struct(year, level), struct(level, -year))").over(earlier)
     fall = F.expr(

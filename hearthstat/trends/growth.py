@@ -59,7 +59,7 @@ def national_acceleration(medians: DataFrame) -> DataFrame:
     """The growth of the typical metro in each year, and by how much it beat the year before."""
     changes = checkpoint(yearly_change(medians).where("pct_change IS NOT NULL"))
     counts = [F.expr("count(*) AS n_metros"), F.expr("count_if(abs_change > 0) AS n_rising")]
-    typical = grouped_median(changes, ["year"], "pct_change", "median_pct_change", also=counts)
+    typical = grouped_median(changes, ["year"], "median_pct_change", *counts, value="pct_change")
     before = typical.selectExpr("year + 1 AS year", "median_pct_change AS change_before")
     return typical.join(before, "year", "left").selectExpr(
         "year",

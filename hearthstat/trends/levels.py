@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.operators.copies import COPIES, expand_copies, total_copies
+from hearthstat.operators.copies import COPIES, condense, expand_copies, total_copies
 from hearthstat.operators.joins import join_null_safe
 from hearthstat.operators.medians import grouped_median
-from hearthstat.panel.prices import HOME_VALUES, RENTALS
+from hearthstat.operators.staging import checkpoint
+from hearthstat.panel.prices import HOME_VALUES, RENTALS, SERIES
 from hearthstat.panel.star import Panel
 from hearthstat.regions.parsing import PLACE_COLUMNS
 
@@ -37,10 +38,8 @@ def metro_year_values(panel: Panel, *further: str) -> DataFrame:
 
 def metro_year_medians(rentals: Panel) -> DataFrame:
     """The exact median rent of each metro and year."""
-    values = metro_year_values(rentals)
-    return grouped_median(
-        values, METRO_YEAR, "value", "median_rent", COPIES, [total_copies("n_values")]
-    )
+    values = condense(metro_year_values(rentals))
+    return grouped_median(values, METRO_YEAR, "median_rent", total_copies("n_values"))
 
 
 def place_period_medians(panel: Panel, place: str, period: str) -> DataFrame:
@@ -49,25 +48,20 @@ def place_period_medians(panel: Panel, place: str, period: str) -> DataFrame:
         raise ValueError(f"Choose a place from {list(_PLACE_KEYS)} and a period from {_PERIODS}.")
     keys = ["indicator_id", *_PLACE_KEYS[place]]
     dated = panel.where("date IS NOT NULL").where_region(f"{place} IS NOT NULL")
-    values = dated.values_by(*keys, f"trunc(date, '{period}') AS period")
-    return grouped_median(
-        values, [*keys, "period"], "value", "median_price", COPIES, [total_copies("n_values")]
-    )
+    values = condense(dated.values_by(*keys, f"trunc(date, '{period}') AS period"))
+    return grouped_median(values, [*keys, "period"], "median_price", total_copies("n_values"))
 
 
 def medians_without_fanout(rentals: Panel) -> DataFrame:
     """The metro medians twice: as they stand, and with a region counted once in each metro."""
-    merged = rentals.with_distinct_regions()
-    both_ways = metro_year_values(merged).selectExpr(
+    both_ways = metro_year_values(rentals.with_distinct_regions()).selectExpr(
         *METRO_YEAR, "value", f"stack(2, false, {COPIES}, true, 1L) AS (once, {COPIES})"
     )
-    medians = grouped_median(
-        both_ways, [*METRO_YEAR, "once"], "value", "median", COPIES, [total_copies("n")]
-    )
+    medians = grouped_median(condense(both_ways), [*METRO_YEAR, "once"], "rent", total_copies("n"))
     return medians.groupBy(*METRO_YEAR).agg(
-        F.expr("max(median) FILTER (WHERE NOT once) AS median_rent"),
+        F.expr("max(rent) FILTER (WHERE NOT once) AS median_rent"),
         F.expr("max(n) FILTER (WHERE NOT once) AS n_values"),
-        F.expr("max(median) FILTER (WHERE once) AS median_rent_once"),
+        F.expr("max(rent) FILTER (WHERE once) AS median_rent_once"),
         F.expr("max(n) FILTER (WHERE once) AS n_values_once"),
     )
 
@@ -76,70 +70,62 @@ def state_month_medians(rentals: Panel) -> DataFrame:
     """The exact median rent of each indicator, state and month, with the regions behind it."""
     keys = ["indicator_id", "state", "month"]
     dated = rentals.where("date IS NOT NULL").where_region("state IS NOT NULL")
-    values = dated.values_by("indicator_id", "state", "trunc(date, 'month') AS month", "region_id")
-    medians = grouped_median(
-        values, keys, "value", "median_rent", COPIES, [total_copies("n_values")]
-    )
+    values = checkpoint(dated.values_by(*SERIES, "state", "trunc(date, 'month') AS month"))
+    medians = grouped_median(values, keys, "median_rent", total_copies("n_values"))
     return medians.join(values.groupBy(*keys).agg(F.expr(_N_REGIONS)), keys)
 
 
 def place_summary(rentals: Panel) -> DataFrame:
     """Volume, mean and median for every place at five levels; counties and cities by state."""
     keys = ["geo_level", "in_state", "place"]
-    levels = f"""stack(5,
+    levels = """stack(5,
         'state', NULL, state,
         'metro', NULL, metro,
         'county', state, county,
         'city', state, city,
         'zip_code', NULL, zip_code
-    ) AS ({", ".join(keys)})"""
+    ) AS (geo_level, in_state, place)"""
     values = (
-        rentals.values_by("region_id", *PLACE_COLUMNS, keep=True)
+        condense(rentals.values_by("region_id", *PLACE_COLUMNS))
         .selectExpr(levels, "region_id", "value", COPIES)
         .where("place IS NOT NULL")
     )
     volumes = values.groupBy(*keys).agg(
         total_copies("n_values"), F.expr(_N_REGIONS), F.expr(f"{_MEAN} AS mean_rent")
     )
-    medians = grouped_median(values, keys, "value", "median_rent", COPIES)
-    return join_null_safe(volumes, medians, keys)
+    return join_null_safe(volumes, grouped_median(values, keys, "median_rent"), keys)
 
 
 def yearly_rollup(panel: Panel) -> DataFrame:
     """Yearly figures per indicator for the nation, each state, and each metro within a state."""
+    keys = ["indicator_id", "year", "geo_level", "state", "metro"]
     levels = """stack(3,
         'nation', NULL, NULL,
         'state', state, NULL,
         'metro', state, metro
     ) AS (geo_level, state, metro)"""
-    values = (
-        panel.where("date IS NOT NULL")
-        .values_by("indicator_id", _YEAR, "state", "metro")
-        .selectExpr("indicator_id", "year", levels, "value", COPIES)
-    )
-    keys = ["indicator_id", "year", "geo_level", "state", "metro"]
-    figures = [
+    by_metro = panel.where("date IS NOT NULL").values_by("indicator_id", _YEAR, "state", "metro")
+    return grouped_median(
+        condense(by_metro).selectExpr("indicator_id", "year", levels, "value", COPIES),
+        keys,
+        "median_value",
         total_copies("n_values"),
         F.expr("min(value) AS min_value"),
         F.expr("max(value) AS max_value"),
         F.expr(f"{_MEAN} AS mean_value"),
-    ]
-    rollup = grouped_median(values, keys, "value", "median_value", COPIES, figures)
-    return rollup.selectExpr("* EXCEPT (median_value)", "median_value")
+    ).selectExpr("* EXCEPT (median_value)", "median_value")
 
 
 def price_to_rent(panel: Panel) -> DataFrame:
     """Median home value beside median rent per metro and year, and the years of rent it equals."""
     values = metro_year_values(panel.of(HOME_VALUES, RENTALS), f"category = '{RENTALS}' AS is_rent")
-    medians = grouped_median(
-        values, [*METRO_YEAR, "is_rent"], "value", "median", COPIES, [total_copies("n")]
-    )
+    medians = grouped_median(condense(values), [*METRO_YEAR, "is_rent"], "price", total_copies("n"))
     ratio = "if(median_rent > 0, median_home_value / (12 * median_rent), NULL)"
     return (
         medians.groupBy(*METRO_YEAR)
         .agg(
-            F.expr("max(median) FILTER (WHERE NOT is_rent) AS median_home_value"),
-            F.expr("max(median) FILTER (WHERE is_rent) AS median_rent"),
+            F.expr("max(price) FILTER (WHERE NOT is_rent) AS median_home_value"),
+            F.expr("max(price) FILTER (WHERE is_rent) AS median_rent"),
             F.expr("max(n) FILTER (WHERE NOT is_rent) AS n_home_values"),
             F.expr("max(n) FILTER (WHERE is_rent) AS n_rents"),
         )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthstat.functions.values import is_finite, month_start, percent_change
-from hearthstat.operators.copies import COPIES
+from hearthstat.operators.copies import condense
 from hearthstat.operators.dense_areas import find_dense_areas
 from hearthstat.operators.medians import grouped_median
 from hearthstat.operators.parallel import map_concurrently
@@ -55,9 +55,8 @@ def cluster_markets(rentals: Panel, k: int, seed: int) -> DataFrame:
     K-means can settle in a poor local optimum, so the best of several starts is kept. The result
     has each region's scaled point in ``features``.
     """
-    values = rentals.complete().values_by("region_id", "density")
-    medians = grouped_median(values, ["region_id", "density"], "value", "median_rent", COPIES)
-    regions = stage(medians)
+    values = condense(rentals.complete().values_by("region_id", "density"))
+    regions = stage(grouped_median(values, ["region_id", "density"], "median_rent"))
     [deviations] = regions.rows.agg(*[F.stddev_samp(name) for name in _COORDINATES]).collect()
     scaled = [
         F.col(name) / deviation if deviation else F.lit(0.0)
@@ -92,8 +91,8 @@ def describe_clusters(clustered: DataFrame) -> DataFrame:
 
 def hotspots(rentals: Panel, zip_geo: DataFrame, radius_km: float, min_points: int) -> DataFrame:
     """The dearer half of the ZIP codes on the map, grouped into contiguous areas."""
-    values = rentals.where_region("zip_code IS NOT NULL").values_by("zip_code")
-    medians = grouped_median(values, ["zip_code"], "value", "median_rent", COPIES)
+    values = condense(rentals.where_region("zip_code IS NOT NULL").values_by("zip_code"))
+    medians = grouped_median(values, ["zip_code"], "median_rent")
     mapped = zip_geo.where(is_finite("lat") & is_finite("lng")).select("zip", "lat", "lng")
     zips = checkpoint(join_by_zip(medians, mapped, "inner").drop("zip"))
     # Five digits allow at most 100,000 ZIP codes, which a plain median can hold.

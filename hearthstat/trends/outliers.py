@@ -25,13 +25,10 @@ def peer_outliers(panel: Panel, min_peers: int, threshold: float) -> DataFrame:
     rows = located.where_region("metro IS NOT NULL").counted_rows()
     prices = checkpoint(rows.select(*_PRICE).distinct()).withColumn("year", F.year("date"))
 
-    centres = grouped_median(
-        prices, _PEERS, "value", "peer_median", also=[F.expr("count(*) AS n_peers")]
-    ).where(f"n_peers >= {min_peers}")
-    centred = join_lookup(prices, stage(centres), _PEERS).withColumn(
-        "deviation", F.expr("abs(value - peer_median)")
-    )
-    spreads = grouped_median(centred, _PEERS, "deviation", "peer_mad").where("peer_mad > 0")
+    centres = grouped_median(prices, _PEERS, "peer_median", F.expr("count(*) AS n_peers"))
+    judged = join_lookup(prices, stage(centres.where(f"n_peers >= {min_peers}")), _PEERS)
+    centred = judged.withColumn("deviation", F.expr("abs(value - peer_median)"))
+    spreads = grouped_median(centred, _PEERS, "peer_mad", value="deviation").where("peer_mad > 0")
     return (
         join_lookup(centred, stage(spreads), _PEERS)
         .where(F.col("deviation") > threshold * F.col("peer_mad"))
