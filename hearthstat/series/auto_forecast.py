@@ -33,6 +33,7 @@ _FORECASTS = (
 _HORIZONS = np.arange(1, SEASON + 1)
 _HARMONICS = np.arange(1, 3)
 _BEND_PENALTY = 0.1
+_MAX_WIDENING = 3
 
 
 def auto_forecast(levels: DataFrame, coverage: float = 0.8) -> DataFrame:
@@ -77,23 +78,33 @@ def _forecast_batches(batches: Iterator[pd.DataFrame], z: float) -> Iterator[pd.
 def _forecast(history: np.ndarray, z: float) -> tuple[np.ndarray, np.ndarray]:
     """Each series' best model, and its forecast with the lower and the upper bound.
 
-    Positive series are modelled in logs, where growth compounds and bounds stay positive.
+    Positive series are modelled in logs, where growth compounds and bounds stay positive. If the
+    model missed the held-out months by more than it expected to, its bounds widen accordingly.
     """
     positive = history.min(axis=1) > 0
     levels = np.log(history, out=history.copy(), where=positive[:, None])
-    n_held = min(SEASON, levels.shape[1] // 3)
-    known, held = np.hsplit(levels, [levels.shape[1] - n_held])
-    models = {name: model for name, (need, model) in _CANDIDATES.items() if known.shape[1] >= need}
-    misses = [np.abs(model(known)[0][:, :n_held] - held).sum(axis=1) for model in models.values()]
-    best = np.argmin(misses, axis=0)
+    n_known = levels.shape[1] - min(SEASON, levels.shape[1] // 3)
+    models = {name: model for name, (need, model) in _CANDIDATES.items() if n_known >= need}
+    trials = [_try_out(model, *np.hsplit(levels, [n_known])) for model in models.values()]
+    best = np.argmin([miss for miss, _ in trials], axis=0)
 
     bands = np.empty((len(levels), 3, SEASON))
-    for number, model in enumerate(models.values()):
-        centre, error = model(levels[best == number])
-        bands[best == number] = np.stack([centre, centre - z * error, centre + z * error], axis=1)
+    for number, (model, (_, widening)) in enumerate(zip(models.values(), trials, strict=True)):
+        chosen = best == number
+        centre, error = model(levels[chosen])
+        margin = z * widening[chosen, None] * error
+        bands[chosen] = np.stack([centre, centre - margin, centre + margin], axis=1)
     return np.array(list(models))[best], np.exp(bands, out=bands, where=positive[:, None, None])
 
 
+def _try_out(model: Model, known: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far the model misses the held-out months, and how many times its own estimate that is."""
+    centre, error = (part[:, : held.shape[1]] for part in model(known))
+    miss, expected = np.linalg.norm(centre - held, axis=1), np.linalg.norm(error, axis=1)
+    excess = np.divide(miss, expected, out=np.ones(len(miss)), where=expected > 0)
+    return miss, excess.clip(1, _MAX_WIDENING)
+
+
 def _random_walk(levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     variance = np.square(np.diff(levels)).sum(axis=1, keepdims=True) / max(levels.shape[1] - 1, 1)
     return levels[:, -1:].repeat(SEASON, axis=1), np.sqrt(variance * _HORIZONS)
