@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.operators.copies import COPIES
-from hearthstat.operators.joins import join_lookup, with_group_aggregates
+from hearthstat.operators.joins import with_group_aggregates
 from hearthstat.operators.staging import checkpoint
 from hearthstat.panel.star import Panel
 
@@ -22,7 +22,7 @@ def density_lines(panel: Panel) -> DataFrame:
         F.expr("count(*) AS n"), F.expr("avg(value) AS mean"), F.expr("var_pop(value) AS variance")
     )
     regions = checkpoint(
-        join_lookup(moments, complete.regions, ["region_id"]).selectExpr(
+        moments.join(complete.regions.for_join(), "region_id").selectExpr(
             "state", "density", f"n * {COPIES} AS n", "mean", "variance"
         )
     )

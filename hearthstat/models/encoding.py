@@ -10,6 +10,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
+from operator import methodcaller
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
@@ -144,10 +145,10 @@ class Encoding:
 
         Every join has the same right side, so Spark builds and sends it only once.
         """
-        entries = self.labels.rows.selectExpr("concat(feature, '=', label)", column)
-        found = rows.selectExpr("*", *[f"concat('{f}=', {f}) AS _{f}_key" for f in self.n_labels])
+        entries = self.labels.narrowed(lambda t: t.selectExpr("feature || '=' || label", column))
+        found = rows.selectExpr("*", *[f"'{f}=' || {f} AS _{f}_key" for f in self.n_labels])
         for feature in self.n_labels:
-            lookup = replace(self.labels, rows=entries.toDF(f"_{feature}_key", f"_{feature}"))
+            lookup = entries.narrowed(methodcaller("toDF", f"_{feature}_key", f"_{feature}"))
             found = join_lookup(found, lookup, [f"_{feature}_key"], "left")
         return found
 

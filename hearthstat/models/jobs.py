@@ -28,7 +28,7 @@ def _rent_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rent_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the rentals that have a state, a density and a value, without the sparse metro."""
-    return _rentals(spark, data_dir).complete().rows().select(*MODEL_COLUMNS)
+    return _rentals(spark, data_dir).complete().rows(MODEL_COLUMNS)
 
 
 def rent_train_test_split(

@@ -12,8 +12,8 @@ from hearthstat.models.tallies import (
     rmse,
     row_count,
     split_input,
-    tally_panel,
     tally_split,
+    with_predictors,
 )
 from hearthstat.operators.copies import COPIES, expand_copies, number_copies
 from hearthstat.operators.joins import join_lookup
@@ -57,9 +57,10 @@ def train_and_predict_rows(
 
 def score_rows(model: PriceModel, panel: Panel) -> DataFrame:
     """Predict every complete row of a panel, and flag the ZIP codes that the model never saw."""
-    series = model.encoding.flag_unseen(tally_panel(panel), "zip_code", "new_zip")
-    by_series = stage(model.predict(series).select(*SERIES, "new_zip", "prediction"))
-    rows = panel.complete().counted_rows().select(*PRICE_COLUMNS, COPIES)
-    return expand_copies(join_lookup(rows, by_series, SERIES)).selectExpr(
+    prices = panel.complete().observations
+    series = checkpoint(with_predictors(prices.select(*SERIES).distinct(), panel))
+    predicted = model.predict(model.encoding.flag_unseen(series, "zip_code", "new_zip"))
+    by_series = stage(predicted.select(*SERIES, "new_zip", "prediction", COPIES))
+    return expand_copies(join_lookup(prices, by_series, SERIES)).selectExpr(
         *PRICE_COLUMNS, "new_zip", "prediction", "value - prediction AS residual"
     )

@@ -27,19 +27,19 @@ def split_input(
     panel: Panel, weights: Mapping[str, float] = SPLIT_WEIGHTS, seed: int = SEED
 ) -> DataFrame:
     """The prices of the panel's complete rows, as counted rows with their ``split``."""
-    return split_rows(panel.complete().counted_rows().select(*PRICE_COLUMNS, COPIES), weights, seed)
+    return split_rows(panel.complete().counted_rows(*PRICE_COLUMNS), weights, seed)
 
 
 def tally_panel(panel: Panel, *keys: str) -> DataFrame:
     """Tally the panel's complete rows by series and further ``keys``, with the predictors."""
     tallies = _tally(panel.complete().observations, "1L", *keys)
     multiplied = {name: F.expr(f"{name} * {COPIES}") for name in TALLY}
-    return _with_predictors(tallies, panel).withColumns(multiplied).drop(COPIES)
+    return with_predictors(tallies, panel).withColumns(multiplied).drop(COPIES)
 
 
 def tally_split(rows: DataFrame, panel: Panel, *keys: str) -> DataFrame:
     """Tally the rows of ``split_input`` by series, split and ``keys``, with the predictors."""
-    return _with_predictors(_tally(rows, COPIES, "split", *keys), panel).drop(COPIES)
+    return with_predictors(_tally(rows, COPIES, "split", *keys), panel).drop(COPIES)
 
 
 def _tally(rows: DataFrame, weight: str, *keys: str) -> DataFrame:
@@ -50,9 +50,10 @@ def _tally(rows: DataFrame, weight: str, *keys: str) -> DataFrame:
     )
 
 
-def _with_predictors(tallies: DataFrame, panel: Panel) -> DataFrame:
+def with_predictors(tallies: DataFrame, panel: Panel) -> DataFrame:
+    """Keep the series of complete regions, and add their predictors and their region's copies."""
     one_row_per_region = panel.complete().with_distinct_regions(ignoring=["metro"])
-    return one_row_per_region.over(tallies).counted_rows().drop("indicator")
+    return one_row_per_region.describe(tallies).drop("indicator")
 
 
 def pool(tallies: DataFrame, *keys: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -33,6 +32,6 @@ def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, merges: Staged) -> DataFrame:
-    lookup = replace(merges, rows=merges.rows.toDF(column, "_leader"))
+    lookup = merges.narrowed(lambda pairs: pairs.toDF(column, "_leader"))
     joined = join_lookup(rows, lookup, [column], "left")
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")

@@ -22,13 +22,13 @@ def join_lookup(
     """Join ``facts`` to ``lookup`` on equally named keys; ``how`` is inner or a kind of left join.
 
     A lookup that measures small is broadcast, and the facts are not shuffled. Otherwise both
-    sides are shuffled, with the facts of each hot key dealt out over all tasks.
+    sides are shuffled, with the facts of each hot key dealt out over all tasks. Finding those keys
+    takes a pass over the facts, so facts that are aggregated to a few rows per key should simply
+    join ``lookup.for_join()``.
     """
-    if lookup.fits_broadcast:
-        return facts.join(F.broadcast(lookup.rows), list(keys), how)
-    hot_hashes = _hot_key_hashes(facts, keys)
+    hot_hashes = [] if lookup.fits_broadcast else _hot_key_hashes(facts, keys)
     if not hot_hashes:
-        return facts.join(lookup.rows, list(keys), how)
+        return facts.join(lookup.for_join(), list(keys), how)
 
     n_salts = _SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
     is_hot = F.xxhash64(*keys).isin(hot_hashes)

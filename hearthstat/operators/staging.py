@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearthstat.session import broadcast_limit, shared_folder
@@ -18,16 +19,36 @@ _MAX_TRAINING_TASKS = 10_000
 
 @dataclass(frozen=True)
 class Staged:
-    """A checkpointed table with its measured size in memory."""
+    """A checkpointed table with its measured size in memory.
+
+    After ``narrowed`` the measurements are upper bounds.
+    """
 
     rows: DataFrame
     n_rows: int
-    n_bytes: int
+    column_bytes: Mapping[str, int]
+
+    @property
+    def n_bytes(self) -> int:
+        return _ROW_BYTES * self.n_rows + sum(self.column_bytes.values())
 
     @property
     def fits_broadcast(self) -> bool:
         return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
 
+    def for_join(self) -> DataFrame:
+        """The rows, marked for broadcast if they measure small enough."""
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+
+    def select(self, *columns: str) -> Staged:
+        """Some of the columns, which may fit a broadcast where the whole table does not."""
+        sizes = {column: self.column_bytes[column] for column in columns}
+        return Staged(self.rows.select(*columns), self.n_rows, sizes)
+
+    def narrowed(self, change: Callable[[DataFrame], DataFrame]) -> Staged:
+        """The table after a change that cannot enlarge it, such as a filter or a renaming."""
+        return replace(self, rows=change(self.rows))
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive any executor."""
@@ -42,10 +63,9 @@ def stage(rows: DataFrame) -> Staged:
     depends on the size of a derived table uses this measurement instead.
     """
     kept = checkpoint(rows)
-    sizes = [_size_sql(f"`{field.name}`", field.dataType) for field in kept.schema]
-    row_size = " + ".join([f"{_ROW_BYTES}L", *sizes])
-    [(n_rows, n_bytes)] = kept.selectExpr("count(*)", f"sum({row_size})").collect()
-    return Staged(kept, n_rows, n_bytes or 0)
+    sums = [f"coalesce(sum({_size_sql(f'`{f.name}`', f.dataType)}), 0)" for f in kept.schema]
+    [(n_rows, *sizes)] = kept.selectExpr("count(*)", *sums).collect()
+    return Staged(kept, n_rows, dict(zip(kept.columns, sizes, strict=True)))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -68,9 +88,17 @@ def fixed_layout(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame
     return rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys)
 
 
-def _size_sql(column: str, data_type: T.DataType) -> str:
-    if isinstance(data_type, (T.StructType, T.ArrayType, T.MapType)):
-        return f"{_FIELD_BYTES}L * coalesce(octet_length(to_json({column})), 1)"
+def _size_sql(value: str, data_type: T.DataType) -> str:
+    """SQL for the bytes that a value takes in a row."""
     if isinstance(data_type, (T.StringType, T.BinaryType)):
-        return f"{_FIELD_BYTES} + coalesce(octet_length({column}), 0)"
-    return str(_FIELD_BYTES)
+        content = f"octet_length({value})"
+    elif isinstance(data_type, T.StructType):
+        content = " + ".join(_size_sql(f"{value}.`{f.name}`", f.dataType) for f in data_type)
+    elif isinstance(data_type, T.ArrayType):
+        item = _size_sql("item", data_type.elementType)
+        content = f"aggregate({value}, 0L, (bytes, item) -> bytes + {item})"
+    elif isinstance(data_type, (T.MapType, T.UserDefinedType, T.VariantType)):
+        raise TypeError(f"A column of type {data_type.simpleString()} cannot be measured.")
+    else:
+        content = "0"
+    return f"{_FIELD_BYTES} + coalesce({content}, 0)"

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthstat.operators.copies import COPIES, count_copies, number_copies
+from hearthstat.operators.joins import join_lookup
 from hearthstat.operators.sampling import sample_distinct
 from hearthstat.operators.staging import checkpoint, stage
-from hearthstat.panel.prices import HOME_VALUES
+from hearthstat.panel.prices import HOME_VALUES, PRICE_COLUMNS
 from hearthstat.panel.star import PANEL_COLUMNS, Panel
 from hearthstat.storage.csv_files import read_csv
 from hearthstat.storage.workspace import Workspace
@@ -37,17 +38,23 @@ def export_panel(
 def draw_samples(panel: Panel, fraction: float, seed: int) -> DataFrame:
     """Two independent samples in one pass: "both" of all rows and "house" of the home values.
 
-    Numbering the copies on either side of the join makes every panel row distinct, so each gets
-    a draw of its own while only the narrow observations are shuffled.
+    The draw is among the numbered copies of the narrow observations. Only the drawn copies then
+    fetch the rest of their columns, from the row of their region that their number stands for.
     """
-    observations = number_copies(count_copies(panel.observations), "_copy")
-    regions = number_copies(count_copies(panel.regions.rows), "_region_copy")
-    numbered = Panel(observations, stage(regions.withColumn(COPIES, F.lit(1))), panel.indicators)
-    names = f"if(category = '{HOME_VALUES}', array('both', 'house'), array('both'))"
-    candidates = numbered.counted_rows().selectExpr(
-        f"explode({names}) AS sample_name", *PANEL_COLUMNS, "_copy", "_region_copy"
+    candidates = panel.counted_rows(*PRICE_COLUMNS, f"category <=> '{HOME_VALUES}' AS is_home")
+    names = "explode(if(is_home, array('both', 'house'), array('both'))) AS sample_name"
+    numbered = number_copies(count_copies(candidates), "copy").selectExpr("*", names)
+    drawn = checkpoint(sample_distinct(numbered, fraction, seed))
+
+    region = Window.partitionBy("region_id")
+    ordered = region.orderBy("metro").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bounds = {"through": F.sum(COPIES).over(ordered), "total": F.sum(COPIES).over(region)}
+    return (
+        join_lookup(drawn, stage(panel.regions.rows.withColumns(bounds)), ["region_id"])
+        .where(f"copy % total BETWEEN through - {COPIES} AND through - 1")
+        .join(panel.indicators, "indicator_id")
+        .select("sample_name", *PANEL_COLUMNS)
     )
-    return sample_distinct(candidates, fraction, seed).drop("_copy", "_region_copy")
 
 
 def export_samples(panel: Panel, workspace: Workspace, fraction: float, seed: int) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.functions.values import all_present, is_finite
@@ -151,7 +151,7 @@ def drop_reasons(observations: DataFrame, regions: DataFrame, indicators: DataFr
 
 def category_counts(panel: Panel) -> DataFrame:
     """The number of panel rows in each indicator category."""
-    series = panel.over(panel.observations.groupBy(*SERIES).count()).counted_rows()
+    series = panel.describe(panel.observations.groupBy(*SERIES).count())
     return series.groupBy("category").agg(F.expr(f"sum(count * {COPIES}) AS n_rows"))
 
 
@@ -200,7 +200,8 @@ def null_profile(panel: Panel) -> DataFrame:
         for stage, (condition, columns) in stages.items()
         for column in columns
     ]
-    rows = panel.counted_rows().withColumn("complete", is_complete_region() & is_finite("value"))
+    complete = is_complete_region() & is_finite("value")
+    rows = panel.counted_rows(*PANEL_COLUMNS).withColumn("complete", complete)
     return rows.agg(F.inline(F.array(*profile)))
 
 
@@ -208,7 +209,7 @@ def earliest_rows(panel: Panel, n: int) -> DataFrame:
     """The first ``n`` rows by date, null dates first, numbered from 1 in ``row_no``."""
     order = ("date", *SERIES, "value")
     places = ("zip_code", "state", "county", "city")
-    candidates = expand_copies(panel.counted_rows().orderBy(*order).limit(n))
+    candidates = expand_copies(panel.counted_rows(*order, *places).orderBy(*order).limit(n))
     first = candidates.orderBy(*order).limit(n)
     ranked = F.posexplode(F.sort_array(F.collect_list(F.struct(*order, *places))))
     return first.agg(ranked).selectExpr(

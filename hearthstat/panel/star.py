@@ -53,7 +53,7 @@ class Panel:
         return cls(observations, stage(backfill(load_paired(tables))), tables["indicators"])
 
     def over(self, observations: DataFrame) -> Panel:
-        """The same regions and indicators around other rows with their two ids."""
+        """The same regions and indicators around other observations."""
         return replace(self, observations=observations)
 
     def where(self, condition: Column | str) -> Panel:
@@ -62,12 +62,12 @@ class Panel:
 
     def where_region(self, condition: Column | str) -> Panel:
         """Only the regions that meet a condition."""
-        return replace(self, regions=replace(self.regions, rows=self.regions.rows.where(condition)))
+        return replace(self, regions=self.regions.narrowed(lambda rows: rows.where(condition)))
 
     def with_distinct_regions(self, ignoring: Sequence[str] = ()) -> Panel:
         """The same panel with a region's equal rows counted together, after dropping columns."""
-        distinct = count_copies(self.regions.rows.drop(*ignoring))
-        return replace(self, regions=replace(self.regions, rows=distinct))
+        distinct = self.regions.narrowed(lambda rows: count_copies(rows.drop(*ignoring)))
+        return replace(self, regions=distinct)
 
     def of(self, *categories: str) -> Panel:
         """Only the observations of these indicator categories."""
@@ -77,20 +77,28 @@ class Panel:
         """Only the rows that a model can learn from: with a state, a density and a value."""
         return self.where(is_finite("value")).where_region(is_complete_region())
 
-    def counted_rows(self) -> DataFrame:
-        """The joined rows, each with the number of ``copies`` that its region's listings cause."""
+    def counted_rows(self, *expressions: str) -> DataFrame:
+        """SQL expressions over the joined rows, with the ``copies`` that ZIP listings cause.
+
+        Of the regions, only the columns that are named as they stand take part in the join.
+        """
+        wanted = {"region_id", COPIES, *expressions}
+        regions = self.regions.select(*[c for c in self.regions.rows.columns if c in wanted])
         described = self.observations.join(self.indicators, "indicator_id")
-        return join_lookup(described, self.regions, ["region_id"])
+        return join_lookup(described, regions, ["region_id"]).selectExpr(*expressions, COPIES)
 
-    def rows(self) -> DataFrame:
-        """The joined rows written out, with any further columns of the observations last."""
-        further = [name for name in self.observations.columns if name not in PRICE_COLUMNS]
-        return expand_copies(self.counted_rows()).select(*PANEL_COLUMNS, *further)
+    def rows(self, columns: Sequence[str] = PANEL_COLUMNS) -> DataFrame:
+        """The joined rows with every copy written out."""
+        return expand_copies(self.counted_rows(*columns))
 
     def values_by(self, *expressions: str) -> DataFrame:
-        """Counted rows of just the SQL expressions and each finite ``value``."""
-        rows = self.where(is_finite("value")).counted_rows()
-        return rows.selectExpr(*expressions, "value", COPIES)
+        """``counted_rows`` of the expressions and each finite ``value``."""
+        return self.where(is_finite("value")).counted_rows(*expressions, "value")
+
+    def describe(self, totals: DataFrame) -> DataFrame:
+        """Join totals of a few rows per series to all columns of their indicators and regions."""
+        described = totals.join(self.indicators, "indicator_id")
+        return described.join(self.regions.for_join(), "region_id")
 
 
 def store_panel(panel: Panel, table: StoredTable) -> None:

@@ -52,7 +52,7 @@ class RentMedians:
 
 def _groups(panel: Panel) -> Staged:
     years = panel.observations.where("date IS NOT NULL").selectExpr(*SERIES, "year(date) AS year")
-    located = panel.over(years.distinct()).where_region("metro IS NOT NULL").counted_rows()
+    located = panel.where_region("metro IS NOT NULL").describe(years.distinct())
     return stage(located.select(*METRO_YEAR).distinct())
 
 

@@ -83,8 +83,9 @@ def parse_descriptors(
 
     ``keys`` identify a row of ``regions``. One token can be both the city and the metro.
     """
+    # Shuffling the descriptors instead of their tokens also spreads the parsing over all cores.
     return (
-        classify_tokens(regions, names, keys)
+        classify_tokens(regions.repartition(*keys), names, keys)
         .groupBy(*keys)
         .agg(
             descriptors.zip_code(first_token_where("has_zip")).alias("zip_code"),

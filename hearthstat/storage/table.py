@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthstat.operators.joins import join_lookup, join_null_safe
-from hearthstat.operators.staging import checkpoint, stage
+from hearthstat.operators.joins import join_null_safe
+from hearthstat.operators.staging import stage
 from hearthstat.storage.files import Folder
 from hearthstat.storage.versions import FULL, Version, VersionedFolder
 
@@ -82,17 +82,18 @@ class StoredTable:
         """
         merged = combine(rows)
         if self.exists():
-            merged = checkpoint(merged)
             key = F.struct(*self.keys).alias("_key")
-            stored = join_lookup(self.read().select("*", key), stage(merged.select(key)), ["_key"])
-            merged = combine(stored.drop("_key").unionByName(merged))
+            incoming = stage(merged.select("*", key))
+            touched = incoming.select("_key").for_join()
+            stored = self.read().select("*", key).join(touched, "_key", "left_semi")
+            merged = combine(stored.unionByName(incoming.rows))
         self.upsert(merged, label)
 
     def _live_versions(self) -> list[Version]:
-        latest = self._folder.latest()
-        versions = self._folder.versions
-        start = max((v.number for v in versions if v.kind == FULL), default=0)
-        return [v for v in versions if start <= v.number <= latest.number]
+        if not self.exists():
+            raise FileNotFoundError(f"There is no table at {self.path}.")
+        start = max((v.number for v in self._folder.versions if v.kind == FULL), default=0)
+        return [version for version in self._folder.versions if version.number >= start]
 
     def _newest_changes(self, change_sets: Sequence[Version]) -> DataFrame:
         if len(change_sets) == 1:

@@ -10,7 +10,7 @@ from hearthstat.operators.copies import COPIES
 from hearthstat.operators.joins import join_lookup
 from hearthstat.operators.staging import stage
 from hearthstat.panel.prices import PRICE_COLUMNS, PRICE_KEY, SERIES, usable
-from hearthstat.panel.star import Panel
+from hearthstat.panel.star import PANEL_COLUMNS, Panel
 from hearthstat.storage.workspace import Workspace
 from hearthstat.streaming.batches import append_unseen, run_into
 
@@ -19,11 +19,11 @@ _DELIVERY_DAY = "to_date(delivered_at) AS delivered_on"
 
 def append_to_panel(panel: Panel, workspace: Workspace) -> DataFrame:
     """Append the rows of a panel whose observations are a stream, with their day of delivery."""
-    table = workspace.table("live_panel")
+    table, columns = workspace.table("live_panel"), (*PANEL_COLUMNS, "delivered_on")
     return run_into(
         panel.observations.selectExpr(*PRICE_COLUMNS, _DELIVERY_DAY),
         table,
-        lambda batch, label: table.append(panel.over(batch).rows(), label),
+        lambda batch, label: table.append(panel.over(batch).rows(columns), label),
     )
 
 
@@ -60,9 +60,9 @@ def keep_metro_months(panel: Panel, workspace: Workspace) -> DataFrame:
 
     def write(batch: DataFrame, label: str) -> None:
         unseen = append_unseen(batch, counted, label, near="delivered_at")
-        figures = in_metros.over(unseen).counted_rows().selectExpr(
-            "metro",
-            "trunc(date, 'month') AS month",
+        values = in_metros.over(unseen).values_by("metro", "trunc(date, 'month') AS month")
+        figures = values.selectExpr(
+            *keys,
             f"{COPIES} AS n_values",
             f"{COPIES} * value AS total",
             "value AS min_rent",

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.functions.values import is_finite
+from hearthstat.operators.copies import COPIES
 from hearthstat.operators.joins import join_lookup
 from hearthstat.operators.medians import grouped_median
 from hearthstat.operators.staging import checkpoint, stage
 from hearthstat.panel.star import Panel
 
 _PEERS = ("indicator_id", "metro", "year")
-_PRICE = ("indicator_id", "metro", "region_id", "date", "value")
+_PRICE_KEY = ("indicator_id", "metro", "region_id", "date")
 
 
 def peer_outliers(panel: Panel, min_peers: int, threshold: float) -> DataFrame:
@@ -21,9 +21,9 @@ def peer_outliers(panel: Panel, min_peers: int, threshold: float) -> DataFrame:
     Peers share an indicator, a metro and a year. Repeated rows count once, and groups that are
     small or have no spread are not judged.
     """
-    located = panel.where(is_finite("value")).where("date IS NOT NULL")
-    rows = located.where_region("metro IS NOT NULL").counted_rows()
-    prices = checkpoint(rows.select(*_PRICE).distinct()).withColumn("year", F.year("date"))
+    located = panel.where("date IS NOT NULL").where_region("metro IS NOT NULL")
+    distinct = located.values_by(*_PRICE_KEY).drop(COPIES).distinct()
+    prices = checkpoint(distinct).withColumn("year", F.year("date"))
 
     centres = grouped_median(prices, _PEERS, "peer_median", F.expr("count(*) AS n_peers"))
     judged = join_lookup(prices, stage(centres.where(f"n_peers >= {min_peers}")), _PEERS)
@@ -32,6 +32,6 @@ def peer_outliers(panel: Panel, min_peers: int, threshold: float) -> DataFrame:
     return (
         join_lookup(centred, stage(spreads), _PEERS)
         .where(F.col("deviation") > threshold * F.col("peer_mad"))
-        .select(*_PRICE, "peer_median", "peer_mad", "n_peers")
+        .select(*_PRICE_KEY, "value", "peer_median", "peer_mad", "n_peers")
         .withColumn("score", F.expr("(value - peer_median) / peer_mad"))
     )
