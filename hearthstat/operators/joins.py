@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.operators.staging import Staged, stage
+from hearthstat.operators.staging import Staged, stage, with_tickets
 from hearthstat.session import group_limit, shuffle_partitions
 
 # Beyond the heaviest thousand, a key holds less than a thousandth of the rows and joins as usual.
@@ -32,11 +32,9 @@ def join_lookup(
 
     n_salts = _SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
     is_hot = F.xxhash64(*keys).isin(hot_hashes)
-    # The partition number parts identical rows. Like the row's content it survives a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(n_salts))
-    last_salt = F.when(is_hot, n_salts - 1).otherwise(0)
-    salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    repeated = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    ways = F.when(is_hot, n_salts).otherwise(1)
+    salted = with_tickets(facts, "_salt").withColumn("_salt", F.pmod("_salt", ways))
+    repeated = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

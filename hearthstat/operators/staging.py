@@ -78,6 +78,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(n_cores) if 2 * rows.rdd.getNumPartitions() <= n_cores else rows
 
 
+def with_tickets(rows: DataFrame, name: str) -> DataFrame:
+    """Add a scattered integer that differs even between identical rows, to shuffle them by.
+
+    It comes from the row's position. A local sort fixes that first, because a retried task that
+    dealt its rows out differently would lose some and repeat others.
+    """
+    ordered = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
+    return ordered.withColumn(name, F.hash(F.monotonically_increasing_id()))
+
+
 def fixed_layout(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
     """Put the rows in partitions and an order that depend only on their unique keys.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthstat.operators.copies import COPIES, count_copies, number_copies
 from hearthstat.operators.joins import join_lookup
 from hearthstat.operators.sampling import sample_distinct
-from hearthstat.operators.staging import checkpoint, stage
+from hearthstat.operators.staging import checkpoint, stage, with_tickets
 from hearthstat.panel.prices import HOME_VALUES, PRICE_COLUMNS
 from hearthstat.panel.star import PANEL_COLUMNS, Panel
 from hearthstat.storage.csv_files import read_csv
@@ -18,12 +18,11 @@ from hearthstat.storage.workspace import Workspace
 def in_date_order(rows: DataFrame, single_file: bool = False) -> DataFrame:
     """Arrange the rows so that the written files, taken in name order, ascend by date.
 
-    Null dates come first. Further sort keys let the rows of one date span several files.
+    Null dates come first. A second sort key lets the rows of one date span several files.
     """
     if single_file:
         return rows.repartition(1).sortWithinPartitions("date")
-    spread = F.hash(F.spark_partition_id(), "region_id", "value")
-    return rows.withColumn("_spread", spread).orderBy("date", "_spread").drop("_spread")
+    return with_tickets(rows, "_ticket").orderBy("date", "_ticket").drop("_ticket")
 
 
 def export_panel(
@@ -41,7 +40,9 @@ def draw_samples(panel: Panel, fraction: float, seed: int) -> DataFrame:
     The draw is among the numbered copies of the narrow observations. Only the drawn copies then
     fetch the rest of their columns, from the row of their region that their number stands for.
     """
-    candidates = panel.counted_rows(*PRICE_COLUMNS, f"category <=> '{HOME_VALUES}' AS is_home")
+    candidates = panel.counted_rows(*PRICE_COLUMNS, "category").selectExpr(
+        "* EXCEPT (category)", f"category <=> '{HOME_VALUES}' AS is_home"
+    )
     names = "explode(if(is_home, array('both', 'house'), array('both'))) AS sample_name"
     numbered = number_copies(count_copies(candidates), "copy").selectExpr("*", names)
     drawn = checkpoint(sample_distinct(numbered, fraction, seed))

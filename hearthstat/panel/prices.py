@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.functions.values import all_present, is_finite
+from hearthstat.operators.joins import join_lookup
+from hearthstat.operators.staging import stage
 
 RENTALS = "Rentals"
 HOME_VALUES = "Home values"
@@ -22,13 +24,24 @@ def usable(prices: DataFrame) -> DataFrame:
     return prices.where(all_present(*PRICE_KEY) & is_finite("value"))
 
 
-def in_categories(prices: DataFrame, indicators: DataFrame, *categories: str) -> DataFrame:
-    """The rows whose indicator is in one of the categories.
+def of_indicators(prices: DataFrame, indicators: DataFrame) -> DataFrame:
+    """The rows whose indicator is among ``indicators``.
 
     A short list of ids becomes a filter that reaches the scan; a long one is joined instead.
     """
-    chosen = indicators.where(F.col("category").isin(*categories)).select("indicator_id")
-    listed = chosen.head(_MAX_LISTED_IDS + 1)
+    ids = indicators.select("indicator_id")
+    listed = ids.head(_MAX_LISTED_IDS + 1)
     if len(listed) > _MAX_LISTED_IDS:
-        return prices.join(chosen, "indicator_id", "left_semi").select(*prices.columns)
+        return prices.join(ids, "indicator_id", "left_semi").select(*prices.columns)
     return prices.where(F.col("indicator_id").isin([row.indicator_id for row in listed]))
+
+
+def in_categories(prices: DataFrame, indicators: DataFrame, *categories: str) -> DataFrame:
+    """The rows whose indicator is in one of the categories."""
+    return of_indicators(prices, indicators.where(F.col("category").isin(*categories)))
+
+
+def with_indicator_columns(rows: DataFrame, indicators: DataFrame, *columns: str) -> DataFrame:
+    """Add SQL expressions over each row's indicator; they are null if it is unknown."""
+    lookup = stage(indicators.selectExpr("indicator_id", *columns))
+    return join_lookup(rows, lookup, ["indicator_id"], "left")

@@ -16,7 +16,14 @@ from hearthstat.functions.values import all_present, is_finite
 from hearthstat.operators.copies import COPIES, expand_copies, total_copies
 from hearthstat.operators.joins import join_lookup
 from hearthstat.operators.staging import checkpoint
-from hearthstat.panel.prices import HOME_VALUES, PRICE_COLUMNS, PRICE_KEY, RENTALS, SERIES
+from hearthstat.panel.prices import (
+    HOME_VALUES,
+    PRICE_COLUMNS,
+    PRICE_KEY,
+    RENTALS,
+    SERIES,
+    with_indicator_columns,
+)
 from hearthstat.panel.star import MODEL_COLUMNS, PANEL_COLUMNS, Panel, is_complete_region
 from hearthstat.regions.parsing import ZIP_LEVEL
 
@@ -137,10 +144,9 @@ def drop_reasons(observations: DataFrame, regions: DataFrame, indicators: DataFr
         WHEN NOT zip_level THEN 'not_zip_level'
         ELSE by_indicator
     END AS outcome"""
-    known = indicators.selectExpr("indicator_id", "true AS known_indicator")
     levels = regions.selectExpr("region_id", f"({ZIP_LEVEL}) IS TRUE AS zip_level")
     return (
-        observations.join(known, "indicator_id", "left")
+        with_indicator_columns(observations, indicators, "true AS known_indicator")
         .groupBy("region_id", F.expr(by_indicator), F.expr("year(date) AS year"))
         .count()
         .join(levels, "region_id", "left")

@@ -12,7 +12,7 @@ from hearthstat.functions.values import is_finite
 from hearthstat.operators.copies import COPIES, count_copies, expand_copies
 from hearthstat.operators.joins import join_lookup
 from hearthstat.operators.staging import Staged, stage
-from hearthstat.panel.prices import PRICE_COLUMNS, in_categories
+from hearthstat.panel.prices import PRICE_COLUMNS, of_indicators, with_indicator_columns
 from hearthstat.regions.enrichment import backfill, load_paired
 from hearthstat.regions.parsing import PLACE_COLUMNS
 from hearthstat.sources.tables import Tables
@@ -70,8 +70,9 @@ class Panel:
         return replace(self, regions=distinct)
 
     def of(self, *categories: str) -> Panel:
-        """Only the observations of these indicator categories."""
-        return self.over(in_categories(self.observations, self.indicators, *categories))
+        """Only the indicators of these categories, and their observations."""
+        chosen = self.indicators.where(F.col("category").isin(*categories))
+        return Panel(of_indicators(self.observations, chosen), self.regions, chosen)
 
     def complete(self) -> Panel:
         """Only the rows that a model can learn from: with a state, a density and a value."""
@@ -80,12 +81,15 @@ class Panel:
     def counted_rows(self, *expressions: str) -> DataFrame:
         """SQL expressions over the joined rows, with the ``copies`` that ZIP listings cause.
 
-        Of the regions, only the columns that are named as they stand take part in the join.
+        Of the regions and indicators, only columns that are named as they stand are joined.
         """
         wanted = {"region_id", COPIES, *expressions}
         regions = self.regions.select(*[c for c in self.regions.rows.columns if c in wanted])
-        described = self.observations.join(self.indicators, "indicator_id")
-        return join_lookup(described, regions, ["region_id"]).selectExpr(*expressions, COPIES)
+        known = of_indicators(self.observations, self.indicators)
+        rows = join_lookup(known, regions, ["region_id"])
+        if details := [column for column in ("indicator", "category") if column in wanted]:
+            rows = with_indicator_columns(rows, self.indicators, *details)
+        return rows.selectExpr(*expressions, COPIES)
 
     def rows(self, columns: Sequence[str] = PANEL_COLUMNS) -> DataFrame:
         """The joined rows with every copy written out."""

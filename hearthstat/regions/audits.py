@@ -82,9 +82,7 @@ def unmatched_regions(regions: DataFrame, zip_geo: DataFrame) -> DataFrame:
     )
 
 
-def metro_fanout(
-    regions: DataFrame, zip_metro: DataFrame, observations: DataFrame, indicators: DataFrame
-) -> DataFrame:
+def metro_fanout(regions: DataFrame, zip_metro: DataFrame, observations: DataFrame) -> DataFrame:
     """The regions whose ZIP is listed more than once, and the extra panel rows that follow."""
     repeated = (
         metro_listings(zip_metro)
@@ -92,10 +90,9 @@ def metro_fanout(
         .agg(F.expr("sum(n_listings) AS n_lookup_rows"), F.expr("count(lookup_metro) AS n_metros"))
         .where("n_lookup_rows > 1")
     )
-    known = observations.join(indicators, "indicator_id", "left_semi")
     return (
         join_by_zip(zip_codes(regions), repeated, "inner")
-        .join(known.groupBy("region_id").count(), "region_id", "left")
+        .join(observations.groupBy("region_id").count(), "region_id", "left")
         .selectExpr(
             "region_id",
             "zip_code",

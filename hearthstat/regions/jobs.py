@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthstat.functions import descriptors
 from hearthstat.operators.copies import expand_copies
 from hearthstat.operators.staging import checkpoint
+from hearthstat.panel.prices import of_indicators
 from hearthstat.regions import audits, enrichment, history, parsing
 from hearthstat.sources.region_extracts import read_extracts
 from hearthstat.sources.tables import Tables
@@ -79,9 +80,8 @@ def unmatched_zip_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_metro_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the regions that the ZIP-to-metro list multiplies, and the panel rows that adds."""
     tables = Tables(spark, data_dir)
-    return audits.metro_fanout(
-        tables["regions"], tables["zip_metro"], tables["observations"], tables["indicators"]
-    )
+    known = of_indicators(tables["observations"], tables["indicators"])
+    return audits.metro_fanout(tables["regions"], tables["zip_metro"], known)
 
 
 def city_metro_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:

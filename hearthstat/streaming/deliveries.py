@@ -9,7 +9,7 @@ from hearthstat.functions.values import all_present
 from hearthstat.operators.copies import COPIES
 from hearthstat.operators.joins import join_lookup
 from hearthstat.operators.staging import stage
-from hearthstat.panel.prices import PRICE_COLUMNS, PRICE_KEY, SERIES, usable
+from hearthstat.panel.prices import PRICE_COLUMNS, PRICE_KEY, SERIES, usable, with_indicator_columns
 from hearthstat.panel.star import PANEL_COLUMNS, Panel
 from hearthstat.storage.workspace import Workspace
 from hearthstat.streaming.batches import append_unseen, run_into
@@ -94,14 +94,11 @@ def monitor_quality(
         return figures.groupBy(*keys).agg(*sums, F.expr("max(max_age_days) AS max_age_days"))
 
     def write(batch: DataFrame, label: str) -> None:
-        figures = (
-            join_lookup(batch, known_regions, ["region_id"], "left")
-            .join(indicators, "indicator_id", "left")
-            .select(
-                *keys,
-                *[condition.cast("bigint").alias(name) for name, condition in counts.items()],
-                F.expr("datediff(delivered_on, date) AS max_age_days"),
-            )
+        categorised = with_indicator_columns(batch, indicators, "category")
+        figures = join_lookup(categorised, known_regions, ["region_id"], "left").select(
+            *keys,
+            *[condition.cast("bigint").alias(name) for name, condition in counts.items()],
+            F.expr("datediff(delivered_on, date) AS max_age_days"),
         )
         table.merge(figures, add_up, label)
 

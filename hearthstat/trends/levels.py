@@ -118,7 +118,9 @@ def yearly_rollup(panel: Panel) -> DataFrame:
 
 def price_to_rent(panel: Panel) -> DataFrame:
     """Median home value beside median rent per metro and year, and the years of rent it equals."""
-    values = metro_year_values(panel.of(HOME_VALUES, RENTALS), f"category = '{RENTALS}' AS is_rent")
+    values = metro_year_values(panel.of(HOME_VALUES, RENTALS), "category").selectExpr(
+        "* EXCEPT (category)", f"category = '{RENTALS}' AS is_rent"
+    )
     medians = grouped_median(condense(values), [*METRO_YEAR, "is_rent"], "price", total_copies("n"))
     ratio = "if(median_rent > 0, median_home_value / (12 * median_rent), NULL)"
     return (
