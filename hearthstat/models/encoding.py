@@ -7,6 +7,7 @@ The same statistics follow from the tallies, and here the labels stay in a distr
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -25,6 +26,8 @@ from hearthstat.operators.ranking import number_rows
 from hearthstat.operators.staging import Staged, stage
 from hearthstat.storage.files import Folder
 
+log = logging.getLogger(__name__)
+
 # MLlib sends one coefficient per slot to every task, so a block's width is bounded. It is far
 # above the number of US places; should a feature have more labels still, they share slots.
 MAX_BLOCK_WIDTH = 1 << 20
@@ -58,6 +61,8 @@ class Encoding:
         """Learn from tallies, which are read several times and so should be checkpointed."""
         counts = stage(_label_counts(tallies, labels))
         sizes = dict(counts.rows.groupBy("feature").count().collect())
+        if max(sizes.values(), default=0) > MAX_BLOCK_WIDTH:
+            log.warning("Some labels will share one-hot slots; labels per feature: %s", sizes)
         indexed = number_rows(counts, "feature", [F.desc("n_rows"), "label"], "label_index")
         mean_value, scales = _learn_numbers(tallies, numbers)
         return cls(stage(indexed), {f: sizes.get(f, 0) for f in labels}, scales, mean_value)

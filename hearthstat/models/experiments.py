@@ -110,8 +110,11 @@ def compare_feature_sets(panel: Panel) -> DataFrame:
 
     def try_set(n_labels: int) -> dict:
         predictors = (*NUMBERS, *_COARSE_TO_FINE[:n_labels])
-        best_fit = fit_model(EXACT_LINEAR, cells, of_all.only(predictors))
-        trained = fit_model(CONVERGED_LINEAR, training, of_training.only(predictors))
+        fits = [
+            (EXACT_LINEAR, cells, of_all.only(predictors)),
+            (CONVERGED_LINEAR, training, of_training.only(predictors)),
+        ]
+        best_fit, trained = map_concurrently(spark, lambda fit: fit_model(*fit), fits)
         return {
             "feature_set": predictors[-1] if n_labels else "numeric",
             "n_features": best_fit.encoding.width,

@@ -33,6 +33,8 @@ _FORECASTS = (
 _HORIZONS = np.arange(1, SEASON + 1)
 _HARMONICS = np.arange(1, 3)
 _BEND_PENALTY = 0.1
+# One mistyped date can stretch a series over thousands of years, too many to bend in each.
+_MAX_BENDS = 25
 _MAX_WIDENING = 3
 
 
@@ -81,8 +83,10 @@ def _forecast(history: np.ndarray, z: float) -> tuple[np.ndarray, np.ndarray]:
     Positive series are modelled in logs, where growth compounds and bounds stay positive. If the
     model missed the held-out months by more than it expected to, its bounds widen accordingly.
     """
-    positive = history.min(axis=1) > 0
-    levels = np.log(history, out=history.copy(), where=positive[:, None])
+    unit = np.abs(history).max(axis=1, keepdims=True, initial=1.0)
+    levels = history / unit
+    positive = levels.min(axis=1, keepdims=True) > 0
+    np.log(levels, out=levels, where=positive)
     n_known = levels.shape[1] - min(SEASON, levels.shape[1] // 3)
     models = {name: model for name, (need, model) in _CANDIDATES.items() if n_known >= need}
     trials = [_try_out(model, *np.hsplit(levels, [n_known])) for model in models.values()]
@@ -94,7 +98,8 @@ def _forecast(history: np.ndarray, z: float) -> tuple[np.ndarray, np.ndarray]:
         centre, error = model(levels[chosen])
         margin = z * widening[chosen, None] * error
         bands[chosen] = np.stack([centre, centre - margin, centre + margin], axis=1)
-    return np.array(list(models))[best], np.exp(bands, out=bands, where=positive[:, None, None])
+    np.exp(bands, out=bands, where=positive[:, None])
+    return np.array(list(models))[best], bands * unit[:, None]
 
 
 def _try_out(model: Model, known: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,12 +138,12 @@ def _autoregression(levels: np.ndarray, lags: tuple[int, ...]) -> tuple[np.ndarr
 
 
 def _changepoint(levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fit yearly waves around a trend that may bend once a year, with bends penalised."""
+    """Fit yearly waves around a trend that may bend in each recent year, at a penalty."""
     n = levels.shape[1]
     years = (np.arange(n + SEASON) - (n - 1)) / SEASON
     angles = 2 * np.pi * years[:, None] * _HARMONICS
     smooth = np.column_stack([np.ones(len(years)), years, np.sin(angles), np.cos(angles)])
-    bends = np.maximum(years[:, None] + np.arange(1, n // SEASON), 0)
+    bends = np.maximum(years[:, None] + np.arange(1, min(n // SEASON, _MAX_BENDS + 1)), 0)
     design, future = np.split(np.hstack([smooth, bends]), [n])
     penalty = np.diag(np.repeat([0.0, _BEND_PENALTY], [smooth.shape[1], bends.shape[1]]))
     inverse = np.linalg.inv(design.T @ design + penalty)

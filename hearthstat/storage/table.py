@@ -82,7 +82,8 @@ class StoredTable:
         """
         merged = combine(rows)
         if self.exists():
-            key = F.struct(*self.keys).alias("_key")
+            # Hashes are smaller than keys. A collision only rewrites one more row, unchanged.
+            key = F.xxhash64(*self.keys).alias("_key")
             incoming = stage(merged.select("*", key))
             touched = incoming.select("_key").for_join()
             stored = self.read().select("*", key).join(touched, "_key", "left_semi")

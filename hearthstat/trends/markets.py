@@ -70,7 +70,9 @@ def cluster_markets(rentals: Panel, k: int, seed: int) -> DataFrame:
     points = checkpoint(fixed_layout(points, regions.n_rows, ["region_id"]))
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed + start, maxIter=300, predictionCol="cluster").fit(points)
+        # The block solver fails when there are fewer distinct points than clusters.
+        kmeans = KMeans(k=k, seed=seed + start, maxIter=300, solver="row", predictionCol="cluster")
+        return kmeans.fit(points)
 
     models = map_concurrently(points.sparkSession, fit, range(_RESTARTS))
     # Equally good starts differ by summation order alone, which must not decide between them.

@@ -134,7 +134,7 @@ class TestAutoForecast:
     def test_every_odd_series_gets_twelve_finite_forecasts(self, levels_of):
         rng = np.random.default_rng(3)
         odd = [[5], [5, None, 7], [0] * 80, [3] * 80, [1] * 75 + [1.9, 1, 1.9]]
-        odd += [rng.normal(0, 1, 70)]
+        odd += [rng.normal(0, 1, 70), rng.normal(0, 1e200, 70), [9, 8, *[None] * 90_000, 7]]
         odd += [rng.lognormal(0, 3, n) for n in range(2, 70)]
         forecasts = auto_forecast(levels_of(*odd)).toPandas()
         assert list(forecasts.groupby("region_id").size()) == [12] * len(odd)
