@@ -37,6 +37,7 @@ def split_words(texts: pa.Array) -> Words:
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[:-2] = ((left == ord(" ")) | (left == ord("\n"))) & not_white
     is_edge[1:-1] |= ((right == ord(",")) | (right == ord("."))) & after_letter
+    is_edge[text_bounds - 1] = False
     is_edge[text_bounds] = True
     edges = np.flatnonzero(is_edge)
     words = binary_array(data, edges).dictionary_encode()
