@@ -33,9 +33,6 @@ _FORECASTS = (
 _HORIZONS = np.arange(1, SEASON + 1)
 _HARMONICS = np.arange(1, 3)
 _BEND_PENALTY = 0.1
-# One mistyped date can stretch a series over thousands of years, too many to bend in each.
-_MAX_BENDS = 25
-_MAX_WIDENING = 3
 
 
 def auto_forecast(levels: DataFrame, coverage: float = 0.8) -> DataFrame:
@@ -93,21 +90,25 @@ def _forecast(history: np.ndarray, z: float) -> tuple[np.ndarray, np.ndarray]:
     best = np.argmin([miss for miss, _ in trials], axis=0)
 
     bands = np.empty((len(levels), 3, SEASON))
-    for number, (model, (_, widening)) in enumerate(zip(models.values(), trials, strict=True)):
+    for number, (model, (_, surprise)) in enumerate(zip(models.values(), trials, strict=True)):
         chosen = best == number
         centre, error = model(levels[chosen])
-        margin = z * widening[chosen, None] * error
+        margin = z * np.sqrt(np.square(error) + surprise[chosen, None] * _HORIZONS)
         bands[chosen] = np.stack([centre, centre - margin, centre + margin], axis=1)
     np.exp(bands, out=bands, where=positive[:, None])
     return np.array(list(models))[best], bands * unit[:, None]
 
 
 def _try_out(model: Model, known: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How far the model misses the held-out months, and how many times its own estimate that is."""
+    """How far the model misses the held-out months, and the variance that it did not foresee.
+
+    That variance is taken to build up evenly from month to month, and is given per month. It is
+    added to the model's own, so it also widens the bounds of a model that expected no error.
+    """
     centre, error = (part[:, : held.shape[1]] for part in model(known))
     miss, expected = np.linalg.norm(centre - held, axis=1), np.linalg.norm(error, axis=1)
-    excess = np.divide(miss, expected, out=np.ones(len(miss)), where=expected > 0)
-    return miss, excess.clip(1, _MAX_WIDENING)
+    unforeseen = np.maximum(np.square(miss) - np.square(expected), 0)
+    return miss, unforeseen / max(_HORIZONS[: held.shape[1]].sum(), 1)
 
 
 def _random_walk(levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,13 +138,21 @@ def _autoregression(levels: np.ndarray, lags: tuple[int, ...]) -> tuple[np.ndarr
     return levels[:, -1:] + drift * _HORIZONS + rise, np.sqrt(variance * (shocks + drift_doubt))
 
 
+def bend_ages(n_years: int) -> np.ndarray:
+    """How many years before its end a trend may bend: yearly at first, sparser with each decade."""
+    ages = [1]
+    while ages[-1] < n_years:
+        ages.append(ages[-1] + 1 + ages[-1] // 10)
+    return np.array(ages[:-1])
+
+
 def _changepoint(levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fit yearly waves around a trend that may bend in each recent year, at a penalty."""
+    """Fit yearly waves around a trend that may bend throughout its history, at a penalty."""
     n = levels.shape[1]
     years = (np.arange(n + SEASON) - (n - 1)) / SEASON
     angles = 2 * np.pi * years[:, None] * _HARMONICS
     smooth = np.column_stack([np.ones(len(years)), years, np.sin(angles), np.cos(angles)])
-    bends = np.maximum(years[:, None] + np.arange(1, min(n // SEASON, _MAX_BENDS + 1)), 0)
+    bends = np.maximum(years[:, None] + bend_ages(n // SEASON), 0)
     design, future = np.split(np.hstack([smooth, bends]), [n])
     penalty = np.diag(np.repeat([0.0, _BEND_PENALTY], [smooth.shape[1], bends.shape[1]]))
     inverse = np.linalg.inv(design.T @ design + penalty)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.panel.prices import SERIES
 from hearthstat.series import diagnostics, grid, jobs, trend_forecast
-from hearthstat.series.auto_forecast import auto_forecast
+from hearthstat.series.auto_forecast import auto_forecast, bend_ages
 from hearthstat.series.rent_index import same_series_index
 from hearthstat.sources.tables import SCHEMAS, Tables
 from tests.awkward_tables import month_end
@@ -131,6 +131,15 @@ class TestAutoForecast:
         forecasts = auto_forecast(levels_of(history)).orderBy("horizon").collect()
         assert [row.forecast for row in forecasts] == pytest.approx(truth[84:], rel=0.02)
 
+    def test_bounds_widen_with_a_miss_that_the_model_did_not_expect(self, levels_of):
+        calm = list(1000 + np.random.default_rng(4).normal(0, 0.01, 600))
+        forecasts = auto_forecast(levels_of(calm + [1300] * 12)).where("horizon = 12").first()
+        assert forecasts.upper - forecasts.lower > 600
+
+    def test_a_trend_may_bend_throughout_a_history_of_any_length(self):
+        assert list(bend_ages(6)) == [1, 2, 3, 4, 5]
+        assert bend_ages(7500)[-1] > 6700 and len(bend_ages(7500)) < 100
+
     def test_every_odd_series_gets_twelve_finite_forecasts(self, levels_of):
         rng = np.random.default_rng(3)
         odd = [[5], [5, None, 7], [0] * 80, [3] * 80, [1] * 75 + [1.9, 1, 1.9]]
