@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthstat.functions.values import all_present
 from hearthstat.operators.staging import Staged, stage, with_tickets
 from hearthstat.session import group_limit, shuffle_partitions
 
@@ -16,32 +18,64 @@ _MAX_SALTED_KEYS = 1000
 _SALTS_PER_TASK = 8
 
 
+class HotKeys(NamedTuple):
+    """The hashes of the crowded keys, and whether as many rows have a null in their key."""
+
+    hashes: list[int]
+    many_keyless: bool
+
+
 def join_lookup(
-    facts: DataFrame, lookup: Staged, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: Staged,
+    keys: Sequence[str],
+    how: str = "inner",
+    find_hot: Callable[[], HotKeys] | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` on equally named keys; ``how`` is inner or a kind of left join.
 
     A lookup that measures small is broadcast, and the facts are not shuffled. Otherwise both
     sides are shuffled, with the facts of each hot key dealt out over all tasks. Finding those keys
-    takes a pass over the facts, so facts that are aggregated to a few rows per key should simply
-    join ``lookup.for_join()``.
+    takes a pass over the facts unless ``find_hot`` remembers them, so facts that are aggregated to
+    a few rows per key should simply join ``lookup.for_join()``.
     """
-    hot_hashes = [] if lookup.fits_broadcast else _hot_key_hashes(facts, keys)
-    if not hot_hashes:
-        return facts.join(lookup.for_join(), list(keys), how)
-
+    keys = list(keys)
+    if lookup.fits_broadcast:
+        return facts.join(lookup.for_join(), keys, how)
+
+    hot = find_hot() if find_hot else hot_keys(facts, keys)
+    keeps_keyless = hot.many_keyless and how not in ("inner", "left_semi")
+    if hot.hashes:
+        return _salted_join(facts, lookup.rows, keys, how, hot.hashes, keeps_keyless)
+    if keeps_keyless:
+        joined = facts.where(all_present(*keys)).join(lookup.rows, keys, how)
+        return joined.unionByName(facts.where(~all_present(*keys)), allowMissingColumns=True)
+    return facts.join(lookup.rows, keys, how)
+
+
+def hot_keys(facts: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Find the keys with more rows than one task should get, reading only the key columns."""
+    key_hash = F.when(all_present(*keys), F.xxhash64(*keys))
+    crowded = facts.groupBy(key_hash).count().where(f"count > {group_limit(facts.sparkSession)}")
+    hashes = [row[0] for row in crowded.orderBy(F.desc("count")).head(_MAX_SALTED_KEYS)]
+    return HotKeys([own for own in hashes if own is not None], None in hashes)
+
+
+def _salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str,
+    hot_hashes: list[int],
+    deal_keyless: bool,
+) -> DataFrame:
+    """Only the facts that are dealt out pay for the sort behind their tickets."""
     n_salts = _SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
-    ways = F.when(is_hot, n_salts).otherwise(1)
-    salted = with_tickets(facts, "_salt").withColumn("_salt", F.pmod("_salt", ways))
-    repeated = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
-    counts = facts.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    crowded = counts.where(F.col("count") > group_limit(facts.sparkSession))
-    return [row.key_hash for row in crowded.orderBy(F.desc("count")).head(_MAX_SALTED_KEYS)]
+    is_hot = F.when(all_present(*keys), F.xxhash64(*keys).isin(hot_hashes)).otherwise(deal_keyless)
+    dealt = with_tickets(facts.where(is_hot), "_salt").withColumn("_salt", F.pmod("_salt", n_salts))
+    salted = facts.where(~is_hot).withColumn("_salt", F.lit(0)).unionByName(dealt)
+    salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
+    return salted.join(lookup.withColumn("_salt", salts), [*keys, "_salt"], how).drop("_salt")
 
 
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
