@@ -28,19 +28,24 @@ _SIZE = "least(count(*), if(every(_value = rint(_value)), max(_value) - min(_val
 
 
 def grouped_median(
-    rows: DataFrame, keys: Sequence[str], name: str, *also: Column, value: str = "value"
+    rows: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    *also: Column,
+    value: str = "value",
+    all_small: bool = False,
 ) -> DataFrame:
     """One row per group: the exact median of ``value`` as ``name``, and the aggregates ``also``.
 
     Values must be finite, and a counted row counts once for each of its copies. For an even count
     the median is the mean of the two middle values. ``rows`` is read more than once, so
-    checkpoint it first if it is costly to compute.
+    checkpoint it first if it is costly to compute. If the caller has found that the groups are
+    ``all_small``, each within the limit for one task, it is read only once.
     """
     group = F.struct(*keys).alias("_group")
     frequency = COPIES if COPIES in rows.columns else "1"
-    brackets = _brackets(
-        rows.select(group, F.expr(f"{value} AS _value"), F.expr(f"{frequency} AS _weight"))
-    )
+    weighted = rows.select(group, F.expr(f"{value} AS _value"), F.expr(f"{frequency} AS _weight"))
+    brackets = None if all_small else _brackets(weighted)
     if brackets is not None:
         rows = join_lookup(rows.select("*", group), brackets, ["_group"], "left")
         value = _CLAMPED.format(value)

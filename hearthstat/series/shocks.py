@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthstat.operators.joins import hot_keys
 from hearthstat.operators.medians import grouped_median
 from hearthstat.panel.prices import SERIES, usable
 from hearthstat.series.grid import by_month, whole_series
@@ -56,7 +57,9 @@ def deepest_falls(observations: DataFrame) -> DataFrame:
     no row.
     """
     values = usable(observations).where("value > 0").withColumn("year", F.year("date"))
-    yearly = grouped_median(values, [*SERIES, "year"], "level")
+    # A count by region needs one column and hardly any shuffle, and bounds every group in it.
+    crowded = hot_keys(observations, ["region_id"]).hashes
+    yearly = grouped_median(values, [*SERIES, "year"], "level", all_small=not crowded)
     earlier = whole_series().orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
     peak = F.expr("max_by(struct(year, level), struct(level, -year))").over(earlier)
     fall = F.expr(

@@ -2,36 +2,43 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.operators.copies import COPIES
-from hearthstat.operators.joins import join_lookup
+from hearthstat.operators.copies import COPIES, condense, total_copies
+from hearthstat.operators.joins import hot_keys, join_lookup
 from hearthstat.operators.medians import grouped_median
-from hearthstat.operators.staging import checkpoint, stage
+from hearthstat.operators.staging import stage
 from hearthstat.panel.star import Panel
 
 _PEERS = ("indicator_id", "metro", "year")
 _PRICE_KEY = ("indicator_id", "metro", "region_id", "date")
+_DEVIATION = "abs(value - peer_median)"
 
 
 def peer_outliers(panel: Panel, min_peers: int, threshold: float) -> DataFrame:
     """The prices more than ``threshold`` median absolute deviations from their peers' median.
 
     Peers share an indicator, a metro and a year. Repeated rows count once, and groups that are
-    small or have no spread are not judged.
+    small or have no spread are not judged. The prices are read twice: to count each group's
+    values, from which both medians follow, and to pick out the outliers.
     """
     located = panel.where("date IS NOT NULL").where_region("metro IS NOT NULL")
-    distinct = located.values_by(*_PRICE_KEY).drop(COPIES).distinct()
-    prices = checkpoint(distinct).withColumn("year", F.year("date"))
-
-    centres = grouped_median(prices, _PEERS, "peer_median", F.expr("count(*) AS n_peers"))
-    judged = join_lookup(prices, stage(centres.where(f"n_peers >= {min_peers}")), _PEERS)
-    centred = judged.withColumn("deviation", F.expr("abs(value - peer_median)"))
-    spreads = grouped_median(centred, _PEERS, "peer_mad", value="deviation").where("peer_mad > 0")
+    prices = located.values_by(*_PRICE_KEY, "year(date) AS year").drop(COPIES)
+    counts = condense(prices.distinct().select(*_PEERS, "value"))
+    hot = hot_keys(counts, _PEERS)
+    median = partial(grouped_median, all_small=not hot.hashes)
+
+    centres = median(counts, _PEERS, "peer_median", total_copies("n_peers"))
+    judged = stage(centres.where(f"n_peers >= {min_peers}"))
+    centred = join_lookup(counts, judged, _PEERS, find_hot=lambda: hot)
+    spreads = median(centred, judged.rows.columns, "peer_mad", value=_DEVIATION)
     return (
-        join_lookup(centred, stage(spreads), _PEERS)
-        .where(F.col("deviation") > threshold * F.col("peer_mad"))
+        join_lookup(prices, stage(spreads.where("peer_mad > 0")), _PEERS)
+        .where(F.expr(_DEVIATION) > threshold * F.col("peer_mad"))
         .select(*_PRICE_KEY, "value", "peer_median", "peer_mad", "n_peers")
+        .distinct()
         .withColumn("score", F.expr("(value - peer_median) / peer_mad"))
     )
