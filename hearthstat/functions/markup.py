@@ -35,11 +35,18 @@ def first_table(page: Column | str, css_class: str) -> Column:
 
 
 def row_texts(table: Column | str) -> Column:
-    """The text of each row of a table: tags removed, then character references decoded once."""
+    """The text of each row of a table, with tags removed and character references as they are."""
+    rows = F.regexp_extract_all(table, F.lit(_ROW))
+    return F.transform(rows, lambda row: F.regexp_replace(row, _TAG, ""))
 
-    def decode(tables: pd.Series) -> pd.Series:
-        return tables.map(lambda rows: [html.unescape(row) for row in rows], na_action="ignore")
 
-    rows = F.regexp_extract_all(table, F.lit(_ROW))
-    untagged = F.transform(rows, lambda row: F.regexp_replace(row, _TAG, ""))
-    return F.pandas_udf(decode, T.ArrayType(T.StringType()))(untagged)
+def decode_references(texts: str) -> Column:
+    """Decode the references in a column of lists of texts. Only texts with & go to Python."""
+
+    def decode(lists: pd.Series) -> pd.Series:
+        return lists.map(lambda own: [t and html.unescape(t) for t in own], na_action="ignore")
+
+    escaped = F.transform(texts, lambda text: F.when(text.contains("&"), text))
+    needed = F.when(F.exists(texts, lambda text: text.contains("&")), escaped)
+    decoded = F.pandas_udf(decode, T.ArrayType(T.StringType()))(needed)
+    return F.zip_with(F.coalesce(decoded, F.array()), texts, lambda new, old: F.coalesce(new, old))

@@ -12,7 +12,7 @@ from hearthstat.storage.workspace import Workspace
 
 
 def _ingested_lines(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    table = Workspace(spark, out_dir).table("price_lines")
+    table = Workspace(spark, out_dir).table(price_download.LINES_TABLE)
     return price_download.ingest_lines(Tables(spark, data_dir)["price_lines"], table)
 
 
@@ -43,7 +43,7 @@ def region_snapshot_reload(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    snapshot_date: str = "2022-12-31",
+    snapshot_date: str = region_extracts.SNAPSHOT_DATE,
 ) -> DataFrame:
     """Save the region table as a dated CSV snapshot and read it back, as a later run would."""
     workspace = Workspace(spark, out_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthstat.operators.joins import join_lookup
-from hearthstat.operators.staging import checkpoint, stage
+from hearthstat.operators.staging import stage
 
 _SPLIT = ("file_name", "split_start")
 
@@ -14,38 +14,43 @@ _SPLIT = ("file_name", "split_start")
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line of the text files in a folder, with its ``file_name`` and its ``line_no`` from 1.
 
-    Many tasks share a large file. A line is numbered within its split of the file, and shifted by
-    the lines of the splits before it, so the text is never sorted.
+    Many tasks share a large file. A first pass counts the lines of each split. A line is then
+    numbered within its split and shifted by those before, so the text is neither sorted nor copied.
     """
-    lines = checkpoint(
-        spark.read.text(path, lineSep="\n").selectExpr(
-            "_metadata.file_name",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS position",
-            "value AS line",
-        )
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_name",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS position",
+        "value AS line",
     )
-    through = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = (
+    n_lines = F.expr("last - first + 1")
+    through = F.sum(n_lines).over(Window.partitionBy("file_name").orderBy("split_start"))
+    splits = (
         lines.groupBy(*_SPLIT)
-        .agg(F.expr("count(*) AS n_lines"), F.expr("max(position) AS last_position"))
-        .select(*_SPLIT, (through - F.col("last_position")).alias("shift"))
+        .agg(F.expr("min(position) AS first"), F.expr("max(position) AS last"))
+        .withColumn("shift", through - F.col("last"))
     )
-    numbered = join_lookup(lines, stage(shifts), _SPLIT)
-    return numbered.selectExpr("file_name", "position + shift AS line_no", "line")
+    moved = "raise_error('The files were split differently when their lines were counted.')"
+    line_no = f"if(position BETWEEN first AND last, position + shift, {moved}) AS line_no"
+    numbered = join_lookup(lines, stage(splits), _SPLIT, "left")
+    return numbered.selectExpr("file_name", line_no, "line")
 
 
 def read_region_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Pages stored as ``<extract date>/<page number>.csv``.
+    """Pages stored as ``<extract date>/<page number>.csv``; ``page_id`` numbers their landings.
 
-    A retried page may have any suffix after its number; the file modified last is the later one.
+    A retried page may have any suffix after its number. The file modified last is the later one.
+    Of files with the same time it is the one with the longer name, and then with the greater.
     """
-    return _whole_files(spark, f"{path}/*/[0-9]*.csv").selectExpr(
-        "unix_micros(_metadata.file_modification_time) AS page_id",
+    pages = _whole_files(spark, f"{path}/*/[0-9]*.csv").selectExpr(
+        "struct(_metadata.file_modification_time, length(_metadata.file_name), _metadata.file_name)"
+        " AS landing",
         "date(element_at(split(_metadata.file_path, '/'), -2)) AS extract_date",
         "bigint(regexp_substr(_metadata.file_name, '[0-9]+')) AS page_no",
         "value AS body",
     )
+    number = F.row_number().over(Window.partitionBy("extract_date", "page_no").orderBy("landing"))
+    return pages.select(number.cast("bigint").alias("page_id"), "extract_date", "page_no", "body")
 
 
 def read_web_pages(spark: SparkSession, path: str) -> DataFrame:

@@ -31,6 +31,7 @@ def scrape_pages(pages: DataFrame, css_class: str = RANKING_CLASS) -> DataFrame:
         spread(pages)
         .withColumn("rows", rows)
         .selectExpr("page_id", "fetched_at", "slice(rows, 2, size(rows)) AS texts")
+        .withColumn("texts", markup.decode_references("texts"))
         .withColumn("names", F.array_remove(names, ""))
     )
 

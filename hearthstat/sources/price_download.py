@@ -11,6 +11,7 @@ from hearthstat.storage.table import StoredTable
 
 FIELDS = ("indicator_id", "region_id", "date", "value")
 ORIGIN = ("file_name", "line_no")
+LINES_TABLE = "price_lines"
 
 SKIPPED = "skipped"
 LOADED = "loaded"

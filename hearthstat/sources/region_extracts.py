@@ -16,6 +16,7 @@ from hearthstat.storage.workspace import Workspace
 FIELDS = ("region_id", "region_type", "region")
 EXTRACTS_TABLE = "region_extracts"
 QUARANTINE_TABLE = "region_quarantine"
+SNAPSHOT_DATE = "2022-12-31"
 
 _PAGE = ("extract_date", "page_no", "page_id")
 
@@ -23,7 +24,8 @@ _PAGE = ("extract_date", "page_no", "page_id")
 def check_records(pages: DataFrame) -> DataFrame:
     """The records of each page's latest landing, with a ``reason`` on those that cannot be used.
 
-    An unreadable page gives one row: record number 0, with the whole body as its record.
+    An unreadable page gives one row: record number 0, with the whole body as its record. An id is
+    written in digits, with a sign only if it is negative.
     """
     latest = pages.groupBy("extract_date", "page_no").agg(
         F.expr("max(page_id) AS page_id"), F.expr("max_by(body, page_id) AS body")
@@ -57,7 +59,7 @@ def check_records(pages: DataFrame) -> DataFrame:
         WHEN page_fault IS NOT NULL THEN page_fault
         WHEN fields IS NULL THEN 'bad_quotes'
         WHEN size(fields) <> {len(FIELDS)} THEN 'field_count'
-        WHEN region_id IS NULL THEN 'bad_region_id'
+        WHEN region_id IS NULL OR startswith(fields[0], '+') THEN 'bad_region_id'
     END AS reason"""
     return typed.selectExpr(*_PAGE, "record_no", "record", *FIELDS, reason)
 

@@ -23,6 +23,6 @@ WITH landed AS (
 SELECT extract_date, try_cast(cells[1] AS BIGINT) AS region_id,
        cells[2] AS region_type, cells[3] AS region
 FROM three_fields
-WHERE regexp_full_match(cells[1], '[+-]?[0-9]+') AND region_id IS NOT NULL
+WHERE regexp_full_match(cells[1], '-?[0-9]+') AND region_id IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY extract_date, region_id ORDER BY page_no DESC, record_no DESC) = 1

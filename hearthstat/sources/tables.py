@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthstat.functions.csv_text import NULL_TOKEN
 from hearthstat.sources import landed
-from hearthstat.storage.csv_files import read_csv_columns
+from hearthstat.storage.csv_files import read_csv_columns, require_key
 from hearthstat.storage.files import Folder
 
 _PRICES = "indicator_id string, region_id bigint, date date, value double"
@@ -34,6 +35,8 @@ SCHEMAS = {
 # The price vendor writes NA for a missing value. In the lookups NA is ordinary text.
 _PRICE_TABLES = ("observations", "observation_updates")
 _VENDOR_TABLES = (*_PRICE_TABLES, "indicators", "regions")
+# A repeated key in one of these would multiply the rows of the panel.
+_KEYS = {"indicators": "indicator_id", "regions": "region_id", "zip_geo": "zip"}
 
 _LANDED_READERS = {
     "price_lines": landed.read_lines,
@@ -47,6 +50,9 @@ class Tables:
 
     A table is a file or folder named ``<table>.parquet`` or ``<table>.csv``. The three tables of
     raw text may instead be a folder ``<table>`` that holds the downloaded files themselves.
+
+    CSV tables are checked, and a fault in them fails the job. A price download with broken lines
+    belongs in ``price_lines``, whose load sets them aside.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -58,17 +64,17 @@ class Tables:
         if self._folder.has(f"{name}.parquet"):
             return self.spark.read.schema(SCHEMAS[name]).parquet(f"{path}.parquet")
         if self._folder.has(f"{name}.csv"):
-            return read_csv_columns(
-                self.spark,
-                f"{path}.csv",
-                StructType.fromDDL(SCHEMAS[name]),
-                null_token=NULL_TOKEN if name in _VENDOR_TABLES else "",
-                multiline=name not in _PRICE_TABLES,
-            )
+            return self._read_csv(name, f"{path}.csv")
         if name in _LANDED_READERS and self._folder.has(name):
             return _LANDED_READERS[name](self.spark, path)
         raise FileNotFoundError(f"{self._folder.path} holds no table {name}.")
 
+    def origin(self, name: str) -> Column | None:
+        """Each row's file and place in it, as an expression on the table; only Parquet has one."""
+        if self._folder.has(f"{name}.parquet"):
+            return F.struct("_metadata.file_name", "_metadata.row_index")
+        return None
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files of a table as a stream, including those that land later."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
@@ -76,3 +82,13 @@ class Tables:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream cannot name a single file, but a pattern that matches only that file can.
         return reader.parquet(self._folder.path_of(f"{{{name}.parquet}}"))
+
+    def _read_csv(self, name: str, path: str) -> DataFrame:
+        rows = read_csv_columns(
+            self.spark,
+            path,
+            StructType.fromDDL(SCHEMAS[name]),
+            null_token=NULL_TOKEN if name in _VENDOR_TABLES else "",
+            multiline=name not in _PRICE_TABLES,
+        )
+        return require_key(rows, _KEYS[name], path) if name in _KEYS else rows

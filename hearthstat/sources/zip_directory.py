@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.sources.tables import SCHEMAS
-from hearthstat.storage.csv_files import read_csv
-
-_ZIPS_TO_SHOW = 5
+from hearthstat.storage.csv_files import read_csv, require_key
 
 
 def load_zip_directory(spark: SparkSession, path: str) -> DataFrame:
@@ -15,9 +13,4 @@ def load_zip_directory(spark: SparkSession, path: str) -> DataFrame:
 
     Raises ``ValueError`` if a ZIP is missing or listed twice, which would multiply joined rows.
     """
-    directory = read_csv(spark, path, SCHEMAS["zip_geo"])
-    faulty = directory.groupBy("zip").count().where("zip IS NULL OR count > 1").head(_ZIPS_TO_SHOW)
-    if faulty:
-        zips = [row.zip for row in faulty]
-        raise ValueError(f"Every row of {path} needs a zip of its own, but these do not: {zips}")
-    return directory
+    return require_key(read_csv(spark, path, SCHEMAS["zip_geo"]), "zip", path)

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
+
+from hearthstat.functions import csv_text
+from hearthstat.storage.files import Folder
+
+_KEYS_TO_SHOW = 5
+_PART_DIGITS = 5
 
 _DIALECT = {
     "header": True,
@@ -18,13 +26,24 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files, in which null, NaN and empty text are empty fields."""
+    """Write a new folder of CSV files, in which null, NaN and empty text are empty fields.
+
+    The names of the files sort in the order of the partitions, however many there are.
+    """
     without_nan = {
         name: F.nanvl(name, F.lit(None).cast(data_type))
         for name, data_type in rows.dtypes
         if data_type in ("float", "double")
     }
     rows.withColumns(without_nan).write.options(**_DIALECT, emptyValue="").csv(path)
+    written = Folder(rows.sparkSession, path)
+    for name in written.names(f"part-{'[0-9]' * (_PART_DIGITS + 1)}*"):
+        written.rename(name, sortable_name(name))
+
+
+def sortable_name(name: str) -> str:
+    """Spark pads a file's number to five digits. A longer one gets an x ahead for each further."""
+    return re.sub(r"(?<=^part-)\d+", lambda n: "x" * (len(n[0]) - _PART_DIGITS) + n[0], name)
 
 
 def read_csv(
@@ -52,11 +71,40 @@ def read_csv_columns(
     """Read the columns of ``schema`` from third-party CSV files, finding them by header.
 
     Case, spaces for underscores, column order and further columns do not matter, so the header
-    ``City alias`` supplies ``city_alias``. A field that does not fit its type is null.
+    ``City alias`` supplies ``city_alias``. Nothing is repaired: the reading job fails at a file
+    whose header differs from the others', a record with too few or too many fields, or a field
+    that does not fit its type.
     """
-    text = spark.read.options(**_DIALECT, nullValue=null_token, multiLine=multiline).csv(path)
+    strict = {"enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
+    reader = spark.read.options(**_DIALECT, **strict, nullValue=null_token, multiLine=multiline)
+    text = reader.csv(path)
     text = text.toDF(*[name.strip().lower().replace(" ", "_") for name in text.columns])
     absent = [name for name in schema.names if name not in text.columns]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}.")
-    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])
+
+    def checked(name: str, data_type: DataType) -> Column:
+        complaint = F.concat(F.lit(f"{path} has a malformed {name}: "), name)
+        typed = F.coalesce(_parsed(F.col(name), data_type), F.raise_error(complaint))
+        return F.when(F.col(name).isNotNull(), typed).alias(name)
+
+    return text.select(*[checked(field.name, field.dataType) for field in schema])
+
+
+def require_key(rows: DataFrame, key: str, path: str) -> DataFrame:
+    """The rows read from ``path``. Raises ``ValueError`` if a key is missing or listed twice."""
+    faulty = rows.groupBy(key).count().where(f"{key} IS NULL OR count > 1").head(_KEYS_TO_SHOW)
+    if faulty:
+        keys = [row[key] for row in faulty]
+        raise ValueError(f"Every row of {path} needs a {key} of its own, but these do not: {keys}")
+    return rows
+
+
+def _parsed(field: Column, data_type: DataType) -> Column:
+    """Numbers and dates follow the same rules as in the load of a raw price download."""
+    kind = data_type.simpleString()
+    if kind in ("int", "bigint"):
+        return csv_text.to_integer(field, kind)
+    if kind == "double":
+        return csv_text.to_decimal(field)
+    return csv_text.to_iso_date(field) if kind == "date" else field.try_cast(data_type)

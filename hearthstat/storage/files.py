@@ -13,6 +13,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._glob = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path_of(self, name: str) -> str:
@@ -21,13 +22,19 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self.path_of(name)))
 
-    def names(self) -> list[str]:
-        """The entries of the folder; none if it does not exist yet."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The entries that match a glob pattern; none if the folder does not exist yet."""
         if not self.has(""):
             return []
-        entries = self._files.listStatus(self._hadoop_path(self.path))
+        entries = self._files.listStatus(self._hadoop_path(self.path), self._glob(pattern))
         return [entry.getPath().getName() for entry in entries]
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken yet."""
+        paths = (self._hadoop_path(self.path_of(own)) for own in (name, new_name))
+        if self.has(new_name) or not self._files.rename(*paths):
+            raise OSError(f"Could not rename {self.path_of(name)} to {new_name}.")
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small file, which must not exist yet."""
         with closing(self._files.create(self._hadoop_path(self.path_of(name)), False)) as stream:
