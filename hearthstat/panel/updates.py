@@ -7,6 +7,8 @@ of times, and an older one never overwrites a newer one.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +22,12 @@ class PriceStore:
     """The current prices in a workspace, beside a quarantine of the rows that lacked a key."""
 
     def __init__(self, workspace: Workspace, name: str = "prices"):
-        self._prices = workspace.table(name, PRICE_KEY)
+        self._prices = workspace.table(name, PRICE_KEY, part="year(date)")
         self._quarantine = workspace.table(f"{name}_quarantine", (*PRICE_COLUMNS, "delivered_at"))
 
     def load_once(self, observations: DataFrame) -> None:
         """Make the observations the first state of the table, unless it has one."""
-        if self._prices.exists():
+        if self.exists():
             return
         never = F.lit(None).cast("timestamp_ntz")
         self._set_aside(observations.withColumn("delivered_at", never))
@@ -33,14 +35,17 @@ class PriceStore:
         self._prices.replace(resolved.withColumns({"delivered_at": never, "loaded": F.lit(True)}))
 
     def merge(self, deliveries: DataFrame) -> None:
-        """Insert new keys and replace restated values, writing only the delivered keys."""
+        """Insert and restate prices, reading only the delivered years and writing their keys."""
         self._set_aside(deliveries)
         self._prices.merge(_keyed(deliveries).withColumn("loaded", F.lit(False)), _winning_rows)
 
-    def read(self) -> DataFrame:
-        """The current prices, each with the ``status`` kept, inserted or updated."""
+    def exists(self) -> bool:
+        return self._prices.exists()
+
+    def read(self, years: Collection[int] | None = None) -> DataFrame:
+        """The current prices of all or some years, with ``status`` kept, inserted or updated."""
         status = "if(delivered_at IS NULL, 'kept', if(loaded, 'updated', 'inserted')) AS status"
-        return self._prices.read().selectExpr(*PRICE_COLUMNS, status)
+        return self._prices.read(years).selectExpr(*PRICE_COLUMNS, status)
 
     def quarantined(self) -> DataFrame:
         """The distinct rows that were set aside, with their copies in the latest batch."""

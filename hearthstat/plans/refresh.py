@@ -27,7 +27,7 @@ class RentMedians:
         """Store the panel's own rents and their medians, unless an earlier run did."""
         self._rents.load_once(self._panel.of(RENTALS).observations)
         if not self._medians.exists():
-            self._medians.replace(_medians(self._current_values()))
+            self._medians.replace(_medians(_values(self._panel.over(self._rents.read()))))
 
     def refresh(self, deliveries: DataFrame) -> None:
         """Merge the deliveries, and recompute only the metros and years that they touch.
@@ -38,7 +38,7 @@ class RentMedians:
         delivered = self._panel.over(deliveries).of(RENTALS)
         self._rents.merge(delivered.observations)
         touched = _groups(delivered)
-        fresh = _medians(join_lookup(self._current_values(), touched, METRO_YEAR, "left_semi"))
+        fresh = _medians(self._values_in(touched))
         # A group whose last value was erased is stored with nulls, which hides its old row.
         self._medians.upsert(touched.rows.join(fresh, list(METRO_YEAR), "left"))
 
@@ -46,8 +46,19 @@ class RentMedians:
         """The medians, each with its number of values and how many of those were delivered."""
         return self._medians.read().where("n_values IS NOT NULL")
 
-    def _current_values(self) -> DataFrame:
-        return metro_year_values(self._panel.over(self._rents.read()), "status")
+    def _values_in(self, groups: Staged) -> DataFrame:
+        """Only the groups' years are read, and only their metros' regions are joined."""
+        years = [row.year for row in groups.rows.select("year").distinct().collect()]
+        metros = groups.select("metro")
+        regions = self._panel.regions.narrowed(
+            lambda rows: join_lookup(rows, metros, ["metro"], "left_semi")
+        )
+        nearby = Panel(self._rents.read(years), regions, self._panel.indicators)
+        return join_lookup(_values(nearby), groups, METRO_YEAR, "left_semi")
+
+
+def _values(panel: Panel) -> DataFrame:
+    return metro_year_values(panel, "status")
 
 
 def _groups(panel: Panel) -> Staged:

@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+OUTPUT_DIR = "spark.hearthstat.outputDir"
 BROADCAST_BYTES = "spark.hearthstat.broadcastBytes"
 GROUP_ROWS = "spark.hearthstat.groupRows"
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
+from posixpath import basename
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,62 +15,94 @@ from pyspark.sql.types import StructType
 from hearthstat.operators.joins import join_null_safe
 from hearthstat.operators.staging import stage
 from hearthstat.storage.files import Folder
-from hearthstat.storage.versions import FULL, Version, VersionedFolder
+from hearthstat.storage.versions import FULL, VersionedFolder
+
+MANIFEST = "_table.json"
 
 _ADDED = "added"
 _CHANGED = "changed"
-_SCHEMA_FILE = "_schema.json"
-_MAX_CHANGE_SETS = 16
+_FOLDED = "folded"
+_FOLD_AT = 16
+
+
+class _Layer(NamedTuple):
+    """A folder of files that the table reads, and how often its rows have been folded."""
+
+    folder: str
+    kind: str
+    part: int | None
+    folds: int
 
 
 class StoredTable:
-    """The latest full version of a table, with the rows added or changed since.
+    """A table made of layers of files. The manifest of its latest version lists those in force.
 
-    An update writes only the rows that it changes. A table is either appended to, or has ``keys``
-    and is updated. Every write takes an optional ``label``, such as a stream's batch number, and
+    A table is either appended to, or has ``keys`` and is updated. An update writes only the rows
+    that it changes. ``part`` is a SQL expression that maps each key to an integer, such as its
+    year; updates then touch only the parts that they fall in. Layers are folded together once
+    there are many. Every write takes an optional ``label``, such as a stream's batch number, and
     is skipped if the table has that label already; so a repeated step changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), part: str | None = None
+    ):
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
+        self._part = part
         self.path = path
         self.keys = list(keys)
 
     def exists(self) -> bool:
-        return bool(self._folder.versions)
+        return self._folder.exists()
 
     def labels(self) -> set[str]:
         """The labels of all committed writes."""
         return {version.label for version in self._folder.versions if version.label}
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not affect the returned DataFrame."""
-        live = self._live_versions()
-        change_sets = [version for version in live if version.kind == _CHANGED]
-        rows = self._scan([version for version in live if version.kind != _CHANGED])
-        if not change_sets:
-            return rows
-        changes = self._newest_changes(change_sets)
-        return join_null_safe(rows, changes, self.keys, "left_anti").unionByName(changes)
+    def read(self, parts: Collection[int | None] | None = None) -> DataFrame:
+        """The current rows of all or some parts. Later writes do not affect the DataFrame."""
+        schema, layers = self._manifest()
+        layers = [layer for layer in layers if parts is None or layer.part in parts]
+        updates = [layer for layer in layers if layer.kind == _CHANGED]
+        updated = {layer.part for layer in updates}
+        settled = self._scan(schema, [layer for layer in layers if layer.part not in updated])
+        if not updates:
+            return settled
+        older = [layer for layer in layers if layer.part in updated and layer.kind != _CHANGED]
+        changes = self._newest_changes(schema, updates)
+        kept = join_null_safe(self._scan(schema, older), changes, self.keys, "left_anti")
+        return settled.unionByName(kept).unionByName(changes)
 
     def replace(
         self, rows: DataFrame, label: str | None = None, partition_by: str | None = None
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, FULL, label, partition_by)
+        return self._write(rows, FULL, label, self._layers(), partition_by)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add ``rows`` to the table, and return them as stored."""
-        return self._write(rows, _ADDED, label)
+        """Add ``rows`` to the table, and return them as stored.
+
+        Only layers that were folded equally often are folded together, so a row is rewritten a
+        logarithmic number of times.
+        """
+        added = self._write(rows, _ADDED, label)
+        while True:
+            last = self._layers()[-_FOLD_AT:]
+            if len(last) < _FOLD_AT or last[0].folds != last[-1].folds:
+                return added
+            self._write(self._scan(rows.schema, last), _FOLDED, replaces=last)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert ``rows``, one per key, in place of any stored rows with the same keys."""
         if not self.keys:
             raise ValueError("Only a table with keys can be updated.")
         self._write(rows, _CHANGED if self.exists() else FULL, label)
-        if len(self._live_versions()) > _MAX_CHANGE_SETS:
-            self.replace(self.read())
+        layers = self._layers()
+        depths = Counter(layer.part for layer in layers)
+        if deep := {part for part, depth in depths.items() if depth > _FOLD_AT}:
+            replaced = [layer for layer in layers if layer.part in deep]
+            self._write(self.read(deep), _FOLDED, replaces=replaced)
 
     def merge(
         self,
@@ -86,38 +120,61 @@ class StoredTable:
             key = F.xxhash64(*self.keys).alias("_key")
             incoming = stage(merged.select("*", key))
             touched = incoming.select("_key").for_join()
-            stored = self.read().select("*", key).join(touched, "_key", "left_semi")
-            merged = combine(stored.unionByName(incoming.rows))
+            nearby = self.read(self._parts_of(incoming.rows)).select("*", key)
+            merged = combine(nearby.join(touched, "_key", "left_semi").unionByName(incoming.rows))
         self.upsert(merged, label)
 
-    def _live_versions(self) -> list[Version]:
-        if not self.exists():
-            raise FileNotFoundError(f"There is no table at {self.path}.")
-        start = max((v.number for v in self._folder.versions if v.kind == FULL), default=0)
-        return [version for version in self._folder.versions if version.number >= start]
-
-    def _newest_changes(self, change_sets: Sequence[Version]) -> DataFrame:
-        if len(change_sets) == 1:
-            return self._scan(change_sets)
-        numbered = [
-            self._scan([version]).select(
-                *self.keys, F.struct("*").alias("_row"), F.lit(version.number).alias("_version")
-            )
-            for version in change_sets
-        ]
+    def _parts_of(self, rows: DataFrame) -> list[int] | None:
+        if self._part is None:
+            return None
+        return [row[0] for row in rows.selectExpr(self._part).distinct().collect()]
+
+    def _manifest(self) -> tuple[StructType, list[_Layer]]:
+        stored = json.loads(Folder(self._spark, self._folder.latest().path).read_text(MANIFEST))
+        return StructType.fromJson(stored["schema"]), [_Layer(**own) for own in stored["layers"]]
+
+    def _layers(self) -> list[_Layer]:
+        return self._manifest()[1] if self.exists() else []
+
+    def _newest_changes(self, schema: StructType, updates: Sequence[_Layer]) -> DataFrame:
+        changes = self._scan(schema, updates)
+        if len({layer.part for layer in updates}) == len(updates):
+            return changes
+        version = f"bigint(regexp_extract(_metadata.file_path, '.*/v([0-9]+)-{_CHANGED}'))"
+        numbered = changes.selectExpr(*self.keys, "struct(*) AS _row", f"{version} AS _version")
         newest = F.max_by("_row", "_version").alias("_row")
-        return reduce(DataFrame.union, numbered).groupBy(*self.keys).agg(newest).select("_row.*")
+        return numbered.groupBy(*self.keys).agg(newest).select("_row.*")
 
     def _write(
-        self, rows: DataFrame, kind: str, label: str | None, partition_by: str | None = None
+        self,
+        rows: DataFrame,
+        kind: str,
+        label: str | None = None,
+        replaces: Sequence[_Layer] = (),
+        partition_by: str | None = None,
     ) -> DataFrame:
         def write(path: str) -> None:
-            rows.write.parquet(path, partitionBy=partition_by)
-            Folder(self._spark, path).write_text(_SCHEMA_FILE, rows.schema.json())
-
-        return self._scan([self._folder.commit(write, kind, label)])
-
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        text = Folder(self._spark, versions[-1].path).read_text(_SCHEMA_FILE)
-        schema = StructType.fromJson(json.loads(text))
-        return self._spark.read.schema(schema).parquet(*[version.path for version in versions])
+            folder, name = Folder(self._spark, path), basename(path)
+            if self._part is None:
+                rows.write.parquet(path, partitionBy=partition_by)
+                written = {name: None}
+            else:
+                rows.withColumn("part", F.expr(self._part)).write.parquet(path, partitionBy="part")
+                parts = folder.names("part=*")
+                written = {f"{name}/{own}": int(own.removeprefix("part=")) for own in parts}
+            folds = replaces[0].folds + 1 if kind == _FOLDED else 0
+            layers = [layer for layer in self._layers() if layer not in replaces]
+            layers += [_Layer(own, kind, part, folds) for own, part in written.items()]
+            listed = [layer._asdict() for layer in layers]
+            manifest = {"schema": rows.schema.jsonValue(), "layers": listed}
+            folder.write_text(MANIFEST, json.dumps(manifest))
+
+        path = self._folder.commit(write, kind, label).path
+        stored = self._spark.read.schema(rows.schema).parquet(path)
+        return stored if self._part is None else stored.drop("part")
+
+    def _scan(self, schema: StructType, layers: Sequence[_Layer]) -> DataFrame:
+        if not layers:
+            return self._spark.createDataFrame([], schema).limit(0)
+        folders = [f"{self.path}/{layer.folder}" for layer in layers]
+        return self._spark.read.schema(schema).parquet(*folders)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from posixpath import basename
 
 from pyspark.sql import SparkSession
 
@@ -33,22 +34,33 @@ class Version:
 
 
 class VersionedFolder:
-    """The committed versions of one output, as they were when the folder was opened or written."""
+    """The versions of one output, as they were when the folder was opened or written.
+
+    Opening lists the folder once. A version's marker is looked for only when it matters, so
+    finding the latest one or a label costs the same however many there are.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        found = [match for match in map(_NAME.fullmatch, self._folder.names()) if match]
-        self._last_number = max((int(match["number"]) for match in found), default=0)
-        self.versions = sorted(
+        self._begun = sorted(
             Version(int(m["number"]), m["kind"], m["label"], self._folder.path_of(m.string))
-            for m in found
-            if self._folder.has(f"{m.string}/{MARKER}")
+            for m in map(_NAME.fullmatch, self._folder.names())
+            if m
         )
+        self._latest = next(filter(self._is_committed, reversed(self._begun)), None)
+
+    @property
+    def versions(self) -> list[Version]:
+        """All committed versions, oldest first."""
+        return list(filter(self._is_committed, self._begun))
+
+    def exists(self) -> bool:
+        return self._latest is not None
 
     def latest(self) -> Version:
-        if not self.versions:
+        if self._latest is None:
             raise FileNotFoundError(f"Nothing has been committed to {self._folder.path}.")
-        return self.versions[-1]
+        return self._latest
 
     def commit(
         self, write: Callable[[str], None], kind: str = FULL, label: str | None = None
@@ -57,14 +69,19 @@ class VersionedFolder:
 
         Work with a label is done once: if a version has that label, nothing is written.
         """
-        for version in self.versions:
-            if label is not None and version.label == label:
+        for version in self._begun:
+            if label is not None and version.label == label and self._is_committed(version):
                 return version
-        self._last_number += 1
-        name = f"v{self._last_number:06d}-{kind}" + ("" if label is None else f"-{label}")
+        number = self._begun[-1].number + 1 if self._begun else 1
+        name = f"v{number:06d}-{kind}" + ("" if label is None else f"-{label}")
         if not _NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits and _ . -, not {label!r}.")
-        write(self._folder.path_of(name))
+        version = Version(number, kind, label, self._folder.path_of(name))
+        self._begun.append(version)
+        write(version.path)
         self._folder.write_text(f"{name}/{MARKER}", "")
-        self.versions.append(Version(self._last_number, kind, label, self._folder.path_of(name)))
-        return self.versions[-1]
+        self._latest = version
+        return version
+
+    def _is_committed(self, version: Version) -> bool:
+        return self._folder.has(f"{basename(version.path)}/{MARKER}")

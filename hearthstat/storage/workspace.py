@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthstat.session import shared_folder
+from hearthstat.session import OUTPUT_DIR, shared_folder
 from hearthstat.storage.csv_files import write_csv
 from hearthstat.storage.table import StoredTable
 from hearthstat.storage.versions import VersionedFolder
@@ -17,20 +17,24 @@ log = logging.getLogger(__name__)
 
 
 class Workspace:
-    """Named outputs under ``path``, or under a new folder in the cluster's shared folder."""
+    """Named outputs under ``path``, by default the folder in ``spark.hearthstat.outputDir``.
+
+    With neither, the run counts as a trial and writes to a new folder in the scratch space.
+    """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
+        path = path or spark.conf.get(OUTPUT_DIR, None)
         if path is None:
             path = f"{shared_folder(spark)}/hearthstat-{uuid.uuid4().hex}"
-            log.info("Outputs go to %s", path)
+            log.info("No output folder is set; outputs go to the scratch folder %s", path)
         self.path = str(path).rstrip("/")
 
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def table(self, name: str, keys: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, self.path_of(name), keys)
+    def table(self, name: str, keys: Sequence[str] = (), part: str | None = None) -> StoredTable:
+        return StoredTable(self.spark, self.path_of(name), keys, part)
 
     def folder(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, self.path_of(name))
