@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 AREAS = ("sources", "regions", "panel", "trends", "series", "models", "streaming", "plans")
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(areas: Sequence[str] = AREAS) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of each area's ``jobs`` module."""
-    modules = [import_module(f"hearthstat.{area}.jobs") for area in AREAS]
+    modules = [import_module(f"hearthstat.{area}.jobs") for area in areas]
     return {
         name: function
         for module in modules

@@ -6,38 +6,50 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 
-from hearthstat.catalog import jobs
+from hearthstat.catalog import AREAS, jobs
+from hearthstat.panel.inputs import Inputs, Segment
 from hearthstat.session import build_session
 
-_OPTION_TYPES = {"str": str, "int": int, "float": float}
+_OPTION_KINDS = {
+    "str": {"type": str},
+    "int": {"type": int},
+    "float": {"type": float},
+    "bool": {"action": "store_true"},
+    "Sequence[str]": {"nargs": "+"},
+}
+_SEGMENT_LISTS = [field.name for field in fields(Segment)]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(areas: Sequence[str] = AREAS) -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of its plain parameters."""
     parser = argparse.ArgumentParser(prog="hearthstat", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(areas).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--save", help="write the result to this new Parquet folder")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            flag = "--" + parameter.name.replace("_", "-")
-            kind = parameter.annotation.removesuffix(" | None")
-            common = {"default": parameter.default, "help": "default: %(default)s"}
-            if kind == "bool":
-                command.add_argument(flag, action="store_true", **common)
-            elif kind in _OPTION_TYPES:
-                command.add_argument(flag, type=_OPTION_TYPES[kind], **common)
+        _, source, *parameters = inspect.signature(job).parameters.values()
+        if source.annotation == "Source":
+            _add_input_options(command)
+        for parameter in parameters:
+            if kind := _OPTION_KINDS.get(parameter.annotation.removesuffix(" | None")):
+                flag, usage = "--" + parameter.name.replace("_", "-"), "default: %(default)s"
+                command.add_argument(flag, default=parameter.default, help=usage, **kind)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, areas: Sequence[str] = AREAS) -> None:
     """Run the named job, and save its result or show its first rows."""
-    options = vars(build_parser().parse_args(argv))
-    job, save, master = jobs()[options.pop("job")], options.pop("save"), options.pop("master")
+    options = vars(build_parser(areas).parse_args(argv))
+    job, save, master = jobs(areas)[options.pop("job")], options.pop("save"), options.pop("master")
+    if "regions_from" in options:
+        segment = Segment(*map(options.pop, _SEGMENT_LISTS))
+        stored = options.pop("prices_from"), options.pop("regions_from")
+        options["data_dir"] = Inputs(options["data_dir"], *stored, segment)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("hearthstat").setLevel(logging.INFO)
     result = job(build_session(master), **options)
@@ -45,3 +57,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(save)
     else:
         result.show(truncate=40)
+
+
+def _add_input_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--prices-from", help="use the prices that a job stored in this folder")
+    command.add_argument("--regions-from", help="use the clean regions stored in this folder")
+    for name in _SEGMENT_LISTS:
+        command.add_argument(f"--{name}", nargs="+", help=f"run on these {name} only")

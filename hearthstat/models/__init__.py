@@ -3,4 +3,5 @@
 No predictor varies within a series, so the rows are reduced to tallies before anything is fitted.
 Least squares on the tallies, weighted by their row counts, equals least squares on the rows. The
 observations are read once, and the iterations of a fit cost the same for any number of them.
+Only the random forest, whose trees resample single rows, is given the rows.
 """

@@ -7,31 +7,22 @@ The same statistics follow from the tallies, and here the labels stay in a distr
 from __future__ import annotations
 
 import json
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
 from operator import methodcaller
 from typing import NamedTuple
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hearthstat.models.tallies import LABELS, NUMBERS
 from hearthstat.operators.joins import join_lookup
 from hearthstat.operators.ranking import number_rows
-from hearthstat.operators.staging import Staged, stage
+from hearthstat.operators.staging import Staged, checkpoint, stage
 from hearthstat.storage.files import Folder
 
-log = logging.getLogger(__name__)
-
-# MLlib sends one coefficient per slot to every task, so a block's width is bounded. It is far
-# above the number of US places; should a feature have more labels still, they share slots.
-MAX_BLOCK_WIDTH = 1 << 20
-
 
 class Scale(NamedTuple):
     """What replaces a missing number, and the sample standard deviation once it has."""
@@ -61,8 +52,6 @@ class Encoding:
         """Learn from tallies, which are read several times and so should be checkpointed."""
         counts = stage(_label_counts(tallies, labels))
         sizes = dict(counts.rows.groupBy("feature").count().collect())
-        if max(sizes.values(), default=0) > MAX_BLOCK_WIDTH:
-            log.warning("Some labels will share one-hot slots; labels per feature: %s", sizes)
         indexed = number_rows(counts, "feature", [F.desc("n_rows"), "label"], "label_index")
         mean_value, scales = _learn_numbers(tallies, numbers)
         return cls(stage(indexed), {f: sizes.get(f, 0) for f in labels}, scales, mean_value)
@@ -74,7 +63,7 @@ class Encoding:
     @property
     def width(self) -> int:
         """The length of a one-hot vector."""
-        return self._block_starts()[-1] + len(self.scales)
+        return sum(self.n_labels.values()) + len(self.scales)
 
     def only(self, predictors: Sequence[str]) -> Encoding:
         """The same encoding for some of its predictors."""
@@ -98,17 +87,17 @@ class Encoding:
 
         A null or unseen label leaves its block zero.
         """
-        *starts, first_number = self._block_starts()
-        slots = [
-            f"{start} + _{feature} % {MAX_BLOCK_WIDTH}"
-            for feature, start in zip(self.n_labels, starts, strict=True)
-        ]
-        slots += map(str, range(first_number, self.width))
-        indices = F.expr(f"array_compact(CAST(array({', '.join(slots)}) AS array<int>))")
-        ones = F.array_repeat(F.lit(1.0), F.size(indices) - len(self.scales))
-        values = F.concat(ones, F.array(*map(self.scaled, self.scales)))
-        features = _as_features(_sparse_vector(self.width, indices, values), self.width)
-        return self._look_up(rows, "label_index").select(*rows.columns, features)
+        sizes = {feature: n for feature, n in self.n_labels.items() if n}
+        indexes = [_as_category(f"_{feature}", n) for feature, n in sizes.items()]
+        numbers = {f"_{number}": self.scaled(number) for number in self.scales}
+        found = self._look_up(rows, "label_index").select(*rows.columns, *indexes)
+        blocks = [f"_{feature}_block" for feature in sizes]
+        if blocks:
+            encoder = OneHotEncoder(inputCols=[f"_{name}" for name in sizes], outputCols=blocks)
+            found = encoder.fit(found).transform(found)
+        assembler = VectorAssembler(inputCols=[*blocks, *numbers], outputCol="_vector")
+        assembled = assembler.setHandleInvalid("keep").transform(found.withColumns(numbers))
+        return assembled.select(*rows.columns, _as_features(F.col("_vector"), self.width))
 
     def label_means(self, rows: DataFrame) -> DataFrame:
         """Add dense ``features``, with each label as its mean training value.
@@ -141,10 +130,6 @@ class Encoding:
         labels = stage(spark.read.parquet(folder.path_of("labels")))
         return cls(labels, learned["n_labels"], scales, learned["mean_value"])
 
-    def _block_starts(self) -> list[int]:
-        """Where each label's block starts, and last where the numbers start."""
-        return [0, *accumulate(min(n, MAX_BLOCK_WIDTH) for n in self.n_labels.values())]
-
     def _look_up(self, rows: DataFrame, column: str) -> DataFrame:
         """Add that column of the label table for each feature, as ``_<feature>``.
 
@@ -155,6 +140,8 @@ class Encoding:
         for feature in self.n_labels:
             lookup = entries.narrowed(methodcaller("toDF", f"_{feature}_key", f"_{feature}"))
             found = join_lookup(found, lookup, [f"_{feature}_key"], "left")
+            if not lookup.fits_broadcast:
+                found = checkpoint(found)
         return found
 
 
@@ -169,13 +156,14 @@ def label_index(encoding: Encoding, tallies: DataFrame) -> DataFrame:
 
 
 def vector_entries(encoded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per non-zero ``slot`` of each sparse vector, with its ``entry`` and the ``width``."""
+    """One row per non-zero ``slot`` of each vector, with its ``entry`` and the ``width``."""
+    slots = "coalesce(vector.indices, transform(vector.values, (entry, slot) -> slot))"
     return (
         encoded.select(*keys, F.unwrap_udt("features").alias("vector"))
         .selectExpr(
             *keys,
-            "inline(arrays_zip(vector.indices, vector.values)) AS (slot, entry)",
-            "vector.size AS width",
+            f"inline(arrays_zip({slots}, vector.values)) AS (slot, entry)",
+            "coalesce(vector.size, size(vector.values)) AS width",
         )
         .where("entry <> 0")
     )
@@ -222,12 +210,10 @@ def _imputed(number: str, fill: float) -> str:
     return f"coalesce(nanvl(double({number}), NULL), {float(fill)!r}D)"
 
 
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """Build a sparse vector inside the JVM, by parsing the struct in which MLlib stores one."""
-    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
-    stored = F.struct(*[field.alias(name) for name, field in fields.items()])
-    text = F.to_json(F.struct(stored.alias("vector")))
-    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+def _as_category(index: str, n_labels: int) -> Column:
+    """A label index with one more for null. Its size is recorded, so the encoder runs no job."""
+    metadata = {"ml_attr": {"type": "nominal", "num_vals": n_labels + 1}}
+    return F.coalesce(index, F.lit(n_labels)).cast("double").alias(index, metadata=metadata)
 
 
 def _as_features(vector: Column, size: int) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
@@ -45,6 +46,9 @@ from hearthstat.operators.staging import checkpoint
 from hearthstat.panel.prices import SERIES
 from hearthstat.panel.star import Panel
 
+log = logging.getLogger(__name__)
+
+_CONVERGENCE_TOLERANCE = 1e-8
 _COARSE_TO_FINE = ("indicator_id", "state", "county", "city", "zip_code")
 
 PENALTIES = (("none", 0.0), ("ridge", 0.1), ("ridge", 10.0), ("lasso", 0.1), ("lasso", 10.0))
@@ -86,11 +90,12 @@ def errors_by_state(panel: Panel) -> DataFrame:
 
 
 def _standard_predictions(panel: Panel) -> dict[str, DataFrame]:
-    cells = _split_cells(panel)
-    training = cells.where(TRAIN)
-    encoding = Encoding.learn(training)
+    by_value = _split_cells(panel, *FOREST.tally_keys)
+    cells = checkpoint(pool(by_value, *PREDICTORS, "split"))
+    encoding = Encoding.learn(cells.where(TRAIN))
 
     def predict(recipe: Recipe) -> DataFrame:
+        training = (by_value if recipe.tally_keys else cells).where(TRAIN)
         return fit_model(recipe, training, encoding).predict(cells)
 
     linear, forest = map_concurrently(cells.sparkSession, predict, [LINEAR, FOREST])
@@ -118,7 +123,7 @@ def compare_feature_sets(panel: Panel) -> DataFrame:
         return {
             "feature_set": predictors[-1] if n_labels else "numeric",
             "n_features": best_fit.encoding.width,
-            **_score(best_fit, cells, row_count("n_rows"), rmse("fit_rmse")),
+            **_least_error(best_fit, cells),
             **_score(trained, cells.where(TEST), rmse("test_rmse")),
         }
 
@@ -220,8 +225,9 @@ def search_alternatives(panel: Panel) -> DataFrame:
     rows = split_rows(split_input(panel), {"fit": 3, "validation": 1}, SEED + 1, "part")
     rows = rows.withColumns({"split": F.expr(f"if({TRAIN}, part, split)"), "year": F.year("date")})
     logs = {f"log_{number}": F.log1p(number) for number in NUMBERS}
+    keys = ("year", *FOREST.tally_keys)
     cells = checkpoint(
-        pool(tally_split(rows, panel, "year"), *PREDICTORS, "year", "split").withColumns(logs)
+        pool(tally_split(rows, panel, *keys), *PREDICTORS, "split", *keys).withColumns(logs)
     )
     training = cells.where("split = 'fit'")
     encoding = Encoding.learn(training, (*LABELS, "year"), (*NUMBERS, *_LOG_NUMBERS))
@@ -247,9 +253,27 @@ def search_alternatives(panel: Panel) -> DataFrame:
     )
 
 
-def _split_cells(panel: Panel) -> DataFrame:
-    """Tallies by predictors and side of the standard split."""
-    return checkpoint(pool(tally_split(split_input(panel), panel), *PREDICTORS, "split"))
+def _split_cells(panel: Panel, *keys: str) -> DataFrame:
+    """Tallies by predictors, side of the standard split and further ``keys``."""
+    tallies = tally_split(split_input(panel), panel, *keys)
+    return checkpoint(pool(tallies, *PREDICTORS, "split", *keys))
+
+
+def _least_error(model: PriceModel, tallies: DataFrame) -> dict:
+    """Score a model that should be the exact least-squares fit, and warn if it is not.
+
+    At the minimum the residuals of each label add up to zero. Otherwise moving that label's
+    coefficient alone would take the square of their sum, over their number, off the squared error.
+    """
+    predicted = checkpoint(model.predict(tallies))
+    scores = predicted.agg(row_count("n_rows"), rmse("fit_rmse")).first()
+    labels = list(model.encoding.n_labels)
+    by_label = predicted.groupingSets([[], *([label] for label in labels)], *labels)
+    gains = by_label.agg(F.expr("pow(sum(total - n * prediction), 2) / sum(n) AS gain"))
+    [gain] = gains.agg(F.max("gain")).first()
+    if gain and gain > _CONVERGENCE_TOLERANCE * scores.n_rows * max(scores.fit_rmse, 1) ** 2:
+        log.warning("The fit to %s stopped short of the least error.", model.encoding.predictors)
+    return scores.asDict()
 
 
 def _score(model: PriceModel, tallies: DataFrame, *aggregates: Column) -> dict:

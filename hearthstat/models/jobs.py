@@ -7,33 +7,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthstat.models import density, experiments, scoring, tallies
+from hearthstat.models import coverage, density, experiments, scoring, tallies
 from hearthstat.models.encoding import Encoding, label_index, vector_entries
-from hearthstat.models.regression import FOREST, LINEAR, PriceModel, fit_model
-from hearthstat.operators.copies import number_copies
+from hearthstat.models.regression import FOREST, LINEAR, fit_model
+from hearthstat.operators.parallel import map_concurrently
 from hearthstat.operators.staging import checkpoint
+from hearthstat.panel.inputs import Inputs, Source
 from hearthstat.panel.prices import HOME_VALUES, PRICE_COLUMNS, RENTALS, SERIES
 from hearthstat.panel.star import MODEL_COLUMNS, Panel
-from hearthstat.sources.tables import Tables
 from hearthstat.storage.workspace import Workspace
 
 
-def _rentals(spark: SparkSession, data_dir: str) -> Panel:
+def _rentals(spark: SparkSession, data_dir: Source) -> Panel:
     return Panel.load(spark, data_dir).of(RENTALS)
 
 
-def _rent_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+def _deliveries(spark: SparkSession, data_dir: Source) -> DataFrame:
+    return Inputs.of(data_dir).tables(spark)["observation_updates"].select(*PRICE_COLUMNS)
+
+
+def _rent_tallies(spark: SparkSession, data_dir: Source) -> DataFrame:
     return checkpoint(tallies.tally_panel(_rentals(spark, data_dir)))
 
 
-def rent_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_model_input(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Give the rentals that have a state, a density and a value, without the sparse metro."""
     return _rentals(spark, data_dir).complete().rows(MODEL_COLUMNS)
 
 
 def rent_train_test_split(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     train_weight: float = 0.8,
     test_weight: float = 0.2,
     seed: int = tallies.SEED,
@@ -41,17 +45,17 @@ def rent_train_test_split(
     """Split the model input into training and test rows, at random but repeatably."""
     weights = {"train": train_weight, "test": test_weight}
     rows = tallies.split_input(_rentals(spark, data_dir), weights, seed)
-    return number_copies(rows, "copy").drop("copy")
+    return rows.select(*PRICE_COLUMNS, "split")
 
 
-def rent_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_label_index(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Number each predictor's labels by falling frequency, plus one index for null and unseen."""
     rents = _rent_tallies(spark, data_dir)
     return label_index(Encoding.learn(rents, numbers=()), rents)
 
 
 def rent_numeric_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Fill and scale each region's population and density, and store what was learned."""
     rents = _rent_tallies(spark, data_dir)
@@ -67,7 +71,7 @@ def rent_numeric_features(
 
 
 def rent_feature_vectors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: Source, out_dir: str | None = None
 ) -> DataFrame:
     """List the non-zero entries of each rent series' feature vector, and store the encoding."""
     rents = _rent_tallies(spark, data_dir)
@@ -76,19 +80,25 @@ def rent_feature_vectors(
     return vector_entries(encoding.one_hot(rents), SERIES)
 
 
-def rent_model_linear(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rent_model_linear(
+    spark: SparkSession, data_dir: Source, out_dir: str | None = None
+) -> DataFrame:
     """Train and store the linear rent model with its test error, and predict every row."""
     rentals, workspace = _rentals(spark, data_dir), Workspace(spark, out_dir)
     return scoring.train_and_predict_rows(LINEAR, rentals, workspace, "rent_model_linear")
 
 
-def rent_model_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rent_model_forest(
+    spark: SparkSession, data_dir: Source, out_dir: str | None = None
+) -> DataFrame:
     """Train and store the random-forest rent model with its test error, and predict every row."""
     rentals, workspace = _rentals(spark, data_dir), Workspace(spark, out_dir)
     return scoring.train_and_predict_rows(FOREST, rentals, workspace, "rent_model_forest")
 
 
-def home_value_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def home_value_model(
+    spark: SparkSession, data_dir: Source, out_dir: str | None = None
+) -> DataFrame:
     """Train and store the linear model on all home values, and predict each series."""
     homes = Panel.load(spark, data_dir).of(HOME_VALUES)
     split = tallies.tally_split(tallies.split_input(homes), homes)
@@ -105,40 +115,90 @@ def home_value_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def rent_model_batch_scoring(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, refit: bool = False
+    spark: SparkSession,
+    data_dir: Source,
+    out_dir: str | None = None,
+    refit: bool = False,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Score newly delivered rentals with the saved linear model, and store the scores.
+    """Score newly delivered rentals with a saved model, and store the scores.
 
-    The model is fitted to all stored rentals and saved first if there is none yet, or on ``refit``.
+    ``model_dir`` names any saved rent model. The default is a linear one of this job's own, which
+    is fitted to all stored rentals and saved first if there is none yet, or on ``refit``.
     """
     rentals, workspace = _rentals(spark, data_dir), Workspace(spark, out_dir)
-    saved = workspace.folder("rent_scoring_model")
-    if refit or not saved.versions:
-        saved.commit(fit_model(LINEAR, tallies.tally_panel(rentals)).save)
-    model = PriceModel.load(spark, saved.latest().path)
-    delivered = Tables(spark, data_dir)["observation_updates"].select(*PRICE_COLUMNS)
-    scores = scoring.score_rows(model, rentals.over(delivered).of(RENTALS))
+    if model_dir is None:
+        saved = workspace.folder("rent_scoring_model")
+        if refit or not saved.exists():
+            saved.commit(fit_model(LINEAR, tallies.tally_panel(rentals)).save)
+        model_dir = saved.latest().path
+    delivered = rentals.over(_deliveries(spark, data_dir)).of(RENTALS)
+    scores = scoring.score_rows(scoring.load_saved(spark, model_dir), delivered)
     return workspace.table("rent_scores").replace(scores)
 
 
-def rent_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_rent_models_scoring(
+    spark: SparkSession,
+    data_dir: Source,
+    out_dir: str | None = None,
+    model_dirs: Sequence[str] | None = None,
+) -> DataFrame:
+    """Score newly delivered rentals with several saved models, and store scores and errors.
+
+    ``model_dirs`` names the models; the stored prices are then not read. By default they are the
+    linear, the forest and the tuned model in ``out_dir``, each trained first if it is not there.
+    """
+    workspace = Workspace(spark, out_dir)
+    if model_dirs is None:
+        trainers = {
+            "rent_model_linear": rent_model_linear,
+            "rent_model_forest": rent_model_forest,
+            "rent_model_tuned": rent_model_tuning,
+        }
+        absent = [job for name, job in trainers.items() if not workspace.folder(name).exists()]
+        map_concurrently(spark, lambda job: job(spark, data_dir, workspace.path), absent)
+        model_dirs = [workspace.path_of(name) for name in trainers]
+
+    names = [path.rstrip("/").rpartition("/")[2].removeprefix("rent_model_") for path in model_dirs]
+    if not names or len(set(names)) < len(names):
+        raise ValueError(f"Give one or more models in differently named folders, not {model_dirs}.")
+    models = map_concurrently(spark, lambda path: scoring.load_saved(spark, path), model_dirs)
+    delivered = Panel.around(_deliveries(spark, data_dir), data_dir).of(RENTALS)
+    scores = scoring.score_with_each(dict(zip(names, models)), delivered)
+    stored = workspace.table("saved_model_scores").replace(scores)
+    workspace.table("saved_model_errors").replace(scoring.errors_by_model(stored))
+    return stored
+
+
+def uncovered_region_rent_estimates(
+    spark: SparkSession, data_dir: Source, out_dir: str | None = None, seed: int = tallies.SEED
+) -> DataFrame:
+    """Estimate yearly rents where only home values are published, and test on held-out regions."""
+    workspace = Workspace(spark, out_dir)
+    estimates = coverage.estimate_rents(Panel.load(spark, data_dir), seed)
+    stored = workspace.table("rent_estimates").replace(estimates)
+    workspace.table("rent_estimate_errors").replace(coverage.errors_by_split(stored))
+    return stored
+
+
+def rent_model_comparison(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Compare the linear model, the forest and the training mean on one shared split."""
     return experiments.compare_models(_rentals(spark, data_dir))
 
 
-def rent_model_errors_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_model_errors_by_state(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Break the rent models' test error down by state, to show where each goes wrong."""
     return experiments.errors_by_state(_rentals(spark, data_dir))
 
 
-def rent_feature_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_feature_subsets(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Show how much each level of geography improves the linear rent model."""
     return experiments.compare_feature_sets(_rentals(spark, data_dir))
 
 
 def rent_model_tuning(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     out_dir: str | None = None,
     candidates: Sequence[tuple[str, float]] = experiments.PENALTIES,
     n_folds: int = 3,
@@ -149,16 +209,16 @@ def rent_model_tuning(
     return report
 
 
-def rent_model_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_model_time_backtest(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Measure how well the linear rent model predicts each year from the years before it."""
     return experiments.backtest_by_year(_rentals(spark, data_dir))
 
 
-def rent_model_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_model_alternatives(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Search other scalings and model families for a better rent model."""
     return experiments.search_alternatives(_rentals(spark, data_dir))
 
 
-def rent_density_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_density_regression(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Fit rent to the population density of ZIP codes within each state."""
     return density.density_lines(_rentals(spark, data_dir))

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.models.encoding import Encoding
 from hearthstat.models.tallies import PREDICTORS, SEED, pool
+from hearthstat.operators.copies import COPIES, number_copies
 from hearthstat.operators.parallel import map_concurrently
-from hearthstat.operators.staging import checkpoint, fixed_layout, stage
+from hearthstat.operators.staging import Staged, checkpoint, fixed_layout, stage
 from hearthstat.storage.files import Folder
 
 
@@ -29,17 +30,21 @@ class _Family(NamedTuple):
     estimator: type[Estimator]
     model: type[Model]
     encode: Callable[[Encoding, DataFrame], DataFrame]
-    shares: int = 1
+    tally_keys: tuple[str, ...] = ()
 
 
-# A forest resamples its examples. A tally enters it as several equal shares, so that, as in a
-# bootstrap of the rows themselves, a tree hardly ever misses a whole series.
+# A forest draws a bootstrap sample of single rows for each tree, so its tallies keep values apart.
 _FAMILIES = {
     "linear": _Family(LinearRegression, LinearRegressionModel, Encoding.one_hot),
-    "forest": _Family(RandomForestRegressor, RandomForestRegressionModel, Encoding.label_means, 8),
+    "forest": _Family(
+        RandomForestRegressor, RandomForestRegressionModel, Encoding.label_means, ("value",)
+    ),
     "boosted": _Family(GBTRegressor, GBTRegressionModel, Encoding.label_means),
 }
 
+# Up to this many slots, the matrix of all pairs of slots is small enough for the direct solver.
+_DIRECT_SOLVER_SLOTS = 2048
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -49,13 +54,19 @@ class Recipe:
     parameters: Mapping[str, object] = field(default_factory=dict)
     log_target: bool = False
 
+    @property
+    def tally_keys(self) -> tuple[str, ...]:
+        """What the tallies for this recipe must be grouped by, beyond the predictors."""
+        return _FAMILIES[self.family].tally_keys
+
     def changed(self, **parameters: object) -> Recipe:
         return replace(self, parameters={**self.parameters, **parameters})
 
 
 # L-BFGS keeps the features sparse; the direct solver needs a dense matrix of all pairs of slots.
+# It takes one pass where L-BFGS takes one per iteration, so "auto" prefers it for narrow vectors.
 LINEAR = Recipe("linear", {"solver": "l-bfgs", "maxIter": 10})
-CONVERGED_LINEAR = LINEAR.changed(maxIter=100_000)
+CONVERGED_LINEAR = LINEAR.changed(solver="auto", maxIter=100_000)
 EXACT_LINEAR = CONVERGED_LINEAR.changed(tol=1e-10)
 FOREST = Recipe("forest", {"numTrees": 20, "maxDepth": 5, "seed": SEED})
 BOOSTED = Recipe("boosted", {"maxIter": 12, "maxDepth": 4, "stepSize": 0.2, "seed": SEED})
@@ -111,28 +122,38 @@ def fit_models(
 ) -> list[PriceModel]:
     """Fit recipes of one family side by side, to examples that are prepared once.
 
-    An example stands for all rows with the same predictors, so their number follows the number of
-    places and indicators rather than that of regions or observations.
+    The tallies must be grouped by the recipes' ``tally_keys`` too.
     """
-    cells = stage(pool(tallies, *(encoding.predictors if encoding else PREDICTORS)))
+    [family] = {_FAMILIES[recipe.family] for recipe in recipes}
+    predictors = encoding.predictors if encoding else PREDICTORS
+    cells = stage(pool(tallies, *predictors, *family.tally_keys))
     encoding = encoding or Encoding.learn(cells.rows)
     if cells.n_rows == 0:
         return [PriceModel(recipe, encoding, None) for recipe in recipes]
-    [family] = {_FAMILIES[recipe.family] for recipe in recipes}
-    encoded = fixed_layout(family.encode(encoding, cells.rows), cells.n_rows, encoding.predictors)
-    n_shares = f"int(least(n, {family.shares}))"
     examples = checkpoint(
-        encoded.selectExpr(
-            "features",
-            "total / n AS mean",
-            "ln(greatest(total / n, 1)) AS log_mean",
-            f"explode(array_repeat(n / {n_shares}, {n_shares})) AS weight",
+        _examples(family, cells, encoding).selectExpr(
+            "features", "target", "ln(greatest(target, 1)) AS log_target", "weight"
         )
     )
 
     def fit(recipe: Recipe) -> PriceModel:
-        target = "log_mean" if recipe.log_target else "mean"
+        target = "log_target" if recipe.log_target else "target"
         estimator = family.estimator(labelCol=target, weightCol="weight", **recipe.parameters)
+        if recipe.parameters.get("solver") == "auto" and encoding.width > _DIRECT_SOLVER_SLOTS:
+            estimator.setSolver("l-bfgs")
         return PriceModel(recipe, encoding, estimator.fit(examples))
 
     return map_concurrently(tallies.sparkSession, fit, recipes)
+
+
+def _examples(family: _Family, cells: Staged, encoding: Encoding) -> DataFrame:
+    """One example per row for a family that resamples them; else one per cell, with its weight."""
+    encoded = family.encode(encoding, cells.rows)
+    if not family.tally_keys:
+        laid_out = fixed_layout(encoded, cells.n_rows, encoding.predictors)
+        return laid_out.selectExpr("features", "total / n AS target", "n AS weight")
+    [n_rows] = cells.rows.selectExpr("sum(n)").first()
+    cell = f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in encoding.predictors)})"
+    counted = encoded.selectExpr("features", "value AS target", f"{cell} AS cell", f"n AS {COPIES}")
+    rows = fixed_layout(number_copies(counted, "copy"), n_rows, ["cell", "target", "copy"])
+    return rows.selectExpr("features", "target", "1 AS weight")

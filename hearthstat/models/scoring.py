@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthstat.models.regression import PriceModel, Recipe, fit_model
 from hearthstat.models.tallies import (
     PREDICTORS,
     TEST,
     TRAIN,
+    pool,
     rmse,
     row_count,
     split_input,
     tally_split,
     with_predictors,
 )
-from hearthstat.operators.copies import COPIES, expand_copies, number_copies
+from hearthstat.operators.copies import COPIES, expand_copies
 from hearthstat.operators.joins import join_lookup
 from hearthstat.operators.staging import checkpoint, stage
 from hearthstat.panel.prices import PRICE_COLUMNS, SERIES
 from hearthstat.panel.star import Panel
+from hearthstat.storage.versions import VersionedFolder
 from hearthstat.storage.workspace import Workspace
 
 
@@ -35,11 +41,12 @@ def split_errors(predicted: DataFrame) -> DataFrame:
 
 
 def train(recipe: Recipe, tallies: DataFrame, workspace: Workspace, name: str) -> DataFrame:
-    """Fit to the training side, store the model and its errors, and predict for all tallies."""
+    """Fit to the training side, store the model and its errors, and predict for each series."""
     tallies = checkpoint(tallies)
     model = fit_model(recipe, tallies.where(TRAIN))
     workspace.folder(name).commit(model.save)
-    predicted = checkpoint(model.predict(tallies).drop(*PREDICTORS[1:]))
+    by_series = pool(tallies, "region_id", *PREDICTORS, "split")
+    predicted = checkpoint(model.predict(by_series).drop(*PREDICTORS[1:]))
     workspace.table(f"{name}_errors").replace(split_errors(predicted))
     return predicted
 
@@ -48,19 +55,47 @@ def train_and_predict_rows(
     recipe: Recipe, panel: Panel, workspace: Workspace, name: str
 ) -> DataFrame:
     """``train`` on the standard split, and give every complete row its split and prediction."""
-    rows = checkpoint(split_input(panel))
-    predicted = train(recipe, tally_split(rows, panel), workspace, name)
+    rows = split_input(panel)
+    predicted = train(recipe, tally_split(rows, panel, *recipe.tally_keys), workspace, name)
     by_series = stage(predicted.select(*SERIES, "prediction").distinct())
-    scored = number_copies(join_lookup(rows, by_series, SERIES), "copy")
-    return scored.select(*PRICE_COLUMNS, "split", "prediction")
+    return join_lookup(rows, by_series, SERIES).select(*PRICE_COLUMNS, "split", "prediction")
+
+
+def load_saved(spark: SparkSession, path: str) -> PriceModel:
+    """The latest version of a model that a job stored at ``path``, or the version at ``path``."""
+    saved = VersionedFolder(spark, path)
+    return PriceModel.load(spark, saved.latest().path if saved.exists() else path)
 
 
 def score_rows(model: PriceModel, panel: Panel) -> DataFrame:
     """Predict every complete row of a panel, and flag the ZIP codes that the model never saw."""
-    prices = panel.complete().observations
-    series = checkpoint(with_predictors(prices.select(*SERIES).distinct(), panel))
-    predicted = model.predict(model.encoding.flag_unseen(series, "zip_code", "new_zip"))
-    by_series = stage(predicted.select(*SERIES, "new_zip", "prediction", COPIES))
-    return expand_copies(join_lookup(prices, by_series, SERIES)).selectExpr(
-        *PRICE_COLUMNS, "new_zip", "prediction", "value - prediction AS residual"
-    )
+    flagged = model.encoding.flag_unseen(_series_of(panel), "zip_code", "new_zip")
+    scored = _carried_to_rows(model.predict(flagged), panel, "new_zip")
+    return scored.withColumn("residual", F.expr("value - prediction"))
+
+
+def score_with_each(models: Mapping[str, PriceModel], panel: Panel) -> DataFrame:
+    """One row per ``model`` and complete row of a panel. All share one pass over the rows."""
+    series = _series_of(panel)
+    predicted = [
+        model.predict(series).withColumn("model", F.lit(name)) for name, model in models.items()
+    ]
+    scored = _carried_to_rows(reduce(DataFrame.unionByName, predicted), panel, "model")
+    return scored.select("model", *PRICE_COLUMNS, "prediction")
+
+
+def errors_by_model(scored: DataFrame) -> DataFrame:
+    """Each model's root mean squared error on the rows of ``score_with_each``."""
+    error = "sqrt(avg(pow(value - prediction, 2))) AS rmse"
+    return scored.groupBy("model").agg(F.expr("count(*) AS n_rows"), F.expr(error))
+
+
+def _series_of(panel: Panel) -> DataFrame:
+    series = panel.complete().observations.select(*SERIES).distinct()
+    return checkpoint(with_predictors(series, panel))
+
+
+def _carried_to_rows(predicted: DataFrame, panel: Panel, detail: str) -> DataFrame:
+    by_series = stage(predicted.select(*SERIES, detail, "prediction", COPIES))
+    scored = join_lookup(panel.complete().observations, by_series, SERIES)
+    return expand_copies(scored).select(*PRICE_COLUMNS, detail, "prediction")

@@ -26,27 +26,27 @@ TEST = "split = 'test'"
 def split_input(
     panel: Panel, weights: Mapping[str, float] = SPLIT_WEIGHTS, seed: int = SEED
 ) -> DataFrame:
-    """The prices of the panel's complete rows, as counted rows with their ``split``."""
-    return split_rows(panel.complete().counted_rows(*PRICE_COLUMNS), weights, seed)
+    """The prices of the panel's complete rows, with their ``row_key`` and their ``split``."""
+    return split_rows(panel.complete().keyed_rows(PRICE_COLUMNS), weights, seed)
 
 
 def tally_panel(panel: Panel, *keys: str) -> DataFrame:
     """Tally the panel's complete rows by series and further ``keys``, with the predictors."""
-    tallies = _tally(panel.complete().observations, "1L", *keys)
+    tallies = _tally(panel.complete().observations, *keys)
     multiplied = {name: F.expr(f"{name} * {COPIES}") for name in TALLY}
     return with_predictors(tallies, panel).withColumns(multiplied).drop(COPIES)
 
 
 def tally_split(rows: DataFrame, panel: Panel, *keys: str) -> DataFrame:
     """Tally the rows of ``split_input`` by series, split and ``keys``, with the predictors."""
-    return with_predictors(_tally(rows, COPIES, "split", *keys), panel).drop(COPIES)
+    return with_predictors(_tally(rows, "split", *keys), panel).drop(COPIES)
 
 
-def _tally(rows: DataFrame, weight: str, *keys: str) -> DataFrame:
+def _tally(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*SERIES, *keys).agg(
-        F.expr(f"sum({weight}) AS n"),
-        F.expr(f"sum({weight} * value) AS total"),
-        F.expr(f"sum({weight} * value * value) AS squares"),
+        F.expr("count(*) AS n"),
+        F.expr("sum(value) AS total"),
+        F.expr("sum(value * value) AS squares"),
     )
 
 

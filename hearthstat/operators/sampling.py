@@ -1,55 +1,52 @@
-"""Random samples and splits that depend only on the rows and the seed.
+"""Random samples and splits that depend only on the input and the seed.
 
 ``DataFrame.sample`` and ``randomSplit`` draw by position within a partition, so their result
-changes with the file layout, the cluster size and even a retried shuffle. These draw from a hash
-of the row instead, and tell the copies of a repeated row apart by counting them first.
+changes with the size of the cluster and even with a retried shuffle. These draw from a hash in
+the column ``row_key``, which differs even between the copies of a repeated row. Rows that come
+with it are drawn where they lie. Others are first counted, which takes a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.functions.values import uniform_draw
-from hearthstat.operators.copies import COPIES, count_copies, number_copies
+from hearthstat.operators.copies import count_copies, number_copies
 
+ROW_KEY = "row_key"
 
-def sample_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep every row, and every copy of a repeated row, independently with chance ``fraction``."""
-    return sample_distinct(number_copies(count_copies(rows), "_copy"), fraction, seed).drop("_copy")
 
+def with_row_keys(rows: DataFrame) -> DataFrame:
+    """The rows with a ``row_key``; one that they lack hashes the row and its number as a copy."""
+    if ROW_KEY in rows.columns:
+        return rows
+    numbered = number_copies(count_copies(rows), ROW_KEY)
+    return numbered.withColumn(ROW_KEY, F.xxhash64(*numbered.columns))
 
-def sample_distinct(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """``sample_rows`` without its shuffle, for rows that are known to differ from each other."""
+
+def sample_rows(rows: DataFrame, fraction: float, seed: int, *within: str) -> DataFrame:
+    """Keep every row, and every copy of a repeated row, independently with chance ``fraction``.
+
+    Rows with the same key are drawn independently if they differ in the columns ``within``.
+    """
     if not 0 <= fraction <= 1:
         raise ValueError(f"The fraction must lie between 0 and 1, not {fraction}.")
-    return rows.where(uniform_draw(seed, *rows.columns) < fraction)
+    drawn = with_row_keys(rows).where(uniform_draw(seed, ROW_KEY, *within) < fraction)
+    return drawn.select(*rows.columns)
 
 
 def split_rows(
     rows: DataFrame, weights: Mapping[str | int, float], seed: int, name: str = "split"
 ) -> DataFrame:
-    """Deal the rows out to the parts in ``weights``, as counted rows with the part in ``name``.
-
-    The n copies of a row lie evenly spaced on the unit interval, shifted by one random offset,
-    and each part takes those in its stretch. So every copy has the right chance of each part,
-    and the shares hold even if one row makes up much of the table.
-    """
+    """Add ``name``: one of the parts in ``weights``, drawn independently for each row and copy."""
     if not weights or min(weights.values()) < 0 or not any(weights.values()):
         raise ValueError(f"The weights must be non-negative and not all zero: {dict(weights)}")
-    running = list(accumulate(weights.values(), initial=0))
-    edges = [f"ceil({COPIES} * {edge / running[-1]!r}D - _offset)" for edge in running[:-1]]
-    parts = [
-        F.struct(F.lit(part).alias(name), F.expr(f"{end} - {start} AS {COPIES}"))
-        for part, (start, end) in zip(weights, pairwise([*edges, COPIES]), strict=True)
-    ]
-    columns = [column for column in rows.columns if column != COPIES]
-    return (
-        count_copies(rows)
-        .withColumn("_offset", uniform_draw(seed, *columns))
-        .select(*columns, F.inline(F.array(*parts)))
-        .where(f"{COPIES} > 0")
-    )
+    *edges, total = accumulate(weights.values())
+    draw = uniform_draw(seed, ROW_KEY)
+    passed = sum(((draw >= edge / total).cast("int") for edge in edges), F.lit(0))
+    part = F.array(*map(F.lit, weights))[passed]
+    return with_row_keys(rows).select(*rows.columns, part.alias(name))

@@ -2,60 +2,75 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthstat.operators.copies import COPIES, count_copies, number_copies
-from hearthstat.operators.joins import join_lookup
-from hearthstat.operators.sampling import sample_distinct
-from hearthstat.operators.staging import checkpoint, stage, with_tickets
+from hearthstat.functions.values import uniform_draw
+from hearthstat.operators.copies import expand_copies
+from hearthstat.operators.sampling import ROW_KEY, sample_rows
+from hearthstat.operators.staging import checkpoint, stage
 from hearthstat.panel.prices import HOME_VALUES, PRICE_COLUMNS
 from hearthstat.panel.star import PANEL_COLUMNS, Panel
+from hearthstat.session import shuffle_partitions
 from hearthstat.storage.csv_files import read_csv
 from hearthstat.storage.workspace import Workspace
 
 
-def in_date_order(rows: DataFrame, single_file: bool = False) -> DataFrame:
-    """Arrange the rows so that the written files, taken in name order, ascend by date.
+def in_date_order(panel: Panel, single_file: bool = False) -> DataFrame:
+    """The panel's rows, arranged so that the written files, taken in name order, ascend by date.
 
-    Null dates come first. A second sort key lets the rows of one date span several files.
+    Null dates come first, and the rows of one date may span several files. The rows are sorted
+    once and the join runs once.
     """
     if single_file:
-        return rows.repartition(1).sortWithinPartitions("date")
-    return with_tickets(rows, "_ticket").orderBy("date", "_ticket").drop("_ticket")
+        counted = panel.counted_rows(*PANEL_COLUMNS).repartition(1)
+    elif panel.regions.fits_broadcast and stage(panel.indicators).fits_broadcast:
+        counted = _sort_then_join(panel)
+    else:
+        counted = _join_then_deal(panel)
+    return expand_copies(counted.sortWithinPartitions("date"))
+
+
+def _sort_then_join(panel: Panel) -> DataFrame:
+    """Sort the four narrow columns. Broadcast joins keep their order, which Spark knows."""
+    ordered = panel.keyed_observations().orderBy("date", ROW_KEY).select(*PRICE_COLUMNS)
+    # The optimizer drops a sort below a join, unless a filter that it cannot judge lies between.
+    pinned = ordered.where(F.spark_partition_id() >= 0)
+    return replace(panel, observations=pinned).counted_rows(*PANEL_COLUMNS)
+
+
+def _join_then_deal(panel: Panel) -> DataFrame:
+    """Give each date its share of the files from a count, as sampling would repeat the join."""
+    n_files = shuffle_partitions(panel.observations.sparkSession)
+    share = n_files / F.sum("count").over(Window.partitionBy())
+    through = F.sum("count").over(Window.orderBy("day"))
+    days = panel.observations.groupBy(F.col("date").alias("day")).count()
+    bounds = {"start": (through - F.col("count")) * share, "end": through * share}
+    stretches = days.withColumns(bounds).drop("count")
+
+    keyed = replace(panel, observations=panel.keyed_observations())
+    rows = keyed.counted_rows(*PANEL_COLUMNS, ROW_KEY)
+    placed = rows.join(stage(stretches).for_join(), F.expr("date <=> day"))
+    place = F.least(F.col("start") + uniform_draw(0, ROW_KEY) * F.expr("end - start"), "end")
+    file = F.least(place.cast("int"), F.lit(n_files - 1))
+    return placed.repartitionById(n_files, file).drop(ROW_KEY, *stretches.columns)
 
 
 def export_panel(
     panel: Panel, workspace: Workspace, name: str, single_file: bool = False
 ) -> DataFrame:
     """Replace the export ``name`` with the panel's rows in date order, and read them back."""
-    rows = panel.rows()
-    path = workspace.export_csv(name, in_date_order(rows, single_file))
-    return read_csv(workspace.spark, path, rows.schema)
+    rows = in_date_order(panel, single_file)
+    return read_csv(workspace.spark, workspace.export_csv(name, rows), rows.schema)
 
 
 def draw_samples(panel: Panel, fraction: float, seed: int) -> DataFrame:
-    """Two independent samples in one pass: "both" of all rows and "house" of the home values.
-
-    The draw is among the numbered copies of the narrow observations. Only the drawn copies then
-    fetch the rest of their columns, from the row of their region that their number stands for.
-    """
-    candidates = panel.counted_rows(*PRICE_COLUMNS, "category").selectExpr(
-        "* EXCEPT (category)", f"category <=> '{HOME_VALUES}' AS is_home"
-    )
-    names = "explode(if(is_home, array('both', 'house'), array('both'))) AS sample_name"
-    numbered = number_copies(count_copies(candidates), "copy").selectExpr("*", names)
-    drawn = checkpoint(sample_distinct(numbered, fraction, seed))
-
-    region = Window.partitionBy("region_id")
-    ordered = region.orderBy("metro").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bounds = {"through": F.sum(COPIES).over(ordered), "total": F.sum(COPIES).over(region)}
-    return (
-        join_lookup(drawn, stage(panel.regions.rows.withColumns(bounds)), ["region_id"])
-        .where(f"copy % total BETWEEN through - {COPIES} AND through - 1")
-        .join(panel.indicators, "indicator_id")
-        .select("sample_name", *PANEL_COLUMNS)
-    )
+    """Two independent samples in one pass: "both" of all rows and "house" of the home values."""
+    names = f"if(category = '{HOME_VALUES}', array('both', 'house'), array('both'))"
+    candidates = panel.keyed_rows().selectExpr(f"explode({names}) AS sample_name", "*")
+    return sample_rows(candidates, fraction, seed, "sample_name")
 
 
 def export_samples(panel: Panel, workspace: Workspace, fraction: float, seed: int) -> DataFrame:
@@ -64,6 +79,6 @@ def export_samples(panel: Panel, workspace: Workspace, fraction: float, seed: in
     both, house = (
         samples.where(f"sample_name = '{name}'").drop("sample_name") for name in ("both", "house")
     )
-    workspace.export_csv("sample_both", both)
-    workspace.export_csv("sample_house", in_date_order(house))
-    return samples
+    workspace.export_csv("sample_both", both.drop(ROW_KEY))
+    workspace.export_csv("sample_house", house.orderBy("date", ROW_KEY).drop(ROW_KEY))
+    return samples.drop(ROW_KEY)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthstat.panel import exports, profiles, views
+from hearthstat.panel.inputs import Inputs, Source
 from hearthstat.panel.prices import HOME_VALUES, RENTALS, usable
 from hearthstat.panel.star import Panel, read_panel, store_panel
 from hearthstat.panel.updates import PriceStore
@@ -14,7 +15,7 @@ from hearthstat.storage.workspace import Workspace
 SOURCE_TABLES = ("observations", "indicators", "regions")
 
 
-def price_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def price_panel(spark: SparkSession, data_dir: Source, out_dir: str | None = None) -> DataFrame:
     """Store all observations with their clean places and indicators, partitioned by category."""
     table = Workspace(spark, out_dir).table("panel")
     store_panel(Panel.load(spark, data_dir), table)
@@ -22,14 +23,16 @@ def price_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def rental_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False
+    spark: SparkSession, data_dir: Source, out_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Export the panel's rentals as date-sorted CSV for the dashboard, and read them back."""
     rentals = Panel.load(spark, data_dir).of(RENTALS)
     return exports.export_panel(rentals, Workspace(spark, out_dir), "rentals", single_file)
 
 
-def home_value_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def home_value_export(
+    spark: SparkSession, data_dir: Source, out_dir: str | None = None
+) -> DataFrame:
     """Export all home values, not just a sample, as date-sorted CSV, and read them back."""
     homes = Panel.load(spark, data_dir).of(HOME_VALUES)
     return exports.export_panel(homes, Workspace(spark, out_dir), "home_values")
@@ -37,7 +40,7 @@ def home_value_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def dashboard_sample_export(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     out_dir: str | None = None,
     fraction: float = 0.01,
     seed: int = 17,
@@ -52,7 +55,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.row_counts(Panel.load(spark, data_dir), Tables(spark, data_dir)["regions"])
 
 
-def rental_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def rental_null_profile(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Count each rental column's nulls, before and after incomplete rows are dropped."""
     return profiles.null_profile(Panel.load(spark, data_dir).of(RENTALS))
 
@@ -95,12 +98,12 @@ def rent_indicator_means(
     return views.query_view(prices, views.PRICES_VIEW, views.INDICATOR_MEANS, arguments)
 
 
-def panel_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_category_counts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Count the panel's rows per indicator category."""
     return profiles.category_counts(Panel.load(spark, data_dir))
 
 
-def earliest_rentals_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def earliest_rentals_preview(spark: SparkSession, data_dir: Source, n: int = 5) -> DataFrame:
     """Preview the first rows of the cleaned rentals in date order."""
     return profiles.earliest_rows(Panel.load(spark, data_dir).of(RENTALS).complete(), n)
 
@@ -116,9 +119,16 @@ def observation_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.repeated_keys(Tables(spark, data_dir)["observations"])
 
 
-def observation_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge later deliveries into the stored price table: add new months, restate old ones."""
-    tables, store = Tables(spark, data_dir), PriceStore(Workspace(spark, out_dir))
-    store.load_once(tables["observations"])
-    store.merge(tables["observation_updates"])
+def observation_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, prices_from: str | None = None
+) -> DataFrame:
+    """Merge later deliveries into the stored price table: add new months, restate old ones.
+
+    The table starts from ``observations``, or from the prices that another job stored in
+    ``prices_from``. Once it exists, only the deliveries are needed.
+    """
+    store = PriceStore(Workspace(spark, out_dir))
+    if not store.exists():
+        store.load_once(Inputs(data_dir, prices_from).observations(spark))
+    store.merge(Tables(spark, data_dir)["observation_updates"])
     return store.read()

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.functions.values import is_finite
 from hearthstat.operators.copies import COPIES, count_copies, expand_copies
-from hearthstat.operators.joins import join_lookup
+from hearthstat.operators.joins import HotKeys, hot_keys, join_lookup
+from hearthstat.operators.sampling import ROW_KEY, with_row_keys
 from hearthstat.operators.staging import Staged, stage
+from hearthstat.panel.inputs import Inputs, Source
 from hearthstat.panel.prices import PRICE_COLUMNS, of_indicators, with_indicator_columns
-from hearthstat.regions.enrichment import backfill, load_paired
 from hearthstat.regions.parsing import PLACE_COLUMNS
-from hearthstat.sources.tables import Tables
 from hearthstat.storage.table import StoredTable
 
 PANEL_COLUMNS = (*PRICE_COLUMNS, *PLACE_COLUMNS, "population", "density", "indicator", "category")
@@ -34,31 +35,42 @@ class Panel:
 
     Keeping the three apart lets a job filter and aggregate the observations first, so that the
     join sees few rows. Observations of unknown indicators, and of regions that are unknown or not
-    ZIP-level, drop out in the join.
+    ZIP-level, drop out in the join. ``origin`` is an expression on the observations that differs
+    between repeated rows, if there is one.
     """
 
     observations: DataFrame
     regions: Staged
     indicators: DataFrame
+    origin: Column | None = None
+    hot_regions: Callable[[], HotKeys] | None = None
+
+    def __post_init__(self) -> None:
+        # Found when a join first needs them, and shared with every narrowed copy of the panel.
+        if self.hot_regions is None:
+            find = cache(partial(hot_keys, self.observations, ["region_id"]))
+            object.__setattr__(self, "hot_regions", find)
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> Panel:
-        """The panel of the tables in ``data_dir``."""
-        tables = Tables(spark, data_dir)
-        return cls.around(tables["observations"], tables)
+    def load(cls, spark: SparkSession, data_dir: Source) -> Panel:
+        """The panel of the tables in ``data_dir``. This builds and measures the clean regions."""
+        inputs = Inputs.of(data_dir)
+        prices, origin = inputs.all_prices(spark)
+        return replace(cls.around(prices, inputs), origin=origin)
 
     @classmethod
-    def around(cls, observations: DataFrame, tables: Tables) -> Panel:
-        """The panel of any observations. This builds and measures the clean regions."""
-        return cls(observations, stage(backfill(load_paired(tables))), tables["indicators"])
+    def around(cls, observations: DataFrame, data_dir: Source) -> Panel:
+        """The panel of any observations, with the regions and indicators in ``data_dir``."""
+        spark, inputs = observations.sparkSession, Inputs.of(data_dir)
+        return cls(observations, stage(inputs.clean_regions(spark)), inputs.indicators(spark))
 
     def over(self, observations: DataFrame) -> Panel:
         """The same regions and indicators around other observations."""
-        return replace(self, observations=observations)
+        return Panel(observations, self.regions, self.indicators)
 
     def where(self, condition: Column | str) -> Panel:
         """Only the observations that meet a condition on their own columns."""
-        return self.over(self.observations.where(condition))
+        return replace(self, observations=self.observations.where(condition))
 
     def where_region(self, condition: Column | str) -> Panel:
         """Only the regions that meet a condition."""
@@ -72,7 +84,8 @@ class Panel:
     def of(self, *categories: str) -> Panel:
         """Only the indicators of these categories, and their observations."""
         chosen = self.indicators.where(F.col("category").isin(*categories))
-        return Panel(of_indicators(self.observations, chosen), self.regions, chosen)
+        observations = of_indicators(self.observations, chosen)
+        return replace(self, observations=observations, indicators=chosen)
 
     def complete(self) -> Panel:
         """Only the rows that a model can learn from: with a state, a density and a value."""
@@ -86,7 +99,7 @@ class Panel:
         wanted = {"region_id", COPIES, *expressions}
         regions = self.regions.select(*[c for c in self.regions.rows.columns if c in wanted])
         known = of_indicators(self.observations, self.indicators)
-        rows = join_lookup(known, regions, ["region_id"])
+        rows = join_lookup(known, regions, ["region_id"], find_hot=self.hot_regions)
         if details := [column for column in ("indicator", "category") if column in wanted]:
             rows = with_indicator_columns(rows, self.indicators, *details)
         return rows.selectExpr(*expressions, COPIES)
@@ -95,6 +108,20 @@ class Panel:
         """The joined rows with every copy written out."""
         return expand_copies(self.counted_rows(*columns))
 
+    def keyed_observations(self) -> DataFrame:
+        """The prices with a ``row_key``. Only prices without an origin are shuffled to get it."""
+        if self.origin is None:
+            return with_row_keys(self.observations.select(*PRICE_COLUMNS))
+        key = F.xxhash64(*PRICE_COLUMNS, self.origin).alias(ROW_KEY)
+        return self.observations.select(*PRICE_COLUMNS, key)
+
+    def keyed_rows(self, columns: Sequence[str] = PANEL_COLUMNS) -> DataFrame:
+        """``rows`` with a ``row_key`` to draw from, which also tells a region's listings apart."""
+        listed = replace(self.with_distinct_regions(), observations=self.keyed_observations())
+        counted = listed.counted_rows(*dict.fromkeys([*columns, "metro", ROW_KEY]))
+        numbered = counted.selectExpr("*", f"explode(sequence(1L, {COPIES})) AS listing")
+        return numbered.select(*columns, F.xxhash64(ROW_KEY, "metro", "listing").alias(ROW_KEY))
+
     def values_by(self, *expressions: str) -> DataFrame:
         """``counted_rows`` of the expressions and each finite ``value``."""
         return self.where(is_finite("value")).counted_rows(*expressions, "value")

@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthstat.panel.star import Panel
+from hearthstat.operators.parallel import map_concurrently
+from hearthstat.panel import jobs as panel_jobs
+from hearthstat.panel.inputs import Inputs
+from hearthstat.panel.prices import RENTALS
+from hearthstat.panel.star import Panel, read_panel
 from hearthstat.plans.refresh import RentMedians
 from hearthstat.plans.study import RentStudy
+from hearthstat.regions import jobs as region_jobs
+from hearthstat.sources import jobs as source_jobs
 from hearthstat.sources.tables import Tables
 from hearthstat.storage.workspace import Workspace
+from hearthstat.trends.levels import stored_metro_medians
+
+# Stages in one row do not depend on each other.
+_REFRESH_ORDER = (("ingest", "snapshot"), ("merge", "regions"), ("panel",), ("medians",))
 
 
 def rent_study_end_to_end(
@@ -26,3 +39,40 @@ def rent_medians_refresh(
     medians.load_once()
     medians.refresh(Tables(spark, data_dir)["observation_updates"])
     return medians.read()
+
+
+def rent_study_from_stored_outputs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stages: Sequence[str] | None = None,
+) -> DataFrame:
+    """Refresh the median rents by separate jobs, each reading what the ones before it stored.
+
+    ``stages`` picks some of ingest, snapshot, merge, regions, panel and medians, and the result is
+    that of the last. All keep their outputs in ``out_dir``; to use several folders, run the jobs
+    behind the stages themselves.
+    """
+    workspace = Workspace(spark, out_dir)
+    out = workspace.path
+
+    def medians() -> DataFrame:
+        rentals = read_panel(workspace.table("panel"), RENTALS)
+        return workspace.table("refreshed_median_rents").replace(stored_metro_medians(rentals))
+
+    steps = {
+        "ingest": partial(source_jobs.price_csv_ingest, spark, data_dir, out),
+        "snapshot": partial(source_jobs.region_snapshot_reload, spark, data_dir, out),
+        "merge": partial(panel_jobs.observation_upsert, spark, data_dir, out, prices_from=out),
+        "regions": partial(region_jobs.region_enrich, spark, data_dir, out, snapshot_from=out),
+        "panel": partial(panel_jobs.price_panel, spark, Inputs(data_dir, out, out), out),
+        "medians": medians,
+    }
+    chosen = set(stages or steps)
+    if not chosen <= steps.keys():
+        raise ValueError(f"Choose stages from {list(steps)}, not {stages}.")
+    results = []
+    for together in _REFRESH_ORDER:
+        due = [steps[name] for name in together if name in chosen]
+        results += map_concurrently(spark, lambda step: step(), due)
+    return results[-1]

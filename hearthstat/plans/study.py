@@ -6,20 +6,21 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthstat.models.experiments import compare_models
 from hearthstat.operators.copies import expand_copies
 from hearthstat.operators.parallel import map_concurrently
 from hearthstat.operators.staging import stage
 from hearthstat.panel import exports, profiles
-from hearthstat.panel.prices import PRICE_COLUMNS, RENTALS
+from hearthstat.panel.prices import RENTALS
 from hearthstat.panel.star import Panel, store_panel
 from hearthstat.regions import audits, enrichment
 from hearthstat.sources import metro_pages, price_download, region_extracts
 from hearthstat.sources.tables import Tables
 from hearthstat.storage.files import Folder
 from hearthstat.storage.workspace import Workspace
-from hearthstat.trends.levels import metro_year_medians
+from hearthstat.trends.levels import yearly_medians
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +50,7 @@ class RentStudy:
         return self._read("median_rents")
 
     def load_prices(self) -> None:
-        table = self._workspace.table("price_lines")
+        table = self._workspace.table(price_download.LINES_TABLE)
         price_download.ingest_lines(self._tables["price_lines"], table)
 
     def load_regions(self) -> None:
@@ -67,7 +68,7 @@ class RentStudy:
         self._store("lookup_agreement", audits.lookup_agreement(self._read("paired_regions")))
 
     def clean_regions(self, panel: Panel) -> None:
-        self._store("clean_regions", expand_copies(panel.regions.rows))
+        self._store(enrichment.CLEAN_REGIONS_TABLE, expand_copies(panel.regions.rows))
         self._store("backfill_effect", audits.backfill_effect(self._read("paired_regions")))
 
     def build_panel(self, panel: Panel) -> None:
@@ -77,7 +78,7 @@ class RentStudy:
         exports.export_panel(panel.of(RENTALS), self._workspace, "rentals")
 
     def compute_medians(self, panel: Panel) -> None:
-        self._store("median_rents", metro_year_medians(panel.of(RENTALS)))
+        self._store("median_rents", yearly_medians(panel.of(RENTALS)))
 
     def fit_models(self, panel: Panel) -> None:
         self._store("model_errors", compare_models(panel.of(RENTALS)))
@@ -86,9 +87,9 @@ class RentStudy:
         self._store("row_counts", profiles.row_counts(panel, self._read("regions")))
 
     def _panel(self) -> Panel:
-        prices = price_download.loaded_prices(self._read("price_lines")).select(*PRICE_COLUMNS)
+        prices = price_download.loaded_prices(self._read(price_download.LINES_TABLE))
         regions = stage(enrichment.backfill(self._read("paired_regions")))
-        return Panel(prices, regions, self._tables["indicators"])
+        return Panel(prices, regions, self._tables["indicators"], F.struct(*price_download.ORIGIN))
 
     def _run_once(self, steps: Sequence[Callable[..., None]], *arguments: object) -> None:
         def run(step: Callable[..., None]) -> None:

@@ -15,6 +15,7 @@ from hearthstat.sources.tables import Tables
 # What the ZIP-to-metro list says for a ZIP that lies in no metro.
 NO_METRO = "[not in a CBSA]"
 FILLED_FIELDS = ("state", "county", "city", "metro")
+CLEAN_REGIONS_TABLE = "clean_regions"
 
 
 def join_by_zip(regions: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from hearthstat.operators.copies import expand_copies
 from hearthstat.operators.staging import checkpoint
 from hearthstat.panel.prices import of_indicators
 from hearthstat.regions import audits, enrichment, history, parsing
-from hearthstat.sources.region_extracts import read_extracts
+from hearthstat.sources.region_extracts import SNAPSHOT_DATE, load_snapshot, read_extracts
 from hearthstat.sources.tables import Tables
 from hearthstat.storage.workspace import Workspace
 
@@ -47,18 +48,28 @@ def region_custom_extractors(
     return parsing.apply_rules(Tables(spark, data_dir)["regions"], rules)
 
 
-def region_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def region_enrich(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    snapshot_from: str | None = None,
+    snapshot_date: str = SNAPSHOT_DATE,
+) -> DataFrame:
     """Write the clean region table, with gaps filled from the ZIP lookups.
 
-    The row counts before and after each lookup are written beside it.
+    The row counts before and after each lookup are written beside it. ``snapshot_from`` is the
+    output folder of ``region_snapshot_reload``, whose snapshot then replaces the table ``regions``.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, out_dir)
-    parsed, zip_geo = checkpoint(enrichment.load_parsed(tables)), tables["zip_geo"]
+    day = datetime.date.fromisoformat(snapshot_date)
+    regions = load_snapshot(Workspace(spark, snapshot_from), day) if snapshot_from else None
+    parsed, zip_geo = checkpoint(enrichment.load_parsed(tables, regions)), tables["zip_geo"]
     paired = enrichment.pair_with_lookups(parsed, zip_geo, tables["zip_metro"])
     workspace.table("lookup_row_counts").replace(
         audits.lookup_row_counts(parsed, enrichment.pair_with_directory(parsed, zip_geo), paired)
     )
-    return workspace.table("clean_regions").replace(expand_copies(enrichment.backfill(paired)))
+    clean = expand_copies(enrichment.backfill(paired))
+    return workspace.table(enrichment.CLEAN_REGIONS_TABLE).replace(clean)
 
 
 def lookup_agreement_audit(spark: SparkSession, data_dir: str) -> DataFrame:

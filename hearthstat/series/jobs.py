@@ -4,85 +4,82 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthstat.panel.prices import HOME_VALUES, RENTALS, in_categories
+from hearthstat.panel.inputs import Inputs, Source
+from hearthstat.panel.prices import HOME_VALUES, RENTALS
 from hearthstat.series import auto_forecast, diagnostics, grid, rent_index, shocks, trend_forecast
 from hearthstat.series.grid import SEASON
-from hearthstat.sources.tables import Tables
 
 
-def _observations(spark: SparkSession, data_dir: str, *categories: str) -> DataFrame:
-    tables = Tables(spark, data_dir)
-    if not categories:
-        return tables["observations"]
-    return in_categories(tables["observations"], tables["indicators"], *categories)
+def _observations(spark: SparkSession, data_dir: Source, *categories: str) -> DataFrame:
+    return Inputs.of(data_dir).observations(spark, *categories)
 
 
-def _levels(spark: SparkSession, data_dir: str, *categories: str) -> DataFrame:
+def _levels(spark: SparkSession, data_dir: Source, *categories: str) -> DataFrame:
     return grid.monthly_levels(_observations(spark, data_dir, *categories))
 
 
-def series_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_gap_report(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List every run of missing months inside each series."""
     return grid.gaps(_levels(spark, data_dir))
 
 
-def monthly_series_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_series_fill(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Put every series on a complete monthly grid, filling holes, as the input for forecasting."""
     return grid.dated(grid.fill_months(_levels(spark, data_dir)), "level", "n_values", "filled")
 
 
-def price_spike_anomalies(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
+def price_spike_anomalies(spark: SparkSession, data_dir: Source, factor: float = 2.0) -> DataFrame:
     """Find the months in which a series jumps far from its own neighbouring months."""
     spikes = shocks.mark_spikes(_levels(spark, data_dir), factor).where("direction IS NOT NULL")
     return grid.dated(spikes, "level", "expected", "n_neighbours", "direction")
 
 
-def home_value_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_value_drawdown(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Find each home-value series' deepest fall from peak to trough, and when it recovered."""
     return shocks.deepest_falls(_observations(spark, data_dir, HOME_VALUES))
 
 
-def rent_seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_seasonal_decomposition(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Split each rent series of two years or more into its trend and its yearly pattern."""
     rents = grid.fill_months(_levels(spark, data_dir, RENTALS), 2 * SEASON)
     return grid.dated(diagnostics.decompose(rents), "level", "trend", "seasonal", "adjusted")
 
 
-def series_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_autocorrelation(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Measure each series' autocorrelation over a year of lags, to guide the choice of model."""
     return diagnostics.autocorrelations(grid.fill_months(_levels(spark, data_dir), 2 * SEASON))
 
 
-def series_partial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_partial_autocorrelation(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Measure what each lag adds to the shorter ones, to choose an autoregression's order."""
     filled = grid.fill_months(_levels(spark, data_dir), 2 * SEASON)
     return diagnostics.partial_autocorrelations(filled)
 
 
-def series_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_stationarity(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Test each series for a unit root, to tell which need differencing before a forecast."""
     return diagnostics.dickey_fuller(grid.fill_months(_levels(spark, data_dir), 2 * SEASON))
 
 
-def series_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_trend_forecast(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Forecast each rent and home-value series a year ahead from its trend and yearly pattern."""
     levels = _levels(spark, data_dir, RENTALS, HOME_VALUES)
     return trend_forecast.forecast_year(grid.fill_months(levels, 2 * SEASON))
 
 
-def rent_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_forecast_backtest(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Score the rent forecast on each series' last year against two naive forecasts."""
     return trend_forecast.backtest(grid.fill_months(_levels(spark, data_dir, RENTALS), 3 * SEASON))
 
 
-def series_auto_forecast(spark: SparkSession, data_dir: str, coverage: float = 0.8) -> DataFrame:
+def series_auto_forecast(spark: SparkSession, data_dir: Source, coverage: float = 0.8) -> DataFrame:
     """Forecast every series a year ahead, with intervals, by the model that suits it best."""
     forecasts = auto_forecast.auto_forecast(_levels(spark, data_dir), coverage)
-    categories = Tables(spark, data_dir)["indicators"].select("indicator_id", "category")
+    categories = Inputs.of(data_dir).indicators(spark).select("indicator_id", "category")
     return forecasts.join(categories, "indicator_id", "left")
 
 
-def same_series_rent_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_series_rent_index(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Build a national monthly rent index that regions entering and leaving do not distort."""
     rents = _observations(spark, data_dir, RENTALS).where("value > 0")
     return rent_index.same_series_index(grid.monthly_levels(rents))

@@ -15,8 +15,9 @@ from hearthstat.storage.workspace import Workspace
 from hearthstat.streaming import deliveries, downloads
 
 
-def _delivered_rentals(tables: Tables, files_per_batch: int | None) -> Panel:
-    return Panel.around(tables.stream("observation_updates", files_per_batch), tables).of(RENTALS)
+def _delivered_rentals(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> Panel:
+    stream = Tables(spark, data_dir).stream("observation_updates", files_per_batch)
+    return Panel.around(stream, data_dir).of(RENTALS)
 
 
 def stream_price_csv_ingest(
@@ -38,7 +39,7 @@ def stream_rental_panel(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append newly delivered rentals, with places and indicators, to the dashboard's table."""
-    rentals = _delivered_rentals(Tables(spark, data_dir), files_per_batch)
+    rentals = _delivered_rentals(spark, data_dir, files_per_batch)
     return deliveries.append_to_panel(rentals, Workspace(spark, out_dir))
 
 
@@ -60,7 +61,7 @@ def stream_metro_monthly_rent(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep live monthly rent figures per metro, counting rows that were sent twice only once."""
-    rentals = _delivered_rentals(Tables(spark, data_dir), files_per_batch)
+    rentals = _delivered_rentals(spark, data_dir, files_per_batch)
     return deliveries.keep_metro_months(rentals, Workspace(spark, out_dir))
 
 

@@ -1,4 +1,4 @@
-"""How the yearly median rents of metros moved. The input has one row per metro and year."""
+"""How the yearly median rents of places moved. The input has one row per place and year."""
 
 from __future__ import annotations
 
@@ -8,37 +8,38 @@ from pyspark.sql import functions as F
 from hearthstat.functions.values import percent_change
 from hearthstat.operators.medians import grouped_median
 from hearthstat.operators.staging import checkpoint
+from hearthstat.trends.levels import PLACE_KEYS
 
 
-def yearly_change(medians: DataFrame) -> DataFrame:
+def yearly_change(medians: DataFrame, place: str = "metro") -> DataFrame:
     """Each median beside that of the calendar year just before; null if that year has none."""
-    year_before = Window.partitionBy("metro").orderBy("year").rangeBetween(-1, -1)
+    year_before = Window.partitionBy(*PLACE_KEYS[place]).orderBy("year").rangeBetween(-1, -1)
     return (
-        medians.select("metro", "year", "median_rent")
+        medians.select(*PLACE_KEYS[place], "year", "median_rent")
         .withColumn("previous_rent", F.max("median_rent").over(year_before))
         .withColumn("abs_change", F.expr("median_rent - previous_rent"))
         .withColumn("pct_change", percent_change("previous_rent", "median_rent"))
     )
 
 
-def most_expensive(medians: DataFrame, k: int) -> DataFrame:
-    """The ``k`` dearest metros of each year, ties included, and how many years each is listed.
+def most_expensive(medians: DataFrame, k: int, place: str = "metro") -> DataFrame:
+    """The ``k`` dearest places of each year, ties included, and how many years each is listed.
 
     Spark applies a limit on rank before the shuffle too, so a year's task sees only contenders.
     """
     dearest_first = Window.partitionBy("year").orderBy(F.desc("median_rent"))
     return (
-        medians.select("year", "metro", "median_rent", "n_values")
+        medians.select("year", *PLACE_KEYS[place], "median_rent", "n_values")
         .withColumn("rent_rank", F.rank().over(dearest_first))
         .where(F.col("rent_rank") <= k)
-        .withColumn("years_in_top", F.count("*").over(Window.partitionBy("metro")))
+        .withColumn("years_in_top", F.count("*").over(Window.partitionBy(*PLACE_KEYS[place])))
     )
 
 
-def total_growth(medians: DataFrame) -> DataFrame:
-    """The change of each metro's median from its first year to its last."""
+def total_growth(medians: DataFrame, place: str = "metro") -> DataFrame:
+    """The change of each place's median from its first year to its last."""
     return (
-        medians.groupBy("metro")
+        medians.groupBy(*PLACE_KEYS[place])
         .agg(
             F.expr("min(year) AS first_year"),
             F.expr("max(year) AS last_year"),
@@ -55,6 +56,25 @@ def total_growth(medians: DataFrame) -> DataFrame:
     )
 
 
+def state_ranking(medians: DataFrame) -> DataFrame:
+    """Each state's yearly median with its change, its total growth, and its ranks in both.
+
+    Ties share a rank. There are only some dozens of states, so one task can order them.
+    """
+    medians = checkpoint(medians)
+    by_growth = F.rank().over(Window.orderBy(F.desc("pct_growth")))
+    totals = total_growth(medians, "state").select(
+        "state",
+        F.col("pct_growth").alias("total_pct_growth"),
+        F.when(F.col("pct_growth").isNotNull(), by_growth).alias("growth_rank"),
+    )
+    changes = yearly_change(medians, "state").select("state", "year", "pct_change")
+    by_rent = F.rank().over(Window.partitionBy("year").orderBy(F.desc("median_rent")))
+    figures = ["state", "year", "n_values", "median_rent", "pct_change", "total_pct_growth"]
+    joined = medians.join(changes, ["state", "year"]).join(totals, "state")
+    return joined.select(*figures, by_rent.alias("rent_rank"), "growth_rank")
+
+
 def national_acceleration(medians: DataFrame) -> DataFrame:
     """The growth of the typical metro in each year, and by how much it beat the year before."""
     changes = checkpoint(yearly_change(medians).where("pct_change IS NOT NULL"))

@@ -2,43 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthstat.panel.prices import HOME_VALUES, RENTALS, in_categories
+from hearthstat.panel.inputs import Inputs, Segment, Source
+from hearthstat.panel.prices import HOME_VALUES, RENTALS
 from hearthstat.panel.star import Panel
-from hearthstat.sources.tables import Tables
 from hearthstat.storage.workspace import Workspace
-from hearthstat.trends import growth, levels, markets, outliers
+from hearthstat.trends import growth, levels, markets, outliers, segments
 
 
-def _rentals(spark: SparkSession, data_dir: str) -> Panel:
+def _rentals(spark: SparkSession, data_dir: Source) -> Panel:
     return Panel.load(spark, data_dir).of(RENTALS)
 
 
-def _metro_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    return levels.metro_year_medians(_rentals(spark, data_dir))
+def _medians(spark: SparkSession, data_dir: Source, place: str = "metro") -> DataFrame:
+    return levels.yearly_medians(_rentals(spark, data_dir), place)
 
 
 def median_rent_by_metro_year(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Store the headline result: the exact median rent of each metro and year."""
-    return Workspace(spark, out_dir).table("median_rents").replace(_metro_medians(spark, data_dir))
+    return Workspace(spark, out_dir).table("median_rents").replace(_medians(spark, data_dir))
 
 
-def fanout_free_rent_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+def fanout_free_rent_medians(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Show the headline medians with and without the double counting of repeated ZIP listings."""
     return levels.medians_without_fanout(_rentals(spark, data_dir))
 
 
-def median_rent_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def median_rent_by_state_month(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Give the monthly median rent of each state and indicator, for a time slider."""
     return levels.state_month_medians(_rentals(spark, data_dir))
 
 
 def median_price_by_place(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     category: str = HOME_VALUES,
     place: str = "state",
     period: str = "quarter",
@@ -47,64 +49,89 @@ def median_price_by_place(
     return levels.place_period_medians(Panel.load(spark, data_dir).of(category), place, period)
 
 
-def place_rent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_rent_summary(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Give the rental volume and price level of every state, metro, county, city and ZIP code."""
     return levels.place_summary(_rentals(spark, data_dir))
 
 
-def full_panel_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def full_panel_rollup(
+    spark: SparkSession, data_dir: Source, out_dir: str | None = None
+) -> DataFrame:
     """Store yearly figures for the nation, states and metros, so the dashboard needs no sample."""
     rollup = levels.yearly_rollup(Panel.load(spark, data_dir))
     return Workspace(spark, out_dir).table("yearly_rollup").replace(rollup)
 
 
-def price_to_rent_by_metro(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_to_rent_by_metro(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Set home values beside rents for each metro and year, with the price-to-rent ratio."""
     return levels.price_to_rent(Panel.load(spark, data_dir))
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Estimate the spread of rents and home values per metro and year, in a single pass."""
     return levels.estimated_percentiles(Panel.load(spark, data_dir).of(RENTALS, HOME_VALUES))
 
 
-def metro_rent_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the change of each metro's median rent from the year before."""
-    return growth.yearly_change(_metro_medians(spark, data_dir))
+def metro_rent_yearly_change(
+    spark: SparkSession, data_dir: Source, place: str = "metro"
+) -> DataFrame:
+    """Give the change of each metro's, or other place's, median rent from the year before."""
+    return growth.yearly_change(_medians(spark, data_dir, place), place)
+
 
+def most_expensive_metros(
+    spark: SparkSession, data_dir: Source, k: int = 10, place: str = "metro"
+) -> DataFrame:
+    """Rank the dearest metros, or other places, of each year, and how often each stays there."""
+    return growth.most_expensive(_medians(spark, data_dir, place), k, place)
 
-def most_expensive_metros(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Rank the dearest metros of each year, and show how consistently each stays there."""
-    return growth.most_expensive(_metro_medians(spark, data_dir), k)
 
+def metro_rent_total_growth(
+    spark: SparkSession, data_dir: Source, place: str = "metro"
+) -> DataFrame:
+    """Give the growth of each metro's, or other place's, median rent from first year to last."""
+    return growth.total_growth(_medians(spark, data_dir, place), place)
+
+
+def state_rent_growth_ranking(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Rank the states by their median rent in each year, and by its growth over all years."""
+    return growth.state_ranking(_medians(spark, data_dir, "state"))
+
+
+def market_segment_study(
+    spark: SparkSession, data_dir: Source, named: Mapping[str, Segment] | None = None
+) -> DataFrame:
+    """Compare each ZIP code's yearly median prices with those of the market segments it is in.
 
-def metro_rent_total_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the growth of each metro's median rent from its first year to its last."""
-    return growth.total_growth(_metro_medians(spark, data_dir))
+    The default segments are single-family homes, rentals in four fast-growing states, and the
+    metro with the most regions.
+    """
+    panel = Panel.load(spark, data_dir)
+    return segments.compare_zip_codes(panel, named or segments.standard_segments(panel))
 
 
-def national_rent_acceleration(spark: SparkSession, data_dir: str) -> DataFrame:
+def national_rent_acceleration(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Show whether rent increases sped up: typical metro growth per year, and its change."""
-    return growth.national_acceleration(_metro_medians(spark, data_dir))
+    return growth.national_acceleration(_medians(spark, data_dir))
 
 
 def peer_price_outliers(
-    spark: SparkSession, data_dir: str, min_peers: int = 10, threshold: float = 6.0
+    spark: SparkSession, data_dir: Source, min_peers: int = 10, threshold: float = 6.0
 ) -> DataFrame:
     """Find rents and home values far from the rest of their metro in the same year."""
     panel = Panel.load(spark, data_dir).of(RENTALS, HOME_VALUES)
     return outliers.peer_outliers(panel, min_peers, threshold)
 
 
-def latest_rent_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_rent_map(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Give each ZIP-level region's latest rent, its yearly change and its map coordinates."""
-    tables = Tables(spark, data_dir)
-    rents = in_categories(tables["observations"], tables["indicators"], RENTALS)
+    inputs = Inputs.of(data_dir)
+    tables, rents = inputs.tables(spark), inputs.observations(spark, RENTALS)
     return markets.latest_rents(rents, tables["regions"], tables["zip_geo"])
 
 
 def zip_market_clusters(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 5, seed: int = 17
+    spark: SparkSession, data_dir: Source, out_dir: str | None = None, k: int = 5, seed: int = 17
 ) -> DataFrame:
     """Group regions into kinds of market by rent and density; store centres and silhouette."""
     clustered = markets.cluster_markets(_rentals(spark, data_dir), k, seed)
@@ -113,8 +140,8 @@ def zip_market_clusters(
 
 
 def rent_hotspots(
-    spark: SparkSession, data_dir: str, radius_km: float = 50.0, min_points: int = 4
+    spark: SparkSession, data_dir: Source, radius_km: float = 50.0, min_points: int = 4
 ) -> DataFrame:
     """Find contiguous areas of expensive ZIP codes across metro borders, and those left alone."""
-    zip_geo = Tables(spark, data_dir)["zip_geo"]
+    zip_geo = Inputs.of(data_dir).tables(spark)["zip_geo"]
     return markets.hotspots(_rentals(spark, data_dir), zip_geo, radius_km, min_points)

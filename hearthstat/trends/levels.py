@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthstat.functions.values import all_present, is_finite
 from hearthstat.operators.copies import COPIES, condense, expand_copies, total_copies
 from hearthstat.operators.joins import join_null_safe
 from hearthstat.operators.medians import grouped_median
@@ -17,7 +18,7 @@ METRO_YEAR = ("metro", "year")
 PERCENTILES = (10, 25, 50, 75, 90)
 
 # The names of counties and cities recur from state to state.
-_PLACE_KEYS = {
+PLACE_KEYS = {
     "state": ["state"],
     "metro": ["metro"],
     "county": ["state", "county"],
@@ -36,17 +37,30 @@ def metro_year_values(panel: Panel, *further: str) -> DataFrame:
     return dated.values_by("metro", _YEAR, *further)
 
 
-def metro_year_medians(rentals: Panel) -> DataFrame:
-    """The exact median rent of each metro and year."""
-    values = condense(metro_year_values(rentals))
-    return grouped_median(values, METRO_YEAR, "median_rent", total_copies("n_values"))
+def yearly_medians(rentals: Panel, place: str = "metro") -> DataFrame:
+    """The exact median rent of each year and place of one kind."""
+    if place not in PLACE_KEYS:
+        raise ValueError(f"Choose a place from {list(PLACE_KEYS)}.")
+    dated = rentals.where("date IS NOT NULL").where_region(f"{place} IS NOT NULL")
+    values = condense(dated.values_by(*PLACE_KEYS[place], _YEAR))
+    keys = [*PLACE_KEYS[place], "year"]
+    return grouped_median(values, keys, "median_rent", total_copies("n_values"))
+
+
+def stored_metro_medians(rentals: DataFrame) -> DataFrame:
+    """The metro medians, with the regions behind them, from rental rows of a stored panel."""
+    located = rentals.where(is_finite("value") & all_present("metro", "date"))
+    values = located.selectExpr("metro", _YEAR, "region_id", "value")
+    counts = condense(values.drop("region_id"))
+    medians = grouped_median(counts, METRO_YEAR, "median_rent", total_copies("n_values"))
+    return medians.join(values.groupBy(*METRO_YEAR).agg(F.expr(_N_REGIONS)), list(METRO_YEAR))
 
 
 def place_period_medians(panel: Panel, place: str, period: str) -> DataFrame:
     """Each indicator's exact median by a kind of place and a period, named by its first day."""
-    if place not in _PLACE_KEYS or period not in _PERIODS:
-        raise ValueError(f"Choose a place from {list(_PLACE_KEYS)} and a period from {_PERIODS}.")
-    keys = ["indicator_id", *_PLACE_KEYS[place]]
+    if place not in PLACE_KEYS or period not in _PERIODS:
+        raise ValueError(f"Choose a place from {list(PLACE_KEYS)} and a period from {_PERIODS}.")
+    keys = ["indicator_id", *PLACE_KEYS[place]]
     dated = panel.where("date IS NOT NULL").where_region(f"{place} IS NOT NULL")
     values = condense(dated.values_by(*keys, f"trunc(date, '{period}') AS period"))
     return grouped_median(values, [*keys, "period"], "median_price", total_copies("n_values"))

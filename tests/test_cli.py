@@ -16,6 +16,14 @@ def test_a_job_runs_with_its_options_and_saves_its_result(spark, awkward_dir, tm
     assert [row.indicator_id for row in spark.read.parquet(saved).collect()] == ["RENT"]
 
 
+def test_a_job_runs_on_a_segment(spark, awkward_dir, tmp_path):
+    saved = str(tmp_path / "result")
+    main(["rental_export", awkward_dir, "--states", "NY", "--indicators", "RENT", "--save", saved])
+    assert set(spark.read.parquet(saved).select("state", "indicator_id").collect()) == {
+        ("NY", "RENT")
+    }
+
+
 def test_options_follow_the_parameters_of_the_job():
     parser = build_parser()
     options = parser.parse_args(["rental_export", "in", "--out-dir", "out", "--single-file"])
