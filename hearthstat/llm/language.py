@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,17 +27,20 @@ def fit_languages(
     """Learn to tell ``lang`` from ``text``; no other column is read.
 
     The model is fitted to whole texts drawn by a hash. Each language gets an equal share of
-    ``sample_bytes``, and exceeds it by one text at most. The rejection threshold is set so that it
-    turns down the share ``false_rejection`` of rightly identified passages of a few words; longer
-    texts in a known language are turned down far less often.
+    ``sample_bytes``, and exceeds it by one text at most. In training it weighs as the square root
+    of all its text, so a rare language is learned but a stray label cannot rival a common one. The
+    rejection threshold turns down the share ``false_rejection`` of rightly identified passages of
+    a few words; longer texts in a known language are turned down far less often.
 
     Rows with a null language or a text without letters are not learned from, and repeated rows
-    count once. With nothing to learn from, the model finds every text undetermined.
+    count once. With nothing to learn from, the model finds every text undetermined, and rejects
+    only those without a letter.
     """
     rows = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").dropna()
-    sample = _sample(rows, sample_bytes, seed).toArrow()
-    sample = sample.sort_by([("draw", "ascending"), ("lang", "ascending")])
-    return train(sample["text"].to_pylist(), sample["lang"].to_pylist(), false_rejection, seed)
+    drawn, volumes = _sample(rows, sample_bytes, seed)
+    sample = drawn.toArrow().sort_by([("draw", "ascending"), ("lang", "ascending")]).to_pydict()
+    weights = {lang: math.sqrt(n_bytes) for lang, n_bytes in volumes.items()}
+    return train(sample["text"], sample["lang"], weights, false_rejection, seed)
 
 
 def language_of(spark: SparkSession, text: Column | str, model: SubwordModel) -> Column:
@@ -64,8 +69,8 @@ def keep_identified(docs: DataFrame, model: SubwordModel) -> DataFrame:
     return docs.where(~language_of(docs.sparkSession, "text", model)["rejected"])
 
 
-def _sample(rows: DataFrame, sample_bytes: int, seed: int) -> DataFrame:
-    """Each language's distinct texts in the order of their draws, until its share is full.
+def _sample(rows: DataFrame, sample_bytes: int, seed: int) -> tuple[DataFrame, dict[str, int]]:
+    """Each language's distinct texts with the least draws up to its share, and its total bytes.
 
     Texts are counted by the power of two above their draw. That tells how low a draw has to be,
     so that only a small multiple of the sample is ever shuffled, however many copies there are.
@@ -86,4 +91,5 @@ def _sample(rows: DataFrame, sample_bytes: int, seed: int) -> DataFrame:
         highest = highest.when(F.col("lang") == lang, ceilings[enough])
     earlier = F.sum("size").over(Window.partitionBy("lang").orderBy("draw")) - F.col("size")
     low = drawn.where(F.col("draw") <= highest).distinct()
-    return low.withColumn("earlier", earlier).where(F.col("earlier") <= share)
+    volumes = {lang: sum(size for _, size in own) for lang, own in languages}
+    return low.withColumn("earlier", earlier).where(F.col("earlier") <= share), volumes

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.llm import chat_template
 from hearthstat.operators.joins import join_lookup
+from hearthstat.operators.ranking import number_rows
 from hearthstat.operators.staging import Staged, checkpoint, stage
 
 _MESSAGE = ["tree_id", "message_id"]
@@ -49,9 +50,7 @@ def format_branches(
         F.expr("count(*) AS n_turns"),
         F.expr("bool_or(ancestor IS NULL) AS has_root"),
     ).where("has_root")
-    order = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("n_turns"), "leaf_id")
-    ranked = rooted.select(*_PATH, F.row_number().over(order).alias("rank"), "score", "n_turns")
-    chosen = ranked if branches is None else ranked.where(F.col("rank") <= branches)
+    chosen = _ranked(rooted, branches).select(*_PATH, "rank", "score", "n_turns")
 
     said = join_lookup(steps.join(chosen, _PATH), nodes.select(*_MESSAGE, "role", "text"), _MESSAGE)
     turns = F.expr("sort_array(collect_list(struct(height, role, text)), false) AS turns")
@@ -76,6 +75,16 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
     )
 
 
+def _ranked(paths: DataFrame, branches: int | None) -> DataFrame:
+    """Spark applies a limit on rank before the shuffle. Without one, a wide tree is split up."""
+    order = [F.desc("score"), F.desc("n_turns"), "leaf_id"]
+    if branches is None:
+        numbered = number_rows(stage(paths), "tree_id", order, "rank")
+        return numbered.withColumn("rank", F.expr("int(rank + 1)"))
+    rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(*order))
+    return paths.withColumn("rank", rank).where(F.col("rank") <= branches)
+
+
 def _parents(nodes: Staged) -> Staged:
     """The ``ancestor`` one step above each message that is not a root."""
     replies = nodes.rows.where("parent_id <> message_id")

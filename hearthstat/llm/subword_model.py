@@ -6,7 +6,7 @@ The design is that of Joulin, Grave, Bojanowski and Mikolov (EACL 2017).
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
@@ -78,12 +78,12 @@ class SubwordModel:
     threshold: float = 0.0
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's label number and its probability; -1 and 0 without a letter or a label."""
-        if not self.labels:
-            return np.full(len(texts), -1), np.zeros(len(texts))
+        """Each text's label number and its probability; -1 and 0 if it has no letter."""
         grams = Subwords(texts)
-        chances = self._chances(*self._mean_logits(grams, grams.words, grams.text_bounds))
         known = _run_sums(grams.has_letter.take(grams.words), grams.text_bounds, np.int64) > 0
+        chances = np.zeros((len(texts), 1))
+        if self.labels:
+            chances = self._chances(*self._mean_logits(grams, grams.words, grams.text_bounds))
         return np.where(known, chances.argmax(axis=1), -1), chances.max(axis=1) * known
 
     def _mean_logits(
@@ -119,12 +119,17 @@ class SubwordModel:
 
 
 def train(
-    texts: Sequence[str], labels: Sequence[str], false_rejection: float, seed: int
+    texts: Sequence[str],
+    labels: Sequence[str],
+    weights: Mapping[str, float],
+    false_rejection: float,
+    seed: int,
 ) -> SubwordModel:
     """Fit a model by stochastic gradient descent on passages drawn from anywhere in the texts.
 
-    Every eighth text of a label is held back for calibration; a label with fewer texts is
-    calibrated on those it was trained on. Texts without a letter teach nothing.
+    Each label is drawn in proportion to its weight. Every eighth text of a label is held back for
+    calibration; a label with fewer texts is calibrated on those it was trained on. Texts without a
+    letter teach nothing.
     """
     grams = Subwords(pa.array(texts, pa.large_string()))
     owner = np.repeat(np.arange(len(texts)), np.diff(grams.text_bounds))
@@ -144,21 +149,28 @@ def train(
         return SubwordModel([], np.zeros((0, 1 << _BUCKET_BITS), np.float32))
 
     random = np.random.default_rng(seed)
-    model = SubwordModel(learned, _descend(_Passages(grams, for_training, random), random))
-    return model.calibrated(_Passages(grams, for_calibration, random), false_rejection)
+    shares = np.array([weights[name] for name in learned]) / sum(map(weights.get, learned))
+    model = SubwordModel(learned, _descend(_Passages(grams, for_training, shares, random), random))
+    return model.calibrated(_Passages(grams, for_calibration, shares, random), false_rejection)
 
 
 class _Passages:
-    """Short runs of words, equally often from each label, so that short texts are learned too."""
-
-    def __init__(self, grams: Subwords, by_label: list[np.ndarray], random: np.random.Generator):
-        self.grams, self.n_labels, self._random = grams, len(by_label), random
+    """Short runs of words, so that short texts are learned too."""
+
+    def __init__(
+        self,
+        grams: Subwords,
+        by_label: list[np.ndarray],
+        shares: np.ndarray,
+        random: np.random.Generator,
+    ):
+        self.grams, self.n_labels, self._shares, self._random = grams, len(shares), shares, random
         self._words = np.concatenate(by_label)
         self._bounds = bounds_of(np.array([len(words) for words in by_label]))
 
     def draw(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words of ``n`` passages, each passage's bounds in them, and its label number."""
-        labels = self._random.integers(self.n_labels, size=n)
+        labels = self._random.choice(self.n_labels, n, p=self._shares)
         ends = self._bounds[labels + 1]
         starts = self._random.integers(self._bounds[labels], ends)
         sizes = np.minimum((_PASSAGE_WORDS ** self._random.random(n)).astype(int), ends - starts)

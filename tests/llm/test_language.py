@@ -64,15 +64,22 @@ def test_the_filter_keeps_rows_as_they_are(spark, model):
 def test_the_sample_is_bounded_for_each_language_and_ignores_the_layout(spark):
     rows = [("aa", prose(50, seed)) for seed in range(2000)] + [("bb", "rare")] * 500
     given = labelled(spark, rows).select("lang", "text")
-    sample = language._sample(given, 20_000, 1).collect()
-    assert sorted(sample) == sorted(language._sample(given.distinct(), 20_000, 1).collect())
+    sample = language._sample(given, 20_000, 1)[0].collect()
+    assert sorted(sample) == sorted(language._sample(given.distinct(), 20_000, 1)[0].collect())
     assert 10_000 <= sum(row.size for row in sample if row.lang == "aa") < 10_500
     assert [row.text for row in sample if row.lang == "bb"] == ["rare"]
 
 
+def test_a_stray_label_does_not_take_over_a_language(spark):
+    rows = [("aa" if seed % 50 else "AA", prose(60, seed)) for seed in range(1000)]
+    model = language.fit_languages(labelled(spark, rows), sample_bytes=16_000)
+    label, _ = model.predict(pa.array([prose(60, seed) for seed in range(1000, 1100)]))
+    assert {model.labels[own] for own in label} == {"aa"}
+
+
 def test_one_language_or_none(spark):
     docs = documents(spark, [(1, "some words")])
-    for rows, expected in (([], ("und", 0, True)), ([("aa", "ba")], ("aa", 1, False))):
+    for rows, expected in (([], ("und", 0, False)), ([("aa", "ba")], ("aa", 1, False))):
         model = language.fit_languages(labelled(spark, rows))
         assert tuple(docs.select(language.language_of(spark, "text", model)).first()[0]) == expected
         assert language.keep_identified(documents(spark, []), model).collect() == []
