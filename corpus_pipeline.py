@@ -22,7 +22,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Learn the languages of the labelled documents, and drop the documents that are rejected.
 
     Those are the ones without a letter, null and empty texts among them, and those that are not
-    clearly in one learned language. If no document has a label, all are rejected.
+    clearly in one learned language. If no document has a label, only the former go.
     """
     return keep_identified(docs, fit_languages(docs))
 
