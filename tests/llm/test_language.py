@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from hearthstat.llm import language
+from hearthstat.llm.subword_model import train
 from tests.llm.support import documents, frame, prose
 
 SYLLABLES = {
@@ -34,12 +35,16 @@ def test_held_out_texts_are_identified_and_kept(spark, model):
     assert all(own.lang_pred == lang and not own.rejected for lang, own in found.collect())
 
 
-def test_scores_of_single_words_are_calibrated(model):
-    words = [prose(1500, 1000 + n, own).split() for n, own in enumerate(SYLLABLES.values())]
-    label, score = model.predict(pa.array(sum(words, [])))
-    right = label == np.repeat(range(3), 1500)
+@pytest.mark.parametrize("n_words", [1, 4])
+def test_scores_are_calibrated_where_languages_overlap(n_words):
+    dialects = {"x": "ba ba ba do do ki lu me no ra", "y": "ba do ki lu me no no ra ra ra"}
+    texts = [prose(300, seed, own) for own in dialects.values() for seed in range(80)]
+    model = train(texts, ["x"] * 80 + ["y"] * 80, {"x": 1, "y": 1}, 0.01, 17)
+    unseen = [prose(n_words, seed, own) for own in dialects.values() for seed in range(100, 3100)]
+    label, score = model.predict(pa.array(unseen))
+    right = label == np.repeat([0, 1], 3000)
     for band in (score < 0.7, score >= 0.7):
-        assert band.sum() > 100 and abs(right[band].mean() - score[band].mean()) < 0.12
+        assert band.sum() > 500 and abs(right[band].mean() - score[band].mean()) < 0.05
 
 
 def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model):
