@@ -24,6 +24,8 @@ _HEADLINE_WEIGHT = 4
 _CONTENT_WEIGHT = 4
 # An inset is stock text if its share of fresh text is below this share of the article's.
 _STOCK_SHARE = 0.25
+# An inset is a list of links if more than this share of its text is linked.
+_LINK_SHARE = 0.7
 _TITLE_CHARS = 30
 _TEMPLATES_AT_HAND = 256
 
@@ -97,9 +99,11 @@ class _Page:
             if lead and self._within({lead})[main]:
                 last = max(last, *(n for n in self.shown if self.slots[n] == lead))
         between = [n for n in self.shown if first <= n <= last]
-        # An article's own header is furniture, but the headline in it is not.
-        headlines = [n for n in body if self.holders[n].tag == "h1"][:1]
-        return sorted({*self._own_text(self._without_insets(between, main), main), *headlines})
+        kept = self._own_text(self._without_insets(between, main), main)
+        if self.headline is None and self._named_as_content()[main]:
+            # An article's own header is furniture, but the headline in it is not.
+            kept += [n for n in body if self.holders[n].tag == "h1"][:1]
+        return sorted(set(kept))
 
     def _slots(self) -> list[int]:
         """The box that each element's text counts for. Like divs of bare text are paragraphs."""
@@ -120,11 +124,19 @@ class _Page:
             self._subtree_sums((n, own.tag == tag) for n, own in enumerate(self.elements))
             for tag in ("main", "h1")
         )
+        contents = self._subtree_sums(
+            (n, own.is_content and not own.is_furniture) for n, own in enumerate(self.elements)
+        )
+
+        def wraps_article(n: int) -> bool:
+            if headlines[0]:
+                return mains[n] or headlines[n] and text[n] > 0.5 * text[0]
+            return mains[n] or contents[n] and text[n] > 0.9 * text[0]
+
         return {
             n
             for n, own in enumerate(self.elements)
-            if own.is_furniture
-            and (own.tag in LANDMARKS or not (mains[n] or headlines[n] and 2 * text[n] > text[0]))
+            if own.is_furniture and (own.tag in LANDMARKS or not wraps_article(n))
         }
 
     def _headline(self) -> int | None:
@@ -154,7 +166,7 @@ class _Page:
             if article := self._enclosing_article(self.slots[self.headline]):
                 inside = self._within({article})
                 scores = Counter({slot: own for slot, own in scores.items() if inside[slot]})
-        named = self._within({n for n, element in enumerate(self.elements) if element.is_content})
+        named = self._named_as_content()
         return max(scores, key=lambda slot: scores[slot] * (_CONTENT_WEIGHT if named[slot] else 1))
 
     def _article_boxes(self, main: int) -> set[int]:
@@ -173,7 +185,7 @@ class _Page:
         surplus, sizes = Counter(), Counter()
         for n in blocks:
             _, text, unlinked = self.blocks[n]
-            surplus[self._inset(n, main)] += 2 * unlinked - len(text)
+            surplus[self._inset(n, main)] += unlinked - (1 - _LINK_SHARE) * len(text)
             sizes[self.holders[n].role] += unlinked
         body = max(sizes, key=sizes.get)
         least = _STOCK_SHARE * self._freshness(body) if body in self.template else 0
@@ -182,7 +194,8 @@ class _Page:
             holder = self.holders[n]
             varies = holder.tag not in ("p", "div") or self._freshness(holder.role) >= least
             is_body = holder.role == body and sizes[body] > 0
-            return is_body or n == self.headline or varies and surplus[self._inset(n, main)] >= 0
+            is_heading = n == self.headline or holder.tag in HEADINGS and self.slots[n] == main
+            return is_body or is_heading or varies and surplus[self._inset(n, main)] >= 0
 
         return list(filter(belongs, blocks))
 
@@ -206,6 +219,9 @@ class _Page:
         known = self.template.get(role)
         return known["fresh"] / max(known["chars"], 1) if known else 1
 
+    def _named_as_content(self) -> list[bool]:
+        return self._within({n for n, element in enumerate(self.elements) if element.is_content})
+
     def _enclosing_article(self, element: int) -> int:
         while element and self.elements[element].tag != "article":
             element = self.elements[element].parent

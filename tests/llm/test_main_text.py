@@ -117,6 +117,8 @@ def test_copied_articles_and_shared_passages_are_not_taken_for_template(spark):
         ("<article><h1>a</h1><ul><li>b<li>c</ul><table><tr><td>d<td>e</table>", "a\nb\nc\nd\ne"),
         ("<article><p>some words<p><a href=x>a whole link</a>", "some words\na whole link"),
         ("<form><nav>m</nav><div><h1>a</h1><p>all in a form</p></div></form>", "a\nall in a form"),
+        ("<header><h1>Site</h1></header><h2><a href=#a>a</a></h2><p>words", "a\nwords"),
+        ("<div class=wide-sidebar-layout><div class=story>wrapped</div></div>", "wrapped"),
         ("<nav>menu</nav><footer>only</footer>", ""),
         ("<p>cut<!-- never closed <p>x", "cut"),
     ],
