@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.llm.batches import PerWorker, ranges
-from hearthstat.llm.linking import distinct_items, member_classes, verified_links
+from hearthstat.llm.linking import distinct_items, link_members
 from hearthstat.llm.vectors import by_length, ids_and_vectors, matrix_of, random_rotation, unit_rows
 from hearthstat.operators.staging import checkpoint
 
@@ -94,14 +94,19 @@ class ProductCode:
 
 
 def cosine_classes(
-    embeddings: DataFrame, threshold: float = 0.9, recall: float = 0.99, seed: int = 17
+    embeddings: DataFrame,
+    threshold: float = 0.9,
+    recall: float = 0.99,
+    seed: int = 17,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link rows whose ``embedding`` values have a cosine of ``threshold`` or more.
 
     Returns per ``vec_id`` its ``n_links`` (other vectors linked directly), ``component_id`` (the
     least id that links lead to) and ``kept`` (whether that is its own). A pair exactly at the
     threshold is found with a chance of about ``recall``, a closer one almost surely. Every link is
-    verified in double precision. Equal vectors are merged first and counted, not paired.
+    verified in double precision. Equal vectors are merged first and counted, not paired. Without
+    ``count_links``, ``n_links`` is null and large groups of near copies take far less work.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing, and vectors of different lengths never link. Rows with the same ``vec_id`` are one
@@ -134,8 +139,7 @@ def cosine_classes(
 
     placed = checkpoint(items.select("item", "vector").mapInArrow(place, "item long, bucket long"))
     contents = members.selectExpr("id", "fingerprint", "vector AS content")
-    links = verified_links(items, placed, contents, verify)
-    return member_classes(members, items, links).selectExpr(
+    return link_members(members, items, placed, contents, verify, count_links).selectExpr(
         "id AS vec_id", "n_links", "class_id AS component_id", "id = class_id AS kept"
     )
 

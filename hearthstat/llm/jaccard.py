@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthstat.llm.batches import bounds_of, ids_and_texts, list_array, ranges, text_slices
-from hearthstat.llm.linking import distinct_items, member_classes, overlaps, verified_links
+from hearthstat.llm.linking import distinct_items, link_members, overlaps
 from hearthstat.operators.staging import checkpoint
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -51,6 +51,7 @@ def jaccard_classes(
     recall: float = 0.999,
     max_hashes: int = 160,
     seed: int = 17,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of word n-grams have a Jaccard similarity of ``threshold`` or more.
 
@@ -58,7 +59,8 @@ def jaccard_classes(
     least id that links lead to) and ``kept`` (whether that is its own). A pair exactly at the
     threshold is found with chance ``recall``, a more similar one almost surely. Every link is
     verified on the full sets of both whole texts, with n-grams compared by 64-bit hashes. Exact
-    copies are merged first and counted, not paired.
+    copies are merged first and counted, not paired. Without ``count_links``, ``n_links`` is null
+    and the same classes are found with far less work in large groups of near copies.
 
     Words are what white space separates, in lower case. A text of fewer than ``n`` words is one
     n-gram. A null, empty or blank text links with nothing. Rows with the same ``doc_id`` are one
@@ -92,8 +94,7 @@ def jaccard_classes(
     items = distinct_items(members, "buckets")
     placed = items.selectExpr("item", "explode(buckets) AS bucket")
     contents = texts.withColumnRenamed("text", "content")
-    links = verified_links(items, placed, contents, verify)
-    return member_classes(members, items, links).selectExpr(
+    return link_members(members, items, placed, contents, verify, count_links).selectExpr(
         "id AS doc_id", "class_id", "n_links", "id = class_id AS kept"
     )
 
@@ -103,7 +104,8 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
 
     Rows without a ``doc_id`` cannot be compared and all stay. See ``jaccard_classes`` for the rest.
     """
-    surplus = jaccard_classes(docs, n, threshold).where("NOT kept").select("doc_id")
+    classes = jaccard_classes(docs, n, threshold, count_links=False)
+    surplus = classes.where("NOT kept").select("doc_id")
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
     versions = Window.partitionBy("doc_id").orderBy(F.expr("md5(coalesce(row.text, ''))"))
     single = rows.withColumn("version", F.row_number().over(versions)).where("version = 1")

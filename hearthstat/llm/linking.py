@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.llm.batches import equal_runs, flat_lists
 from hearthstat.llm.salting import SALTS, join_salted, salts_of
-from hearthstat.operators.staging import checkpoint
+from hearthstat.operators.staging import checkpoint, stage
 from hearthstat.session import group_limit
 
 # Given a tile's contents and two runs of them, whether each of the first links with each second.
@@ -42,53 +42,44 @@ def distinct_items(members: DataFrame, *carried: str) -> DataFrame:
     return checkpoint(groups.agg(*aggregates, *alike))
 
 
-def verified_links(
-    items: DataFrame, placed: DataFrame, contents: DataFrame, verify: Verifier
+def link_members(
+    members: DataFrame,
+    items: DataFrame,
+    placed: DataFrame,
+    contents: DataFrame,
+    verify: Verifier,
+    count_links: bool = True,
 ) -> DataFrame:
-    """Compare the distinct items that share a bucket.
+    """Per member its ``id``, ``n_links`` and ``class_id``, the least id that links lead to.
 
     ``placed`` has a row per ``item`` and ``bucket``, and ``contents`` the ``id``, ``fingerprint``
-    and ``content`` of the members. Returns, for each item and tile in which it has links, the
-    copies of the linked items as ``n_links``, and as ``target`` the least item that it is
-    connected to within the tile.
-    """
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, verify)
+    and ``content`` of the members. Copies of one item are linked with each other, and a member
+    without a fingerprint stands alone.
 
+    Without ``count_links`` the classes are the same and ``n_links`` is null. Items that are known
+    to be in one class then need not be compared, so a huge group of near copies takes linear work.
+    """
     seats = _seats(_circles(items, placed))
-    wanted = contents.withColumnRenamed("id", "item").join(seats, ["item", "fingerprint"])
-    pair = "least(block, other) AS low", "greatest(block, other) AS high"
-    tiles = (
-        wanted.dropDuplicates(["item", "fingerprint"])
-        .selectExpr("item", "copies", "content", "inline(seats)")
-        .selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS other")
-        .selectExpr("* EXCEPT (n_blocks, block, other)", *pair, "int(sign(block - other)) AS side")
-        .groupBy("leader", "low", "high")
-    )
-    return checkpoint(tiles.applyInArrow(compare, "item long, n_links long, target long"))
-
-
-def member_classes(members: DataFrame, items: DataFrame, links: DataFrame) -> DataFrame:
-    """Per member its ``id``, ``n_links`` and ``class_id``, the least id that links lead to.
+    if count_links:
+        all_blocks = F.expr("sequence(0, n_blocks - 1)")
+        links = _verified_links(seats.withColumn("meets", all_blocks), contents, verify)
+        classes = least_reachable(links.selectExpr("item AS node", "target"))
+        counts = links.groupBy("item").agg(F.sum("n_links").alias("others"))
+        n_links = F.expr("coalesce(others, 0) + copies - 1")
+        counted = items.join(counts, "item", "left").withColumn("n_links", n_links)
+    else:
+        classes = _classes_only(checkpoint(seats), contents, verify)
+        counted = items.withColumn("n_links", F.lit(None).cast("long"))
 
-    Copies of one item are linked with each other. A member without a fingerprint stands alone.
-    """
-    counts = links.groupBy("item").agg(F.sum("n_links").alias("n_links"))
-    classes = least_reachable(links.selectExpr("item AS node", "target")).toDF("item", "class_id")
     linked = (
-        items.join(counts, "item", "left")
-        .join(classes, "item", "left")
-        .selectExpr(
-            "fingerprint",
-            SALTS,
-            "coalesce(n_links, 0) + copies - 1 AS n_links",
-            "coalesce(class_id, item) AS class_id",
-        )
-        .where("n_links > 0")
+        counted.join(classes.toDF("item", "least"), "item", "left")
+        .where("least IS NOT NULL OR copies > 1 OR n_links > 0")
+        .selectExpr("fingerprint", SALTS, "n_links", "coalesce(least, item) AS class_id")
     )
-    return join_salted(members, linked, "fingerprint", "id", "left").selectExpr(
-        "id", "coalesce(n_links, 0) AS n_links", "coalesce(class_id, id) AS class_id"
+    return join_salted(members, linked, "fingerprint", "id", "left").select(
+        "id",
+        F.coalesce("n_links", F.lit(0 if count_links else None)).alias("n_links"),
+        F.coalesce("class_id", "id").alias("class_id"),
     )
 
 
@@ -159,14 +150,82 @@ def _circles(items: DataFrame, placed: DataFrame) -> DataFrame:
 
 
 def _seats(circles: DataFrame) -> DataFrame:
-    """Each item's ``seats``: its circles, with their ``n_blocks`` and its ``block`` in them."""
+    """Add each circle's ``n_blocks`` and each item's ``block`` in it."""
     block_items = min(BLOCK_ITEMS, group_limit(circles.sparkSession))
     needed = f"ceil(greatest(count(*) / {block_items}, sum(n_bytes) / {BLOCK_BYTES}))"
     n_blocks = F.expr(f"int(least(count(*), {needed})) AS n_blocks")
     sizes = circles.groupBy("leader").agg(n_blocks, salts_of("item"))
-    seat = "struct(leader, earlier, n_blocks, pmod(hash(item), n_blocks) AS block)"
-    by_item = join_salted(circles, sizes, "leader", "item").groupBy("item", "fingerprint", "copies")
-    return by_item.agg(F.expr(f"collect_list({seat}) AS seats"))
+    sized = join_salted(circles, sizes, "leader", "item")
+    return sized.withColumn("block", F.pmod(F.hash("item"), "n_blocks"))
+
+
+def _verified_links(seats: DataFrame, contents: DataFrame, verify: Verifier) -> DataFrame:
+    """Compare each block with those that it ``meets``.
+
+    Returns, for each item and tile in which it has links, the copies of the linked items as
+    ``n_links``, and as ``target`` the least item that it is connected to within the tile.
+    """
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _compare(tile, verify)
+
+    key = ["item", "fingerprint"]
+    gathered = F.expr("collect_list(struct(leader, earlier, block, meets)) AS seats")
+    pair = "least(block, other) AS low", "greatest(block, other) AS high"
+    tiles = (
+        contents.withColumnRenamed("id", "item")
+        .join(seats.groupBy(*key, "copies").agg(gathered), key)
+        .dropDuplicates(key)
+        .selectExpr("item", "copies", "content", "inline(seats)")
+        .selectExpr("*", "explode(meets) AS other")
+        .selectExpr("* EXCEPT (meets, block, other)", *pair, "int(sign(block - other)) AS side")
+        .groupBy("leader", "low", "high")
+    )
+    return checkpoint(tiles.applyInArrow(compare, "item long, n_links long, target long"))
+
+
+def _classes_only(seats: DataFrame, contents: DataFrame, verify: Verifier) -> DataFrame:
+    """Compare neighbouring blocks, and then only what has not joined a circle's largest class."""
+
+    def edges(some_seats: DataFrame, their_contents: DataFrame) -> DataFrame:
+        links = _verified_links(some_seats, their_contents, verify)
+        return links.selectExpr("item AS node", "target")
+
+    neighbours = F.expr("sequence(greatest(block - 1, 0), least(block + 1, n_blocks - 1))")
+    classes = least_reachable(edges(seats.withColumn("meets", neighbours), contents))
+    unfinished = seats.where("n_blocks > 2")
+    if not unfinished.count():
+        return classes
+    again = stage(_reseated(unfinished, classes))
+    if not again.n_rows:
+        return classes
+    ids = again.select("item").narrowed(lambda rows: rows.toDF("id"))
+    further = edges(again.rows, contents.join(ids.for_join(), "id", "left_semi"))
+    return least_reachable(classes.union(further)) if further.count() else classes
+
+
+def _reseated(seats: DataFrame, classes: DataFrame) -> DataFrame:
+    """New blocks: first those outside a circle's largest class, which meet all; then the rest."""
+    labelled = seats.join(classes.toDF("item", "least"), "item", "left").withColumn(
+        "least", F.coalesce("least", "item")
+    )
+    largest = (
+        labelled.groupBy("leader", "n_blocks", "least")
+        .agg(F.count("*").alias("size"), salts_of("item"))
+        .groupBy("leader", "n_blocks")
+        .agg(
+            F.expr("max(struct(size, least)).least AS largest"),
+            F.expr("int(ceil(n_blocks * (sum(size) - max(size)) / sum(size))) AS outside"),
+            F.expr("int(ceil(n_blocks * max(size) / sum(size))) AS inside"),
+            F.bit_or(SALTS).alias(SALTS),
+        )
+        .where("outside > 0")
+        .drop("n_blocks")
+    )
+    block = "if(least = largest, outside + pmod(hash(item), inside), pmod(hash(item), outside))"
+    meets = "sequence(0, outside + if(least = largest, 0, inside) - 1)"
+    joined = join_salted(labelled, largest, "leader", "item")
+    return joined.withColumns({"block": F.expr(block), "meets": F.expr(meets)})
 
 
 def _compare(tile: pa.Table, verify: Verifier) -> pa.Table:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from hearthstat.llm import jaccard
-from hearthstat.llm.linking import least_reachable
+from hearthstat.llm import jaccard, linking
+from hearthstat.session import GROUP_ROWS
 from tests.llm.support import classes_of, documents, frame, prose
 from tests.support import AS_IF_HUGE, settings
 
@@ -52,6 +53,25 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, limits):
     assert len(found) == len(texts) and all(r.kept == (r.doc_id == r.class_id) for r in found)
 
 
+def test_classes_are_the_same_when_links_are_not_counted(spark):
+    texts = corpus()
+    docs = documents(spark, texts.items())
+    with settings(spark, {GROUP_ROWS: "3"}):
+        found = jaccard.jaccard_classes(docs, recall=0.999999, count_links=False).collect()
+    expected = {doc_id: (None, least) for doc_id, (_, least) in brute_force(texts).items()}
+    assert {row.doc_id: (row.n_links, row.class_id) for row in found} == expected
+
+
+def test_a_large_group_of_near_copies_is_deduplicated_with_linear_work(spark):
+    texts = [edited(prose(200, 0), 1, seed) for seed in range(300)]
+    spy = mock.patch.object(linking, "_verified_links", wraps=linking._verified_links)
+    with settings(spark, AS_IF_HUGE), spy as compared:
+        assert jaccard.drop_near_duplicates(documents(spark, enumerate(texts))).count() == 1
+    [(seats, *_)] = [call.args for call in compared.call_args_list]
+    n_blocks, n_met = seats.selectExpr("max(n_blocks)", "max(size(meets))").first()
+    assert n_blocks == 30 and n_met == 3
+
+
 def test_the_banding_is_the_most_selective_that_reaches_the_recall():
     banding = jaccard.choose_banding(0.8, 0.999, 160)
     assert banding == (23, 6) and banding.recall(0.8) >= 0.999 > jaccard.Banding(22, 6).recall(0.8)
@@ -86,4 +106,4 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 200))]
     rows = frame(spark, [(max(edge), min(edge)) for edge in edges], "node long, target long")
     expected = [(n, 0) for n in range(1, 60)] + [(n, 100) for n in (*range(101, 200), 999)]
-    assert sorted(least_reachable(rows.select("node", "target")).collect()) == expected
+    assert sorted(linking.least_reachable(rows.select("node", "target")).collect()) == expected
