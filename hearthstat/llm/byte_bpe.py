@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.llm.batches import PerWorker, binary_array, flat_bytes, ids_and_texts, text_slices
-from hearthstat.llm.tokenizing import ID_BYTES, ID_TYPE
+from hearthstat.llm.tokenizing import ID_BYTES, ID_TYPE, id_lists
 from hearthstat.llm.words import WordwiseEncoder
 
 # The split pattern that the vocabularies were trained with. No merge crosses one of its matches.
@@ -88,14 +88,14 @@ class Vocabulary:
         text, token_bounds = flat_bytes(tokens)
         return binary_array(text, token_bounds[bounds // ID_BYTES])
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: list[str]) -> pa.Array:
         matches = [[match.encode() for match in self._split(word)] for word in words]
         distinct = dict.fromkeys(chain.from_iterable(matches))
         ids = {match: [self._ranks[match]] for match in distinct if match in self._ranks}
         longer = [match for match in distinct if match not in ids]
         ids.update(zip(longer, replay_merges(longer, self._ranks), strict=True))
-        codes = {match: np.array(own, ID_TYPE).tobytes() for match, own in ids.items()}
-        return [b"".join([codes[match] for match in own]) for own in matches]
+        in_order = [one for own in matches for match in own for one in ids[match]]
+        return id_lists(in_order, [sum(len(ids[match]) for match in own) for own in matches])
 
 
 def replay_merges(words: Sequence[bytes], ranks: Mapping[bytes, int]) -> Iterator[list[int]]:

@@ -68,7 +68,7 @@ def decode_block(block: bytes) -> np.ndarray:
     lane_words = np.frombuffer(body, "<u2", n_lanes, gap_bytes)
     words = np.frombuffer(body, "<u4", offset=gap_bytes + lane_words.nbytes)
 
-    symbols = _decode_lanes(words.astype(np.uint64), lane_words, n_steps, len(alphabet))
+    symbols = _decode_lanes(words, lane_words, n_steps, len(alphabet))
     ids = alphabet.take(symbols.T.ravel()[:n_ids])
     if zlib.crc32(ids) != ids_crc:
         raise ValueError("A block of token ids is damaged: the decoded ids fail their checksum.")
@@ -86,29 +86,32 @@ def _shape(n_ids: int) -> tuple[int, int]:
 
 def _encode_lanes(symbols: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
     """The words of all lanes and their number per lane, for symbols by step and lane."""
-    n_steps, n_lanes = symbols.shape
+    n_lanes = symbols.shape[1]
     model = _Mixture(n_symbols, n_lanes)
     low, width = np.zeros(n_lanes, np.uint64), np.full(n_lanes, _FULL_WIDTH)
-    lows = np.empty((n_steps + 2, n_lanes), np.uint64)
-    emits = np.ones(lows.shape, bool)
-    for step, symbol in enumerate(symbols):
+    lanes, lows = [], []
+    for symbol in symbols:
         model.predict()
         start, size = model.accept(symbol)
-        unit = width >> model.total_bits
-        lows[step], width = low + unit * start, unit * size
-        emits[step] = width < _MIN_WIDTH
-        shift = emits[step] * _WORD_BITS
-        low, width = lows[step] << shift, width << shift
-    lows[-2:] = low, low << _WORD_BITS
+        width >>= model.total_bits
+        low += width * start
+        width *= size
+        narrow = np.flatnonzero(width < _MIN_WIDTH)
+        lanes.append(narrow)
+        lows.append(low.take(narrow))
+        low[narrow] = lows[-1] << _WORD_BITS
+        width[narrow] <<= _WORD_BITS
+    lane_of = np.concatenate([*lanes, *[np.arange(n_lanes)] * 2])
+    by_lane = np.argsort(lane_of.astype(np.min_scalar_type(n_lanes)), kind="stable")
+    emitted = np.concatenate([*lows, low, low << _WORD_BITS]).take(by_lane)
 
     # Where the lower end has wrapped around since the word before, that word gets a carry.
-    emitted = lows.T[emits.T]
     words = emitted >> _WORD_BITS
     carries = np.flatnonzero(emitted[1:] < emitted[:-1] << _WORD_BITS)
     while len(carries):
         words[carries] = (words[carries] + 1) % _MIN_WIDTH
         carries = carries[words[carries] == 0] - 1
-    return words, emits.sum(axis=0)
+    return words, np.bincount(lane_of)
 
 
 def _decode_lanes(
@@ -117,19 +120,20 @@ def _decode_lanes(
     n_lanes = len(lane_words)
     model = _Mixture(n_symbols, n_lanes)
     position = bounds_of(lane_words)[:-1] + 1
-    code = words[position - 1] << _WORD_BITS | words[position]
+    code = words[position - 1].astype(np.uint64) << _WORD_BITS | words[position]
     width = np.full(n_lanes, _FULL_WIDTH)
     symbols = np.empty((n_steps, n_lanes), np.int32)
     for step in range(n_steps):
         model.predict()
-        unit = width >> model.total_bits
-        symbols[step] = model.symbol_at((code // unit).astype(np.int32))
-        start, size = model.accept(symbols[step])
-        code, width = code - unit * start, unit * size
-        reads = width < _MIN_WIDTH
-        position += reads
-        shift = reads * _WORD_BITS
-        code, width = code << shift | words.take(position) * reads, width << shift
+        width >>= model.total_bits
+        symbols[step] = symbol = model.symbol_at((code // width).astype(np.int32))
+        start, size = model.accept(symbol)
+        code -= width * start
+        width *= size
+        narrow = np.flatnonzero(width < _MIN_WIDTH)
+        position[narrow] = following = position.take(narrow) + 1
+        code[narrow] = code.take(narrow) << _WORD_BITS | words.take(following)
+        width[narrow] <<= _WORD_BITS
     return symbols
 
 
@@ -152,7 +156,7 @@ class _Successors:
         kept = self._entry + (hit & (self.confidence < _CONFIDENCES - 1)) - ~hit
         stays = hit | (self.confidence > 0)
         fresh = symbol << _CONFIDENCE_BITS
-        self._table.put(self._contexts, fresh + (kept - fresh) * stays)
+        self._table[self._contexts] = fresh + (kept - fresh) * stays
 
 
 class _Mixture:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from hearthstat.llm.batches import PerWorker, flat_bytes, text_slices
-from hearthstat.llm.words import WordwiseEncoder
+from hearthstat.llm.batches import PerWorker, binary_array, bounds_of, flat_bytes, text_slices
+from hearthstat.llm.words import WordwiseEncoder, distinct_words
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
@@ -29,6 +29,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def id_lists(ids: Sequence[int], sizes: Sequence[int]) -> pa.Array:
+    """Consecutive runs of ids of the given sizes, each as one binary value."""
+    return binary_array(np.array(ids, ID_TYPE), ID_BYTES * bounds_of(sizes))
+
+
 def shared_tokenizer(spark: SparkSession, path: str) -> PerWorker[DocumentTokenizer]:
     """Send a tokenizer file to the workers, which need not be able to read ``path``."""
     return PerWorker(spark, DocumentTokenizer, Path(path).read_text(encoding="utf-8"))
@@ -46,7 +51,7 @@ class DocumentTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._spelling = [self._spell(chr(point)) for point in range(256)]
+        self._spelling = pa.array([self._spell(chr(point)) for point in range(256)])
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([_PROBE, *(f"a {token} b{token}c" for token in added)])
         expected = self._encode_whole(probe)
@@ -66,16 +71,21 @@ class DocumentTokenizer:
         found = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
         return pa.array([np.array(one.ids, ID_TYPE).tobytes() for one in found], pa.large_binary())
 
-    def _encode_plain_words(self, words: list[str]) -> list[bytes]:
-        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
-        plain = [word.translate(spelling) if _PLAIN_WORD.fullmatch(word) else "" for word in words]
-        others = iter(self._encode_words([word for word, own in zip(words, plain) if not own]))
-        return [
-            b"".join([token.id.to_bytes(ID_BYTES, "little") for token in tokenize(word)])
-            if word
-            else next(others)
-            for word in plain
-        ]
+    def _encode_plain_words(self, words: list[str]) -> pa.Array:
+        is_plain = np.fromiter(map(bool, map(_PLAIN_WORD.fullmatch, words)), bool, len(words))
+        plain = list(compress(words, is_plain))
+        letters = np.frombuffer("".join(plain).encode("latin-1"), np.uint8)
+        data, letter_bounds = flat_bytes(self._spelling.take(letters))
+        spelled = binary_array(data, letter_bounds[bounds_of(list(map(len, plain)))])
+        forms, form_of = distinct_words(spelled)
+
+        ids, sizes = [], []
+        for tokens in map(self._tokenizer.model.tokenize, forms):
+            ids += [token.id for token in tokens]
+            sizes.append(len(tokens))
+        others = self._encode_words(list(compress(words, ~is_plain)))
+        codes = pa.concat_arrays([id_lists(ids, sizes).take(form_of), others])
+        return codes.take(np.argsort(np.argsort(~is_plain, kind="stable")))
 
     def _spell(self, character: str) -> str:
         """What the tokenizer's model is given for a character that stands alone."""
@@ -85,12 +95,11 @@ class DocumentTokenizer:
             return normal
         return "".join(part for part, _ in splitter.pre_tokenize_str(normal))
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        codes = []
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        ids, sizes = [], []
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
             found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(found.ids, ID_TYPE).tobytes()
-            bounds = ID_BYTES * np.searchsorted(found.word_ids, np.arange(len(some) + 1))
-            codes += [data[start:end] for start, end in pairwise(bounds.tolist())]
-        return codes
+            ids += found.ids
+            sizes += np.bincount(np.array(found.word_ids, int), minlength=len(some)).tolist()
+        return id_lists(ids, sizes)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import islice
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,8 +10,13 @@ import pyarrow as pa
 
 from hearthstat.llm.batches import binary_array, flat_bytes
 
-_MEMO_WORDS = 1_000_000
-_MEMO_WORD_LENGTH = 32
+_MEMO_WORDS = 1 << 21
+_SLOT_BITS = 22
+# A slot has 32 bytes: the word padded with zeros, then its length and the number of its code.
+_KEY_BYTES = 24
+_KEY_MASKS = np.where(np.tri(_KEY_BYTES + 1, 32, -1), 255, 0).astype(np.uint8).view(np.uint64)
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0], np.uint64)
+_WORDS_AT_ONCE = 1 << 13
 
 
 class Words(NamedTuple):
@@ -24,51 +28,88 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array) -> Words:
+    """The distinct words of some texts, and where each occurs."""
+    words, bounds = _cut(texts)
+    return Words(*distinct_words(words), bounds)
+
+
+class WordwiseEncoder:
+    """Encodes whole texts with a function that encodes a list of words to one byte string each.
+
+    The function sees only the distinct words that a memo does not hold. The memo is a hash table
+    of fixed size that compares whole words; a newcomer takes over its slot.
+    """
+
+    def __init__(self, encode_words: Callable[[list[str]], pa.Array]):
+        self._encode_words = encode_words
+        self._forget()
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        if len(self._codes) > _MEMO_WORDS or self._codes.nbytes > 32 * _MEMO_WORDS:
+            self._forget()
+        words, bounds = _cut(texts)
+        numbers = np.empty(len(words), np.int32)
+        for run, keys, slots in _keyed(words):
+            held = self._slots.take(slots, axis=0)
+            keys[:, -1] = held[:, -1]
+            numbers[run] = np.where((keys != held).view(np.uint64)[:, 0], -1, held[:, -1])
+        unknown = np.flatnonzero(numbers < 0)
+        numbers[unknown] = self._learn(words.take(unknown))
+        data, word_bounds = flat_bytes(self._codes.take(numbers))
+        return binary_array(data, word_bounds[bounds])
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode the words, remember those that fit a slot, and return their codes' numbers."""
+        distinct, indexes = distinct_words(words)
+        numbers = len(self._codes) + indexes
+        self._codes = pa.concat_arrays([self._codes, self._encode_words(distinct)])
+        for run, keys, slots in _keyed(words):
+            keys[:, -1], fits = numbers[run], keys[:, -2] <= _KEY_BYTES
+            self._slots[slots[fits]] = keys[fits]
+        return numbers
+
+    def _forget(self) -> None:
+        self._slots = np.zeros((1 << _SLOT_BITS, 8), np.int32)
+        self._codes = pa.array([], pa.large_binary())
+
+
+def _keyed(words: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Runs of words that stay in the cache, each word as a slot's content, with its slot."""
+    data, edges = flat_bytes(words)
+    windows = np.ndarray(len(data), "V32", np.pad(data, (0, 32)), strides=1)
+    starts, lengths = edges[:-1], np.diff(edges)
+    for first in range(0, len(words), _WORDS_AT_ONCE):
+        run = slice(first, first + _WORDS_AT_ONCE)
+        keys = windows[starts[run]].view(np.uint64).reshape(-1, 4)
+        keys &= _KEY_MASKS.take(lengths[run], axis=0, mode="clip")
+        slots = (keys @ _MIXERS >> (64 - _SLOT_BITS)).view(np.int64)
+        keys = keys.view(np.int32)
+        keys[:, -2] = lengths[run]
+        yield run, keys, slots
+
+
+def distinct_words(words: pa.Array) -> tuple[list[str], np.ndarray]:
+    """The distinct values of a binary array as text, and each value's index among them."""
+    encoded = words.dictionary_encode()
+    distinct = encoded.dictionary.view(pa.large_string()).to_numpy(zero_copy_only=False)
+    return distinct.tolist(), encoded.indices.to_numpy()
+
+
+def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where no token of the usual vocabularies can straddle the cut.
 
-    That is before a space or line feed that is surely the last of its white space, and before a
-    comma or full stop that follows a small ASCII letter.
+    That is before a space or line feed that is surely the last of its white space, and before one
+    of the marks from ! to / that follows an ASCII letter.
     """
     data, text_bounds = flat_bytes(texts)
     left, right = data[:-1], data[1:]
     # White space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
     not_white = (right > ord(" ")) & (right != 0xC2) & ((right < 0xE1) | (right > 0xE3))
-    after_letter = (left >= ord("a")) & (left <= ord("z"))
+    after_letter = (left | 0x20) - ord("a") < 26
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[:-2] = ((left == ord(" ")) | (left == ord("\n"))) & not_white
-    is_edge[1:-1] |= ((right == ord(",")) | (right == ord("."))) & after_letter
+    is_edge[1:-1] |= (right >= ord("!")) & (right <= ord("/")) & after_letter
     is_edge[text_bounds - 1] = False
     is_edge[text_bounds] = True
     edges = np.flatnonzero(is_edge)
-    words = binary_array(data, edges).dictionary_encode()
-    distinct = words.dictionary.view(pa.large_string()).to_numpy(zero_copy_only=False)
-    return Words(distinct.tolist(), words.indices.to_numpy(), np.searchsorted(edges, text_bounds))
-
-
-class WordwiseEncoder:
-    """Encodes whole texts with a function that encodes a list of words to one byte string each.
-
-    The function sees only words that a bounded memo does not hold. A full memo forgets its newer
-    half, since frequent words tend to arrive first.
-    """
-
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
-        self._encode_words = encode_words
-        self._memo: dict[str, bytes] = {}
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        words = split_words(texts)
-        codes = pa.array(self._codes(words.distinct), pa.large_binary())
-        data, word_bounds = flat_bytes(codes.take(words.indexes))
-        return binary_array(data, word_bounds[words.bounds])
-
-    def _codes(self, words: list[str]) -> list[bytes]:
-        if len(self._memo) > _MEMO_WORDS:
-            self._memo = dict(islice(self._memo.items(), _MEMO_WORDS // 2))
-        codes = list(map(self._memo.get, words))
-        unknown = [i for i, code in enumerate(codes) if code is None]
-        for i, code in zip(unknown, self._encode_words([words[i] for i in unknown]), strict=True):
-            codes[i] = code
-            if len(words[i]) <= _MEMO_WORD_LENGTH:
-                self._memo[words[i]] = code
-        return codes
+    return binary_array(data, edges), np.searchsorted(edges, text_bounds)

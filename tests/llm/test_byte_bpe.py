@@ -34,7 +34,8 @@ def library() -> tiktoken.Encoding:
 
 
 def test_any_text_gets_the_library_ids_even_when_the_memo_overflows(monkeypatch):
-    monkeypatch.setattr(words, "_MEMO_WORDS", 20)
+    monkeypatch.setattr(words, "_MEMO_WORDS", 200)
+    monkeypatch.setattr(words, "_SLOT_BITS", 5)
     vocabulary = byte_bpe.Vocabulary(ranks_file())
 
     @settings(max_examples=300)
