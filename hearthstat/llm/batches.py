@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import Any, Generic, TypeVar
@@ -30,6 +31,8 @@ class PerWorker(Generic[Built]):
     def get(self) -> Built:
         held = self._shared.value
         if "built" not in held:
+            # What earlier jobs built in this worker may be large and kept alive only by cycles.
+            gc.collect()
             held["built"] = self._build(held["data"])
         return held["built"]
 

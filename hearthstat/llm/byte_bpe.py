@@ -15,7 +15,6 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -30,8 +29,11 @@ from hearthstat.llm.words import WordwiseEncoder
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Per row ``doc_id``, ``n_tokens`` and the binary ``ids`` of its whole ``text``.
+def encode_documents(docs: DataFrame, ranks_path: str, decode_again: bool = False) -> DataFrame:
+    """Per row ``doc_id``, the binary ``ids`` of its whole ``text``, and their number ``n_tokens``.
+
+    ``decode_again`` adds ``decoded``, the bytes that the ids stand for. That takes one Python
+    worker per task, where a later ``decoded`` would take a second.
 
     There are no special tokens. A null or empty text has no ids. Repeated rows and null ids are
     kept, no rows give no rows, and other columns are ignored. Of equal pairs the leftmost merges
@@ -42,11 +44,15 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["text"]):
-                ids = vocabulary.get().encode(batch["text"][rows]).cast(pa.binary())
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids})
-
-    encoded = ids_and_texts(docs).mapInArrow(encode, "doc_id long, ids binary")
-    return encoded.selectExpr("doc_id", f"octet_length(ids) DIV {ID_BYTES} AS n_tokens", "ids")
+                ids = vocabulary.get().encode(batch["text"][rows])
+                columns = {"doc_id": batch["doc_id"][rows], "ids": ids.cast(pa.binary())}
+                if decode_again:
+                    columns["decoded"] = vocabulary.get().decode(ids).cast(pa.binary())
+                yield pa.record_batch(columns)
+
+    schema = "doc_id long, ids binary" + (", decoded binary" if decode_again else "")
+    encoded = ids_and_texts(docs).mapInArrow(encode, schema)
+    return encoded.withColumn("n_tokens", F.expr(f"octet_length(ids) DIV {ID_BYTES}"))
 
 
 def decoded(spark: SparkSession, ids: Column | str, ranks_path: str) -> Column:

@@ -66,12 +66,13 @@ def byte_bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode every document with a byte-level vocabulary, decode it again, and hash both."""
+    docs = read_table(spark, data_dir, "documents")
     ranks = tokenizer_file(BYTE_RANKS, tokenizer_dir)
-    return byte_bpe.encode_documents(read_table(spark, data_dir, "documents"), ranks).select(
+    return byte_bpe.encode_documents(docs, ranks, decode_again=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded(spark, "ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
