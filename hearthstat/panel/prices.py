@@ -32,7 +32,8 @@ def of_indicators(prices: DataFrame, indicators: DataFrame) -> DataFrame:
     ids = indicators.select("indicator_id")
     listed = ids.head(_MAX_LISTED_IDS + 1)
     if len(listed) > _MAX_LISTED_IDS:
-        return prices.join(ids, "indicator_id", "left_semi").select(*prices.columns)
+        known = prices.join(stage(ids).for_join(), "indicator_id", "left_semi")
+        return known.select(*prices.columns)
     return prices.where(F.col("indicator_id").isin([row.indicator_id for row in listed]))
 
 

@@ -35,11 +35,17 @@ class Folder:
         if self.has(new_name) or not self._files.rename(*paths):
             raise OSError(f"Could not rename {self.path_of(name)} to {new_name}.")
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file, which must not exist yet."""
         with closing(self._files.create(self._hadoop_path(self.path_of(name)), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         with closing(self._files.open(self._hadoop_path(self.path_of(name)))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
+
+    def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
