@@ -22,6 +22,7 @@ from hearthstat.llm.batches import PerWorker, binary_array, flat_bytes
 from hearthstat.llm.vectors import by_length, ids_and_vectors, matrix_of, random_rotation
 from hearthstat.operators.staging import Staged, checkpoint, stage
 from hearthstat.session import group_limit
+from hearthstat.storage.files import Folder
 
 BLOCK_COMPONENTS = 1 << 20
 
@@ -38,6 +39,17 @@ class BitIndex(NamedTuple):
     spaces: Staged
     seed: int
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. The rotation follows from the seed."""
+        self.codes.write.parquet(f"{path}/codes")
+        self.spaces.rows.write.parquet(f"{path}/spaces")
+        Folder(self.codes.sparkSession, path).write_text("seed", str(self.seed))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> BitIndex:
+        codes, spaces = (spark.read.parquet(f"{path}/{part}") for part in ("codes", "spaces"))
+        return cls(codes, stage(spaces), int(Folder(spark, path).read_text("seed")))
+
 
 def build_index(embeddings: DataFrame, seed: int = 17) -> BitIndex:
     """Encode every usable ``embedding``, around the mean of all that are as long.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from hearthstat.functions.values import uniform_draw
 from hearthstat.llm.batches import PerWorker, text_slices
 from hearthstat.llm.subword_model import SubwordModel, train
+from hearthstat.storage.files import Folder
 
 UNDETERMINED = "und"
 SAMPLE_BYTES = 8 << 20
@@ -69,6 +71,20 @@ def keep_identified(docs: DataFrame, model: SubwordModel) -> DataFrame:
     return docs.where(~language_of(docs.sparkSession, "text", model)["rejected"])
 
 
+def save_model(spark: SparkSession, model: SubwordModel, path: str) -> None:
+    """Write a model to a new folder, so that later corpora need no labels."""
+    folder, settings = Folder(spark, path), dict(vars(model))
+    folder.write_bytes("bucket_logits.f32", settings.pop("bucket_logits").astype("<f4").tobytes())
+    folder.write_text("model.json", json.dumps([model.bucket_logits.shape, settings]))
+
+
+def load_model(spark: SparkSession, path: str) -> SubwordModel:
+    folder = Folder(spark, path)
+    shape, settings = json.loads(folder.read_text("model.json"))
+    logits = np.frombuffer(folder.read_bytes("bucket_logits.f32"), "<f4").reshape(shape)
+    return SubwordModel(bucket_logits=logits, **settings)
+
+
 def _sample(rows: DataFrame, sample_bytes: int, seed: int) -> tuple[DataFrame, dict[str, int]]:
     """Each language's distinct texts with the least draws up to its share, and its total bytes.
 

@@ -52,7 +52,8 @@ class WordwiseEncoder:
         for run, keys, slots in _keyed(words):
             held = self._slots.take(slots, axis=0)
             keys[:, -1] = held[:, -1]
-            numbers[run] = np.where((keys != held).view(np.uint64)[:, 0], -1, held[:, -1])
+            any_field_differs = (keys != held).view(np.uint64)[:, 0]
+            numbers[run] = np.where(any_field_differs, -1, held[:, -1])
         unknown = np.flatnonzero(numbers < 0)
         numbers[unknown] = self._learn(words.take(unknown))
         data, word_bounds = flat_bytes(self._codes.take(numbers))

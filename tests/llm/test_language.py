@@ -60,6 +60,13 @@ def test_the_whole_of_a_long_text_decides(model):
     assert model.labels[model.predict(pa.array([text]))[0][0]] == "cc"
 
 
+def test_a_saved_model_predicts_alike(spark, model, tmp_path):
+    language.save_model(spark, model, str(tmp_path))
+    loaded, texts = language.load_model(spark, str(tmp_path)), pa.array(["ba", prose(9, 1)])
+    assert (loaded.labels, loaded.threshold) == (model.labels, model.threshold)
+    np.testing.assert_array_equal(loaded.predict(texts), model.predict(texts))
+
+
 def test_the_filter_keeps_rows_as_they_are(spark, model):
     clean = prose(40, 500)
     docs = documents(spark, [(1, clean), (1, clean), (None, clean), (2, "404"), (3, None)])
