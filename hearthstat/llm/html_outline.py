@@ -34,12 +34,11 @@ _ENDS = {
 
 # Tags, and words in classes, ids and roles, by which pages mark what surrounds their content.
 LANDMARKS = frozenset("aside dialog footer header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
+_FURNITURE_WORD = re.compile(
+    r"advert|banner|breadcrumb|comment(?!ary)|cookie|footer|newsletter|sidebar|sponsor|subscri|"
+    r"\b(?:ads?|alert|complementary|consent|contentinfo|copyright|dialog|discussion|foot|gdpr|"
+    r"header|login|masthead|\w*menu|modal|\w*nav|navbar|navigation|notice|pager|pagination|popup|"
+    r"promo|recommended|related|replies|reply|share|sharing|signup|social|toolbar|topbar|widget)\b"
 )
 _CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 _QUALIFIERS = frozenset("category has no tag with without".split())
@@ -92,7 +91,10 @@ def token_of(role: int, text: str) -> int:
 
 
 def read_outline(page: str) -> Outline:
-    """Scripts, styles, comments, controls and hidden elements give no text; ``<br>`` is a space."""
+    """Scripts, styles, comments, controls and hidden elements give no text.
+
+    One ``<br>`` is a space, and two in a row end a block.
+    """
     reader, title, position = _Reader(), "", 0
     for match in _MARKUP.finditer(page):
         start, end = match.span()
@@ -119,11 +121,12 @@ class _Reader:
         self._depths: Counter[str] = Counter()
         self._boxes: Counter[tuple[int, str]] = Counter()
         self._pieces: list[str] = []
-        self._in_link, self._linked = False, 0
+        self._in_link, self._linked, self._after_break = False, 0, False
 
     def text(self, source: str) -> None:
         if self._open[-1][2]:
             self._pieces.append(_unescape(source))
+            self._after_break = self._after_break and source.isspace()
             self._linked += self._in_link * len(self._pieces[-1])
 
     def end_block(self) -> None:
@@ -137,13 +140,15 @@ class _Reader:
             self._open_block(tag, attributes)
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
+        elif tag == "hr" or tag == "br" and self._after_break:
+            self.end_block()
         elif tag == "br":
             self.text(" ")
-        elif tag == "hr":
-            self.end_block()
+            self._after_break = True
         elif tag not in _VOID and tag not in ("html", "head", "body") and attributes[-1:] != "/":
             _, words, hidden = _hints(attributes)
-            if hidden or tag in _NEVER_TEXT or words & _FURNITURE_WORDS or self._depths[tag]:
+            is_muted = hidden or tag in _NEVER_TEXT or _FURNITURE_WORD.search(" ".join(words))
+            if is_muted or self._depths[tag]:
                 self._push(tag, self._open[-1][1], False)
 
     def close(self, tag: str) -> None:
@@ -166,7 +171,7 @@ class _Reader:
         name = " ".join([tag, *sorted(words)])
         self._boxes[parent, name] += tag not in PROSE
         role = token_of(self.elements[parent].role, f"{name}\n{self._boxes[parent, name]}")
-        is_furniture = tag in LANDMARKS or tag == "form" or bool(words & _FURNITURE_WORDS)
+        is_furniture = tag in LANDMARKS or tag == "form" or bool(_FURNITURE_WORD.search(name))
         is_content = tag in _CONTENT_WORDS or bool(words & _CONTENT_WORDS)
         self._push(tag, len(self.elements), shown and not hidden)
         self.elements.append(Element(parent, tag, role, classes, is_furniture, is_content))

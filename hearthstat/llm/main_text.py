@@ -93,7 +93,9 @@ class _Page:
         main = self._main_slot()
         inside = self._within(self._article_boxes(main))
         body = [n for n, block in enumerate(self.blocks) if inside[block.element]]
-        first, last = body[0], body[-1]
+        # Text that lies directly in the page has no box to end it, but only its own last block.
+        extent = body if main else [n for n in self.shown if not self.slots[n]]
+        first, last = extent[0], extent[-1]
         if self.headline is not None and self.headline < first:
             first, lead = self.headline, self.slots[self.headline]
             if lead and self._within({lead})[main]:
@@ -170,15 +172,19 @@ class _Page:
         return max(scores, key=lambda slot: scores[slot] * (_CONTENT_WEIGHT if named[slot] else 1))
 
     def _article_boxes(self, main: int) -> set[int]:
-        """The ``<article>`` around the main slot, or that slot with the sections like it."""
+        """The box that the markup names as the article, or the main slot and sections like it."""
         if article := self._enclosing_article(main):
             return {article}
-        own = self.elements[main]
-        has_headline = self.headline is not None and self.slots[self.headline] == main
-        if own.tag != "section" and (has_headline or not own.classes):
-            return {main}
-        kind = attrgetter("parent", "tag", "classes")
-        return {n for n, element in enumerate(self.elements) if kind(element) == kind(own)}
+        own, lead = self.elements[main], 0 if self.headline is None else self.slots[self.headline]
+        if lead != main:
+            holds = self._subtree_sums([(main, 1), (lead, 1)])
+            named = [n for n, box in enumerate(self.elements) if box.is_content and holds[n] == 2]
+            if named:
+                return {named[-1]}
+        if own.tag == "section" or own.classes and (own.is_content or lead != main):
+            kind = attrgetter("parent", "tag", "classes")
+            return {n for n, element in enumerate(self.elements) if kind(element) == kind(own)}
+        return {main}
 
     def _without_insets(self, blocks: list[int], main: int) -> list[int]:
         """Drop what is mostly links, or shows the same few texts all over the host."""

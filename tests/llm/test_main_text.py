@@ -119,6 +119,10 @@ def test_copied_articles_and_shared_passages_are_not_taken_for_template(spark):
         ("<form><nav>m</nav><div><h1>a</h1><p>all in a form</p></div></form>", "a\nall in a form"),
         ("<header><h1>Site</h1></header><h2><a href=#a>a</a></h2><p>words", "a\nwords"),
         ("<div class=wide-sidebar-layout><div class=story>wrapped</div></div>", "wrapped"),
+        ("<div>one<br>line<br> <br>another</div>", "one line\nanother"),
+        ("<div>top</div><h1>a</h1><p>some words<div>b</div><p>c<div>end", "a\nsome words\nb\nc"),
+        ("<main><h1>a</h1><div><p>first part</div><div><p>rest</div>", "a\nfirst part\nrest"),
+        ("<div class=commentary>a<div class=commentlist>many more words</div></div>", "a"),
         ("<nav>menu</nav><footer>only</footer>", ""),
         ("<p>cut<!-- never closed <p>x", "cut"),
     ],
