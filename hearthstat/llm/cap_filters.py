@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,72 +25,77 @@ from hearthstat.operators.staging import checkpoint
 _PARTS = 3
 _MIN_PART_DIMENSIONS = 16
 # So many filters per vector that unrelated vectors seldom share one, whatever the table's size.
-_FILTERS_PER_VECTOR = 1 << 14
-_LIST_SIZES = (8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512, 768, 1024)
-_TRIAL_PAIRS = 600
+_FILTERS_PER_VECTOR = 1 << 10
+_SHORTEST_LIST = 8
+_MAX_ROTATIONS = 64
+_TRIAL_PAIRS = 2000
 _SCORES_AT_ONCE = 1 << 19
 
 
 class ProductCode:
     """The directions made by concatenating one of ``n_words`` random words for each part.
 
-    Vectors are rotated at random first, so the code behaves alike on any data. Its height is
-    tuned on random pairs at ``threshold`` until the share ``recall`` of them has a common filter.
-    If no affordable height does that, the code is made coarser.
+    Vectors are rotated at random first, so the code behaves alike on any data. The height is that
+    at which the caps cover half of the sphere. A vector's filters share words and tend to fail
+    together, so the code is used under several independent rotations: as many as it takes, in a
+    trial on random pairs at ``threshold``, to reach ``recall``. If that would be too many, the
+    code is made coarser.
     """
 
     def __init__(self, dimensions: int, n_words: int, threshold: float, recall: float, seed: int):
         random = np.random.default_rng([seed, dimensions])
         part = max(math.ceil(dimensions / _PARTS), _MIN_PART_DIMENSIONS)
-        self.rotation = random_rotation(dimensions, _PARTS * part, random)
         words = unit_rows(random.standard_normal((_PARTS * n_words, part))) / math.sqrt(_PARTS)
         self.words = words.reshape(_PARTS, n_words, part)
         trial = _pairs_at(threshold, _PARTS * part, random)
-        while not self._tune(*trial, recall):
+        while (miss := self._tune(*trial)) ** _MAX_ROTATIONS > 1 - recall:
             self.words = self.words[:, : self.words.shape[1] // 2]
+        needed = next(n for n in count(1) if miss**n <= 1 - recall)
+        self.rotations = [random_rotation(dimensions, _PARTS * part, random) for _ in range(needed)]
 
     def filters(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row number and the filter number of each filter that each of the vectors passes."""
-        return self._decode(*self._scores(unit_rows(vectors) @ self.rotation))
-
-    def _tune(self, left: np.ndarray, right: np.ndarray, recall: float) -> bool:
-        sides, n_filters = [self._scores(left), self._scores(right)], self.words.shape[1] ** _PARTS
-        for list_size in _LIST_SIZES:
-            self.least_filters = list_size // 2
-            self.height = np.median(_nth_best(sides[0][0], list_size))
-            passed = (self._decode(*side) for side in sides)
-            keys = [rows * n_filters + filters for rows, filters in passed]
-            found = np.intersect1d(*keys, assume_unique=True) // n_filters
-            if len(np.unique(found)) >= recall * _TRIAL_PAIRS:
-                return True
-        return False
-
-    def _scores(self, rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By part and vector: the inner products with the words, falling, and those words."""
-        parts = rotated.reshape(len(rotated), _PARTS, -1).swapaxes(0, 1)
-        scores = parts @ self.words.swapaxes(1, 2)
-        order = np.argsort(-scores)
-        return np.take_along_axis(scores, order, axis=2), order
-
-    def _decode(self, scores: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        directions = unit_rows(vectors)
+        rows, filters = zip(*(self._decode(directions @ own) for own in self.rotations))
+        numbered = [own * len(filters) + n for n, own in enumerate(filters)]
+        return np.concatenate(rows), np.concatenate(numbered)
+
+    def _tune(self, left: np.ndarray, right: np.ndarray) -> float:
+        """Set the height, and return the share of the pairs that have no filter in common."""
+        n_runs = len(left) * self.words.shape[1] // _SCORES_AT_ONCE + 1
+        lefts, rights = np.array_split(left, n_runs), np.array_split(right, n_runs)
+        heights = [_nth_best(self._scores(some), 1) for some in lefts]
+        self.height, n_found = np.median(np.concatenate(heights)), 0
+        for sides in zip(lefts, rights):
+            one, other = (set(zip(*self._decode(side))) for side in sides)
+            n_found += len({row for row, _ in one & other})
+        return 1 - n_found / len(left)
+
+    def _scores(self, rotated: np.ndarray) -> np.ndarray:
+        """The inner products by part, vector and word."""
+        parts = rotated.reshape(len(rotated), _PARTS, self.words.shape[2]).swapaxes(0, 1)
+        return parts @ self.words.swapaxes(1, 2)
+
+    def _decode(self, rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Extend prefixes part by part, by just the words with which the height stays in reach.
 
-        For a vector that lies in too few caps the height is lowered until it has
-        ``least_filters``, or even its copies would go unnoticed.
+        For a vector that lies in hardly any cap the height is lowered until it has a few filters,
+        or even its near copies would go unnoticed.
         """
-        _, n_vectors, n_words = scores.shape
-        rows, filters = np.arange(n_vectors), np.zeros(n_vectors, np.int64)
-        height = np.minimum(self.height, _nth_best(scores, self.least_filters))
-        slack = scores[:, :, 0].sum(axis=0) - height + 1e-9
-        for own_scores, own_words in zip(scores, words):
-            # Losses are below 4, so one sorted array can hold those of all vectors.
-            losses = (own_scores[:, :1] - own_scores).ravel()
-            stacked = losses + np.repeat(4.0 * np.arange(n_vectors), n_words)
-            n_within = np.searchsorted(stacked, 4.0 * rows + slack, "right") - rows * n_words
-            taken = ranges(rows * n_words, n_within)
-            rows = np.repeat(rows, n_within)
-            filters = np.repeat(filters, n_within) * n_words + own_words.ravel()[taken]
-            slack = np.repeat(slack, n_within) - losses[taken]
+        scores, rows = self._scores(rotated), np.arange(len(rotated))
+        height = np.minimum(self.height, _nth_best(scores, _SHORTEST_LIST))
+        best = scores.max(axis=2, keepdims=True)
+        at_most = best.sum(axis=0) - height[:, None] + 1e-9
+        filters, slack = np.zeros(len(rows), np.int64), at_most[:, 0]
+        for losses in best - scores:
+            owners, words = np.nonzero(losses <= at_most)
+            bounds = np.searchsorted(owners, np.arange(len(rotated) + 1))
+            n_options = np.diff(bounds)[rows]
+            prefix = np.repeat(np.arange(len(rows)), n_options)
+            word = words[ranges(bounds[rows], n_options)]
+            slack = slack[prefix] - losses[rows[prefix], word]
+            prefix, word, slack = (own[slack >= 0] for own in (prefix, word, slack))
+            rows, filters = rows[prefix], filters[prefix] * losses.shape[1] + word
         return rows, filters
 
 
@@ -113,14 +119,15 @@ def cosine_classes(
     vector, the least usable one; rows without an id are left out. No rows give no rows, and other
     columns are ignored.
     """
-    if not (0 < threshold <= 1 and 0 < recall <= 1):
-        raise ValueError("The threshold and the recall must lie in (0, 1].")
+    if not (0 < threshold <= 1 and 0 < recall < 1):
+        raise ValueError("The threshold must lie in (0, 1] and the recall in (0, 1).")
     chosen = ids_and_vectors(embeddings).groupBy("id").agg(F.min("vector").alias("vector"))
     fingerprint = "nvl2(vector, struct(xxhash64(vector), xxhash64(1, vector)), NULL) AS fingerprint"
     members = checkpoint(chosen.selectExpr("*", fingerprint, "8 * size(vector) AS n_bytes"))
     items = distinct_items(members, "vector")
 
-    n_words = math.ceil((_FILTERS_PER_VECTOR * max(items.count(), 1)) ** (1 / _PARTS))
+    n_items, longest = items.selectExpr("count(*)", "max(size(vector))").first()
+    n_words = math.ceil((_FILTERS_PER_VECTOR * max(n_items, 1)) ** (1 / _PARTS))
     codes = PerWorker(
         embeddings.sparkSession,
         lambda settings: cache(lambda dimensions: ProductCode(dimensions, *settings)),
@@ -130,7 +137,7 @@ def cosine_classes(
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for length, batch in by_length(batches, _SCORES_AT_ONCE // n_words + 1):
             rows, filters = codes.get()(length).filters(matrix_of(batch["vector"]))
-            buckets = length * n_words**_PARTS % (1 << 62) + filters
+            buckets = filters << longest.bit_length() | length
             yield pa.record_batch({"item": batch["item"].take(rows), "bucket": buckets})
 
     def verify(vectors: pa.Array, first: slice, second: slice) -> np.ndarray:
@@ -146,10 +153,11 @@ def cosine_classes(
 
 def _nth_best(scores: np.ndarray, n: int) -> np.ndarray:
     """Each vector's n-th greatest sum of one score per part, or its least if there are fewer."""
-    best = scores[0][:, :n]
-    for part in scores[1:]:
+    top = np.partition(scores, -min(n, scores.shape[2]))[..., -n:]
+    best, *others = -np.sort(-top)
+    for part in others:
         # The sum of the i-th and the j-th best is beaten or matched by i * j sums.
-        ranks = np.outer(np.arange(1, best.shape[1] + 1), np.arange(1, part[:, :n].shape[1] + 1))
+        ranks = np.outer(np.arange(1, best.shape[1] + 1), np.arange(1, part.shape[1] + 1))
         i, j = np.nonzero(ranks <= n)
         best = -np.sort(-best[:, i] - part[:, j])[:, :n]
     return best[:, -1]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthstat.llm import bit_codes
-from hearthstat.llm.cap_filters import ProductCode, cosine_classes
+from hearthstat.llm.cap_filters import _SHORTEST_LIST, ProductCode, cosine_classes
 from hearthstat.llm.vectors import unit_rows
 from hearthstat.session import GROUP_ROWS
 from tests.llm.support import classes_of, frame
@@ -33,9 +33,9 @@ def test_decoding_lists_exactly_the_directions_that_reach_the_height():
     code = ProductCode(20, 24, 0.9, 0.99, 1)
     vectors = unit_rows(np.random.default_rng(0).standard_normal((50, 20)))
     directions = np.array([np.concatenate(words) for words in product(*code.words)])
-    heights = vectors @ code.rotation @ directions.T
-    needed = np.minimum(code.height, np.sort(heights)[:, -code.least_filters])
-    expected = np.argwhere(heights >= needed[:, None] - 1e-10).tolist()
+    heights = np.stack([vectors @ rotation @ directions.T for rotation in code.rotations], axis=2)
+    needed = np.minimum(code.height, np.sort(heights, axis=1)[:, [-_SHORTEST_LIST]])
+    expected = np.argwhere((heights >= needed - 1e-10).reshape(50, -1)).tolist()
     assert sorted(np.column_stack(code.filters(vectors)).tolist()) == expected
 
 
@@ -114,10 +114,11 @@ def test_the_bounds_spare_most_vectors_and_keep_the_recall(spark, monkeypatch):
     assert {len(code) for code in codes["code"].to_pylist()} == {256 // 8}
 
 
-def test_few_candidates_and_none(spark):
+def test_a_saved_index_with_few_candidates_and_an_empty_one(spark, tmp_path):
     table = embeddings(spark, [(0, [1.0, 1.0]), (1, [4.0, 5.0]), (2, [1.0, 1.0]), (3, [1.0])])
     queries = table.where("vec_id % 3 = 0")
-    found = bit_codes.nearest_neighbours(bit_codes.build_index(table), queries)
+    bit_codes.build_index(table, seed=3).save(str(tmp_path))
+    found = bit_codes.nearest_neighbours(bit_codes.BitIndex.load(spark, str(tmp_path)), queries)
     assert sorted(found.collect()) == [(0, 1, 2, 0.0), (0, 2, 1, 5.0)]
 
     nothing = embeddings(spark, [])
