@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 Built = TypeVar("Built")
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class PerWorker(Generic[Built]):
@@ -37,8 +39,19 @@ class PerWorker(Generic[Built]):
         return held["built"]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless its user has chosen a size.
+
+    Spark's default suits short rows. With documents, JVM and worker would each hold several
+    buffers of 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, with a null text made empty."""
+    """Documents made ready for Python: only ``doc_id`` and ``text``, which is empty if null."""
+    prefer_small_batches(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
 
@@ -75,9 +88,9 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def binary_array(data: np.ndarray | bytearray, bounds: np.ndarray) -> pa.Array:
     """The inverse of ``flat_bytes``."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthstat.functions.values import uniform_draw
-from hearthstat.llm.batches import PerWorker, text_slices
+from hearthstat.llm.batches import PerWorker, prefer_small_batches, text_slices
 from hearthstat.llm.subword_model import SubwordModel, train
 from hearthstat.storage.files import Folder
 
@@ -52,6 +52,7 @@ def language_of(spark: SparkSession, text: Column | str, model: SubwordModel) ->
     and is rejected. Any other gets the likeliest learned language, the first by name if tied, and
     is rejected if its score is below the model's threshold.
     """
+    prefer_small_batches(spark)
     shared = PerWorker(spark, lambda fields: SubwordModel(**fields), vars(model))
     names, threshold = np.array([*model.labels, UNDETERMINED], object), model.threshold
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthstat.llm.batches import text_slices
+from hearthstat.llm.batches import prefer_small_batches, text_slices
 from hearthstat.llm.html_outline import Outline, read_outline, token_of
 from hearthstat.llm.salting import join_salted, salts_of
 from hearthstat.operators.staging import checkpoint
@@ -54,6 +54,7 @@ def tokens_of(outline: Outline) -> list[Token]:
 
 def with_hosts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``html`` (empty if null) and the lower-case ``host``, if any."""
+    prefer_small_batches(pages.sparkSession)
     host = F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#:\s]+)", 1)
     html = F.coalesce("html", F.lit(""))
     return pages.select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -11,7 +12,7 @@ import pyarrow as pa
 from hearthstat.llm.batches import binary_array, flat_bytes
 
 _MEMO_WORDS = 1 << 21
-_SLOT_BITS = 22
+_SLOT_BITS = 21
 # A slot has 32 bytes: the word padded with zeros, then its length and the number of its code.
 _KEY_BYTES = 24
 _KEY_MASKS = np.where(np.tri(_KEY_BYTES + 1, 32, -1), 255, 0).astype(np.uint8).view(np.uint64)
@@ -37,7 +38,8 @@ class WordwiseEncoder:
     """Encodes whole texts with a function that encodes a list of words to one byte string each.
 
     The function sees only the distinct words that a memo does not hold. The memo is a hash table
-    of fixed size that compares whole words; a newcomer takes over its slot.
+    of fixed size that compares whole words; a word has two slots, and takes over the second if
+    the first is in use.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], pa.Array]):
@@ -45,33 +47,44 @@ class WordwiseEncoder:
         self._forget()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if len(self._codes) > _MEMO_WORDS or self._codes.nbytes > 32 * _MEMO_WORDS:
+        if len(self._code_bounds) > _MEMO_WORDS or len(self._codes) > 24 * _MEMO_WORDS:
             self._forget()
         words, bounds = _cut(texts)
         numbers = np.empty(len(words), np.int32)
         for run, keys, slots in _keyed(words):
-            held = self._slots.take(slots, axis=0)
-            keys[:, -1] = held[:, -1]
-            any_field_differs = (keys != held).view(np.uint64)[:, 0]
-            numbers[run] = np.where(any_field_differs, -1, held[:, -1])
+            found = self._recall(keys, slots)
+            missing = np.flatnonzero(found < 0)
+            found[missing] = self._recall(keys.take(missing, axis=0), slots[missing] ^ 1)
+            numbers[run] = found
         unknown = np.flatnonzero(numbers < 0)
         numbers[unknown] = self._learn(words.take(unknown))
-        data, word_bounds = flat_bytes(self._codes.take(numbers))
+        codes = binary_array(self._codes, np.frombuffer(self._code_bounds, np.int64))
+        data, word_bounds = flat_bytes(codes.take(numbers))
         return binary_array(data, word_bounds[bounds])
 
+    def _recall(self, keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """The number of each word's code, or -1 if the slot holds another word."""
+        held = self._slots.take(slots, axis=0)
+        keys[:, -1] = held[:, -1]
+        any_field_differs = (keys != held).view(np.uint64)[:, 0]
+        return np.where(any_field_differs, -1, held[:, -1])
+
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Encode the words, remember those that fit a slot, and return their codes' numbers."""
         distinct, indexes = distinct_words(words)
-        numbers = len(self._codes) + indexes
-        self._codes = pa.concat_arrays([self._codes, self._encode_words(distinct)])
+        numbers = len(self._code_bounds) - 1 + indexes
+        data, bounds = flat_bytes(self._encode_words(distinct))
+        self._code_bounds.frombytes((len(self._codes) + bounds[1:]).tobytes())
+        self._codes += data.tobytes()
         for run, keys, slots in _keyed(words):
             keys[:, -1], fits = numbers[run], keys[:, -2] <= _KEY_BYTES
+            slots ^= self._slots[slots, -2] > 0
             self._slots[slots[fits]] = keys[fits]
         return numbers
 
     def _forget(self) -> None:
         self._slots = np.zeros((1 << _SLOT_BITS, 8), np.int32)
-        self._codes = pa.array([], pa.large_binary())
+        self._codes, self._code_bounds = bytearray(), array("q", [0])
 
 
 def _keyed(words: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
