@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from hearthstat.llm.batches import bounds_of, ids_and_texts, list_array, ranges, text_slices
 from hearthstat.llm.linking import distinct_items, link_members, overlaps
-from hearthstat.operators.staging import checkpoint
+from hearthstat.operators.joins import join_lookup
+from hearthstat.operators.staging import checkpoint, stage
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _GRAMS_AT_ONCE = 1 << 15
@@ -105,12 +106,17 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
     Rows without a ``doc_id`` cannot be compared and all stay. See ``jaccard_classes`` for the rest.
     """
     classes = jaccard_classes(docs, n, threshold, count_links=False)
-    surplus = classes.where("NOT kept").select("doc_id")
-    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
-    versions = Window.partitionBy("doc_id").orderBy(F.expr("md5(coalesce(row.text, ''))"))
-    single = rows.withColumn("version", F.row_number().over(versions)).where("version = 1")
-    kept = single.join(surplus, "doc_id", "left_anti").select("row.*")
-    return kept.union(docs.where("doc_id IS NULL"))
+    surplus = stage(classes.where("NOT kept").select("doc_id"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    kept = join_lookup(rows, surplus, ["doc_id"], "left_anti")
+    counts = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count()
+    repeated = stage(counts.where("count > 1").select("doc_id"))
+    if repeated.n_rows:
+        versions = Window.partitionBy("doc_id").orderBy(F.expr("md5(coalesce(row.text, ''))"))
+        rivals = join_lookup(kept, repeated, ["doc_id"], "left_semi")
+        first = rivals.withColumn("version", F.row_number().over(versions)).where("version = 1")
+        kept = join_lookup(kept, repeated, ["doc_id"], "left_anti").union(first.drop("version"))
+    return kept.select("row.*")
 
 
 def gram_hashes(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
