@@ -31,7 +31,7 @@ _LANE_IDS = 512
 _WEIGHT_BITS = 8
 _CONFIDENCE_BITS = 3
 _CONFIDENCES = 1 << _CONFIDENCE_BITS
-_ORDER2_BITS = 18
+_ORDER2_BITS = 17
 _MAX_STEPS_PER_REFRESH = 32
 MAX_ID = (1 << 20) - 1
 
@@ -66,7 +66,7 @@ def decode_block(block: bytes) -> np.ndarray:
     alphabet = np.cumsum(np.frombuffer(zlib.decompress(body[:gap_bytes]), "<u4")).astype("<u4")
     n_lanes, n_steps = _shape(n_ids)
     lane_words = np.frombuffer(body, "<u2", n_lanes, gap_bytes)
-    words = np.frombuffer(body, "<u4", offset=gap_bytes + lane_words.nbytes)
+    words = np.frombuffer(body[gap_bytes + lane_words.nbytes :], "<u4")
 
     symbols = _decode_lanes(words, lane_words, n_steps, len(alphabet))
     ids = alphabet.take(symbols.T.ravel()[:n_ids])
@@ -150,11 +150,11 @@ class _Successors:
         self._contexts = contexts.astype(np.intp)
         self._entry = self._table.take(self._contexts)
         self.guess = self._entry >> _CONFIDENCE_BITS
-        self.confidence = self._entry & (_CONFIDENCES - 1)
+        self.confidence = self._entry.astype(np.uint8) & (_CONFIDENCES - 1)
 
     def learn(self, symbol: np.ndarray, hit: np.ndarray) -> None:
-        kept = self._entry + (hit & (self.confidence < _CONFIDENCES - 1)) - ~hit
-        stays = hit | (self.confidence > 0)
+        rises, stays = hit & (self.confidence < _CONFIDENCES - 1), hit | (self.confidence > 0)
+        kept = self._entry + (rises.view(np.int8) - (~hit).view(np.int8))
         fresh = symbol << _CONFIDENCE_BITS
         self._table[self._contexts] = fresh + (kept - fresh) * stays
 
@@ -175,7 +175,6 @@ class _Mixture:
         self._counts = np.ones(n_symbols, np.int64)
         # Per situation: how often neither guess was right, order 1 alone, and order 2.
         self._outcomes = np.tile([4, 1, 1], (2 * _CONFIDENCES**2, 1)).astype(np.int64)
-        self._uncounted: list[tuple[np.ndarray, np.ndarray]] = []
         self._steps = 0
         self._refresh()
 
@@ -186,8 +185,10 @@ class _Mixture:
         pair = (self._second_last * np.uint32(0x2F0B4C47) + self._last) * np.uint32(0x9E3779B1)
         second.look_up(pair >> (32 - _ORDER2_BITS))
         confidences = first.confidence * _CONFIDENCES + second.confidence
-        self._situation = (2 * confidences + (first.guess == second.guess)).astype(np.intp)
-        self._scale, self._mass1, self._mass2 = (w.take(self._situation) for w in self._weights)
+        self._situation = 2 * confidences + (first.guess == second.guess).view(np.uint8)
+        index = self._situation.astype(np.intp)
+        self._mass1, self._mass2 = self._masses[0].take(index), self._masses[1].take(index)
+        self._scale = (1 << _WEIGHT_BITS) - ((self._mass1 + self._mass2) >> self._frequency_bits)
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds the point. A guess's mass opens its symbol's interval."""
@@ -196,7 +197,7 @@ class _Mixture:
         at2 = self._scale * self._below.take(guess2) + self._mass1 * (guess1 <= guess2)
         passed1 = np.minimum(np.maximum(point, at1) - at1, self._mass1)
         passed2 = np.minimum(np.maximum(point, at2) - at2, self._mass2)
-        return self._owner.take((point - passed1 - passed2) // self._scale)
+        return self._owner.take((point - passed1 - passed2) // self._scale).astype(np.int32)
 
     def accept(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn from each lane's symbol, and return the start and size that its interval had."""
@@ -209,25 +210,23 @@ class _Mixture:
         self._order1.learn(symbol, hit1)
         self._order2.learn(symbol, hit2)
         self._second_last, self._last = self._last, symbol.view(np.uint32)
-        self._uncounted.append((index, 3 * self._situation + (hit1 | hit2) + hit2))
+        outcome = (hit1 | hit2).view(np.uint8) + hit2.view(np.uint8)
+        np.add.at(self._counts, index, 1)
+        cases = 3 * self._situation.astype(np.uint16) + outcome
+        self._outcomes += np.bincount(cases, minlength=self._outcomes.size).reshape(-1, 3)
         self._steps += 1
-        if len(self._uncounted) >= min(self._steps // 4, _MAX_STEPS_PER_REFRESH):
+        if self._steps >= self._next_refresh:
             self._refresh()
         return start.astype(np.uint64), size.astype(np.uint64)
 
     def _refresh(self) -> None:
-        for tally, seen in zip((self._counts, self._outcomes.ravel()), zip(*self._uncounted)):
-            tally += np.bincount(np.concatenate(seen), minlength=len(tally))
-        self._uncounted = []
-
+        self._next_refresh = self._steps + min(self._steps // 3, _MAX_STEPS_PER_REFRESH)
         total, n_symbols = 1 << self._frequency_bits, len(self._counts)
         frequency = 1 + self._counts * (total - n_symbols) // self._counts.sum()
         frequency[frequency.argmax()] += total - frequency.sum()
         self._frequency = frequency.astype(np.int32)
         self._below = bounds_of(frequency).astype(np.int32)
-        self._owner = np.repeat(np.arange(n_symbols, dtype=np.int32), frequency)
+        self._owner = np.arange(n_symbols, dtype=np.min_scalar_type(n_symbols)).repeat(frequency)
 
-        whole = 1 << _WEIGHT_BITS
-        _, weight1, weight2 = self._outcomes.T * (whole - 1) // self._outcomes.sum(axis=1)
-        weights = [whole - weight1 - weight2, weight1 * total, weight2 * total]
-        self._weights = np.array(weights, np.int32)
+        weights = self._outcomes.T[1:] * ((1 << _WEIGHT_BITS) - 1) // self._outcomes.sum(axis=1)
+        self._masses = np.ascontiguousarray(weights * total, np.int32)
