@@ -103,8 +103,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format each conversation for training, with a loss mask over the assistant's texts."""
-    messages = reply_trees.as_reply_chains(read_table(spark, data_dir, "conversations"))
-    formatted = reply_trees.format_branches(messages)
+    formatted = reply_trees.format_conversations(read_table(spark, data_dir, "conversations"))
     return formatted.selectExpr("tree_id AS conv_id", "n_turns", "formatted", "loss_mask")
 
 

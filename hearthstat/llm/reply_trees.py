@@ -6,7 +6,7 @@ the message that they answer, a ``role``, a ``text`` and a ``score``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,9 +15,15 @@ from hearthstat.llm import chat_template
 from hearthstat.operators.joins import join_lookup
 from hearthstat.operators.ranking import number_rows
 from hearthstat.operators.staging import Staged, checkpoint, stage
+from hearthstat.session import group_limit
+
+# A tree within both limits is gathered into one row. A larger one is split up by path.
+TREE_MESSAGES = 256
+TREE_BYTES = 1 << 20
 
 _MESSAGE = ["tree_id", "message_id"]
 _PATH = ["tree_id", "leaf_id"]
+_RANKED_PATH = [*_PATH, "rank", "score", "n_turns"]
 
 
 def format_branches(
@@ -35,28 +41,39 @@ def format_branches(
     with the same ids the one with the highest score counts. A null role or text is empty. No rows
     give no rows, and other columns are ignored.
     """
-    version = "max(struct(nanvl(double(score), NULL) AS score, parent_id, role, text)) AS own"
-    versions = messages.dropna(subset=_MESSAGE).groupBy(*_MESSAGE)
-    nodes = stage(versions.agg(F.expr(version)).select(*_MESSAGE, "own.*"))
-    parents = _parents(nodes)
-    steps = _paths(nodes, parents)
-
-    scored = join_lookup(steps, nodes.select(*_MESSAGE, "score"), _MESSAGE)
-    paths = join_lookup(scored, parents, _MESSAGE, "left").groupBy(*_PATH)
+    return _format_paths(best_paths(messages, branches), messages, lambda rows: rows, trained_roles)
+
+
+def format_conversations(
+    conversations: DataFrame, trained_roles: Sequence[str] = ("assistant",)
+) -> DataFrame:
+    """``format_branches`` of ``as_reply_chains``, without shuffling the texts to find the paths.
+
+    Texts decide which of two tied rows comes first, but not the ids and links of their chain.
+    """
+    turns = _turn_rows(conversations)
+    paths = best_paths(_chained(turns.withColumn("text", F.lit(""))))
+    return _format_paths(paths, turns, _chained, trained_roles)
+
+
+def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
+    """The paths that ``format_branches`` formats, with their ``message_ids`` from root to leaf.
+
+    Roles and texts are not read.
+    """
+    links = _links(stage(_best_versions(messages)))
+    parents = links.select(*_MESSAGE, "ancestor").narrowed(lambda rows: rows.dropna())
+    steps = join_lookup(_paths(links, parents), links, _MESSAGE)
     # Scores are added in sorted order, so that equal paths tie whatever order their rows come in.
     total = "aggregate(sort_array(collect_list(score)), 0D, (total, own) -> total + own)"
-    rooted = paths.agg(
+    downwards = "sort_array(collect_list(struct(height, message_id)), false)"
+    paths = steps.groupBy(*_PATH).agg(
         F.expr(f"try_divide({total}, count(score)) AS score"),
         F.expr("count(*) AS n_turns"),
+        F.expr(f"{downwards}.message_id AS message_ids"),
         F.expr("bool_or(ancestor IS NULL) AS has_root"),
-    ).where("has_root")
-    chosen = _ranked(rooted, branches).select(*_PATH, "rank", "score", "n_turns")
-
-    said = join_lookup(steps.join(chosen, _PATH), nodes.select(*_MESSAGE, "role", "text"), _MESSAGE)
-    turns = F.expr("sort_array(collect_list(struct(height, role, text)), false) AS turns")
-    rendered = chat_template.render(F.col("turns"), trained_roles)
-    conversations = said.groupBy(*chosen.columns).agg(turns)
-    return conversations.select(*chosen.columns, F.inline(F.array(rendered)))
+    )
+    return _ranked(paths.where("has_root"), branches).select(*_RANKED_PATH, "message_ids")
 
 
 def as_reply_chains(conversations: DataFrame) -> DataFrame:
@@ -65,9 +82,16 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
     Every row is a message, also a repeated one. Rows are ordered by turn, then role, then text,
     with null turns and roles last.
     """
-    rows = conversations.where("conv_id IS NOT NULL").selectExpr(
+    return _chained(_turn_rows(conversations))
+
+
+def _turn_rows(conversations: DataFrame) -> DataFrame:
+    return conversations.where("conv_id IS NOT NULL").selectExpr(
         "conv_id AS tree_id", "turn", "string(role) AS role", "coalesce(string(text), '') AS text"
     )
+
+
+def _chained(rows: DataFrame) -> DataFrame:
     order = [F.asc_nulls_last(column) for column in ("turn", "role", "text")]
     place = F.row_number().over(Window.partitionBy("tree_id").orderBy(*order))
     return rows.withColumn("message_id", place).selectExpr(
@@ -75,6 +99,55 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
     )
 
 
+def _format_paths(
+    paths: DataFrame,
+    rows: DataFrame,
+    as_messages: Callable[[DataFrame], DataFrame],
+    trained_roles: Sequence[str],
+) -> DataFrame:
+    """Large trees are set apart before ``as_messages``, which may shuffle the rows that it gets."""
+    most = min(TREE_MESSAGES, group_limit(rows.sparkSession))
+    is_large = f"count(*) > {most} OR sum(octet_length(text)) > {TREE_BYTES} AS is_large"
+    trees = rows.where("tree_id IS NOT NULL").groupBy("tree_id").agg(F.expr(is_large))
+    large = stage(trees.where("is_large").select("tree_id"))
+
+    def part(how: str) -> tuple[DataFrame, DataFrame]:
+        own_paths, own_rows = (join_lookup(each, large, ["tree_id"], how) for each in (paths, rows))
+        return own_paths, as_messages(own_rows)
+
+    if large.n_rows:
+        paths = checkpoint(paths)
+        said = _turns_by_tree(*part("left_anti")).union(_turns_by_path(*part("left_semi")))
+    else:
+        said = _turns_by_tree(paths, as_messages(rows))
+    rendered = chat_template.render(F.col("turns"), trained_roles)
+    return said.select(*_RANKED_PATH, F.inline(F.array(rendered)))
+
+
+def _turns_by_tree(paths: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each path with its ``turns``, in one shuffle of the texts: to their tree."""
+    versions = _best_versions(messages.repartition("tree_id"), "role", "text")
+    said = F.expr("map_from_entries(collect_list(struct(message_id, struct(role, text)))) AS said")
+    return paths.join(versions.groupBy("tree_id").agg(said), "tree_id").selectExpr(
+        *_RANKED_PATH, "transform(message_ids, own -> said[own]) AS turns"
+    )
+
+
+def _turns_by_path(paths: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each path with its ``turns``, where no task gets more of a tree than a path."""
+    texts = stage(_best_versions(messages, "role", "text").select(*_MESSAGE, "role", "text"))
+    steps = paths.selectExpr(*_RANKED_PATH, "posexplode(message_ids) AS (depth, message_id)")
+    ordered = "sort_array(collect_list(struct(depth, struct(role, text) AS turn))).turn AS turns"
+    return join_lookup(steps, texts, _MESSAGE).groupBy(*_RANKED_PATH).agg(F.expr(ordered))
+
+
+def _best_versions(messages: DataFrame, *carried: str) -> DataFrame:
+    """One row per message, with the ``score``, ``parent_id`` and ``carried`` of its best row."""
+    score = F.expr("nanvl(double(score), NULL) AS score")
+    best = F.max(F.struct(score, "parent_id", *carried)).alias("own")
+    return messages.dropna(subset=_MESSAGE).groupBy(*_MESSAGE).agg(best).select(*_MESSAGE, "own.*")
+
+
 def _ranked(paths: DataFrame, branches: int | None) -> DataFrame:
     """Spark applies a limit on rank before the shuffle. Without one, a wide tree is split up."""
     order = [F.desc("score"), F.desc("n_turns"), "leaf_id"]
@@ -85,13 +158,14 @@ def _ranked(paths: DataFrame, branches: int | None) -> DataFrame:
     return paths.withColumn("rank", rank).where(F.col("rank") <= branches)
 
 
-def _parents(nodes: Staged) -> Staged:
-    """The ``ancestor`` one step above each message that is not a root."""
-    replies = nodes.rows.where("parent_id <> message_id")
-    links = replies.selectExpr(*_MESSAGE, "parent_id AS ancestor")
-    known = nodes.select(*_MESSAGE).narrowed(lambda ids: ids.toDF("tree_id", "ancestor"))
-    present = join_lookup(links, known, ["tree_id", "ancestor"], "left_semi")
-    return stage(present.select(*_MESSAGE, "ancestor"))
+def _links(nodes: Staged) -> Staged:
+    """Each message's ``score`` and the ``ancestor`` one step above it, which is null for a root."""
+    replies = nodes.rows.withColumn("parent_id", F.nullif("parent_id", "message_id"))
+    known = nodes.narrowed(
+        lambda rows: rows.selectExpr("tree_id", "message_id AS parent_id", "message_id AS ancestor")
+    )
+    linked = join_lookup(replies, known, ["tree_id", "parent_id"], "left")
+    return stage(linked.select(*_MESSAGE, "ancestor", "score"))
 
 
 def _jumps(parents: Staged) -> list[Staged]:
