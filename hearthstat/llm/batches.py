@@ -33,8 +33,9 @@ class PerWorker(Generic[Built]):
     def get(self) -> Built:
         held = self._shared.value
         if "built" not in held:
-            # What earlier jobs built in this worker may be large and kept alive only by cycles.
+            # Earlier jobs in this worker may have left much behind, in cycles and in Arrow's pool.
             gc.collect()
+            pa.default_memory_pool().release_unused()
             held["built"] = self._build(held["data"])
         return held["built"]
 

@@ -30,7 +30,7 @@ _SEQUENCE = (
     "sequence_id long, n_tokens long, ids binary, "
     f"pieces array<struct<{', '.join(f'{name}: long' for name in _PIECE_FIELDS)}>>"
 )
-_SEQUENCES_PER_BATCH = 512
+_SEQUENCES_PER_BATCH = 128
 _ROW_BYTES = 64
 
 

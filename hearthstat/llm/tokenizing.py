@@ -19,6 +19,8 @@ from hearthstat.llm.words import WordwiseEncoder, distinct_words
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 
+# Tokenizing a run of texts takes some tens of times their size in working memory.
+_BYTES_AT_ONCE = 512 << 10
 _WORDS_PER_CALL = 256
 _PLAIN_WORD = re.compile("[ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _PROBE = "One  of the\n\n12 345 words, isn't it?\nYes. NASA iPod ÿß\n \tÉté (b) "
@@ -60,7 +62,7 @@ class DocumentTokenizer:
 
     def documents(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
         """The ids of each text, followed by ``end_id``."""
-        for rows in text_slices(texts):
+        for rows in text_slices(texts, _BYTES_AT_ONCE):
             data, bounds = flat_bytes(self._encode(texts[rows]))
             bounds = bounds // ID_BYTES
             ids = np.insert(data.view(ID_TYPE), bounds[1:], end_id)
