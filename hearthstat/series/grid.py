@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hearthstat.functions.values import month_start
+from hearthstat.operators.staging import deal_by
 from hearthstat.panel.prices import SERIES, usable
 
 SEASON = 12
@@ -22,17 +23,20 @@ def by_month() -> WindowSpec:
 def monthly_levels(observations: DataFrame) -> DataFrame:
     """The mean ``level`` and the ``n_values`` of each series in each month with usable rows.
 
-    The result is partitioned by series. A year travels through the shuffles as one row of twelve
-    months, which takes a fraction of the time that twelve rows would.
+    The result is partitioned by series, over a number of tasks that grows with the observations.
+    A year travels through the shuffles as one row of twelve months, which takes a fraction of the
+    time that twelve rows would.
     """
     in_month = [f"if(month = {month}, value, NULL)" for month in range(1, SEASON + 1)]
     months = ", ".join(f"struct(sum({v}) AS total, count({v}) AS n)" for v in in_month)
-    return (
+    years = (
         usable(observations)
         .selectExpr(*SERIES, "year(date) AS year", "month(date) AS month", "value")
         .groupBy(*SERIES, "year")
         .agg(F.expr(f"array({months}) AS months"))
-        .repartition(*SERIES)
+    )
+    return (
+        deal_by(years, SERIES, observations.count())
         .selectExpr(*SERIES, "year", "posexplode(months) AS (position, month)")
         .where("month.n > 0")
         .selectExpr(
