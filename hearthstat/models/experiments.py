@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import ChainMap, defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
@@ -38,7 +39,9 @@ from hearthstat.models.tallies import (
     row_count,
     split_input,
     tally_panel,
+    tally_series,
     tally_split,
+    with_predictors,
 )
 from hearthstat.operators.parallel import map_concurrently
 from hearthstat.operators.sampling import split_rows
@@ -225,17 +228,29 @@ def search_alternatives(panel: Panel) -> DataFrame:
     rows = split_rows(split_input(panel), {"fit": 3, "validation": 1}, SEED + 1, "part")
     rows = rows.withColumns({"split": F.expr(f"if({TRAIN}, part, split)"), "year": F.year("date")})
     logs = {f"log_{number}": F.log1p(number) for number in NUMBERS}
-    keys = ("year", *FOREST.tally_keys)
-    cells = checkpoint(
-        pool(tally_split(rows, panel, *keys), *PREDICTORS, "split", *keys).withColumns(logs)
-    )
+    # Tallies by value are nearly as many as the rows, so only the forests get them, and only once.
+    by_value = checkpoint(tally_series(rows, "split", "year", *FOREST.tally_keys))
+    yearly = with_predictors(pool(by_value, *SERIES, "split", "year"), panel)
+    cells = checkpoint(pool(yearly, *PREDICTORS, "split", "year").withColumns(logs))
+    training_values = with_predictors(by_value.where("split = 'fit'"), panel).withColumns(logs)
     training = cells.where("split = 'fit'")
     encoding = Encoding.learn(training, (*LABELS, "year"), (*NUMBERS, *_LOG_NUMBERS))
 
+    alike = defaultdict(dict)
+    for name, (recipe, predictors) in ALTERNATIVES.items():
+        alike[recipe.family, predictors][name] = recipe
+
+    def fit_alike(kind: tuple[str, Sequence[str]]) -> dict[str, PriceModel]:
+        recipes, (_, predictors) = list(alike[kind].values()), kind
+        tallies = training_values if recipes[0].tally_keys else training
+        return dict(zip(alike[kind], fit_models(recipes, tallies, encoding.only(predictors))))
+
+    models = ChainMap(*map_concurrently(cells.sparkSession, fit_alike, alike))
+
     def try_model(name: str) -> dict:
         recipe, predictors = ALTERNATIVES[name]
         scores = _score(
-            fit_model(recipe, training, encoding.only(predictors)),
+            models[name],
             pool(cells.where("split <> 'fit'"), *predictors, "split"),
             rmse("validation_rmse", "split = 'validation'"),
             row_count("n_test", TEST),
