@@ -13,7 +13,7 @@ from hearthstat.operators.sampling import ROW_KEY, sample_rows
 from hearthstat.operators.staging import checkpoint, stage
 from hearthstat.panel.prices import HOME_VALUES, PRICE_COLUMNS
 from hearthstat.panel.star import PANEL_COLUMNS, Panel
-from hearthstat.session import shuffle_partitions
+from hearthstat.session import shuffle_partitions, tasks_for
 from hearthstat.storage.csv_files import read_csv
 from hearthstat.storage.workspace import Workspace
 
@@ -43,27 +43,34 @@ def _sort_then_join(panel: Panel) -> DataFrame:
 
 def _join_then_deal(panel: Panel) -> DataFrame:
     """Give each date its share of the files from a count, as sampling would repeat the join."""
-    n_files = shuffle_partitions(panel.observations.sparkSession)
+    spark = panel.observations.sparkSession
+    days = checkpoint(panel.observations.groupBy(F.col("date").alias("day")).count())
+    [n_rows] = days.agg(F.sum("count")).first()
+    n_files = max(shuffle_partitions(spark), tasks_for(spark, n_rows or 0))
     share = n_files / F.sum("count").over(Window.partitionBy())
     through = F.sum("count").over(Window.orderBy("day"))
-    days = panel.observations.groupBy(F.col("date").alias("day")).count()
     bounds = {"start": (through - F.col("count")) * share, "end": through * share}
     stretches = days.withColumns(bounds).drop("count")
 
-    keyed = replace(panel, observations=panel.keyed_observations())
-    rows = keyed.counted_rows(*PANEL_COLUMNS, ROW_KEY)
-    placed = rows.join(stage(stretches).for_join(), F.expr("date <=> day"))
+    placed = panel.keyed_observations().join(stage(stretches).for_join(), F.expr("date <=> day"))
     place = F.least(F.col("start") + uniform_draw(0, ROW_KEY) * F.expr("end - start"), "end")
-    file = F.least(place.cast("int"), F.lit(n_files - 1))
-    return placed.repartitionById(n_files, file).drop(ROW_KEY, *stretches.columns)
+    file = F.least(place.cast("int"), F.lit(n_files - 1)).alias("file")
+    # The file is chosen before the join, since the random row keys would not compress in a shuffle.
+    dealt = replace(panel, observations=placed.select(*PRICE_COLUMNS, file))
+    rows = dealt.counted_rows(*PANEL_COLUMNS, "file")
+    return rows.repartitionById(n_files, F.col("file")).drop("file")
 
 
 def export_panel(
-    panel: Panel, workspace: Workspace, name: str, single_file: bool = False
+    panel: Panel,
+    workspace: Workspace,
+    name: str,
+    single_file: bool = False,
+    compression: str | None = None,
 ) -> DataFrame:
     """Replace the export ``name`` with the panel's rows in date order, and read them back."""
     rows = in_date_order(panel, single_file)
-    return read_csv(workspace.spark, workspace.export_csv(name, rows), rows.schema)
+    return read_csv(workspace.spark, workspace.export_csv(name, rows, compression), rows.schema)
 
 
 def draw_samples(panel: Panel, fraction: float, seed: int) -> DataFrame:

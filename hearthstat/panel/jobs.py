@@ -31,11 +31,16 @@ def rental_export(
 
 
 def home_value_export(
-    spark: SparkSession, data_dir: Source, out_dir: str | None = None
+    spark: SparkSession, data_dir: Source, out_dir: str | None = None, compression: str = "gzip"
 ) -> DataFrame:
-    """Export all home values, not just a sample, as date-sorted CSV, and read them back."""
+    """Export all home values, not just a sample, as date-sorted CSV, and read them back.
+
+    Every line repeats the names of its place, so the files are compressed unless ``compression``
+    is "none".
+    """
     homes = Panel.load(spark, data_dir).of(HOME_VALUES)
-    return exports.export_panel(homes, Workspace(spark, out_dir), "home_values")
+    workspace = Workspace(spark, out_dir)
+    return exports.export_panel(homes, workspace, "home_values", compression=compression)
 
 
 def dashboard_sample_export(
