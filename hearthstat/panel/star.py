@@ -13,7 +13,7 @@ from hearthstat.functions.values import is_finite
 from hearthstat.operators.copies import COPIES, count_copies, expand_copies
 from hearthstat.operators.joins import HotKeys, hot_keys, join_lookup
 from hearthstat.operators.sampling import ROW_KEY, with_row_keys
-from hearthstat.operators.staging import Staged, stage
+from hearthstat.operators.staging import Staged, gather_by, stage
 from hearthstat.panel.inputs import Inputs, Source
 from hearthstat.panel.prices import PRICE_COLUMNS, of_indicators, with_indicator_columns
 from hearthstat.regions.parsing import PLACE_COLUMNS
@@ -134,6 +134,9 @@ class Panel:
 
 def store_panel(panel: Panel, table: StoredTable) -> None:
     """Replace the table with the panel, in one partition per category."""
+    if not panel.regions.fits_broadcast:
+        located = panel.observations.where("region_id IS NOT NULL")
+        panel = replace(panel, observations=gather_by(located, ["region_id"]))
     # A folder name cannot tell empty text from null, so the category is kept in the files too.
     table.replace(panel.rows().withColumn("section", F.col("category")), partition_by="section")
 
