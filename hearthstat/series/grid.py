@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hearthstat.functions.values import month_start
+from hearthstat.operators.joins import hot_keys
 from hearthstat.operators.staging import deal_by
 from hearthstat.panel.prices import SERIES, usable
+from hearthstat.session import tasks_for
 
 SEASON = 12
 
@@ -24,30 +26,55 @@ def monthly_levels(observations: DataFrame) -> DataFrame:
     """The mean ``level`` and the ``n_values`` of each series in each month with usable rows.
 
     The result is partitioned by series, over a number of tasks that grows with the observations.
-    A year travels through the shuffles as one row of twelve months, which takes a fraction of the
-    time that twelve rows would.
+    More prices than one task should hold are dealt out before they are added up. Adding up first
+    would keep a row per series and year of a whole file split in memory, which is nearly one per
+    price unless the files happen to be ordered by series.
     """
-    in_month = [f"if(month = {month}, value, NULL)" for month in range(1, SEASON + 1)]
-    months = ", ".join(f"struct(sum({v}) AS total, count({v}) AS n)" for v in in_month)
-    years = (
-        usable(observations)
-        .selectExpr(*SERIES, "year(date) AS year", "month(date) AS month", "value")
-        .groupBy(*SERIES, "year")
-        .agg(F.expr(f"array({months}) AS months"))
+    n_prices = observations.count()
+    prices = usable(observations).selectExpr(
+        *SERIES, f"year(date) * {SEASON} + month(date) - 1 AS month_no", "value AS total", "1L AS n"
     )
+    if tasks_for(observations.sparkSession, n_prices) == 1:
+        years = deal_by(_years(prices), SERIES, n_prices)
+    else:
+        crowded = hot_keys(observations, ["region_id"]).hashes
+        years = _years(deal_by(_condensed(prices, crowded), SERIES, n_prices))
     return (
-        deal_by(years, SERIES, observations.count())
-        .selectExpr(*SERIES, "year", "posexplode(months) AS (position, month)")
+        years.selectExpr(*SERIES, "january", "posexplode(months) AS (position, month)")
         .where("month.n > 0")
         .selectExpr(
             *SERIES,
-            f"year * {SEASON} + position AS month_no",
+            "january + position AS month_no",
             "month.total / month.n AS level",
             "month.n AS n_values",
         )
     )
 
 
+def _years(prices: DataFrame) -> DataFrame:
+    """One row of twelve ``months`` per series and year, which takes less room than twelve rows."""
+    months = ", ".join(
+        f"struct(sum(if(position = {position}, total, NULL)) AS total, "
+        f"coalesce(sum(if(position = {position}, n, NULL)), 0) AS n)"
+        for position in range(SEASON)
+    )
+    return (
+        prices.withColumn("position", F.pmod("month_no", SEASON))
+        .groupBy(*SERIES, F.expr("month_no - position AS january"))
+        .agg(F.expr(f"array({months}) AS months"))
+    )
+
+
+def _condensed(prices: DataFrame, region_hashes: list[int]) -> DataFrame:
+    """Add up the prices of crowded regions by month where they lie, so no task gets them all."""
+    if not region_hashes:
+        return prices
+    is_crowded = F.xxhash64("region_id").isin(region_hashes)
+    sums = F.sum("total").alias("total"), F.sum("n").alias("n")
+    by_series_month = prices.where(is_crowded).groupBy(*SERIES, "month_no").agg(*sums)
+    return prices.where(~is_crowded).unionByName(by_series_month)
+
+
 def gaps(levels: DataFrame) -> DataFrame:
     """Each run of missing months between two months that have a level."""
     return (
