@@ -1,6 +1,6 @@
 """A year's forecast with intervals, from whichever model suits each series best.
 
-Spark drops the spikes, fills the months and gathers each series into one row. Tasks then try the
+Spark drops the spikes, gathers each series into one row and fills its months. Tasks then try the
 candidate models on the end of each series and refit the one that predicted it best.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.functions.values import month_start
 from hearthstat.panel.prices import SERIES
-from hearthstat.series.grid import SEASON, fill_months
+from hearthstat.series.grid import SEASON, fill_histories
 from hearthstat.series.shocks import mark_spikes
 from hearthstat.session import ship_with_tasks
 
@@ -59,8 +59,7 @@ def histories(levels: DataFrame) -> DataFrame:
     smoothed = mark_spikes(levels).withColumn(
         "level", F.expr("if(direction IS NULL, level, expected)")
     )
-    history = F.expr("sort_array(collect_list(struct(month_no, level))).level AS history")
-    return fill_months(smoothed).groupBy(*SERIES, "last_month").agg(history)
+    return fill_histories(smoothed)
 
 
 def _forecast_batches(batches: Iterator[pd.DataFrame], z: float) -> Iterator[pd.DataFrame]:

@@ -100,7 +100,7 @@ def fill_months(levels: DataFrame, min_months: int = 1) -> DataFrame:
     spans = levels.withColumns(
         {
             "steps": F.lead("month_no").over(ordered) - F.col("month_no"),
-            "rise": F.lead("level").over(ordered) - F.col("level"),
+            "next_level": F.lead("level").over(ordered),
             "first_month": F.min("month_no").over(everything),
             "last_month": F.max("month_no").over(everything),
         }
@@ -110,13 +110,47 @@ def fill_months(levels: DataFrame, min_months: int = 1) -> DataFrame:
     return spans.selectExpr("*", "explode(sequence(0, coalesce(steps, 1) - 1)) AS step").selectExpr(
         *SERIES,
         "month_no + step AS month_no",
-        "if(step = 0, level, level + rise * step / steps) AS level",
+        f"{_between('level', 'next_level', 'step', 'steps')} AS level",
         "if(step = 0, n_values, 0) AS n_values",
         "step > 0 AS filled",
         "last_month",
     )
 
 
+def fill_histories(levels: DataFrame) -> DataFrame:
+    """One row per series with its ``last_month``, and the levels of ``fill_months`` as ``history``.
+
+    Gathering sorts all rows of a task, so the gaps are filled afterwards, a series at a time.
+    """
+    steps = "get(known, i + 1).month_no - month.month_no"
+    stretch = f"""if(
+        {steps} > 1,
+        transform(
+            sequence(0, {steps} - 1),
+            step -> {_between("month.level", "known[i + 1].level", "step", steps)}
+        ),
+        array(month.level)
+    )"""
+    return (
+        levels.groupBy(*SERIES)
+        .agg(F.expr("sort_array(collect_list(struct(month_no, level))) AS known"))
+        .selectExpr(
+            *SERIES,
+            "element_at(known, -1).month_no AS last_month",
+            f"flatten(transform(known, (month, i) -> {stretch})) AS history",
+        )
+    )
+
+
+def _between(start: str, end: str, step: str, steps: str) -> str:
+    """SQL for the level after ``step`` of the ``steps`` equal steps from ``start`` to ``end``."""
+    return f"""CASE {step}
+        WHEN 0 THEN {start}
+        WHEN {steps} THEN {end}
+        ELSE {start} + ({end} - {start}) * ({step}) / ({steps})
+    END"""
+
+
 def dated(grid: DataFrame, *columns: str) -> DataFrame:
     """The series, the first day of the month as ``month``, and the given columns."""
     return grid.select(*SERIES, month_start("month_no").alias("month"), *columns)

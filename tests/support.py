@@ -119,6 +119,25 @@ def largest_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def most_rows_held(rows: DataFrame) -> int:
+    """Compute the rows, and count those that the fullest sort or aggregation had to keep."""
+    held = []
+
+    def rows_from(step) -> int:
+        inputs, counter = step.children(), step.metrics().get("numOutputRows")
+        n_in = sum(rows_from(inputs.apply(i)) for i in range(inputs.size()))
+        n_out = counter.get().value() if counter.isDefined() else n_in
+        kept = {"Sort": n_in, "ObjectHashAggregate": n_in, "HashAggregate": n_out}
+        held.append(kept.get(step.nodeName(), 0))
+        return n_out
+
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        replanned = rows.select("*")
+        n_rows = len(replanned.collect())
+    assert rows_from(replanned._jdf.queryExecution().executedPlan()) == n_rows
+    return max(held)
+
+
 @contextmanager
 def stopping_at(name: str, after: int = 0) -> Iterator[None]:
     """Expect the block to stop just before it commits to the output ``name``, as a crash would.

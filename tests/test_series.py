@@ -44,6 +44,17 @@ def test_gaps_are_filled_on_a_straight_line(levels_of):
     ]
 
 
+def test_histories_hold_exactly_the_levels_of_the_filled_grid(spark, awkward_dir):
+    levels = grid.monthly_levels(Tables(spark, awkward_dir)["observations"])
+    months = grid.fill_months(levels).toPandas().sort_values("month_no")
+    expected = {
+        series: (own["month_no"].max(), list(own["level"]))
+        for series, own in months.groupby(list(SERIES))
+    }
+    found = {row[:2]: row[2:] for row in grid.fill_histories(levels).collect()}
+    assert months["filled"].any() and found == expected
+
+
 @pytest.mark.parametrize(
     "job",
     [jobs.series_autocorrelation, jobs.rent_seasonal_decomposition, jobs.series_trend_forecast],
