@@ -108,17 +108,14 @@ def dickey_fuller(grid: DataFrame) -> DataFrame:
     """Regress each month's change on the level before it, and test the slope for a unit root.
 
     There is no slope if the earlier levels are all equal, and no statistic for a perfect fit.
+    The grid pairs each level with the next, so the filled months are summed without being sorted.
     """
-    sums = (
-        grid.withColumn("earlier", F.lag("level").over(by_month()))
-        .groupBy(*SERIES)
-        .agg(
-            F.expr("int(count(*)) AS n_months"),
-            F.expr("nullif(regr_sxx(level - earlier, earlier), 0) AS sxx"),
-            F.expr("regr_sxy(level - earlier, earlier) AS sxy"),
-            F.expr("regr_syy(level - earlier, earlier) AS syy"),
-            F.expr(f"sum(pow({_PRECISION} * level, 2)) AS float_noise"),
-        )
+    sums = grid.groupBy(*SERIES).agg(
+        F.expr("int(count(*)) AS n_months"),
+        F.expr("nullif(regr_sxx(next_level - level, level), 0) AS sxx"),
+        F.expr("regr_sxy(next_level - level, level) AS sxy"),
+        F.expr("regr_syy(next_level - level, level) AS syy"),
+        F.expr(f"sum(pow({_PRECISION} * level, 2)) AS float_noise"),
     )
     standard_error = "sqrt(unexplained / (n_months - 3) / sxx)"
     testable = f"n_months > 3 AND unexplained > {_PRECISION} * syy + float_noise"
