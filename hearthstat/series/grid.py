@@ -93,7 +93,8 @@ def fill_months(levels: DataFrame, min_months: int = 1) -> DataFrame:
     """Every month from the first to the last of each series that spans at least ``min_months``.
 
     A missing month is marked ``filled`` and lies on the straight line between its neighbours.
-    Each row also has its series' ``last_month``, and the ``next_level`` of the month after it.
+    Each row also has its series' ``first_month`` and ``last_month``, and the ``next_level`` of the
+    month after it.
     """
     ordered = by_month()
     everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -113,6 +114,7 @@ def fill_months(levels: DataFrame, min_months: int = 1) -> DataFrame:
         f"{_between('level', 'next_level', 'step', 'steps')} AS level",
         "if(step = 0, n_values, 0) AS n_values",
         "step > 0 AS filled",
+        "first_month",
         "last_month",
         f"{_between('level', 'next_level', 'step + 1', 'steps')} AS next_level",
     )

@@ -2,40 +2,52 @@
 
 The least-squares fit has a closed form. The slope is the pooled slope within calendar months,
 and each calendar month's line passes through its own means. So every series is fitted by
-aggregates alone, in the partitioning that the monthly grid already has.
+aggregates alone, in the partitioning that the monthly grid already has. As that grid is complete,
+the mean date of each calendar month is known beforehand, and a series needs just one row of sums.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.functions.values import month_start
 from hearthstat.panel.prices import SERIES
-from hearthstat.series.grid import SEASON, whole_series
+from hearthstat.series.grid import SEASON
 
 
-def _year_after(grid: DataFrame, origin: str, *also: Column) -> DataFrame:
+def _year_after(grid: DataFrame, origin: str, *also: str) -> DataFrame:
     """The ``forecast`` for each ``horizon`` of the year after ``origin``, from the months up to it.
 
-    ``also`` are further aggregates over the rows of the same series and calendar month.
+    ``also`` are further SQL aggregates over the rows of the series, which may use ``{horizon}``.
     """
-    months = (
+    fields = [
+        "{horizon} AS horizon",
+        f"(origin + {{horizon}} - first_month) DIV {SEASON} AS n_years",
+        "sum(level) FILTER (WHERE known_for = {horizon}) AS total",
+        "regr_sxy(level, month_no) FILTER (WHERE known_for = {horizon}) AS sxy",
+        *also,
+    ]
+    months = ", ".join(f"struct({', '.join(fields)})".format(horizon=n + 1) for n in range(SEASON))
+    known_for = f"if(month_no <= origin, pmod(month_no - origin - 1, {SEASON}) + 1, NULL)"
+    sxy = f"""aggregate(
+        sequence(first_month, first_month + {SEASON - 1}),
+        0D,
+        (pooled, n) -> pooled + coalesce(months[pmod(n - origin - 1, {SEASON})].sxy, 0)
+    )"""
+    # The squared deviations of n consecutive years from their mean add up to (n^3 - n) / 12.
+    sxx = "aggregate(months, 0D, (pooled, m) -> pooled + (pow(m.n_years, 3) - m.n_years) / 12)"
+    forecast = f"try_divide(total, n_years) + slope * ({SEASON} * (n_years + 1) / 2)"
+    return (
         grid.withColumn("origin", F.expr(origin))
-        .withColumn("known_month", F.expr("if(month_no <= origin, month_no, NULL)"))
-        .groupBy(*SERIES, "origin", F.expr(f"pmod(month_no - origin - 1, {SEASON}) + 1 AS horizon"))
-        .agg(
-            F.expr("regr_avgx(level, known_month) AS mean_month"),
-            F.expr("regr_avgy(level, known_month) AS mean_level"),
-            F.expr("regr_sxy(level, known_month) AS sxy"),
-            F.expr("regr_sxx(level, known_month) AS sxx"),
-            *also,
-        )
-    )
-    series = whole_series()
-    slope = F.try_divide(F.sum("sxy").over(series), F.sum("sxx").over(series))
-    return months.withColumn(
-        "forecast", F.col("mean_level") + slope * F.expr("origin + horizon - mean_month")
+        .withColumn("known_for", F.expr(known_for))
+        .groupBy(*SERIES, "first_month", "last_month", "origin")
+        .agg(F.expr(f"array({months}) AS months"))
+        .withColumn("slope", F.expr(f"try_divide({sxy}, {SEASON**2} * {sxx})"))
+        .selectExpr("* EXCEPT (months)", "inline(months)")
+        # A series of under a year lacks some calendar months.
+        .where(f"last_month + horizon - {SEASON} >= first_month")
+        .withColumn("forecast", F.expr(forecast))
     )
 
 
@@ -55,9 +67,9 @@ def backtest(grid: DataFrame) -> DataFrame:
     targets = _year_after(
         grid,
         f"last_month - {SEASON}",
-        F.expr("max(level) FILTER (WHERE month_no > origin AND NOT filled) AS actual"),
-        F.expr("max(level) FILTER (WHERE month_no = origin AND NOT filled) AS at_origin"),
-        F.expr("max_by(level, known_month) AS year_before"),
+        "max(level) FILTER (WHERE month_no = origin + {horizon} AND NOT filled) AS actual",
+        "max(level) FILTER (WHERE month_no = origin AND NOT filled) AS at_origin",
+        f"max(level) FILTER (WHERE month_no = origin + {{horizon}} - {SEASON}) AS year_before",
     )
     errors = """stack(3,
         'last_value', at_origin - actual,
@@ -65,8 +77,7 @@ def backtest(grid: DataFrame) -> DataFrame:
         'trend_season', forecast - actual
     ) AS (method, error)"""
     return (
-        targets.withColumn("at_origin", F.max("at_origin").over(whole_series()))
-        .where("at_origin IS NOT NULL AND actual IS NOT NULL")
+        targets.where("at_origin IS NOT NULL AND actual IS NOT NULL")
         .selectExpr("indicator_id", "horizon", errors)
         .groupBy("indicator_id", "method", "horizon")
         .agg(
