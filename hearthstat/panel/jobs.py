@@ -132,8 +132,8 @@ def observation_upsert(
     The table starts from ``observations``, or from the prices that another job stored in
     ``prices_from``. Once it exists, only the deliveries are needed.
     """
-    store = PriceStore(Workspace(spark, out_dir))
+    store, sizes = PriceStore(Workspace(spark, out_dir)), None
     if not store.exists():
-        store.load_once(Inputs(data_dir, prices_from).observations(spark))
-    store.merge(Tables(spark, data_dir)["observation_updates"])
+        sizes = store.load_once(Inputs(data_dir, prices_from).observations(spark))
+    store.merge(Tables(spark, data_dir)["observation_updates"], sizes)
     return store.read()

@@ -17,7 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.definitions import definition
@@ -138,6 +139,24 @@ def most_rows_held(rows: DataFrame) -> int:
     return max(held)
 
 
+@contextmanager
+def counting_reads(spark: SparkSession, name: str) -> Iterator[Accumulator]:
+    """Count the rows that the block reads from the Parquet files below any folder ``name``."""
+    parquet, n_rows = DataFrameReader.parquet, spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean", useArrow=False)
+    def count() -> bool:
+        n_rows.add(1)
+        return True
+
+    def read(reader: DataFrameReader, *paths: str) -> DataFrame:
+        rows = parquet(reader, *paths)
+        return rows.where(count.asNondeterministic()()) if name in Path(paths[0]).parts else rows
+
+    with mock.patch.object(DataFrameReader, "parquet", read):
+        yield n_rows
+
+
 @contextmanager
 def stopping_at(name: str, after: int = 0) -> Iterator[None]:
     """Expect the block to stop just before it commits to the output ``name``, as a crash would.
