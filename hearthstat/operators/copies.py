Bound the tasks that sort the values of full_panel_rollup

Symptom: full_panel_rollup spilled to disk once the prices grew, while it took its exact medians.
Evidence: The median's first aggregation sorts every value once per level, and its tasks were neither sized for that nor laid out by group. On the large input one task held 403 MB and the stage sent on 1,507,719 partial medians for 155,791 groups; in Spark's event log for a threefold copy it held 638 MB and spilled 442 MB.
Fix: Count the joined values, then deal them out by indicator, year and metro over as many tasks as their number needs, cutting a crowded metro into pieces. Inputs that fit one task keep their layout; on larger ones means are summed in another order and may differ in their last bits.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1413 -> 1577 s, shuffle 3.65 -> 1.95 GB, spill 1.27 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 579 -> 537 MB; at 6 GB of input CPU 7185 -> 7188 s, shuffle 28.33 -> 18.68 GB, spill 9.57 -> 0.00 GB, read 3.45 -> 3.45 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 672 -> 537 MB; with hot keys, at 1 GB of input CPU 1393 -> 1244 s, shuffle 3.06 -> 1.69 GB, spill 1.06 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 512 -> 436 MB.

@@ -6,11 +6,13 @@ large it is, and write the copies out only where the result is the rows themselv
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthstat.operators.staging import checkpoint
-from hearthstat.session import group_limit, shuffle_partitions
+from hearthstat.operators.staging import checkpoint, deal_by, stage
+from hearthstat.session import group_limit, shuffle_partitions, tasks_for
 
 COPIES = "copies"
 
@@ -32,6 +34,30 @@ def condense(rows: DataFrame) -> DataFrame:
     return checkpoint(count_copies(rows))
 
 
+def condense_by(counted: DataFrame, keys: Sequence[str], weight: int = 1) -> DataFrame:
+    """``condense`` counted rows into partitions of bounded size that keep each key together.
+
+    A row counts ``weight`` times against the limits for one task and one key, which leaves room
+    for a later step to multiply or widen it. A key over its limit is cut into pieces within it,
+    after its repeats have been added up where they lie.
+    """
+    rows, key = checkpoint(counted), F.xxhash64(*keys).alias("_key")
+    limit = group_limit(rows.sparkSession)
+    sizes = checkpoint(rows.groupBy(key).agg(F.expr(f"{weight} * count(*) AS size")))
+    total, largest = sizes.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
+    if tasks_for(rows.sparkSession, total) == 1:
+        return condense(rows)
+    if largest <= limit:
+        return condense(deal_by(rows, keys, total))
+
+    pieces = sizes.selectExpr("_key", f"ceil(size / {limit}) AS _n_pieces")
+    keyed, crowded = rows.select("*", key), stage(pieces.where("_n_pieces > 1")).for_join()
+    piece = F.pmod(F.hash(*rows.drop(COPIES).columns), "_n_pieces").alias("_piece")
+    cut = count_copies(keyed.join(crowded, "_key")).select(*rows.columns, piece)
+    whole = keyed.join(crowded, "_key", "left_anti").selectExpr(*rows.columns, "0L AS _piece")
+    return condense(deal_by(whole.unionByName(cut), [*keys, "_piece"], total)).drop("_piece")
+
+
 def expand_copies(counted: DataFrame) -> DataFrame:
     """Write each counted row out as often as it stands for, within its task."""
     return counted.selectExpr("*", f"explode(sequence(1L, {COPIES})) AS _copy").drop(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.functions.values import all_present, is_finite
-from hearthstat.operators.copies import COPIES, condense, expand_copies, total_copies
+from hearthstat.operators.copies import COPIES, condense, condense_by, expand_copies, total_copies
 from hearthstat.operators.joins import join_null_safe
 from hearthstat.operators.medians import grouped_median
 from hearthstat.operators.staging import checkpoint
@@ -29,6 +29,8 @@ _PERIODS = ["year", "quarter", "month"]
 _YEAR = "year(date) AS year"
 _MEAN = f"sum(value * {COPIES}) / sum({COPIES})"
 _N_REGIONS = "count(DISTINCT region_id) AS n_regions"
+# The rollup's medians sort each value at three levels, in rows three times as wide as a price.
+_ROLLUP_WEIGHT = 3 * 3
 
 
 def metro_year_values(panel: Panel, *further: str) -> DataFrame:
@@ -119,8 +121,9 @@ def yearly_rollup(panel: Panel) -> DataFrame:
         'metro', state, metro
     ) AS (geo_level, state, metro)"""
     by_metro = panel.where("date IS NOT NULL").values_by("indicator_id", _YEAR, "state", "metro")
+    values = condense_by(by_metro, ["indicator_id", "year", "state", "metro"], _ROLLUP_WEIGHT)
     return grouped_median(
-        condense(by_metro).selectExpr("indicator_id", "year", levels, "value", COPIES),
+        values.selectExpr("indicator_id", "year", levels, "value", COPIES),
         keys,
         "median_value",
         total_copies("n_values"),
