@@ -53,10 +53,14 @@ def join_lookup(
     return facts.join(lookup.rows, keys, how)
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find the keys with more rows than one task should get, reading only the key columns."""
+def hot_keys(facts: DataFrame, keys: Sequence[str], size: str = "count(*)") -> HotKeys:
+    """Find the keys with more rows than one task should get, reading only the key columns.
+
+    ``size`` is the SQL aggregate for a key's rows, such as a sum if the facts are counted already.
+    """
     key_hash = F.when(all_present(*keys), F.xxhash64(*keys))
-    crowded = facts.groupBy(key_hash).count().where(f"count > {group_limit(facts.sparkSession)}")
+    sizes = facts.groupBy(key_hash).agg(F.expr(f"{size} AS count"))
+    crowded = sizes.where(f"count > {group_limit(facts.sparkSession)}")
     hashes = [row[0] for row in crowded.orderBy(F.desc("count")).head(_MAX_SALTED_KEYS)]
     return HotKeys([own for own in hashes if own is not None], None in hashes)
 

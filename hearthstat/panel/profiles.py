@@ -161,13 +161,22 @@ def category_counts(panel: Panel) -> DataFrame:
     return series.groupBy("category").agg(F.expr(f"sum(count * {COPIES}) AS n_rows"))
 
 
-def row_counts(panel: Panel, regions: DataFrame) -> DataFrame:
-    """The rows at each stage from the sources to the model input; ``regions`` is the raw table."""
-    series = checkpoint(
-        panel.observations.groupBy(*SERIES).agg(
+def series_counts(observations: DataFrame) -> DataFrame:
+    """Each series' ``n`` rows and ``n_finite`` values, checkpointed. Null keys are counted too."""
+    return checkpoint(
+        observations.groupBy(*SERIES).agg(
             F.expr("count(*) AS n"), F.count_if(is_finite("value")).alias("n_finite")
         )
     )
+
+
+def row_counts(panel: Panel, regions: DataFrame, series: DataFrame | None = None) -> DataFrame:
+    """The rows at each stage from the sources to the model input; ``regions`` is the raw table.
+
+    ``series`` are the panel's ``series_counts``, if the caller has them already.
+    """
+    if series is None:
+        series = series_counts(panel.observations)
     joined = (
         join_lookup(series, panel.regions, ["region_id"])
         .join(panel.indicators.withColumn("known", F.lit(True)), "indicator_id", "left")

@@ -132,11 +132,14 @@ class Panel:
         return described.join(self.regions.for_join(), "region_id")
 
 
-def store_panel(panel: Panel, table: StoredTable) -> None:
-    """Replace the table with the panel, in one partition per category."""
+def store_panel(panel: Panel, table: StoredTable, region_sizes: DataFrame | None = None) -> None:
+    """Replace the table with the panel, in one partition per category.
+
+    ``region_sizes``, the ``count`` of observations per non-null ``region_id``, can spare a pass.
+    """
     if not panel.regions.fits_broadcast:
         located = panel.observations.where("region_id IS NOT NULL")
-        panel = replace(panel, observations=gather_by(located, ["region_id"]))
+        panel = replace(panel, observations=gather_by(located, ["region_id"], region_sizes))
     # A folder name cannot tell empty text from null, so the category is kept in the files too.
     table.replace(panel.rows().withColumn("section", F.col("category")), partition_by="section")
 

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthstat.models.experiments import compare_models
 from hearthstat.operators.copies import expand_copies
+from hearthstat.operators.joins import hot_keys
 from hearthstat.operators.parallel import map_concurrently
-from hearthstat.operators.staging import stage
+from hearthstat.operators.staging import checkpoint, stage
 from hearthstat.panel import exports, profiles
 from hearthstat.panel.prices import RENTALS
 from hearthstat.panel.star import Panel, store_panel
@@ -27,6 +30,27 @@ log = logging.getLogger(__name__)
 FINISHED_STAGES = "_finished_stages"
 
 
+@dataclass(frozen=True)
+class SharedPanel:
+    """The panel, with what several stages need of it: its rentals and its counts per series."""
+
+    panel: Panel
+    rentals: Panel
+    series: DataFrame
+
+    @classmethod
+    def of(cls, panel: Panel) -> SharedPanel:
+        """Count the prices and pick out the rentals, each in one pass for all stages."""
+        series = profiles.series_counts(panel.observations)
+        hot_regions = cache(partial(hot_keys, series, ["region_id"], size="sum(n)"))
+        if not panel.regions.fits_broadcast:
+            # Stages that start together would each look for them before any had the answer.
+            hot_regions()
+        panel = replace(panel, indicators=checkpoint(panel.indicators), hot_regions=hot_regions)
+        rentals = panel.of(RENTALS)
+        return cls(panel, replace(rentals, observations=checkpoint(rentals.observations)), series)
+
+
 class RentStudy:
     """One run of the study. Its workspace holds every output and remembers the finished stages.
 
@@ -46,7 +70,8 @@ class RentStudy:
         self._run_once([self.match_regions])
         analyses = [self.fit_models, self.compute_medians, self.count_rows]
         outputs = [self.clean_regions, self.build_panel, self.export_rentals]
-        self._run_once(analyses + outputs, self._panel())
+        if due := self._unfinished(analyses + outputs):
+            self._run_once(due, SharedPanel.of(self._panel()))
         return self._read("median_rents")
 
     def load_prices(self) -> None:
@@ -67,24 +92,27 @@ class RentStudy:
         self._store("paired_regions", enrichment.load_paired(self._tables, self._read("regions")))
         self._store("lookup_agreement", audits.lookup_agreement(self._read("paired_regions")))
 
-    def clean_regions(self, panel: Panel) -> None:
-        self._store(enrichment.CLEAN_REGIONS_TABLE, expand_copies(panel.regions.rows))
+    def clean_regions(self, shared: SharedPanel) -> None:
+        self._store(enrichment.CLEAN_REGIONS_TABLE, expand_copies(shared.panel.regions.rows))
         self._store("backfill_effect", audits.backfill_effect(self._read("paired_regions")))
 
-    def build_panel(self, panel: Panel) -> None:
-        store_panel(panel, self._workspace.table("panel"))
+    def build_panel(self, shared: SharedPanel) -> None:
+        located = shared.series.where("region_id IS NOT NULL")
+        sizes = located.groupBy("region_id").agg(F.expr("sum(n) AS count"))
+        store_panel(shared.panel, self._workspace.table("panel"), sizes)
 
-    def export_rentals(self, panel: Panel) -> None:
-        exports.export_panel(panel.of(RENTALS), self._workspace, "rentals")
+    def export_rentals(self, shared: SharedPanel) -> None:
+        exports.export_panel(shared.rentals, self._workspace, "rentals")
 
-    def compute_medians(self, panel: Panel) -> None:
-        self._store("median_rents", yearly_medians(panel.of(RENTALS)))
+    def compute_medians(self, shared: SharedPanel) -> None:
+        self._store("median_rents", yearly_medians(shared.rentals))
 
-    def fit_models(self, panel: Panel) -> None:
-        self._store("model_errors", compare_models(panel.of(RENTALS)))
+    def fit_models(self, shared: SharedPanel) -> None:
+        self._store("model_errors", compare_models(shared.rentals))
 
-    def count_rows(self, panel: Panel) -> None:
-        self._store("row_counts", profiles.row_counts(panel, self._read("regions")))
+    def count_rows(self, shared: SharedPanel) -> None:
+        counts = profiles.row_counts(shared.panel, self._read("regions"), shared.series)
+        self._store("row_counts", counts)
 
     def _panel(self) -> Panel:
         prices = price_download.loaded_prices(self._read(price_download.LINES_TABLE))
@@ -97,8 +125,10 @@ class RentStudy:
             self._finished.write_text(step.__name__, "")
             log.info("Finished stage %s", step.__name__)
 
-        unfinished = [step for step in steps if not self._finished.has(step.__name__)]
-        map_concurrently(self._workspace.spark, run, unfinished)
+        map_concurrently(self._workspace.spark, run, self._unfinished(steps))
+
+    def _unfinished(self, steps: Sequence[Callable[..., None]]) -> list[Callable[..., None]]:
+        return [step for step in steps if not self._finished.has(step.__name__)]
 
     def _store(self, name: str, rows: DataFrame) -> None:
         self._workspace.table(name).replace(rows)
